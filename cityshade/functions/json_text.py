@@ -41,7 +41,9 @@ def geometry_members(geojson: Column) -> Column:
 
     def as_text(geometry: Column) -> Column:
         coordinates = geometry["coordinates"]
-        text = F.when(~F.is_variant_null(coordinates), F.to_json(coordinates))
+        # Spark puts quotes around non-finite numbers when it writes JSON.
+        written = F.regexp_replace(F.to_json(coordinates), '"(NaN|-?Infinity)"', "$1")
+        text = F.when(~F.is_variant_null(coordinates), written)
         return F.struct(geometry["type"].alias("type"), text.alias("coordinates"))
 
     return bind(strict_json(geojson, "struct<type: string, coordinates: variant>"), as_text)

@@ -32,7 +32,8 @@ def has_sound_points(ring: Column) -> Column:
 
 def has_three_corners(ring: Column) -> Column:
     """Whether at least three points differ. Unlike `array_distinct`, this takes linear time."""
-    return F.array_size(F.array_remove(F.array_remove(ring, F.array_min(ring)), F.array_max(ring))) > 0
+    between = F.array_remove(F.array_remove(ring, F.array_min(ring)), F.array_max(ring))
+    return F.zeroifnull(F.array_size(between)) > 0
 
 
 def is_valid_ring(ring: Column) -> Column:

@@ -51,7 +51,7 @@ def to_wkt(kind: Column, parts: Column) -> Column:
     def body(lists: Column) -> Column:
         return (
             F.when(kind == "MULTIPOLYGON", listed(F.transform(lists, listed)))
-            .when(kind.isin("POINT", "LINESTRING"), F.get(F.flatten(lists), 0))
+            .when(kind.isin("POINT", "MULTIPOINT", "LINESTRING"), F.get(F.flatten(lists), 0))
             .otherwise(listed(F.flatten(lists)))
         )
 

@@ -1,5 +1,10 @@
 -- The green-space rows that have a valid ring, with the summed Lambert-93 area of their rings.
-SELECT *, list_sum(list_transform(ring_areas, lambda area: if(area < 0.001, 0, area))) AS area_m2
+SELECT
+    *,
+    CASE
+        WHEN list_max(list_transform(flatten(rings), lambda p: abs(p[2]))) < 90
+            THEN list_sum(list_transform(ring_areas, lambda area: if(area < 0.001, 0, area)))
+    END AS area_m2
 FROM (
     SELECT *, list_transform(projected, lambda r: abs(list_sum(list_transform(range(2, len(r)), lambda i:
         (r[i].x - r[1].x) * (r[i + 1].y - r[1].y) - (r[i + 1].x - r[1].x) * (r[i].y - r[1].y)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from cityshade.functions.text import BYTE_ORDER_MARK, empty_as_null
 from cityshade.schemas import quoted
@@ -34,7 +34,7 @@ def empty_text_as_null(rows: DataFrame) -> DataFrame:
 
 
 def flatten_structs(rows: DataFrame) -> DataFrame:
-    """Replace struct columns by their fields, at any depth, under dotted names. Lists stay whole."""
+    """Replace struct columns by their fields, at any depth, under dotted names. Lists stay whole, as JSON text."""
     return rows.select(*_leaves(rows.schema, ()))
 
 
@@ -60,4 +60,5 @@ def _leaves(schema: StructType, parents: Sequence[str]) -> Iterator[Column]:
         if isinstance(field.dataType, StructType):
             yield from _leaves(field.dataType, path)
         else:
-            yield F.col(".".join(map(quoted, path))).alias(".".join(path))
+            value = F.col(".".join(map(quoted, path)))
+            yield (F.to_json(value) if isinstance(field.dataType, ArrayType) else value).alias(".".join(path))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cityshade.functions.delimited import join_commas
 from cityshade.functions.numbers import DECIMAL
-from cityshade.functions.text import empty_as_null, header_name, matches
+from cityshade.functions.text import header_name, matches
 from cityshade.operators.sequences import Sequences, max_before, min_after, sum_before
 from cityshade.schemas import REQUIRED_FIELDS
 from cityshade.sinks.warehouse import GEOMETRY_COLUMNS, TEXT_TYPE
@@ -52,7 +52,7 @@ def column_types(runs: DataFrame, lines: DataFrame) -> DataFrame:
     cells = checked.where(F.isnull("problem")).select(
         "datasetid", "line_no", F.explode(exports.line_fields()).alias("column_name", "value")
     )
-    value = F.when(F.col("line_no") > 0, empty_as_null(F.col("value")))
+    value = F.when(F.col("line_no") > 0, F.col("value"))
     is_integer = F.when(matches(value, "[+-]?[0-9]+"), F.isnotnull(value.try_cast("bigint")))
     value_count = F.count(value)
     column_type = (

@@ -156,7 +156,8 @@ def _redrawn(outlines: DataFrame) -> DataFrame:
         .agg(F.collect_list("piece").alias("pieces"), F.expr(f"sum(({widths}) * (piece.y1 - piece.y0) / 2) AS area"))
     )
     # Rings that do not meet are properly nested exactly if shells less holes add up to the covered area.
-    is_misnested = F.abs(net_area(F.col("outline")) - F.col("area")) > F.col("area") * _AREA_NOISE
+    area = F.col("area")
+    is_misnested = area.isNull() | (F.abs(net_area(F.col("outline")) - area) > area * _AREA_NOISE)
     invalid = suspects.join(covered, "recordid", "left").where(F.col("is_tangled") | is_misnested)
     return invalid.select("recordid", traced_outline(F.coalesce("pieces", F.array())).alias("redrawn"))
 

@@ -4,10 +4,10 @@ import hashlib
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityshade.operators.columns import empty_text_as_null, require_columns
+from cityshade.operators.columns import require_columns
 from cityshade.schemas import ddl, quoted
 from cityshade.sinks.versioned import VersionedTable
 
@@ -36,7 +36,7 @@ def published_types(rows: DataFrame) -> dict[str, str]:
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table with the given columns and no rows."""
-    return spark.range(0).select(*(F.lit(None).cast(_stored(kind)).alias(name) for name, kind in columns.items()))
+    return spark.range(0).select(*(_typed(F.lit(None), sql_type).alias(name) for name, sql_type in columns.items()))
 
 
 class Warehouse:
@@ -69,7 +69,7 @@ class Warehouse:
         self.replace(table, empty_table(self.spark, columns), columns)
 
     def replace(self, table: str, rows: DataFrame, columns: Mapping[str, str] | None = None) -> None:
-        """Replace a table's columns and rows. Empty text loads as null."""
+        """Replace a table's columns and rows."""
         columns = columns or dict(rows.dtypes)
         self._files(table).replace(_conformed(rows, columns, table))
         self._register(table, columns)
@@ -109,12 +109,17 @@ class Warehouse:
 
 
 def _conformed(rows: DataFrame, columns: Mapping[str, str], table: str) -> DataFrame:
-    filled = empty_text_as_null(require_columns(rows, columns, f"The input for {table}"))
-    return filled.select(*(F.col(quoted(name)).cast(_stored(kind)).alias(name) for name, kind in columns.items()))
+    require_columns(rows, columns, f"The input for {table}")
+    return rows.select(*(_typed(F.col(quoted(name)), sql_type).alias(name) for name, sql_type in columns.items()))
 
 
-def _stored(sql_type: str) -> str:
-    return "string" if sql_type.startswith("varchar") else sql_type
+def _typed(value: Column, sql_type: str) -> Column:
+    """Cast a value. Spark checks the length of a `varchar` only on insert, and these files are written directly."""
+    bounded = re.fullmatch(r"varchar\((\d+)\)", sql_type)
+    if not bounded:
+        return value.cast(sql_type)
+    text = value.cast("string")
+    return F.when(F.length(text) > int(bounded[1]), F.raise_error(f"Text exceeds the length of {sql_type}")).otherwise(text)
 
 
 def _digest(text: str) -> str:

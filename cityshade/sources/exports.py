@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.delimited import split_semicolons
-from cityshade.functions.text import BYTE_ORDER_MARK
+from cityshade.functions.text import BYTE_ORDER_MARK, empty_as_null
 from cityshade.operators.lookup import Lookup
 from cityshade.operators.relational import keep_parsed, with_parsed
 
@@ -50,8 +50,9 @@ def is_data_line() -> Column:
 
 
 def line_fields() -> Column:
-    """A checked line's values as a map by name, given a header `with_names`. Values that a short line lacks are null."""
-    return F.map_from_arrays("names", F.transform("positions", lambda position: F.get("values", position)))
+    """A checked line's values as a map by name, given a header `with_names`. Empty and lacking values are null."""
+    values = F.transform("positions", lambda position: empty_as_null(F.get("values", position)))
+    return F.map_from_arrays("names", values)
 
 
 def data_line_counts(checked: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from cityshade.functions.json_text import geometry_members
 from cityshade.operators.columns import clean_headers, flatten_structs, require_columns
@@ -42,9 +42,11 @@ def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def read_json_or_csv(spark: SparkSession, stem: str) -> DataFrame:
     """Read the array of records in `<stem>.json`, or `<stem>.csv` only if there is no such file."""
-    if matching_paths(spark, f"{stem}.json"):
-        return spark.read.json(f"{stem}.json", multiLine=True, primitivesAsString=True, mode="FAILFAST")
-    return read_csv(spark, f"{stem}.csv")
+    path = f"{stem}.json"
+    if not matching_paths(spark, path):
+        return read_csv(spark, f"{stem}.csv")
+    reader = spark.read.options(multiLine=True, mode="FAILFAST")
+    return reader.schema(_with_text_leaves(reader.json(path).schema)).json(path)
 
 
 def with_types(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -72,3 +74,10 @@ def indicator_input(rows: DataFrame, dataset: str) -> DataFrame:
         plain = plain.withColumn("geom_coordinates", geometry_members(F.col("geom"))["coordinates"])
     required = {name: DATASET_FIELDS[dataset][name] for name in REQUIRED_FIELDS[dataset]}
     return with_types(require_columns(plain, required, f"raw_{dataset}").select(*required), required)
+
+
+def _with_text_leaves(data_type: DataType) -> DataType:
+    """Keep objects, and read all else as it is written. An inferred list type would not fit lists of mixed depth."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _with_text_leaves(field.dataType)) for field in data_type])
+    return StringType()
