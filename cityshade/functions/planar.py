@@ -62,6 +62,37 @@ def perimeter(parts: Column) -> Column:
     return _total(F.transform(F.flatten(parts), lambda ring: _sum_over_edges(ring, length)))
 
 
+def bounding_box(points: Column) -> Column:
+    """The `struct<west, south, east, north>` around a list of points."""
+    xs, ys = points["x"], points["y"]
+    sides = {"west": F.array_min(xs), "south": F.array_min(ys), "east": F.array_max(xs), "north": F.array_max(ys)}
+    return F.struct(*(side.alias(name) for name, side in sides.items()))
+
+
+def is_star_shaped(ring: Column) -> Column:
+    """Whether a ring goes once around the middle of its box without ever turning back, as seen from there.
+
+    Such a ring cannot cross or touch itself. Most rings pass, and are spared any comparison of their edges.
+    """
+
+    def circles_once(middle: Column) -> Column:
+        x, y = middle[0], middle[1]
+
+        def turn(start: Column, end: Column) -> Column:
+            return F.signum((start["x"] - x) * (end["y"] - y) - (start["y"] - y) * (end["x"] - x))
+
+        laps = _sum_over_edges(ring, lambda start, end: ((start["y"] <= y) & (end["y"] > y)).cast("double"))
+        return (laps == 1) & (F.abs(_sum_over_edges(ring, turn)) == F.array_size(ring) - 1)
+
+    return bind(F.array(*((F.array_min(ring[axis]) + F.array_max(ring[axis])) / 2 for axis in "xy")), circles_once)
+
+
+def is_plain(parts: Column) -> Column:
+    """Whether an outline is a single star-shaped ring. Then it is valid, and covers exactly its `net_area`."""
+    rings = F.flatten(parts)
+    return (F.array_size(rings) == 1) & F.forall(rings, is_star_shaped)
+
+
 def _sum_over_edges(ring: Column, term: Callable[[Column, Column], Column]) -> Column:
     ends = F.slice(ring, 2, F.array_size(ring))
     return _total(F.transform(ends, lambda end, position: term(F.get(ring, position), end)))

@@ -14,7 +14,8 @@ from cityshade.functions.segments import Segment, are_within, squared_box_gap, s
 from cityshade.operators.components import connected_components
 from cityshade.operators.containment import match_outlines
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.outlines import edge_pieces, edge_rows, outline_rings, tiles_spanned
+from cityshade.operators.outlines import edge_pieces, edge_rows, outline_rings
+from cityshade.operators.tiles import TILE, box_around, in_tiles_of_box, with_tile_id
 from cityshade.workspace import materialize
 
 # A cell's side as a share of the reach. Below 1 / sqrt(2), even opposite corners are within reach.
@@ -24,7 +25,7 @@ CELL_SHARE = 0.7
 PIECE_SHARE = 0.39
 _CELL_STEPS = math.ceil((1 + PIECE_SHARE) / CELL_SHARE)
 
-_CELLS_PER_BLOCK = 8
+_CELLS_PER_TILE = 8
 _CELL = ("cell_x", "cell_y")
 
 
@@ -92,27 +93,23 @@ def _links_between_cells(cells: DataFrame, pieces: DataFrame, reach: float) -> D
 
 
 def _neighbours(cells: DataFrame) -> DataFrame:
-    """Each pair of cells, `one` and `other`, that are few enough steps apart. A block holds at most 64 cells."""
-    x, y = F.col("one.cell_x"), F.col("one.cell_y")
-    ones = (
-        cells.select(F.struct("*").alias("one"))
-        .withColumn("block_x", tiles_spanned(x, x + _CELL_STEPS, _CELLS_PER_BLOCK))
-        .withColumn("block_y", tiles_spanned(y - _CELL_STEPS, y + _CELL_STEPS, _CELLS_PER_BLOCK))
-    )
-    others = cells.selectExpr(
-        "struct(*) AS other", *(f"floor(cell_{axis} / {_CELLS_PER_BLOCK}) AS block_{axis}" for axis in "xy")
-    )
-    return ones.join(others.hint("merge"), ["block_x", "block_y"]).where(f"""
+    """Each pair of cells, `one` and `other`, that are few enough steps apart. A tile holds at most 64 cells."""
+    steps = _CELL_STEPS
+    ahead = F.expr(f"struct(cell_x AS west, cell_y - {steps} AS south, cell_x + {steps} AS east, cell_y + {steps} AS north)")
+    ones = in_tiles_of_box(cells, ahead, _CELLS_PER_TILE).alias("one")
+    own_tile = (f"floor(cell_{axis} / {_CELLS_PER_TILE}) AS tile_{axis}" for axis in "xy")
+    others = with_tile_id(cells.selectExpr("*", *own_tile)).alias("other")
+    return ones.join(others.hint("merge"), TILE).where(f"""
         (one.cell_x < other.cell_x OR one.cell_x = other.cell_x AND one.cell_y < other.cell_y)
-        AND other.cell_x - one.cell_x <= {_CELL_STEPS} AND abs(other.cell_y - one.cell_y) <= {_CELL_STEPS}""")
+        AND other.cell_x - one.cell_x <= {steps} AND abs(other.cell_y - one.cell_y) <= {steps}""")
 
 
 def _confirmed(open_cells: DataFrame, pieces: DataFrame, reach: float) -> DataFrame:
     """The open pairs of cells in which some two pieces are within reach. A probe stops at its first partner."""
-    box = "struct(x - abs(dx) AS west, y - abs(dy) AS south, x + abs(dx) AS east, y + abs(dy) AS north)"
+    boxed = pieces.withColumn("box", box_around("abs(dx)", "abs(dy)"))
     facing = (
         Lookup(open_cells, *_CELL)
-        .attach(pieces.withColumn("box", F.expr(box)), ["x", "y"], where=squared_box_gap("box", "far_box") <= reach**2)
+        .attach(boxed, ["x", "y"], where=squared_box_gap("box", "far_box") <= reach**2)
         .selectExpr("a", "b", "pair", "probes", "x - dx AS x1", "y - dy AS y1", "x + dx AS x2", "y + dy AS y2")
         .distinct()
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cityshade.functions.planar import ring_edges
 from cityshade.functions.rings import map_rings
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.outlines import TILE, in_own_tile, tiles_spanned
 from cityshade.operators.relational import with_parsed
+from cityshade.operators.tiles import TILE, in_own_tile, tiles_spanned, with_tile_id
 
 # A point this close to an edge is on it. Projected coordinates carry a rounding error of a few nanometres.
 ON_EDGE_M = 1e-8
@@ -27,9 +27,9 @@ def match_outlines(
 
     With `how="left"`, a point near no outline is kept, and `is_covered` is null.
     """
-    pairs = Lookup(_tile_entries(outlines, tile_m), *TILE).attach(in_own_tile(points, tile_m), spread_by, how)
+    pairs = Lookup(_tile_entries(outlines, tile_m), TILE).attach(in_own_tile(points, tile_m), spread_by, how)
     is_covered = F.col("is_inside") | _covers("x", "y")
-    return pairs.withColumn("is_covered", is_covered).drop(*TILE, "is_inside", "rings")
+    return pairs.withColumn("is_covered", is_covered).drop(TILE, "tile_x", "tile_y", "is_inside", "rings")
 
 
 def _tile_entries(outlines: DataFrame, tile_m: float) -> DataFrame:
@@ -51,9 +51,9 @@ def _tile_entries(outlines: DataFrame, tile_m: float) -> DataFrame:
     )
     centre_is_covered = _covers(f"((tile_x + 0.5D) * {tile_m}D)", f"((tile_y + 0.5D) * {tile_m}D)")
     return (
-        with_parsed(tiles, "has_border", F.expr(f"exists({edges}, edge -> {reaches('x')})"))
+        with_parsed(with_tile_id(tiles), "has_border", F.expr(f"exists({edges}, edge -> {reaches('x')})"))
         .where(F.col("has_border") | centre_is_covered)
-        .selectExpr(*labels, *TILE, "NOT has_border AS is_inside", "if(has_border, rings, NULL) AS rings")
+        .selectExpr(*labels, TILE, "NOT has_border AS is_inside", "if(has_border, rings, NULL) AS rings")
     )
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.planar import perimeter
-from cityshade.operators.outlines import TILE, edge_pieces, edge_rows, in_tiles_around, outline_rings
+from cityshade.operators.outlines import edge_pieces, edge_rows, outline_rings
+from cityshade.operators.tiles import TILE, box_around, in_tiles_of_box
+from cityshade.workspace import materialize
 
 # Each outline gets its own grid, with tiles this many of its mean edge lengths wide.
 EDGES_PER_TILE_SIDE = 6
@@ -25,10 +27,8 @@ def nearby_edge_pairs(outlines: DataFrame, within: Sequence[str]) -> DataFrame:
     tile_size = F.col("tile_size")
     rings = outline_rings(outlines.withColumn("tile_size", F.greatest(mean_edge * EDGES_PER_TILE_SIDE, F.lit(0.001))))
     pieces = edge_pieces(edge_rows(rings.withColumn("edge_count", F.array_size("ring") - 1)), tile_size)
-    tiled = in_tiles_around(pieces, tile_size, F.abs("dx") + tile_size * _SLACK, F.abs("dy") + tile_size * _SLACK)
-
-    def side(name: str) -> DataFrame:
-        return tiled.select(*within, *TILE, F.struct("part_no", "ring_no", "edge_no", "edge_count", "edge.*").alias(name))
-
-    pairs = side("first").join(side("second").hint("merge"), [*within, *TILE])
-    return pairs.where(F.col("first") < F.col("second")).drop(*TILE)
+    box = box_around(f"abs(dx) + tile_size * {_SLACK}", f"abs(dy) + tile_size * {_SLACK}")
+    edge = F.struct("part_no", "ring_no", "edge_no", "edge_count", "edge.*")
+    tiled = materialize(in_tiles_of_box(pieces, box, tile_size).select(TILE, *within, edge.alias("first")))
+    pairs = tiled.join(tiled.withColumnRenamed("first", "second").hint("merge"), [TILE, *within])
+    return pairs.where(F.col("first") < F.col("second")).drop(TILE)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityshade.functions.planar import is_plain, net_area
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.outlines import TILE
+from cityshade.operators.relational import union_batches
+from cityshade.operators.tiles import TILE, with_neighbour_flag
 from cityshade.operators.trapezoids import in_tiles, merge_trapezoids, side_at, trapezoids, with_area_in_tile
 from cityshade.workspace import materialize
 
@@ -20,20 +22,32 @@ _PIXELS_PER_WORD = 64
 def covered_areas(outlines: DataFrame, group: str) -> DataFrame:
     """Rows of `group` and `covered_m2` that add up to the ground covered by at least one of the group's outlines.
 
-    The outlines of a group are told apart by `shape`. The result is exact, except where shapes pile up; there it is
-    right to half a pixel along the border of the pile.
+    The outlines of a group are told apart by `shape`, and are read twice. A plain outline that stands alone simply
+    adds its area. The result is exact, except where shapes pile up; there it is right to half a pixel along the
+    border of the pile.
     """
-    place = [group, *TILE]
-    pieces = materialize(in_tiles(trapezoids(outlines), TILE_WIDTH_M, TILE_HEIGHT_M).select(*place, "shape", "piece"))
-    piles = pieces.groupBy(*place).agg(F.count_distinct("shape").alias("shapes")).where(F.col("shapes") > MOST_SHAPES_MERGED)
-    crowded = Lookup(piles.select(*place), *place)
-    return _merged(crowded.attach(pieces, ["shape"], "left_anti"), group).unionByName(
-        _painted(crowded.attach(pieces, ["shape"], "left_semi"), group)
+    outline, place = F.col("outline"), [TILE, group]
+    is_lone = ~F.col("has_neighbour") & is_plain(outline)
+    sorted_out = materialize(
+        with_neighbour_flag(outlines, within=[group])
+        .withColumn("covered_m2", F.when(is_lone, net_area(outline)))
+        .select(group, "shape", "covered_m2", F.when(F.isnull("covered_m2"), outline).alias("outline"))
+    )
+    tiled = in_tiles(trapezoids(sorted_out.where(F.isnotnull(outline))), TILE_WIDTH_M, TILE_HEIGHT_M)
+    pieces = materialize(tiled.select(*place, "tile_x", "shape", "piece"))
+    heights = pieces.groupBy(*place).agg(F.count_distinct("shape").alias("shapes"))
+    piles = Lookup(heights.where(F.col("shapes") > MOST_SHAPES_MERGED).select(*place), *place)
+    return union_batches(
+        [
+            sorted_out.select(group, "covered_m2"),
+            _merged(piles.attach(pieces, ["shape"], "left_anti"), group),
+            _painted(piles.attach(pieces, ["shape"], "left_semi"), group),
+        ]
     )
 
 
 def _merged(pieces: DataFrame, group: str) -> DataFrame:
-    union = merge_trapezoids(pieces.groupBy(group, *TILE).agg(F.collect_list("piece").alias("pieces")))
+    union = merge_trapezoids(pieces.groupBy(TILE, group, "tile_x").agg(F.collect_list("piece").alias("pieces")))
     return with_area_in_tile(union, TILE_WIDTH_M).select(group, F.col("shared_m2").alias("covered_m2"))
 
 

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from cityshade.functions.planar import outline, ring_edges
 from cityshade.functions.projection import in_region, lambert93
-from cityshade.operators.relational import keep_parsed
-
-TILE = ("tile_x", "tile_y")
+from cityshade.operators.relational import keep_parsed, with_parsed
 
 
 def located(rows: DataFrame) -> DataFrame:
@@ -19,7 +17,7 @@ def with_position(rows: DataFrame) -> DataFrame:
     """Replace `lon` and `lat` by `x` and `y` in metres, which are null if the position is not plausible."""
     lon, lat = F.col("lon"), F.col("lat")
     position = lambert93(lon, F.when(in_region(lon, lat), lat))
-    return rows.withColumns({"x": position["x"], "y": position["y"]}).drop("lon", "lat")
+    return with_parsed(rows, "position", position).select("*", "position.*").drop("lon", "lat", "position")
 
 
 def with_outline(rows: DataFrame) -> DataFrame:
@@ -53,20 +51,3 @@ def edge_pieces(edges: DataFrame, longest: Column | float) -> DataFrame:
         .selectExpr("*", "edge.x1 + half_steps * dx AS x", "edge.y1 + half_steps * dy AS y")
         .drop("pieces", "half_steps")
     )
-
-
-def in_own_tile(points: DataFrame, size: float) -> DataFrame:
-    """Add the square tile that holds each point."""
-    return points.withColumns({"tile_x": F.floor(F.col("x") / size), "tile_y": F.floor(F.col("y") / size)})
-
-
-def in_tiles_around(points: DataFrame, size: Column | float, x_reach: Column, y_reach: Column) -> DataFrame:
-    """Repeat each point for every square tile that the box around it touches."""
-    x, y = F.col("x"), F.col("y")
-    columns = points.withColumn("tile_x", tiles_spanned(x - x_reach, x + x_reach, size))
-    return columns.withColumn("tile_y", tiles_spanned(y - y_reach, y + y_reach, size))
-
-
-def tiles_spanned(low: Column, high: Column, size: Column | float) -> Column:
-    """Emit a row for the number of every tile, along one axis, from `low` to `high`."""
-    return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cityshade.functions.segments import squared_box_gap, squared_length
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.outlines import TILE, in_own_tile, in_tiles_around
+from cityshade.operators.tiles import TILE, box_around, in_own_tile, in_tiles_of_box
 from cityshade.workspace import materialize
 
 # The nearest-site search descends through this many levels of tiles, each 2**3 times as fine as the one above.
@@ -26,10 +26,10 @@ def join_within(
 
     Only the sites are copied to neighbouring tiles, so they should be the smaller side.
     """
-    reach = F.lit(float(radius))
-    around = in_tiles_around(sites.select("x", "y").distinct(), radius, reach, reach).withColumnsRenamed(_AS_SITE)
+    around = in_tiles_of_box(sites.select("x", "y").distinct(), box_around(radius, radius), radius)
+    tiled = in_own_tile(points, radius).select(*points.columns, TILE)
     is_near = _squared_distance() <= radius * radius
-    return Lookup(around, *TILE).attach(in_own_tile(points, radius), spread_by, how, is_near).drop(*TILE)
+    return Lookup(around.withColumnsRenamed(_AS_SITE), TILE).attach(tiled, spread_by, how, is_near).drop(TILE)
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
@@ -39,6 +39,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
     Going down it, each tile of points keeps only those tiles of sites that could still hold a nearest one. A point
     in a remote area thus meets the near fringe of the sites, not all of them.
     """
+    labels = points.columns
     points = materialize(in_own_tile(points, FINEST_TILE_M))
     sites = materialize(in_own_tile(sites.groupBy("x", "y").agg(F.min(site_id).alias(site_id)), FINEST_TILE_M))
     pyramid = materialize(_pyramid(points, "point").unionByName(_pyramid(sites, "site")))
@@ -54,9 +55,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
         pairs = _contenders(pairs)
 
     # Both sides of these joins are plain shuffles, so adaptive execution splits a tile that many points turn to.
-    placed = sites.select(site_id, "x", "y", _tile_id(0).alias("site_tile")).withColumnsRenamed(_AS_SITE)
-    candidates = points.withColumn("point_tile", _tile_id(0)).join(pairs.join(placed, "site_tile"), "point_tile", "left")
-    labels = [name for name in points.columns if name not in TILE]
+    placed = sites.select(site_id, "x", "y", F.col(TILE).alias("site_tile")).withColumnsRenamed(_AS_SITE)
+    candidates = points.withColumnRenamed(TILE, "point_tile").join(pairs.join(placed, "site_tile"), "point_tile", "left")
     best = F.min(F.struct(F.sqrt(_squared_distance()).alias("distance_m"), site_id))
     return candidates.groupBy(*labels).agg(best.alias("best")).select(*labels, f"best.{site_id}", "best.distance_m")
 
@@ -65,14 +65,14 @@ def _squared_distance() -> Column:
     return squared_length(F.expr("x - site_x"), F.expr("y - site_y"))
 
 
-def _tile_id(level: int | str) -> Column:
+def _tile_id(level: str) -> Column:
     shift = f"({level}) * {LEVEL_BITS}"
     return F.expr(f"shiftleft(shiftright(tile_x, {shift}), 32) + shiftright(tile_y, {shift})")
 
 
 def _pyramid(rows: DataFrame, role: str) -> DataFrame:
     """For every level, each occupied tile with its parent, the box around its rows and the y of its westernmost."""
-    finest = rows.groupBy(*TILE).agg(
+    finest = rows.groupBy("tile_x", "tile_y").agg(
         *map(F.expr, ("min(x) west", "min(y) south", "max(x) east", "max(y) north", "min_by(y, x) west_y"))
     )
     parent = F.when(F.col("level") < LEVELS - 1, _tile_id("level + 1")).otherwise(0)

@@ -13,48 +13,46 @@ from pyspark.sql import functions as F
 
 from cityshade.functions.planar import ring_edges
 from cityshade.functions.rings import map_rings
-from cityshade.operators.outlines import tiles_spanned
+from cityshade.operators.tiles import tiles_spanned, with_tile_id
 
 _UPWARD_EDGES = """
     flatten(transform(rings, (part, part_no) -> flatten(transform(part, (ring, ring_no) ->
-        transform(filter(ring, e -> e.y1 != e.y2), e -> named_struct(
-            'y0', least(e.y1, e.y2), 'y1', greatest(e.y1, e.y2),
-            'x0', if(e.y1 < e.y2, e.x1, e.x2), 'x1', if(e.y1 < e.y2, e.x2, e.x1),
-            'ring', named_struct('part_no', part_no, 'ring_no', ring_no)))))))"""
+        transform(filter(ring, e -> e.y1 != e.y2), e -> if(
+            e.y1 < e.y2,
+            struct(e.y1 AS y0, e.y2 AS y1, e.x1 AS x0, e.x2 AS x1, part_no, ring_no),
+            struct(e.y2 AS y0, e.y1 AS y1, e.x2 AS x0, e.x1 AS x1, part_no, ring_no)))))))"""
 
 _EDGES_OF_PIECES = """
-    flatten(transform(pieces, (p, part_no) -> transform(array(array(p.left0, p.left1), array(p.right0, p.right1)),
-        x -> named_struct(
-            'y0', p.y0, 'y1', p.y1, 'x0', x[0], 'x1', x[1], 'ring', named_struct('part_no', part_no, 'ring_no', 0)))))"""
+    flatten(transform(pieces, (p, part_no) -> array(
+        struct(p.y0 AS y0, p.y1 AS y1, p.left0 AS x0, p.left1 AS x1, part_no, 0 AS ring_no),
+        struct(p.y0 AS y0, p.y1 AS y1, p.right0 AS x0, p.right1 AS x1, part_no, 0 AS ring_no))))"""
 
 # The heights in a slab at which two of its sides swap places, together with the slab's own bottom and top.
 _CROSSING_LEVELS = """
-    CASE WHEN sides.x0 = sort_array(sides.x0) AND sides.x1 = sort_array(sides.x1) THEN array(y0, y1)
-    ELSE sort_array(array_union(array(y0, y1), flatten(transform(sides, a -> transform(
+    sort_array(array_union(array(y0, y1), flatten(transform(sides, a -> transform(
         filter(sides, b -> a.x0 < b.x0 AND a.x1 > b.x1),
-        b -> least(y1, y0 + (y1 - y0) * (b.x0 - a.x0) / ((b.x0 - a.x0) + (a.x1 - b.x1))))))))
-    END"""
+        b -> least(y1, y0 + (y1 - y0) * (b.x0 - a.x0) / ((b.x0 - a.x0) + (a.x1 - b.x1))))))))"""
 
-# Walk a slab from left to right, tracking the rings that are open, and keep the sides where cover starts or ends.
+# The sides of a lone shell alternate. Otherwise walk the slab from left to right, tracking the rings that are open,
+# and keep the sides at which cover starts or ends.
 _BORDERS = """
-    CASE WHEN array_distinct(sides.ring.ring_no) = array(0) AND array_size(array_distinct(sides.ring.part_no)) = 1
-    THEN sides
+    CASE WHEN array_max(sides.ring_no) = 0 AND array_min(sides.part_no) = array_max(sides.part_no) THEN sides
     ELSE aggregate(
-        sides,
-        named_struct('open', slice(sides.ring, 1, 0), 'borders', slice(sides, 1, 0)),
-        (state, side) -> transform(
-            array(if(array_contains(state.open, side.ring),
-                array_remove(state.open, side.ring), array_append(state.open, side.ring))),
-            open -> named_struct('open', open, 'borders', if(
+        transform(sides, side -> struct(side, struct(side.part_no AS part_no, side.ring_no AS ring_no) AS ring)),
+        struct(CAST(array() AS array<struct<part_no: int, ring_no: int>>) AS open, slice(sides, 1, 0) AS borders),
+        (walk, next) -> transform(
+            array(if(array_contains(walk.open, next.ring),
+                array_remove(walk.open, next.ring), array_append(walk.open, next.ring))),
+            open -> struct(open, if(
                 exists(open, shell -> NOT exists(open, hole -> hole.part_no = shell.part_no AND hole.ring_no > 0))
-                    = (array_size(state.borders) % 2 = 1),
-                state.borders, array_append(state.borders, side))))[0],
-        state -> state.borders)
+                    = (array_size(walk.borders) % 2 = 1),
+                walk.borders, array_append(walk.borders, next.side)) AS borders))[0],
+        walk -> walk.borders)
     END"""
 
-_PIECES = """
-    explode(zip_with(filter(borders, (side, i) -> i % 2 = 0), filter(borders, (side, i) -> i % 2 = 1), (l, r) ->
-        named_struct('y0', y0, 'y1', y1, 'left0', l.x0, 'left1', l.x1, 'right0', r.x0, 'right1', r.x1)))"""
+_PIECE = """
+    struct(y0, y1, borders[i].x0 AS left0, borders[i].x1 AS left1,
+        borders[i + 1].x0 AS right0, borders[i + 1].x1 AS right1) AS piece"""
 
 
 def trapezoids(outlines: DataFrame) -> DataFrame:
@@ -81,7 +79,7 @@ def in_tiles(pieces: DataFrame, width: float, height: float) -> DataFrame:
     cut = rows.where("low < high").withColumn("piece", F.expr(_between("piece", "low", "high"))).drop("low", "high")
     west = F.expr("least(piece.left0, piece.left1, piece.right0, piece.right1)")
     east = F.expr("greatest(piece.left0, piece.left1, piece.right0, piece.right1)")
-    tiled = cut.withColumn("tile_x", tiles_spanned(west, east, width))
+    tiled = with_tile_id(cut.withColumn("tile_x", tiles_spanned(west, east, width)))
     return tiled.withColumn("is_first_tile", F.col("tile_x") == F.floor(west / width))
 
 
@@ -132,31 +130,41 @@ def side_at(piece: str, side: str, y: str) -> str:
 
 
 def _between(piece: str, low: str, high: str) -> str:
-    sides = (f"'{side}{end}', {side_at(piece, side, y)}" for side in ("left", "right") for end, y in enumerate((low, high)))
-    return f"named_struct('y0', {low}, 'y1', {high}, {', '.join(sides)})"
+    ends = {0: low, 1: high}
+    sides = (f"{side_at(piece, side, y)} AS {side}{end}" for side in ("left", "right") for end, y in ends.items())
+    return f"struct({low} AS y0, {high} AS y1, {', '.join(sides)})"
 
 
 def _sweep(rows: DataFrame) -> DataFrame:
     labels = [name for name in rows.columns if name != "edges"]
-    whole = rows.withColumn("levels", F.expr("sort_array(array_union(edges.y0, edges.y1))"))
-    # Going down to single slabs in two steps reads each of n edges about sqrt(n) times, not n times.
-    bands = _split_levels(whole, "greatest(8, int(sqrt(array_size(levels))))")
-    slabs = _with_sides(bands)
-    uncrossed = _with_sides(slabs.withColumn("levels", F.expr(_CROSSING_LEVELS)))
-    return uncrossed.withColumn("borders", F.expr(_BORDERS)).selectExpr(*labels, f"{_PIECES} AS piece")
-
-
-def _split_levels(rows: DataFrame, step: str) -> DataFrame:
-    """One row for each run of `step` slabs, with the levels that bound them and the edges that enter them."""
-    starts = f"if(array_size(levels) > 1, sequence(1, array_size(levels) - 1, {step}), NULL)"
-    return rows.withColumn("levels", F.expr(f"explode(transform({starts}, i -> slice(levels, i, {step} + 1)))")).withColumn(
-        "edges", F.expr("filter(edges, e -> e.y1 > levels[0] AND e.y0 < element_at(levels, -1))")
+    entering = "filter(edges, e -> e.y1 > y0 AND e.y0 < y1)"
+    # Going down to single slabs by way of bands reads each of n edges about sqrt(n) times, not n times.
+    band_size = "int(sqrt(array_size(levels)))"
+    band_starts = f"if(array_size(levels) > 1, sequence(1, array_size(levels) - 1, {band_size}), NULL)"
+    by_middle = "(a, b) -> int(sign(a.x0 + a.x1 - (b.x0 + b.x1)))"
+    uncrossed = f"""
+        transform(flatten(transform(array({_CROSSING_LEVELS}), levels -> {_slabs_between("levels")})), slab -> struct(
+            slab.y0 AS y0, slab.y1 AS y1, array_sort({_sides("slab.y0", "slab.y1")}, {by_middle}) AS sides))"""
+    return (
+        rows.selectExpr("*", "sort_array(array_union(edges.y0, edges.y1)) AS levels")
+        .selectExpr(*labels, "edges", f"explode(transform({band_starts}, i -> slice(levels, i, {band_size} + 1))) band")
+        .selectExpr("*", "band[0] AS y0", "element_at(band, -1) AS y1")
+        .selectExpr(*labels, "band", f"{entering} AS edges")
+        .selectExpr(*labels, "edges", f"inline({_slabs_between('band')})")
+        .selectExpr(*labels, "y0", "y1", f"{entering} AS edges")
+        .selectExpr("*", f"sort_array({_sides('y0', 'y1')}) AS sides")
+        .selectExpr(*labels, f"if(sides.x1 = sort_array(sides.x1), array(struct(y0, y1, sides)), {uncrossed}) AS slabs")
+        .selectExpr(*labels, "inline_outer(slabs)")
+        .selectExpr(*labels, "y0", "y1", f"{_BORDERS} AS borders")
+        .selectExpr("*", "explode(if(array_size(borders) > 1, sequence(0, array_size(borders) - 2, 2), NULL)) AS i")
+        .selectExpr(*labels, _PIECE)
     )
 
 
-def _with_sides(rows: DataFrame) -> DataFrame:
-    """One row for each slab from `y0` to `y1`, with its edges from left to right as `sides`."""
-    x0, x1 = side_at("e", "x", "y0"), side_at("e", "x", "y1")
-    sides = f"transform(edges, e -> named_struct('order', {x0} + {x1}, 'x0', {x0}, 'x1', {x1}, 'ring', e.ring))"
-    slabs = _split_levels(rows, "1").withColumns({"y0": F.expr("levels[0]"), "y1": F.expr("levels[1]")})
-    return slabs.withColumn("sides", F.expr(f"sort_array({sides})"))
+def _slabs_between(levels: str) -> str:
+    return f"transform(slice({levels}, 2, array_size({levels})), (top, i) -> struct({levels}[i] AS y0, top AS y1))"
+
+
+def _sides(low: str, high: str) -> str:
+    x0, x1 = side_at("e", "x", low), side_at("e", "x", high)
+    return f"transform(edges, e -> struct({x0} AS x0, {x1} AS x1, e.part_no AS part_no, e.ring_no AS ring_no))"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.binding import bind
-from cityshade.functions.districts import and_all, district_from_number, is_district
+from cityshade.functions.districts import DISTRICT_CODES, and_all, district_from_number, is_district
 from cityshade.functions.numbers import is_finite
 from cityshade.functions.planar import net_area, outline, summed_area
 from cityshade.functions.rings import valid_rings
@@ -12,8 +12,9 @@ from cityshade.functions.text import facet
 from cityshade.operators.dissolve import covered_areas
 from cityshade.operators.districts import DISTRICT, district_totals
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.outlines import TILE, shape_id, with_outline
+from cityshade.operators.outlines import shape_id, with_outline
 from cityshade.operators.relational import top_per_group, union_batches, with_parsed
+from cityshade.operators.tiles import TILE, with_neighbour_flag
 from cityshade.operators.trapezoids import in_tiles, may_overlap, trapezoids, with_shared_area
 from cityshade.plans.geometry import green_outlines
 from cityshade.plans.indicators import district_green_spaces, measured_green_spaces
@@ -35,7 +36,9 @@ _DISTRICT_TILE = (32768.0, 512.0)
 def district_outlines(districts: DataFrame) -> DataFrame:
     """The code and `outline` of each of the city's districts that has one."""
     coded = districts.select(district_from_number(F.col("c_ar")).alias(DISTRICT), "geom_coordinates")
-    return with_outline(coded.where(is_district(F.col(DISTRICT))))
+    # There are few rows, but each becomes thousands of tiles or trapezoids.
+    tasks = min(len(DISTRICT_CODES), districts.sparkSession.sparkContext.defaultParallelism)
+    return with_outline(coded.where(is_district(F.col(DISTRICT))).repartition(tasks))
 
 
 def area_by_type(green_spaces: DataFrame) -> DataFrame:
@@ -134,11 +137,12 @@ def overlaps(green_spaces: DataFrame) -> DataFrame:
     Areas are worked out between distinct shapes, and only then handed to the records that have those shapes.
     """
     rows = green_spaces.withColumn("shape", shape_id())
-    shapes = with_outline(rows.select("shape", "geom_coordinates").dropDuplicates(["shape"]))
-    pieces = in_tiles(trapezoids(shapes), *_SPACE_TILE)
-    others = pieces.withColumnsRenamed({name: f"other_{name}" for name in ("shape", "piece", "is_first_tile")})
+    is_shared = (F.min("recordid") != F.max("recordid")).alias("is_shared")
+    shapes = materialize(with_outline(rows.groupBy("shape").agg(F.first("geom_coordinates").alias("geom_coordinates"), is_shared)))
+    involved = with_neighbour_flag(shapes).where("has_neighbour OR is_shared").select("shape", "outline")
+    pieces = materialize(_tiled_pieces(involved, _SPACE_TILE))
     # Both sides are one plain shuffle, so adaptive execution splits a crowded tile over several tasks.
-    pairs = pieces.join(others.hint("merge"), list(TILE)).where((F.col("shape") <= F.col("other_shape")) & _meet_here())
+    pairs = pieces.join(_as_other(pieces).hint("merge"), TILE).where(F.expr("shape <= other_shape") & _meet_here())
     shared = (
         with_shared_area(pairs, "piece", "other_piece")
         .groupBy("shape", "other_shape")
@@ -173,10 +177,9 @@ def dissolved_area(green_spaces: DataFrame) -> DataFrame:
 
 def area_by_boundary(green_spaces: DataFrame, districts: DataFrame) -> DataFrame:
     """Green area allotted to districts by where it lies, with spaces that straddle a border split between them."""
-    boundaries = in_tiles(trapezoids(district_outlines(districts)), *_DISTRICT_TILE)
-    boundaries = boundaries.withColumnsRenamed({name: f"other_{name}" for name in ("piece", "is_first_tile")})
-    pieces = in_tiles(trapezoids(green_outlines(green_spaces)), *_DISTRICT_TILE)
-    pairs = Lookup(boundaries, *TILE).attach(pieces, ["recordid"], where=_meet_here())
+    boundaries = Lookup(_as_other(_tiled_pieces(district_outlines(districts), _DISTRICT_TILE)), TILE)
+    pieces = _tiled_pieces(green_outlines(green_spaces), _DISTRICT_TILE)
+    pairs = boundaries.attach(pieces, ["recordid"], where=_meet_here()).withColumnRenamed(f"other_{DISTRICT}", DISTRICT)
     shares = with_shared_area(pairs, "piece", "other_piece").groupBy("recordid", DISTRICT)
     counted = shares.agg(F.sum("shared_m2").alias("share_m2")).where(F.col("share_m2") >= SMALLEST_SHARE_M2)
     return district_totals(counted, space_count=F.count("*"), area_m2=F.sum("share_m2"))
@@ -186,5 +189,13 @@ def _true_area() -> Column:
     return bind(outline(F.col("geom_coordinates")), net_area)
 
 
+def _tiled_pieces(outlines: DataFrame, tile: tuple[float, float]) -> DataFrame:
+    return in_tiles(trapezoids(outlines), *tile).drop("tile_x", "tile_y")
+
+
+def _as_other(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumnsRenamed({name: f"other_{name}" for name in pieces.columns if name != TILE})
+
+
 def _meet_here() -> Column:
     return F.expr("is_first_tile OR other_is_first_tile") & may_overlap("piece", "other_piece")

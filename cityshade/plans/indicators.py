@@ -60,8 +60,8 @@ def with_district_area(rows: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def tree_counts(trees: DataFrame) -> DataFrame:
-    """The `tree_count` of every district."""
-    return district_totals(district_trees(trees), tree_count=F.count("*"))
+    """The `tree_count` of every district. Rows are counted by label first, so each spelling is cleaned only once."""
+    return district_totals(district_trees(trees.groupBy("arrondissement").count()), tree_count=F.sum("count"))
 
 
 def with_tree_density(counts: DataFrame, districts: DataFrame) -> DataFrame:

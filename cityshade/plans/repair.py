@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cityshade.functions.binding import bind
 from cityshade.functions.numbers import DECIMAL
-from cityshade.functions.planar import net_area
+from cityshade.functions.planar import is_plain, net_area
 from cityshade.functions.projection import in_region, project_ring
 from cityshade.functions.rings import closed, has_three_corners, map_rings, polygons
 from cityshade.functions.segments import Segment, are_within
@@ -146,11 +146,10 @@ def _stand_in(points: Column) -> Column:
 
 def _redrawn(outlines: DataFrame) -> DataFrame:
     """A `redrawn` outline, possibly without parts, for each record whose outline is not valid as it stands."""
-    flagged = outlines.join(_tangled(outlines), "recordid", "left")
-    suspects = materialize(flagged.where("is_tangled OR array_size(flatten(outline)) > 1"))
+    suspects = materialize(outlines.where(~is_plain(F.col("outline"))))
     widths = "(piece.right0 - piece.left0) + (piece.right1 - piece.left1)"
     covered = (
-        trapezoids(suspects.select("recordid", "outline"))
+        trapezoids(suspects)
         .where(F.expr(widths) > _NOISE)
         .groupBy("recordid")
         .agg(F.collect_list("piece").alias("pieces"), F.expr(f"sum(({widths}) * (piece.y1 - piece.y0) / 2) AS area"))
@@ -158,7 +157,8 @@ def _redrawn(outlines: DataFrame) -> DataFrame:
     # Rings that do not meet are properly nested exactly if shells less holes add up to the covered area.
     area = F.col("area")
     is_misnested = area.isNull() | (F.abs(net_area(F.col("outline")) - area) > area * _AREA_NOISE)
-    invalid = suspects.join(covered, "recordid", "left").where(F.col("is_tangled") | is_misnested)
+    examined = suspects.join(covered, "recordid", "left").join(_tangled(suspects), "recordid", "left")
+    invalid = examined.where(F.col("is_tangled") | is_misnested)
     return invalid.select("recordid", traced_outline(F.coalesce("pieces", F.array())).alias("redrawn"))
 
 

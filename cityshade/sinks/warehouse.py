@@ -17,6 +17,9 @@ TEXT_TYPE = f"varchar({TEXT_LENGTH})"
 # Columns of these names hold geometry as text, which may be of any length.
 GEOMETRY_COLUMNS = ("geometry", "geom")
 
+# Spark shows a varchar column as a string, and keeps its declared type under this metadata key.
+_DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
+
 
 def table_name(label: str) -> str:
     """A safe table and folder name for a label found in data. Different labels get different names."""
@@ -99,7 +102,8 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {location}")
 
     def _declared_types(self, table: str) -> dict[str, str]:
-        return {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE {self._name(table)}").collect()}
+        fields = self.spark.table(self._name(table)).schema
+        return {field.name: field.metadata.get(_DECLARED_TYPE, field.dataType.simpleString()) for field in fields}
 
     def _name(self, table: str) -> str:
         return f"{quoted(self.database)}.{quoted(table)}"

@@ -45,8 +45,8 @@ def test_no_python_and_no_join_without_keys(spark, sample, plan_of, name):
 def test_tree_density_reads_one_column_and_shuffles_only_partial_counts(table, plan_of):
     plan = plan_of(indicators.tree_density(table("raw_trees"), table("raw_arrondissements")))
     assert "ReadSchema: struct<arrondissement:string>" in plan
-    assert shuffles(plan) == ["hashpartitioning(arrondissement"]
-    assert "partial_count" in plan
+    assert shuffles(plan) == ["hashpartitioning(arrondissement"] * 2
+    assert re.findall(r"\bExchange .*\n.*(partial_\w+)", plan) == ["partial_sum", "partial_count"]
 
 
 def test_green_area_parses_coordinates_once(table, plan_of):
