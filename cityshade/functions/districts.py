@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cityshade.functions.numbers import parse_double
-from cityshade.functions.text import stripped
+from cityshade.functions.text import stripped, word_array
 
 CODE_PREFIX = "750"
 DISTRICT_NUMBERS = range(1, 21)
@@ -19,7 +19,7 @@ LABEL_WORDING = ("PARIS ", "E ARRDT", "ER ARRDT")
 
 def district_codes() -> Column:
     """All district codes as one constant array."""
-    return F.split(F.lit(",".join(DISTRICT_CODES)), ",")
+    return word_array(DISTRICT_CODES)
 
 
 def is_district(code: Column) -> Column:
@@ -36,8 +36,7 @@ def district_from_label(label: Column) -> Column:
         for number, code in zip(DISTRICT_NUMBERS, DISTRICT_CODES)
         for spelling in (f"{number}", f"{number:02d}")
     }
-    lookup = F.str_to_map(F.lit(",".join(f"{spelling}:{code}" for spelling, code in codes.items())))
-    return F.try_element_at(lookup, label)
+    return F.try_element_at(F.map_from_arrays(word_array(codes), word_array(codes.values())), label)
 
 
 def district_from_postcode(postcode: Column) -> Column:

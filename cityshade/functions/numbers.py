@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cityshade.functions.binding import bind
-from cityshade.functions.text import matches
+from cityshade.functions.text import matches, word_array
 
 # An ASCII decimal number with optional sign, fraction and exponent.
 DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
@@ -49,7 +49,7 @@ def plain_decimal(number: Column) -> Column:
 
 
 def _shortest_scientific(size: Column) -> Column:
-    layouts = F.split(F.lit(" ".join(f"%.{decimals}e" for decimals in range(18))), " ")
+    layouts = word_array(f"%.{decimals}e" for decimals in range(18))
     spellings = F.transform(layouts, lambda layout: F.printf(layout, size))
     return F.get(F.filter(spellings, lambda text: text.cast("double") == size), 0)
 

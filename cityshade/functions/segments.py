@@ -1,4 +1,4 @@
-"""Tests on straight segments, given as `struct<x1, y1, x2, y2>`, and on boxes, as `struct<west, south, east, north>`."""
+"""Tests on segments (`struct<x1, y1, x2, y2>`) and boxes (`struct<west, south, east, north>`)."""
 
 from typing import NamedTuple
 

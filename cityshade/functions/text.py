@@ -1,11 +1,18 @@
 """Cleaning of free text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def word_array(words: Iterable[str]) -> Column:
+    """Words without spaces as a constant array. Unlike `lit` of a list, this is one call to the JVM for all of them."""
+    return F.split(F.lit(" ".join(words)), " ")
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text, to its very last character, matches a regular expression."""
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -20,7 +20,9 @@ def air_quality_rolling_mean(spark: SparkSession, data_dir: str, days: int = air
     return air.rolling_index(read_table(spark, data_dir, "raw_air_daily"), days)
 
 
-def air_pollution_episodes(spark: SparkSession, data_dir: str, shortest_days: int = air.SHORTEST_EPISODE_DAYS) -> DataFrame:
+def air_pollution_episodes(
+    spark: SparkSession, data_dir: str, shortest_days: int = air.SHORTEST_EPISODE_DAYS
+) -> DataFrame:
     """Find each zone's spells of consecutive days with bad air."""
     return air.episodes(read_table(spark, data_dir, "raw_air_daily"), shortest_days)
 

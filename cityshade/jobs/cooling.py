@@ -19,7 +19,9 @@ def cooling_space_history(spark: SparkSession, data_dir: str, output_dir: str |
     return replace_table(history, f"{output_folder(spark, output_dir)}/cooling_space_history")
 
 
-def trees_near_cooling_spaces(spark: SparkSession, data_dir: str, radius_m: float = cooling.SHADE_RADIUS_M) -> DataFrame:
+def trees_near_cooling_spaces(
+    spark: SparkSession, data_dir: str, radius_m: float = cooling.SHADE_RADIUS_M
+) -> DataFrame:
     """Measure the tree cover around each cooling space."""
     return cooling.trees_nearby(*_trees_and_sites(spark, data_dir), radius_m)
 
@@ -30,7 +32,9 @@ def nearest_cooling_space(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.with_nearest_cooling(grid.tree_cells(trees), sites)
 
 
-def cooling_access_gaps(spark: SparkSession, data_dir: str, distance_m: float = cooling.WALKING_DISTANCE_M) -> DataFrame:
+def cooling_access_gaps(
+    spark: SparkSession, data_dir: str, distance_m: float = cooling.WALKING_DISTANCE_M
+) -> DataFrame:
     """Estimate how much of each district has no heatwave refuge within walking distance."""
     return cooling.access_gaps(*_trees_and_sites(spark, data_dir), distance_m)
 

@@ -1,16 +1,21 @@
-"""The dashboard's figures, chart series and downloads, and comparisons of the districts."""
+"""The dashboard's figures, chart series and downloads, and comparisons of the districts.
+
+If `data_dir` is an output folder with published tables, these jobs read those. Otherwise they compute the indicators
+from the raw tables in it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityshade.jobs.indicators import compute
-from cityshade.jobs.publish import publish_indicator, published
+from cityshade.jobs.publish import has_published, published, published_rows
 from cityshade.operators.districts import DISTRICT
 from cityshade.plans import dashboard, scorecard
 from cityshade.plans.indicators import AIR_QUALITY, COOLING_SPACES, GREEN_SPACES, TREE_DENSITY, Indicator
 from cityshade.schemas import ddl
 from cityshade.sinks.files import write_csv, write_json
-from cityshade.workspace import for_each, materialize, output_folder
+from cityshade.sinks.warehouse import published_types
+from cityshade.workspace import for_each, output_folder
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +25,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def green_spaces_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the green area of each district that has any, for the bar chart."""
-    return dashboard.green_series(compute(GREEN_SPACES, spark, data_dir))
+    return dashboard.green_series(*_indicators(spark, data_dir, GREEN_SPACES))
 
 
 def tree_density_vs_green(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,23 +35,23 @@ def tree_density_vs_green(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cooling_spaces_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cooling spaces of each district that has any, for the radar chart."""
-    return dashboard.cooling_series(compute(COOLING_SPACES, spark, data_dir))
+    return dashboard.cooling_series(*_indicators(spark, data_dir, COOLING_SPACES))
 
 
 def air_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the yearly air-quality index in time order, with the overall mean, for the line chart."""
-    return dashboard.air_trend(compute(AIR_QUALITY, spark, data_dir))
+    return dashboard.air_trend(*_indicators(spark, data_dir, AIR_QUALITY))
 
 
 def top_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the district with the most cooling spaces."""
-    return dashboard.top_district(compute(COOLING_SPACES, spark, data_dir))
+    return dashboard.top_district(*_indicators(spark, data_dir, COOLING_SPACES))
 
 
 def air_quality_json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the air-quality table as JSON records, and return them as read back, each with its number of members."""
     path = f"{output_folder(spark, output_dir)}/exports/air_quality.json"
-    write_json(compute(AIR_QUALITY, spark, data_dir), path)
+    write_json(*_indicators(spark, data_dir, AIR_QUALITY), path)
     records = spark.read.text(path).select(
         F.from_json("value", ddl(AIR_QUALITY.columns)).alias("record"),
         F.array_size(F.json_object_keys("value")).alias("member_count"),
@@ -55,7 +60,7 @@ def air_quality_json_export(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def green_spaces_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the green-space table, export its districts with green area as one ordered CSV, and return its lines."""
+    """Export the published green areas above 0 as one ordered CSV file, and return its lines as read back."""
     output_dir = output_folder(spark, output_dir)
     path = f"{output_dir}/exports/green_spaces.csv"
     series = dashboard.green_series(table_scan(spark, data_dir, output_dir))
@@ -67,9 +72,13 @@ def green_spaces_csv_export(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def table_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the green-space table, and read each district's area back from the catalog as a dashboard would."""
-    warehouse = published(spark, output_folder(spark, output_dir))
-    publish_indicator(warehouse, GREEN_SPACES, materialize(compute(GREEN_SPACES, spark, data_dir)))
+    """Read each district's green area from the catalog, after publishing it if `data_dir` has only raw tables."""
+    if has_published(spark, data_dir):
+        warehouse = published(spark, data_dir)
+    else:
+        warehouse = published(spark, output_folder(spark, output_dir))
+        rows = compute(GREEN_SPACES, spark, data_dir)
+        warehouse.replace(GREEN_SPACES.table, rows, published_types(rows))
     return warehouse.read(GREEN_SPACES.table, DISTRICT, "area_km2")
 
 
@@ -84,4 +93,6 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _indicators(spark: SparkSession, data_dir: str, *indicators: Indicator) -> list[DataFrame]:
+    if has_published(spark, data_dir):
+        return [published_rows(published(spark, data_dir), indicator) for indicator in indicators]
     return for_each(spark, indicators, lambda indicator: compute(indicator, spark, data_dir))

@@ -16,13 +16,14 @@ from cityshade.workspace import materialize, output_folder
 def bulk_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the semicolon-separated exports with commas, and put malformed lines in quarantine.
 
-    Each run gets a folder whose part files, taken in name order, are its CSV.
+    The exports share one output, in which each line starts with its run and line number. A file per export would
+    mean millions of tiny files.
     """
     output_dir = output_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "export_lines")
     checked = checked_lines(lines, export_headers(lines))
-    rewritten = materialize(exports.comma_lines(checked))
-    write_lines(rewritten, f"{output_dir}/exports/comma_separated", group="run_id", order="line_no")
+    rewritten = exports.comma_lines(checked)
+    write_lines(rewritten.select(F.concat_ws(",", *rewritten.columns)), f"{output_dir}/exports/comma_separated")
     replace_table(malformed_lines(checked), f"{output_dir}/quarantine/export_lines")
     return rewritten
 

@@ -31,17 +31,18 @@ def raw_table(spark: SparkSession, output_dir: str, dataset: str) -> VersionedTa
 
 def complete_or_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each run whether its pages are complete or its export has to replace them. Writes nothing."""
-    return ingest.judge_runs(read_downloads(spark, data_dir)).drop("started_at")
+    return ingest.assess_runs(read_downloads(spark, data_dir)).drop("started_at")
 
 
 def ingest_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the five raw tables by the records of each feed's current run, and report on every run."""
     output_dir = output_folder(spark, output_dir)
     downloads = read_downloads(spark, data_dir)
-    runs = ingest.with_current_flag(ingest.judge_runs(downloads))
+    runs = ingest.with_current_flag(ingest.assess_runs(downloads))
     current = runs.where(F.col("is_current") & F.col("datasetid").isin(*DATASET_FIELDS))
+    sources = current.selectExpr("run_id", "source", "datasetid AS dataset")
     # Pages are parsed once for all datasets; each raw table then reads only its own share.
-    records = stage(ingest.run_records(downloads, current.selectExpr("run_id", "source", "datasetid AS dataset")), "dataset")
+    records = stage(ingest.run_records(downloads, sources), "dataset")
 
     def write(dataset: str) -> None:
         own_records = records.where(F.col("dataset") == dataset)
@@ -101,13 +102,16 @@ def tree_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.snapshot_changes(read_downloads(spark, data_dir))
 
 
-def _ingest_one(spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str, fields: Sequence[str]) -> DataFrame:
+def _ingest_one(
+    spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str, fields: Sequence[str]
+) -> DataFrame:
     output_dir = output_folder(spark, output_dir)
     downloads = read_downloads(spark, data_dir).of_dataset(dataset)
-    current = ingest.with_current_flag(ingest.judge_runs(downloads)).where("is_current").select("run_id", "source")
+    current = ingest.with_current_flag(ingest.assess_runs(downloads)).where("is_current").select("run_id", "source")
 
     def write_records() -> DataFrame:
-        return raw_table(spark, output_dir, dataset).replace(ingest.raw_table(ingest.run_records(downloads, current), dataset))
+        records = ingest.raw_table(ingest.run_records(downloads, current), dataset)
+        return raw_table(spark, output_dir, dataset).replace(records)
 
     def write_quarantine() -> DataFrame:
         lines = ingest.export_lines_of(downloads, current.where("source = 'export'"))

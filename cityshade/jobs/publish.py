@@ -14,7 +14,7 @@ from cityshade.schemas import DATASET_FIELDS
 from cityshade.sinks.warehouse import Warehouse, empty_table, published_types
 from cityshade.sources.files import indicator_input, read_padded_csv, with_types
 from cityshade.sources.tables import read_table
-from cityshade.workspace import for_each, materialize, output_folder
+from cityshade.workspace import for_each, matching_paths, materialize, output_folder
 
 
 def published(spark: SparkSession, output_dir: str, database: str | None = None) -> Warehouse:
@@ -22,8 +22,21 @@ def published(spark: SparkSession, output_dir: str, database: str | None = None)
     return Warehouse(spark, f"{output_dir}/published", database)
 
 
+def has_published(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds published indicator tables."""
+    tables = ",".join(indicator.table for indicator in INDICATORS)
+    return bool(matching_paths(spark, f"{folder}/published/{{{tables}}}"))
+
+
+def published_rows(warehouse: Warehouse, indicator: Indicator) -> DataFrame:
+    """A published table's rows; none if it has never been accepted."""
+    if warehouse.exists(indicator.table):
+        return warehouse.read(indicator.table)
+    return empty_table(warehouse.spark, indicator.columns)
+
+
 def publish_indicator(warehouse: Warehouse, indicator: Indicator, rows: DataFrame) -> loading.TableCheck:
-    """Replace an indicator's table, unless the cleaned rows break its key or its limit on text. Then it is left as is."""
+    """Replace an indicator's table, or leave it as it is if the cleaned rows break its key or its limit on text."""
     typed = with_types(require_columns(rows, indicator.columns, indicator.file_name), indicator.columns)
     cleaned = loading.with_clean_values(typed)
     check = loading.check_table(cleaned, indicator.key)
@@ -63,7 +76,7 @@ def publish_processed(
 
     def report(indicator: Indicator, check: loading.TableCheck) -> DataFrame:
         is_published = F.lit(check.is_loadable)
-        return _content(warehouse, indicator).agg(
+        return published_rows(warehouse, indicator).agg(
             F.lit(indicator.table).alias("table_name"),
             F.lit(check.rows_read).cast("bigint").alias("rows_read"),
             F.lit(check.rows_dropped).cast("bigint").alias("rows_dropped"),
@@ -99,7 +112,7 @@ def full_refresh(
     checks = publish_all(warehouse, output_dir)
 
     air, green, trees, cooling = (
-        _content(warehouse, indicator) for indicator in (AIR_QUALITY, GREEN_SPACES, TREE_DENSITY, COOLING_SPACES)
+        published_rows(warehouse, indicator) for indicator in (AIR_QUALITY, GREEN_SPACES, TREE_DENSITY, COOLING_SPACES)
     )
     return dashboard.kpis(air, green, trees, cooling).select(
         F.lit(sum(check.is_loadable for check in checks)).alias("tables_published"),
@@ -122,10 +135,3 @@ def bulk_load(
     shapes = staged.selectExpr("shape_id", "batch_id", "arrondissement", "nom", "geom AS geometry")
     load_batches(warehouse, "shapes", shapes, "shape_id", truncate)
     return warehouse.read("shapes")
-
-
-def _content(warehouse: Warehouse, indicator: Indicator) -> DataFrame:
-    """A published table's rows; none if it has never been accepted."""
-    if warehouse.exists(indicator.table):
-        return warehouse.read(indicator.table)
-    return empty_table(warehouse.spark, indicator.columns)

@@ -40,7 +40,9 @@ def cluster_points(points: DataFrame, reach: float, point_id: str) -> DataFrame:
 def cluster_outlines(outlines: DataFrame, reach: float, outline_id: str) -> DataFrame:
     """Replace `outline` by a `cluster` number that rows share if gaps of at most `reach` join their ground."""
     corner = F.expr("outline[0][0][0]")
-    placed = materialize(_in_cells(outlines, corner["x"], corner["y"], reach).withColumn("node", _cell_id()).drop(*_CELL))
+    # An outline's node is the cell of its first corner. Outlines that share that cell are linked anyway.
+    numbered = _in_cells(outlines, corner["x"], corner["y"], reach).withColumn("node", _cell_id())
+    placed = materialize(numbered.drop(*_CELL))
     shapes = placed.select("node", "outline")
     pieces = edge_pieces(edge_rows(outline_rings(shapes)), reach * PIECE_SHARE).select("node", "x", "y", "dx", "dy")
     pieces = _in_cells(pieces, F.col("x"), F.col("y"), reach)
@@ -85,17 +87,15 @@ def _links_between_cells(cells: DataFrame, pieces: DataFrame, reach: float) -> D
     open_ends = F.expr("""array(
         struct(one.cell_x, one.cell_y, other.box AS far_box, one.size >= other.size AS probes),
         struct(other.cell_x, other.cell_y, one.box AS far_box, one.size < other.size AS probes))""")
-    judged = materialize(
-        pairs.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"), F.when(~is_sure, open_ends).alias("ends"))
-    )
-    open_cells = judged.selectExpr("a", "b", "xxhash64(ends) AS pair", "inline(ends)")
-    return judged.where("ends IS NULL").select("a", "b").union(_confirmed(open_cells, pieces, reach))
+    assessed = materialize(pairs.select("one.node", "other.node", F.when(~is_sure, open_ends)).toDF("a", "b", "ends"))
+    open_cells = assessed.selectExpr("a", "b", "xxhash64(ends) AS pair", "inline(ends)")
+    return assessed.where("ends IS NULL").select("a", "b").union(_confirmed(open_cells, pieces, reach))
 
 
 def _neighbours(cells: DataFrame) -> DataFrame:
     """Each pair of cells, `one` and `other`, that are few enough steps apart. A tile holds at most 64 cells."""
     steps = _CELL_STEPS
-    ahead = F.expr(f"struct(cell_x AS west, cell_y - {steps} AS south, cell_x + {steps} AS east, cell_y + {steps} AS north)")
+    ahead = F.expr(f"struct(cell_x west, cell_y - {steps} south, cell_x + {steps} east, cell_y + {steps} north)")
     ones = in_tiles_of_box(cells, ahead, _CELLS_PER_TILE).alias("one")
     own_tile = (f"floor(cell_{axis} / {_CELLS_PER_TILE}) AS tile_{axis}" for axis in "xy")
     others = with_tile_id(cells.selectExpr("*", *own_tile)).alias("other")

@@ -54,7 +54,7 @@ def _merged(pieces: DataFrame, group: str) -> DataFrame:
 def _painted(pieces: DataFrame, group: str) -> DataFrame:
     """Set a bit for each pixel whose centre is covered. Bits merge before the shuffle, however high the pile."""
 
-    def first_pixel_from(position: str) -> str:
+    def pixel_from(position: str) -> str:
         return f"ceil({position} / {PIXEL_M}D - 0.5D)"
 
     centre = f"((pixel_y + 0.5D) * {PIXEL_M}D)"
@@ -66,10 +66,10 @@ def _painted(pieces: DataFrame, group: str) -> DataFrame:
         f" & shiftrightunsigned(-1L, int(greatest((word + 1) * {bits} - 1 - last_x, 0)))"
     )
     return (
-        pieces.selectExpr("*", f"{first_pixel_from('piece.y0')} AS first_y", f"{first_pixel_from('piece.y1')} - 1 AS last_y")
+        pieces.selectExpr("*", f"{pixel_from('piece.y0')} AS first_y", f"{pixel_from('piece.y1')} - 1 AS last_y")
         .where("first_y <= last_y")
         .selectExpr("*", "explode(sequence(first_y, last_y)) AS pixel_y")
-        .selectExpr(group, "pixel_y", f"{first_pixel_from(west)} AS first_x", f"{first_pixel_from(east)} - 1 AS last_x")
+        .selectExpr(group, "pixel_y", f"{pixel_from(west)} AS first_x", f"{pixel_from(east)} - 1 AS last_x")
         .where("first_x <= last_x")
         .selectExpr("*", f"explode(sequence(floor(first_x / {bits}), floor(last_x / {bits}))) AS word")
         .groupBy(group, "pixel_y", "word")

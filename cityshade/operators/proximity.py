@@ -56,7 +56,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
 
     # Both sides of these joins are plain shuffles, so adaptive execution splits a tile that many points turn to.
     placed = sites.select(site_id, "x", "y", F.col(TILE).alias("site_tile")).withColumnsRenamed(_AS_SITE)
-    candidates = points.withColumnRenamed(TILE, "point_tile").join(pairs.join(placed, "site_tile"), "point_tile", "left")
+    contenders = pairs.join(placed, "site_tile")
+    candidates = points.withColumnRenamed(TILE, "point_tile").join(contenders, "point_tile", "left")
     best = F.min(F.struct(F.sqrt(_squared_distance()).alias("distance_m"), site_id))
     return candidates.groupBy(*labels).agg(best.alias("best")).select(*labels, f"best.{site_id}", "best.distance_m")
 

@@ -1,20 +1,20 @@
 """Flattening paged records whose schema is not known beforehand.
 
-A record becomes a list of entries, each a dotted name and a VARIANT value. Objects are opened a few levels per pass
-until none is left, so there is no limit on depth and no schema inference.
+A record is parsed as a VARIANT and becomes a list of entries with dotted names. Objects are opened a few levels per
+pass until none is left, so there is no limit on depth and no schema inference.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityshade.functions.binding import bind
+from cityshade.operators.relational import keep_parsed, with_parsed
 from cityshade.sources import pages
 from cityshade.workspace import materialize
 
 # Portal records are three levels deep, so one pass is usually enough.
 LEVELS_PER_PASS = 3
 
-_OBJECT = "map<string, variant>"
-
 
 def flat_records(responses: DataFrame) -> DataFrame:
     """One row for each paged record that names its `datasetid`, with its leaves as `entries`.
@@ -22,23 +22,13 @@ def flat_records(responses: DataFrame) -> DataFrame:
     An entry has a dotted `name`, a `text` that is null for JSON null, and an `is_list` flag. Lists stay JSON text.
     """
     kept = pages.first_responses(pages.readable_responses(responses, pages.record_texts))
-    records = kept.select(F.explode(F.transform("records", F.try_parse_json)).alias("record")).select(
-        F.try_variant_get("record", "$.datasetid", "string").alias("datasetid"),
-        F.array(F.struct(F.lit(None).cast("string").alias("name"), F.col("record").alias("value"))).alias("entries"),
-    )
-    pending, flat = records.where(F.isnotnull("datasetid")), None
-    while flat is None or not pending.isEmpty():
-        entries = F.col("entries")
-        for _ in range(LEVELS_PER_PASS):
-            entries = F.flatten(F.transform(entries, _opened))
-        is_nested = F.exists("entries", lambda entry: F.isnotnull(entry["value"].try_cast(_OBJECT)))
-        opened = materialize(pending.withColumn("entries", entries).withColumn("is_nested", is_nested))
-        pending, finished = opened.where("is_nested"), opened.where("NOT is_nested")
-        flat = finished if flat is None else flat.union(finished)
-
+    records = kept.select(F.explode(F.transform("records", F.try_parse_json)).alias("record"))
+    named = keep_parsed(records, "datasetid", F.try_variant_get("record", "$.datasetid", "string"))
+    whole_record = _entry(F.lit(None).cast("string"), F.col("record"))
+    flat = _flattened(named.select("datasetid", F.array(whole_record).alias("entries")))
     # A member called `a.b` and a member `b` of `a` get the same name. The first one counts.
-    leaves = F.filter("entries", lambda entry, i: F.array_position("entries.name", entry["name"]) == i + 1)
-    return flat.select("datasetid", F.transform(leaves, _leaf).alias("entries"))
+    firsts = F.filter("entries", lambda entry, i: F.array_position("names", entry["name"]) == i + 1)
+    return with_parsed(flat, "names", F.col("entries.name")).select("datasetid", firsts.alias("entries"))
 
 
 def column_report(flat: DataFrame) -> DataFrame:
@@ -49,7 +39,8 @@ def column_report(flat: DataFrame) -> DataFrame:
         .groupBy("datasetid", F.col("name").alias("column_name"))
         .agg(F.count("text").alias("filled_rows"), F.count_if("is_list").alias("list_rows"))
     )
-    return columns.join(totals, "datasetid").select("datasetid", "column_name", "total_rows", "filled_rows", "list_rows")
+    report = columns.join(totals, "datasetid")
+    return report.select("datasetid", "column_name", "total_rows", "filled_rows", "list_rows")
 
 
 def as_fields(flat: DataFrame) -> DataFrame:
@@ -57,14 +48,29 @@ def as_fields(flat: DataFrame) -> DataFrame:
     return flat.select("datasetid", F.map_from_arrays("entries.name", "entries.text").alias("fields"))
 
 
+def _flattened(records: DataFrame) -> DataFrame:
+    entries = F.col("entries")
+    for _ in range(LEVELS_PER_PASS):
+        entries = F.flatten(F.transform(entries, _opened))
+    is_nested = F.exists("entries", lambda entry: F.isnotnull(entry["members"]))
+    opened = materialize(records.withColumn("entries", entries).withColumn("is_nested", is_nested))
+    nested, flat = opened.where("is_nested"), opened.where("NOT is_nested")
+    return flat if nested.isEmpty() else flat.union(_flattened(nested))
+
+
 def _opened(entry: Column) -> Column:
     def child(member: Column) -> Column:
-        return F.struct(F.concat_ws(".", entry["name"], member["key"]).alias("name"), member["value"].alias("value"))
+        return _entry(F.concat_ws(".", entry["name"], member["key"]), member["value"])
+
+    return F.coalesce(F.transform(F.map_entries(entry["members"]), child), F.array(entry))
+
 
-    return F.coalesce(F.transform(F.map_entries(entry["value"].try_cast(_OBJECT)), child), F.array(entry))
+def _entry(name: Column, value: Column) -> Column:
+    """An object keeps its `members` until it is opened. Any other value is turned into text at once."""
 
+    def described(members: Column) -> Column:
+        text = F.when(F.isnull(members), value.cast("string"))
+        is_list = F.isnotnull(value.try_cast("array<variant>"))
+        return F.struct(name.alias("name"), text.alias("text"), is_list.alias("is_list"), members.alias("members"))
 
-def _leaf(entry: Column) -> Column:
-    value = entry["value"]
-    is_list = F.isnotnull(value.try_cast("array<variant>"))
-    return F.struct(entry["name"].alias("name"), value.cast("string").alias("text"), is_list.alias("is_list"))
+    return bind(value.try_cast("map<string, variant>"), described)

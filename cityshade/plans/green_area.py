@@ -137,8 +137,10 @@ def overlaps(green_spaces: DataFrame) -> DataFrame:
     Areas are worked out between distinct shapes, and only then handed to the records that have those shapes.
     """
     rows = green_spaces.withColumn("shape", shape_id())
-    is_shared = (F.min("recordid") != F.max("recordid")).alias("is_shared")
-    shapes = materialize(with_outline(rows.groupBy("shape").agg(F.first("geom_coordinates").alias("geom_coordinates"), is_shared)))
+    texts = rows.groupBy("shape").agg(
+        F.first("geom_coordinates").alias("geom_coordinates"), F.expr("min(recordid) != max(recordid) AS is_shared")
+    )
+    shapes = materialize(with_outline(texts))
     involved = with_neighbour_flag(shapes).where("has_neighbour OR is_shared").select("shape", "outline")
     pieces = materialize(_tiled_pieces(involved, _SPACE_TILE))
     # Both sides are one plain shuffle, so adaptive execution splits a crowded tile over several tasks.

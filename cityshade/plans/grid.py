@@ -37,8 +37,8 @@ def scatter(cells: DataFrame, steps: Iterable[tuple[int, int]]) -> DataFrame:
     """
     listed = ", ".join(f"struct({east} AS east, {north} AS north)" for east, north in steps)
     copies = cells.select("*", F.posexplode(F.expr(f"array({listed})")).alias("step_no", "step"))
-    moved = {"cell_x": "cell_x + step.east", "cell_y": "cell_y + step.north", "is_own": "step.east = 0 AND step.north = 0"}
-    return copies.withColumns({name: F.expr(value) for name, value in moved.items()}).drop("step")
+    moved = copies.withColumns({"cell_x": F.expr("cell_x + step.east"), "cell_y": F.expr("cell_y + step.north")})
+    return moved.withColumn("is_own", F.expr("step.east = 0 AND step.north = 0")).drop("step")
 
 
 def tree_cells(trees: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def export_lines_of(downloads: Downloads, runs: DataFrame) -> DataFrame:
     return exports.checked_lines(downloads.lines, headers.join(runs, "run_id"))
 
 
-def judge_runs(downloads: Downloads) -> DataFrame:
+def assess_runs(downloads: Downloads) -> DataFrame:
     """Give each run a `verdict` on its pages, the `source` to read it from and that source's `record_count`."""
     paged = pages.page_sizes(downloads.pages).groupBy("run_id").agg(
         F.sum("record_count").alias("paged_count"), F.bool_or(F.isnull("record_count")).alias("has_failed_page")
@@ -89,16 +89,16 @@ def judge_runs(downloads: Downloads) -> DataFrame:
     )
 
 
-def with_current_flag(judged: DataFrame) -> DataFrame:
+def with_current_flag(assessed: DataFrame) -> DataFrame:
     """Mark as `is_current` the latest run of each feed that has a source."""
-    judged = materialize(judged)
+    assessed = materialize(assessed)
     latest = (
-        judged.where("source != 'none'")
+        assessed.where("source != 'none'")
         .groupBy("datasetid", "feed_id")
         .agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("current_id"))
         .select("current_id")
     )
-    flagged = judged.join(latest, F.col("run_id") == F.col("current_id"), "left")
+    flagged = assessed.join(latest, F.col("run_id") == F.col("current_id"), "left")
     return materialize(flagged.withColumn("is_current", F.isnotnull("current_id")).drop("current_id", "started_at"))
 
 
@@ -159,14 +159,14 @@ def offset_gaps(spans: DataFrame) -> DataFrame:
     """
     ordered = Sequences.of(spans, "run_id", ["start", "stop"]).with_running(reached=max_before(F.col("stop")))
     first_offset = F.greatest("reached", F.lit(0))
-    return ordered.rows.where(first_offset < F.col("start")).select(
-        "run_id", first_offset.alias("first_offset"), (F.col("start") - 1).alias("last_offset"), *spans.columns[3:]
-    )
+    gaps = ordered.rows.withColumns({"first_offset": first_offset, "last_offset": F.col("start") - 1})
+    return gaps.where("first_offset <= last_offset").drop("start", "stop", "reached")
 
 
 def page_spans(sizes: DataFrame) -> DataFrame:
     """The span of offsets that each non-empty page holds."""
-    return sizes.where("record_count > 0").selectExpr("run_id", "page_start AS start", "page_start + record_count AS stop")
+    filled = sizes.where("record_count > 0")
+    return filled.selectExpr("run_id", "page_start AS start", "page_start + record_count AS stop")
 
 
 def missing_ranges(runs: DataFrame, responses: DataFrame) -> DataFrame:

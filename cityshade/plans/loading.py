@@ -58,13 +58,14 @@ def refused_batches(rows: DataFrame, key: str, loaded: DataFrame | None = None)
     """The `batch_id` and `reason` of each batch that cannot be loaded whole.
 
     A key belongs to the rows already `loaded`, or else to the earliest batch that offers it, even a refused one.
-    No batch's fate therefore depends on another's, and all are judged at once.
+    No batch's fate therefore depends on another's, and all are assessed at once.
     """
     offers = rows.groupBy("batch_id", key).agg(
         F.count("*").alias("copies"), F.bool_or(_has_long_text(rows)).alias("has_long_text")
     )
     claims = [offers.select(key, "batch_id")] + ([] if loaded is None else [loaded.select(key)])
-    owners = union_batches(claims).groupBy(key).agg(F.expr("if(every(batch_id IS NOT NULL), min(batch_id), NULL) batch_id"))
+    first_batch = F.when(F.every(F.isnotnull("batch_id")), F.min("batch_id"))
+    owners = union_batches(claims).groupBy(key).agg(first_batch.alias("batch_id"))
     owned = owners.groupBy("batch_id").agg(F.count("*").alias("owned_keys"))
     batches = offers.groupBy("batch_id").agg(
         F.count("*").alias("offered_keys"),

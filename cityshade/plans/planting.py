@@ -29,25 +29,31 @@ ENOUGH_GREEN_M2 = 0.3 * CELL_M**2
 
 def planting_needs(trees: DataFrame, green_spaces: DataFrame) -> DataFrame:
     """Fit tree count to area on logarithmic scales, and flag the spaces with under half the trees expected."""
-    spaces = materialize(
-        trees_in_spaces(trees, green_spaces).where(F.col("area_m2") >= SMALLEST_MODELLED_AREA_M2).drop("trees_per_hectare")
-    )
+    counts = trees_in_spaces(trees, green_spaces).drop("trees_per_hectare")
+    spaces = materialize(counts.where(F.col("area_m2") >= SMALLEST_MODELLED_AREA_M2))
     log_area, log_trees = F.log("area_m2"), F.log1p("tree_count")
     slope = F.when(F.min(log_area) < F.max(log_area), F.regr_slope(log_trees, log_area)).otherwise(0.0)
-    fit = spaces.agg(slope.alias("slope"), F.zeroifnull(F.avg(log_trees) - slope * F.avg(log_area)).alias("base")).first()
-    expected = F.greatest(F.expm1(fit.base + fit.slope * log_area), F.lit(0.0))
+    intercept = F.zeroifnull(F.avg(log_trees) - slope * F.avg(log_area))
+    fit = spaces.agg(slope.alias("slope"), intercept.alias("intercept")).first()
+    expected = F.greatest(F.expm1(fit.intercept + fit.slope * log_area), F.lit(0.0))
     needs_planting = (expected >= FEWEST_EXPECTED_TREES) & (F.col("tree_count") < expected / 2)
     return spaces.withColumns({"slope": F.lit(fit.slope), "expected_trees": expected, "needs_planting": needs_planting})
 
 
 def planting_plan(
-    trees: DataFrame, green_spaces: DataFrame, cooling_spaces: DataFrame, districts: DataFrame, budget: int = TREE_BUDGET
+    trees: DataFrame,
+    green_spaces: DataFrame,
+    cooling_spaces: DataFrame,
+    districts: DataFrame,
+    budget: int = TREE_BUDGET,
 ) -> DataFrame:
     """Share out `budget` trees over the built-up grid cells, or fewer if that brings every cell to the target."""
     return allocate_trees(cell_provision(trees, green_spaces, cooling_spaces, districts), budget)
 
 
-def cell_provision(trees: DataFrame, green_spaces: DataFrame, cooling_spaces: DataFrame, districts: DataFrame) -> DataFrame:
+def cell_provision(
+    trees: DataFrame, green_spaces: DataFrame, cooling_spaces: DataFrame, districts: DataFrame
+) -> DataFrame:
     """Each built-up cell's district, `tree_count`, `green_m2` and `distance_m` to a heatwave refuge.
 
     A cell counts as built up if it holds a tree, part of a current green space or a cooling space. It belongs to
@@ -83,7 +89,8 @@ def allocate_trees(cells: DataFrame, budget: int) -> DataFrame:
     """
     cells = materialize(cells)
     target = int(cells.agg(F.ceil(F.percentile("tree_count", TARGET_PERCENTILE))).first()[0] or 1)
-    district_gaps = cells.groupBy(DISTRICT).agg(F.greatest(1 - F.avg("tree_count") / target, F.lit(0.0)).alias("district_gap"))
+    district_gap = F.greatest(1 - F.avg("tree_count") / target, F.lit(0.0))
+    district_gaps = cells.groupBy(DISTRICT).agg(district_gap.alias("district_gap"))
     green_gap = F.greatest(1 - F.col("green_m2") / ENOUGH_GREEN_M2, F.lit(0.0))
     cooling_gap = F.least(F.col("distance_m") / WALKING_DISTANCE_M, F.lit(1.0))
     # The district gaps have one row per district.

@@ -117,7 +117,9 @@ def previews(tables: Mapping[str, DataFrame], count: int = PREVIEW_ROWS) -> Data
 
 
 def _per_table(tables: Mapping[str, DataFrame], report: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
-    return union_batches(report(name, rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return union_batches(
+        report(name, rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )
 
 
 def _rejection(checks: Checks) -> Column:
@@ -129,5 +131,6 @@ def _rejection(checks: Checks) -> Column:
         reason = F.when(coordinates.isNull(), "missing_geometry").when(has_no_ring, "invalid_geometry")
     if checks.district_column:
         key = F.col(checks.district_column)
-        reason = F.when(key.isNull(), "missing_key").when(F.isnull(checks.district_rule(key)), "invalid_key").otherwise(reason)
+        has_no_district = F.isnull(checks.district_rule(key))
+        reason = F.when(key.isNull(), "missing_key").when(has_no_district, "invalid_key").otherwise(reason)
     return reason

@@ -50,7 +50,8 @@ def repaired_outlines(green_spaces: DataFrame) -> DataFrame:
         )
     )
     outlines = salvaged.where("array_size(outline) > 0").select("recordid", "outline")
-    drawn = salvaged.join(_redrawn(outlines), "recordid", "left").withColumn("outline", F.coalesce("redrawn", "outline"))
+    joined = salvaged.join(_redrawn(outlines), "recordid", "left")
+    drawn = joined.withColumn("outline", F.coalesce("redrawn", "outline"))
 
     has_area = F.array_size("outline") > 0
     fixes = F.array_compact(

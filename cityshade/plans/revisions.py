@@ -11,7 +11,7 @@ from cityshade.functions.text import category
 from cityshade.operators.districts import DISTRICT
 from cityshade.operators.relational import greatest_per_key, union_batches
 from cityshade.operators.sequences import Sequences, max_before, min_after, sum_before
-from cityshade.plans.ingest import Downloads, judge_runs, run_records, typed_records
+from cityshade.plans.ingest import Downloads, assess_runs, run_records, typed_records
 from cityshade.schemas import DATASET_FIELDS
 from cityshade.sources.pages import page_records
 
@@ -102,7 +102,7 @@ def snapshot_changes(downloads: Downloads) -> DataFrame:
     """The trees that were added, removed or changed between each download of a tree feed and the one before."""
     downloads = downloads.of_dataset("trees")
     order = ["started_at", "run_id"]
-    usable = judge_runs(downloads).where("source != 'none'").select("feed_id", "source", *order)
+    usable = assess_runs(downloads).where("source != 'none'").select("feed_id", "source", *order)
     snapshots = Sequences.of(usable, "feed_id", order).with_running(
         previous=max_before(F.struct(*order)), following=min_after(F.struct(*order))
     )
@@ -115,7 +115,9 @@ def snapshot_changes(downloads: Downloads) -> DataFrame:
 
     tree = ["run_id", "idbase", "feed_id", "previous_run_id"]
     change_kind = """CASE
-        WHEN NOT some(in_old) THEN 'added' WHEN NOT some(in_new) THEN 'removed' WHEN some(in_old != in_new) THEN 'changed'
+        WHEN NOT some(in_old) THEN 'added'
+        WHEN NOT some(in_new) THEN 'removed'
+        WHEN some(in_old != in_new) THEN 'changed'
     END AS change_kind"""
     return (
         records.select("idbase", "feed_id", *_WATCHED_TREE_FIELDS, F.inline("roles"))

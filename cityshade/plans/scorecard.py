@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cityshade.functions.numbers import density
 from cityshade.operators.districts import DISTRICT
 
+RANKS = {"tree_rank": "tree_density", "green_rank": "green_share", "cooling_rank": "cooling_per_km2"}
 CORRELATED_PAIRS = (
     ("green_km2", "tree_density"),
     ("tree_density", "cooling_space_count"),
@@ -34,9 +35,7 @@ def scorecard(trees: DataFrame, green: DataFrame, cooling: DataFrame) -> DataFra
             "cooling_space_count",
             density(F.col("cooling_space_count"), area).alias("cooling_per_km2"),
         )
-        .withColumns(
-            {"tree_rank": rank("tree_density"), "green_rank": rank("green_share"), "cooling_rank": rank("cooling_per_km2")}
-        )
+        .withColumns({name: rank(measure) for name, measure in RANKS.items()})
     )
 
 
@@ -54,7 +53,9 @@ def correlations(scores: DataFrame) -> DataFrame:
     def correlation(x: str, y: str) -> Column:
         return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
 
-    pairs = ", ".join(f"struct('{x}' AS x_name, '{y}' AS y_name, double({x}) AS x, double({y}) AS y)" for x, y in CORRELATED_PAIRS)
+    pairs = ", ".join(
+        f"struct('{x}' AS x_name, '{y}' AS y_name, double({x}) AS x, double({y}) AS y)" for x, y in CORRELATED_PAIRS
+    )
     points = (
         scores.selectExpr(f"inline(array({pairs}))")
         .withColumns({name: F.expr(f"if(x > 0 AND y > 0, {name}, NULL)") for name in "xy"})

@@ -84,7 +84,9 @@ def distinct_estimates(trees: DataFrame) -> DataFrame:
 
     Theta sketches depend only on the set of values, so repeated or reordered rows change no estimate.
     """
-    values = {"distinct_trees": F.col("idbase"), "distinct_addresses": F.when(F.isnotnull("adresse"), F.xxhash64("adresse"))}
+    # A sketch skips empty text, so addresses go in as hashes.
+    address = F.when(F.isnotnull("adresse"), F.xxhash64("adresse"))
+    values = {"distinct_trees": F.col("idbase"), "distinct_addresses": address}
     sketches = district_trees(trees).groupBy(DISTRICT).agg(
         F.count("*").alias("row_count"),
         *(F.theta_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in values.items()),

@@ -25,6 +25,9 @@ SIZE_CLASSES_PER_E = 10
 # Estimates for a rare size class or genus are pulled towards the general case as if by this many further trees.
 PRIOR_TREES = 3
 
+# The estimate when there is no tree to learn from.
+UNINFORMED_HEIGHT_M = 10.0
+
 
 def measured_height() -> Column:
     """A tree's height in metres; null unless it is plausible."""
@@ -40,9 +43,9 @@ def measured_girth() -> Column:
 
 def district_vegetation(trees: DataFrame, green_spaces: DataFrame) -> DataFrame:
     """Each district's total trunk cross-section and Shannon diversity of genera, beside its green area."""
-    described = district_trees(trees).withColumns({"girth_m": measured_girth() / 100, "genus": category(F.col("genre"))})
+    traits = {"girth_m": measured_girth() / 100, "genus": category(F.col("genre"))}
     per_genus = (
-        distinct_trees(described, DISTRICT, "girth_m", "genus")
+        distinct_trees(district_trees(trees).withColumns(traits), DISTRICT, *traits)
         .groupBy(DISTRICT, "genus")
         .agg(*map(F.expr, ("count(genus) named", "count(girth_m) measured", "sum(girth_m * girth_m) squared_girths")))
     )
@@ -81,7 +84,7 @@ def estimated_heights(trees: DataFrame) -> DataFrame:
             F.count(learned_height).alias("trees"), F.zeroifnull(F.sum(learned_height)).alias("heights")
         )
     )
-    overall = groups.selectExpr("try_divide(sum(heights), sum(trees))").first()[0] or math.sqrt(math.prod(PLAUSIBLE_HEIGHT_M))
+    overall = groups.selectExpr("try_divide(sum(heights), sum(trees))").first()[0] or UNINFORMED_HEIGHT_M
     prior = PRIOR_TREES * overall
     # Decimal sums do not depend on the order of the rows.
     usual_height = ((F.sum("heights") + prior) / (F.sum("trees") + PRIOR_TREES)).cast("decimal(8, 6)")

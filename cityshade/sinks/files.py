@@ -23,10 +23,6 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
-def write_lines(lines: DataFrame, path: str, group: str, order: str) -> None:
-    """Write the one other column as UTF-8 lines, in a folder for each `group`.
-
-    A large group is split over several tasks. Its lines are in `order` when its part files are read by name.
-    """
-    ordered = lines.repartitionByRange(group, order).sortWithinPartitions(group, order).drop(order)
-    ordered.write.mode("overwrite").partitionBy(group).text(path)
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a table of one text column as UTF-8 lines."""
+    lines.write.mode("overwrite").text(path)

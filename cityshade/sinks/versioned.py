@@ -1,10 +1,10 @@
 """Parquet tables that stay readable while they are being replaced or updated.
 
 Every write goes to a new folder and counts only once its marker file exists. A job that stops halfway therefore
-leaves the former content in place, and writing a version again is harmless. Nothing is ever removed.
+leaves the former content in place, and writing a version again is harmless. Nothing is removed here;
+folders older than the latest snapshot are no longer read, and can be left to the storage's retention rules.
 """
 
-import re
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -53,7 +53,8 @@ class VersionedTable:
         versions = self._live_versions(before)
         if not versions:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
-        rows = union_batches(self.spark.read.parquet(v.folder).withColumn("_version", F.lit(v.number)) for v in versions)
+        reader = self.spark.read.schema(self.spark.read.parquet(versions[0].folder).schema)
+        rows = union_batches(reader.parquet(v.folder).withColumn("_version", F.lit(v.number)) for v in versions)
         if columns:
             rows = rows.select(*self.keys, *columns, "_version")
         if matching is not None:
@@ -85,14 +86,14 @@ class VersionedTable:
     def _live_versions(self, before: int | None = None) -> list[_Version]:
         """The latest snapshot and the upserts since, oldest first. Of several writes of a version, one is taken."""
         live: dict[int, _Version] = {}
-        for marker in matching_paths(self.spark, f"{self.folder}/v*/{MARKER}"):
-            folder, number, kind = re.fullmatch(rf"(.*/v(\d+)-(\w+)-\w+)/{MARKER}", marker).groups()
+        for folder in reversed(matching_paths(self.spark, f"{self.folder}/v[0-9]*-*-*")):
+            number, kind, _ = folder.rpartition("/v")[2].split("-")
             version = _Version(int(number), kind == "snapshot", folder)
-            if before is None or version.number < before:
+            if (before is None or version.number < before) and matching_paths(self.spark, f"{folder}/{MARKER}"):
+                live.setdefault(version.number, version)
                 if version.is_snapshot:
-                    live.clear()
-                live[version.number] = version
-        return list(live.values())
+                    break
+        return sorted(live.values())
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:

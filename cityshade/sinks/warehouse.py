@@ -123,7 +123,8 @@ def _typed(value: Column, sql_type: str) -> Column:
     if not bounded:
         return value.cast(sql_type)
     text = value.cast("string")
-    return F.when(F.length(text) > int(bounded[1]), F.raise_error(f"Text exceeds the length of {sql_type}")).otherwise(text)
+    refusal = F.raise_error(f"Text exceeds the length of {sql_type}")
+    return F.when(F.length(text) > int(bounded[1]), refusal).otherwise(text)
 
 
 def _digest(text: str) -> str:

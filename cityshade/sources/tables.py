@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cityshade.schemas import TABLES, ddl
-from cityshade.workspace import matching_paths
+from cityshade.workspace import matching_paths, total_bytes
 
 # Tables whose rows hold JSON or WKT, which takes far longer to parse than to read.
 PARSED_TABLES = frozenset({"raw_green_spaces", "raw_shapes", "record_pages"})
 
+# Below about this size per core, Spark would read a table with only a few tasks.
+BYTES_PER_CORE = 2 << 20
+
 # The most input that one micro-batch takes on, so that a backlog is worked off in restartable steps.
 BYTES_PER_BATCH = 256 << 30
 
@@ -24,9 +27,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str, declared: bool =
     shuffled.
     """
     reader = spark.read.schema(ddl(TABLES[table])) if declared else spark.read
-    rows = reader.parquet(f"{data_dir}/{table}.parquet")
+    path = f"{data_dir}/{table}.parquet"
+    rows = reader.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if table in PARSED_TABLES and rows.rdd.getNumPartitions() < cores / 2:
+    if table in PARSED_TABLES and total_bytes(spark, path) < cores * BYTES_PER_CORE:
         return rows.repartition(cores)
     return rows
 

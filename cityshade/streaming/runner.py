@@ -3,8 +3,8 @@
 Spark's checkpoint replays an unfinished batch under the same id and with the same rows. Each batch reads the tables
 as they were before its id and writes them under its id, so a replay gives the same tables.
 
-No stream here has a watermark, because a correction counts however late it comes. State is one small row per key;
-use the RocksDB state store when there are many.
+No stream here has a watermark, because a correction counts however late it comes. State is one small row per key,
+which the session's settings keep in RocksDB rather than on the heap.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityshade.sinks.versioned import VersionedTable
+from cityshade.workspace import materialize
 
 
 def start(
@@ -40,6 +41,8 @@ def added_to_totals(table: VersionedTable, deltas: DataFrame, batch_id: int) ->
     """The new totals for the keys in `deltas`, whose other columns are amounts to add."""
     if not table.exists(before=batch_id):
         return deltas
+    # The deltas are used twice, and a stateful batch must be run only once.
+    deltas = materialize(deltas)
     former = table.read(before=batch_id, matching=deltas).select(*deltas.columns)
     sums = (F.sum(name).cast(sql_type).alias(name) for name, sql_type in deltas.dtypes if name not in table.keys)
     return deltas.union(former).groupBy(*table.keys).agg(*sums)

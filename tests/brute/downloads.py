@@ -60,7 +60,7 @@ def export_fields(export, clean=str.strip):
     return [dict(zip(names[::-1], values[::-1])) for line_no, values in export.items() if line_no]
 
 
-def judged_runs(tables):
+def assessed_runs(tables):
     """Each run with its verdict, source, `records` (their fields) and whether it is current."""
     exported = exports(tables["export_lines"])
     paged = grouped(page_records(tables["record_pages"]).items(), lambda item: item[0][0])
@@ -81,7 +81,8 @@ def judged_runs(tables):
             source, records = "pages", [as_object(record.get("fields")) for _, record in paged[run_id]]
         else:
             source, records = ("export", export_fields(exported[run_id])) if run_id in exported else ("none", [])
-        runs.append(run | {"verdict": verdict, "source": source, "records": records, "feed": (run["datasetid"], run["feed_id"])})
+        feed = run["datasetid"], run["feed_id"]
+        runs.append(run | {"verdict": verdict, "source": source, "records": records, "feed": feed})
     latest = {run["run_id"] for run in distinct([run for run in runs if run["source"] != "none"], "feed")}
     return [run | {"is_current": run["run_id"] in latest} for run in runs]
 

@@ -208,7 +208,8 @@ def fewest_points(ring, tolerance):
     allowed = []
     for i in range(len(ring)):
         shortcuts = np.hstack([np.broadcast_to(ring[i], ring[i:].shape), ring[i:]])
-        allowed.append(i + np.flatnonzero(np.triu(distances_to_edges(ring[i:], shortcuts)).max(axis=0) <= tolerance)[1:])
+        errors = np.triu(distances_to_edges(ring[i:], shortcuts)).max(axis=0)
+        allowed.append(i + np.flatnonzero(errors <= tolerance)[1:])
     for count in range(1, len(ring) + 1):
         if (len(ring) - 1, None) in reached:
             return count

@@ -34,7 +34,7 @@ def read_wkt(text):
     kind = found and next((name for name in DEPTHS if name.upper() == found[1].upper()), None)
     if not kind:
         return None, None
-    listed = re.sub(rf"({NUMBER})\s+({NUMBER})", lambda pair: f'{{"p": [{float(pair[1])}, {float(pair[2])}]}}', found[2])
+    listed = re.sub(rf"({NUMBER})\s+({NUMBER})", lambda xy: f'{{"p": [{float(xy[1])}, {float(xy[2])}]}}', found[2])
 
     def points(value, depth):
         if depth == 0 and kind.endswith("Point") and type(value) is list and len(value) == 1:

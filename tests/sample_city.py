@@ -11,9 +11,12 @@ from cityshade.schemas import DATASET_FIELDS, DAY_COUNT_COLUMNS
 START = datetime.datetime(2024, 1, 1)
 MARK = "\N{BYTE ORDER MARK}"
 
+GENUS_VIGOURS = [("Acerula", 0.5), (" ACERULA ", 0.5), ("Tiliana", 1.0), ("Ulmex", 2.0), ("", 1), (None, 1)]
+
 ODD_LABELS = [None, "", "7", "07", "007", " 5", "paris 5e arrdt", "PARIS 21E ARRDT", "PARIS 5E ARRDT\n", "75005", "٥"]
 ODD_POSTCODES = [None, "", "75116", " 75012", "75012.0", "750129", "7501", "93400"]
-ODD_CODES = [None, "", "17", "7501", "inf", "NaN", "075017", "7.50179e4", " 75017\t", "\xa075003\N{EM SPACE}", "+75020.9", "1e400"]
+ODD_CODES = [None, "", "17", "7501", "inf", "NaN", "075017", "7.50179e4", "+75020.9", "1e400"]
+ODD_CODES += [" 75017\t", "\xa075003\N{EM SPACE}"]
 ODD_POSITIONS = [(None, None), (2.35, None), (0.0, 0.0), (48.85, 2.35), (math.nan, 48.85), (2.35, math.inf)]
 ODD_SHAPES = [
     None,
@@ -120,12 +123,14 @@ def odd_coordinates():
         "text",
     ]
     whole = json.dumps([b])
-    return [*map(json.dumps, values), None, "", whole[:-25], whole + " x", whole + "," + whole, whole[1:-1] + "," + whole[1:-1]]
+    broken = [None, "", whole[:-25], f"{whole} x", f"{whole},{whole}", f"{whole[1:-1]},{whole[1:-1]}"]
+    return [*map(json.dumps, values), *broken]
 
 
 def envelope(dataset, number, day=0):
     stamp = (START + datetime.timedelta(days=day)).isoformat() + "Z"
-    return {"recordid": hashlib.sha1(f"{dataset}{number}".encode()).hexdigest(), "datasetid": dataset, "record_timestamp": stamp}
+    recordid = hashlib.sha1(f"{dataset}{number}".encode()).hexdigest()
+    return {"recordid": recordid, "datasetid": dataset, "record_timestamp": stamp}
 
 
 def with_copies(chance, rows):
@@ -168,20 +173,21 @@ def districts():
         coordinates = json.dumps(forms.get(number, [whole]))
         rows.append(
             envelope("arrondissements", number)
-            | {"c_ar": number, "l_aroff": name, "surface": surface, "geom_type": "Polygon", "geom_coordinates": coordinates}
+            | {"c_ar": number, "l_aroff": name, "surface": surface}
+            | {"geom_type": "Polygon", "geom_coordinates": coordinates}
         )
     return rows
 
 
 def trees(chance):
     avenue = [place(-3000 + 9.5 * step, -500) for step in range(450)]
-    remote = [place(chance.gauss(east, 200), chance.gauss(north, 200)) for east, north in [(9e4, 5e4), (-4e5, -3e5)] * 40]
+    remote = [place(chance.gauss(x, 200), chance.gauss(y, 200)) for x, y in [(9e4, 5e4), (-4e5, -3e5)] * 40]
     on_corners = rectangle(120, 120, 20, 20) + rectangle(400, 300, 400, 300)
     spots = [position(chance) for _ in range(1500)] + [{"lon": x, "lat": y} for x, y in avenue + remote + on_corners]
     rows = []
     for number, spot in enumerate(spots):
         district, girth = chance.randint(1, 19), chance.randint(10, 300)
-        genus, vigour = chance.choice([("Acerula", 0.5), (" ACERULA ", 0.5), ("Tiliana", 1.0), ("Ulmex", 2.0), ("", 1), (None, 1)])
+        genus, vigour = chance.choice(GENUS_VIGOURS)
         label = f"PARIS {district}{'ER' if district == 1 else 'E'} ARRDT"
         rows.append(
             spot
@@ -306,9 +312,8 @@ class Portal:
     def run(self, dataset, feed, nhits, day=None):
         self.dataset, self.run_id = dataset, len(self.runs) + 1
         started = START + datetime.timedelta(days=self.run_id if day is None else day)
-        self.runs.append(
-            {"run_id": self.run_id, "feed_id": feed, "datasetid": dataset, "started_at": started, "nhits": nhits, "page_size": 10}
-        )
+        run = {"run_id": self.run_id, "feed_id": feed, "datasetid": dataset}
+        self.runs.append(run | {"started_at": started, "nhits": nhits, "page_size": 10})
         return self
 
     def response(self, start, body, status=200):
@@ -319,12 +324,14 @@ class Portal:
 
     def paged(self, fields, starts=None):
         for start in starts or range(0, len(fields), 10):
-            records = [envelope(self.dataset, own, self.run_id % 3) | {"fields": own} for own in fields[start : start + 10]]
+            page = fields[start : start + 10]
+            records = [envelope(self.dataset, own, self.run_id % 3) | {"fields": own} for own in page]
             self.response(start, json.dumps({"nhits": len(fields), "records": records}, indent=start or None))
         return self
 
     def export(self, *texts):
-        self.lines += [{"run_id": self.run_id, "line_no": i, "line_text": t} for i, t in enumerate(texts) if t is not None]
+        lines = [{"run_id": self.run_id, "line_no": i, "line_text": text} for i, text in enumerate(texts)]
+        self.lines += [line for line in lines if line["line_text"] is not None]
         return self
 
     def exported(self, fields, names, *extra_lines):
@@ -350,12 +357,15 @@ def downloads(tables):
     tree, green, cooling, air, district = (portal_fields(tables[f"raw_{name}"], name) for name in DATASET_FIELDS)
     names = list(DATASET_FIELDS["trees"])
     grown = [own | {"hauteurenm": 33} for own in tree[5:12]] + tree[12:30] + [{"idbase": 10**12, "genre": "Nova"}]
+    nested = {"deep": {"er": {"still": {"most": [1]}}, "none": {}}, "text": "[1]"}
     loose = [
         {"idbase": "12", "circonferenceencm": "3000000000", "hauteurenm": 7.0, "lon": "1e0", "lat": "inf", "genre": ""},
-        {"idbase": "+5", "arrondissement": 75005, "circonferenceencm": " 4", "hauteurenm": True, "lon": 2, "Genre": "x"},
-        {"idbase": -50, "adresse": None, "extra": {"deep": {"er": {"still": {"most": [1]}}, "none": {}}, "text": "[1]"}},
+        {"idbase": "+5", "arrondissement": 75005, "circonferenceencm": " 4", "hauteurenm": True, "lon": 2},
+        {"idbase": -50, "adresse": None, "Genre": "x", "extra": nested},
     ]
     misshapen = [5, None, {"recordid": "r", "fields": "{}"}, {"datasetid": "Odd set/1", "recordid": "r", "fields": [1]}]
+    green_names = ["nsq_espace_vert", "adresse_codepostal", "geom"]
+    odd_geoms = [{"geom": {"coordinates": "1 2"}}, {"geom": {"coordinates": None}}, {"geom": 1}]
     portal = Portal()
     portal.run("trees", 1, 25).paged(tree[:25]).paged(grown, [10])
     portal.run("trees", 1, 9001).paged(grown).exported(grown, names, "", "1;2", '1;"open', "1;a\"b", ";" * 30)
@@ -370,8 +380,8 @@ def downloads(tables):
     portal.run("trees", 6, 5).paged(tree[:30], [20]).export(None, "1;2")
     portal.run("trees", 7, 3).paged(loose)
     portal.run("green_spaces", 1, len(green)).paged(green)
-    portal.run("green_spaces", 8, None).exported(green[:60], ["nsq_espace_vert", "adresse_codepostal", "geom"], "1;75001;[1]")
-    portal.run("green_spaces", 9, 3).paged([{"geom": {"coordinates": "1 2"}}, {"geom": {"coordinates": None}}, {"geom": 1}])
+    portal.run("green_spaces", 8, None).exported(green[:60], green_names, "1;75001;[1]")
+    portal.run("green_spaces", 9, 3).paged(odd_geoms)
     portal.run("green_spaces", 9, 5, day=0).export("nom ev;geom", "a;b")
     portal.run("cooling_spaces", 10, 999).exported(cooling[:50], ["identifiant", "adresse", "arrondissement", "lon"])
     portal.run("cooling_spaces", 11, 999).export("nom;Nom;;a.b", "w;x;y;z")

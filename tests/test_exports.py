@@ -1,16 +1,19 @@
 """Jobs on bulk exports against reading the same lines one at a time."""
 
+import csv
+import io
 import re
 
 import pytest
 
 from cityshade.jobs import exports
 from cityshade.schemas import DAY_COUNT_COLUMNS
+from cityshade.sinks.versioned import VersionedTable
 from cityshade.sinks.warehouse import Warehouse, table_name
 from tests.brute import downloads
 from tests.brute.downloads import export_fields, header_name
 from tests.brute.keys import NUMBER, grouped
-from tests.support import assert_rows, part_texts
+from tests.support import assert_rows, part_texts, pick
 
 REQUIRED = {
     "trees": {"arrondissement"},
@@ -39,9 +42,14 @@ def test_exports_are_rewritten_with_commas(spark, city, tmp_path):
     found = downloads.exports(city["export_lines"])
     expected = [(run_id, no, joined(values)) for run_id, export in found.items() for no, values in export.items()]
     assert_rows(exports.bulk_csv_scan(spark, city.folder, str(tmp_path)), expected)
-    for run_id, export in found.items():
-        written = "".join(part_texts(tmp_path / f"exports/comma_separated/run_id={run_id}"))
-        assert written == "".join(joined(export[line_no]) + "\n" for line_no in sorted(export))
+    written = csv.reader(io.StringIO("".join(part_texts(tmp_path / "exports/comma_separated")), newline=""))
+    lines = [(str(run_id), str(no), *values) for run_id, export in found.items() for no, values in export.items()]
+    assert_rows(map(tuple, written), lines)
+
+    filled = [pick(line, "run_id", "line_no") for line in city["export_lines"] if line["line_text"] not in ("", "\r")]
+    malformed = [(run_id, no) for run_id, no in filled if run_id in found and no not in found[run_id]]
+    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine/export_lines").read()
+    assert_rows(quarantine.select("run_id", "line_no"), malformed)
 
 
 def test_exports_without_a_required_column_are_refused(spark, city, loads):
@@ -69,7 +77,8 @@ def test_column_types_fit_every_value(spark, city, loads, tmp_path):
             expected.append((dataset, name, types[-1], len(values), max(map(len, values), default=0)))
         table = Warehouse(spark, f"{tmp_path}/typed").read(table_name(dataset))
         assert table.isEmpty()
-        assert [kind for _, kind in table.dtypes] == [{"integer": "bigint", "float": "double"}.get(t, "string") for t in types]
+        stored_as = {"integer": "bigint", "float": "double"}
+        assert [kind for _, kind in table.dtypes] == [stored_as.get(kind, "string") for kind in types]
     assert_rows(report, expected)
 
 

@@ -48,6 +48,6 @@ def test_without_days_to_learn_from_the_day_before_is_repeated(spark, sample):
 
 
 def test_a_single_day_to_learn_from_is_enough(spark, tmp_path):
-    issued = datetime.datetime(2024, 8, 1)
-    bulletins = [{"code_zone": 1, "date_ech": FIRST_DAY - i * ONE_DAY, "date_dif": issued, "indice": 3} for i in range(3)]
+    bulletin = {"code_zone": 1, "date_dif": datetime.datetime(2024, 8, 1), "indice": 3}
+    bulletins = [bulletin | {"date_ech": FIRST_DAY - i * ONE_DAY} for i in range(3)]
     assert_rows(air_quality_forecast(spark, land(tmp_path, raw_air_daily=bulletins)), [(1, FIRST_DAY, 3, 3, 3.0)])

@@ -26,12 +26,17 @@ def check(spark, function, cases, sql_type="string"):
     assert dict(zip(cases, applied(spark, function, cases, sql_type))) == cases
 
 
+def indicator_area(coordinates):
+    return planar.summed_area(rings.valid_rings(coordinates))
+
+
 def box(west, south, east, north):
     return [[west, south], [east, south], [east, north], [west, north], [west, south]]
 
 
 def test_tree_labels(spark):
-    accepted = {"PARIS 1ER ARRDT": "75001", "PARIS 20E ARRDT": "75020", "5": "75005", "07": "75007", "1PARIS 2": "75012"}
+    accepted = {"PARIS 1ER ARRDT": "75001", "PARIS 20E ARRDT": "75020", "5": "75005", "07": "75007"}
+    accepted["1PARIS 2"] = "75012"
     refused = ["PARIS 21E ARRDT", "paris 5e arrdt", " 5", "5\n", "HORS PARIS", "75005", "007", "0", "", "٥", None]
     check(spark, districts.district_from_label, accepted | dict.fromkeys(refused))
 
@@ -61,8 +66,8 @@ def test_district_numbers(spark):
 
 
 def test_title_case(spark):
-    cases = {"hôtel-de-ville l'éLYSÉE 2e": "Hôtel-De-Ville L'Élysée 2E", " pré-l’île ": " Pré-L’Île ", "": "", None: None}
-    check(spark, text.title_case, cases)
+    cases = {"hôtel-de-ville l'éLYSÉE 2e": "Hôtel-De-Ville L'Élysée 2E", " pré-l’île ": " Pré-L’Île "}
+    check(spark, text.title_case, cases | {"": "", None: None})
 
 
 def test_index_and_band(spark):
@@ -91,8 +96,9 @@ def test_density_is_null_without_an_area(spark):
 
 
 def test_numbers_are_read_strictly(spark):
-    check(spark, lambda v: numbers.parse_integer(v, "int"), {"-07": -7} | dict.fromkeys(["+7", " 7", "7.0", "2147483648"]))
-    check(spark, numbers.parse_double, {"-.5e1": -5.0, "2.": 2.0} | dict.fromkeys(["1d", "NaN", "1e999", "0x1p1", "1\n"]))
+    no_integers, no_doubles = ["+7", " 7", "7.0", "2147483648"], ["1d", "NaN", "1e999", "0x1p1", "1\n"]
+    check(spark, lambda v: numbers.parse_integer(v, "int"), {"-07": -7} | dict.fromkeys(no_integers))
+    check(spark, numbers.parse_double, {"-.5e1": -5.0, "2.": 2.0} | dict.fromkeys(no_doubles))
 
 
 @few_examples
@@ -120,7 +126,8 @@ def test_very_long_values_are_read_whole(spark):
 
 
 def test_projection_control_points(spark):
-    points = applied(spark, lambda p: projection.lambert93(p[0], p[1]), [[3, 46.5], [2.35, 48.85], [2, 90]], "array<double>")
+    positions = [[3, 46.5], [2.35, 48.85], [2, 90]]
+    points = applied(spark, lambda p: projection.lambert93(p[0], p[1]), positions, "array<double>")
     assert points[0] == pytest.approx((700000, 6600000), abs=0.001)
     assert points[1] == pytest.approx((652301.565, 6861302.726), abs=0.001)
     assert points[2] == (None, None)
@@ -130,14 +137,14 @@ def test_projected_area_is_the_ellipsoid_area_on_a_standard_parallel(spark):
     major, squared_eccentricity, side = 6378137, 0.00669438002290, math.radians(0.001)
     w = 1 - squared_eccentricity * math.sin(math.radians(49)) ** 2
     on_ellipsoid = major**2 * (1 - squared_eccentricity) / w**2 * math.cos(math.radians(49)) * side**2
-    areas = applied(spark, lambda v: planar.summed_area(rings.valid_rings(v)), [str(box(2.35, 48.9995, 2.351, 49.0005))])
+    areas = applied(spark, indicator_area, [str(box(2.35, 48.9995, 2.351, 49.0005))])
     assert areas == pytest.approx([on_ellipsoid], rel=1e-8)
 
 
 def test_area_ignores_winding_start_and_closure_and_adds_holes(spark):
     shell, hole = box(2.35, 48.85, 2.351, 48.851), box(2.3502, 48.8502, 2.3504, 48.8504)
     forms = [shell, [shell], [shell[::-1]], [shell[:-1]], [shell[2:] + shell[1:2]], [shell, hole]]
-    areas = applied(spark, lambda v: planar.summed_area(rings.valid_rings(v)), map(str, forms))
+    areas = applied(spark, indicator_area, map(str, forms))
     assert areas == pytest.approx([8159.704695] * 5 + [8159.704695 + 326.389382], rel=1e-8)
 
 

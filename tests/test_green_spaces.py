@@ -69,7 +69,8 @@ def test_heatwave_area_counts_each_linked_space_once_per_district(spark, city, s
     for code in CODES:
         links = [site["nsq_espace_vert"] for site in sites[code]]
         linked = set(links) & set(areas)
-        expected.append((code, len(links), sum(link not in areas for link in links), len(linked), total(map(areas.get, linked))))
+        unlinked = sum(link not in areas for link in links)
+        expected.append((code, len(links), unlinked, len(linked), total(map(areas.get, linked))))
     assert_rows(jobs.heatwave_green_area(spark, city.folder), expected)
 
 

@@ -18,7 +18,7 @@ TREE_SUMMARY = ("arrondissement", "genre", "circonferenceencm", "hauteurenm")
 
 @pytest.fixture(scope="module")
 def runs(city):
-    return downloads.judged_runs(city)
+    return downloads.assessed_runs(city)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +58,8 @@ def test_trees_are_typed_alike_from_pages_and_exports(spark, city, runs, tmp_pat
     trees = ingest.ingest_trees(spark, city.folder, str(tmp_path))
     assert_rows(trees, [pick(record, *trees.columns) for record in current_records(runs, "trees")])
 
-    used = {run["run_id"] for run in runs if pick(run, "is_current", "datasetid", "source") == (True, "trees", "export")}
+    current = [run for run in runs if run["is_current"] and run["datasetid"] == "trees"]
+    used = {run["run_id"] for run in current if run["source"] == "export"}
     kept = downloads.exports(city["export_lines"])
     lines = [line for line in city["export_lines"] if line["run_id"] in used and line["line_text"] not in ("", "\r")]
     malformed = [pick(line, "run_id", "line_no") for line in lines if line["line_no"] not in kept[line["run_id"]]]
@@ -104,16 +105,18 @@ def test_missing_ranges_are_the_offsets_that_no_page_holds(spark, city, records)
     for run in (run for run in city["fetch_runs"] if (run["nhits"] or 0) > 0):
         offsets = {start + position for _, start, position in held[run["run_id"]]}
         borders = [-1, *sorted(offset for offset in offsets if 0 <= offset < run["nhits"]), run["nhits"]]
-        expected += [(run["run_id"], a + 1, b - 1, b - a - 1, run["datasetid"]) for a, b in pairwise(borders) if b - a > 1]
+        gaps = [(a + 1, b - 1, b - a - 1) for a, b in pairwise(borders) if b - a > 1]
+        expected += [(run["run_id"], *gap, run["datasetid"]) for gap in gaps]
     assert_rows(ingest.missing_page_ranges(spark, city.folder), expected)
 
 
 def test_union_keeps_every_saved_and_paged_tree(spark, city, records):
     saved = [("saved", None, None, *pick(tree, "idbase", *TREE_SUMMARY)) for tree in city["raw_trees"]]
     paged = [
-        ("page", r.get("recordid"), r.get("record_timestamp"), *pick(typed_tree(r.get("fields")), "idbase", *TREE_SUMMARY))
-        for r in records.values()
-        if r.get("datasetid") == "trees"
+        ("page", record.get("recordid"), record.get("record_timestamp"))
+        + pick(typed_tree(record.get("fields")), "idbase", *TREE_SUMMARY)
+        for record in records.values()
+        if record.get("datasetid") == "trees"
     ]
     assert_rows(ingest.union_batches(spark, city.folder), saved + paged)
 

@@ -84,7 +84,8 @@ def test_tables_are_published_unless_their_keys_are_unsound(spark, city):
     def row(indicator):
         rows = expected_rows(city, indicator)
         kept = [row for row in rows if indicator is AIR_QUALITY or row[0] in CODES]
-        outcome = ("published", len(kept), measure_sum(indicator, kept)) if has_sound_keys(kept) else ("refused", None, None)
+        accepted = "published", len(kept), measure_sum(indicator, kept)
+        outcome = accepted if has_sound_keys(kept) else ("refused", None, None)
         return indicator.table, len(rows), len(rows) - len(kept), *outcome
 
     assert_rows(publish.publish_tables(spark, city.folder), map(row, INDICATORS))
@@ -96,14 +97,15 @@ def test_a_refused_table_keeps_its_former_content(spark, tmp_path):
     def offer(*rows):
         return publish.publish_indicator(warehouse, DISTRICTS, spark.createDataFrame(rows, list(DISTRICTS.columns)))
 
-    assert offer((" 75001.0", "", "1.5", "point(1 2)"), ("75021", "a", "1", "POINT (1 2)"), ("75001", "a", "1", "?")) == (3, 2, True)
+    unusable = ("75021", "a", "1", "POINT (1 2)"), ("75001", "a", "1", "?")
+    assert offer((" 75001.0", "", "1.5", "point(1 2)"), *unusable) == (3, 2, True)
     assert offer(("75002", "a", "1", "POINT (1 2)"), ("075002", "a", "1", "POINT (1 2)")) == (2, 0, False)
     assert offer(("75002", "a" * 256, "1", "POINT (1 2)")) == (1, 0, False)
     assert_rows(warehouse.read(DISTRICTS.table), [("75001", None, 1.5, "POINT (1 2)")])
 
 
-def test_full_refresh_takes_downloads_to_the_dashboard(spark, city):
-    runs = grouped([run for run in downloads.judged_runs(city) if run["is_current"]], "datasetid")
+def test_full_refresh_takes_downloads_to_the_dashboard(spark, city, tmp_path):
+    runs = grouped([run for run in downloads.assessed_runs(city) if run["is_current"]], "datasetid")
     raw = {
         f"raw_{dataset}": [downloads.typed_record(own, columns) for run in runs[dataset] for own in run["records"]]
         for dataset, columns in DATASET_FIELDS.items()
@@ -113,7 +115,8 @@ def test_full_refresh_takes_downloads_to_the_dashboard(spark, city):
         raw["raw_air_quality"] = []
     totals = [int(measure_sum(indicator, rows[indicator.table])) for indicator in (TREE_DENSITY, COOLING_SPACES)]
     expected = sum(map(has_sound_keys, rows.values())), *totals, *duckdb_rows(raw, "dashboard_kpis")[1][0]
-    assert_rows(publish.full_refresh(spark, city.folder), [expected])
+    assert_rows(publish.full_refresh(spark, city.folder, str(tmp_path)), [expected])
+    assert_rows(dashboard.dashboard_kpis(spark, str(tmp_path)), [expected[3:]])
 
 
 def test_a_repeated_district_gets_two_tables_refused_on_every_refresh(spark, sample, tmp_path):
@@ -156,7 +159,8 @@ def test_appending_checks_keys_against_the_loaded_rows_and_reports_refusals(spar
 
 
 def test_figures_of_empty_tables(spark):
-    tables = (empty_table(spark, indicator.columns) for indicator in (AIR_QUALITY, GREEN_SPACES, TREE_DENSITY, COOLING_SPACES))
+    shown = AIR_QUALITY, GREEN_SPACES, TREE_DENSITY, COOLING_SPACES
+    tables = (empty_table(spark, indicator.columns) for indicator in shown)
     assert_rows(dashboard_plans.kpis(*tables), [(0.0, 0.0, 0.0, "N/A", 0.0)])
 
 

@@ -24,7 +24,8 @@ def rejects(city, table):
     for row in city[table]:
         for subject, column, rule in checks:
             if not rule(value := row[column]):
-                yield table, str(row[row_id]), f"{'missing' if value is None else 'invalid'}_{subject}", value and value[:100]
+                problem = "missing" if value is None else "invalid"
+                yield table, str(row[row_id]), f"{problem}_{subject}", value and value[:100]
                 break
 
 

@@ -32,14 +32,16 @@ def test_file_steps(sample, run):
     headers = {run_id: export[0] for run_id, export in downloads.exports(sample["export_lines"]).items()}
     names = [(run_id, *named) for run_id, header in headers.items() for named in enumerate(header)]
     assert_rows(run(steps.clean_headers), [(*row, downloads.header_name(row[2])) for row in names])
-    judged = run(ingest.complete_or_fallback)
-    assert_rows(judged, [(*pick(row, *judged.columns[:-1]), len(row["records"])) for row in downloads.judged_runs(sample)])
+    assessed = run(ingest.complete_or_fallback)
+    runs = downloads.assessed_runs(sample)
+    assert_rows(assessed, [(*pick(row, *assessed.columns[:-1]), len(row["records"])) for row in runs])
 
 
 def test_tree_steps(sample, run):
     _, densities = duckdb_rows(sample, "tree_density")
     with_trees = [row for row in densities if row[1]]
-    assert Counter(row.arrondissement for row in run(steps.filter_in_domain).collect()) == dict(r[:2] for r in with_trees)
+    kept = Counter(row.arrondissement for row in run(steps.filter_in_domain).collect())
+    assert kept == dict(row[:2] for row in with_trees)
     assert_rows(run(steps.count_by_district), [row[:2] for row in with_trees])
     assert_rows(run(steps.densify_districts), [row[:2] for row in densities])
     assert_rows(run(steps.lookup_district_area), [row[:3] for row in densities])

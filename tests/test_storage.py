@@ -29,7 +29,8 @@ def failing(rows):
 
 @pytest.mark.parametrize("byte_order_mark", [False, True])
 def test_csv_gives_back_exactly_what_was_written(spark, tmp_path, byte_order_mark):
-    texts = [None, "", " ", " outer ", 'a "b", c', '"', '""', "x\ny", "x\r\ny", "x\ry", "x\r", "é\\", '\\"', "#1", "\t", "NULL"]
+    texts = [None, "", " ", " outer ", 'a "b", c', '"', '""', "é\\", '\\"', "#1", "\t", "NULL"]
+    texts += ["x\ny", "x\r\ny", "x\ry", "x\r"]
     rows = spark.createDataFrame([(text, 0.1 + i / 3e7) for i, text in enumerate(texts)], "text string, value double")
     write_csv(rows.repartition(2), str(tmp_path / "out"), byte_order_mark)
     assert {text.splitlines()[0] for text in part_texts(tmp_path / "out")} == {MARK * byte_order_mark + "text,value"}

@@ -23,7 +23,7 @@ STREAMED_TABLES = {
 
 @pytest.fixture
 def in_waves(spark, city, tmp_path, monkeypatch):
-    """Run a job on three shuffled deliveries. The second run fails after its first write, and a last finds nothing new."""
+    """Run a job on three shuffled deliveries. The second run fails after one write, and a fourth finds nothing new."""
 
     def run(job, table):
         rows = random.Random(0).sample(city[table], len(city[table]))

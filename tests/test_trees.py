@@ -23,7 +23,7 @@ def trees(city):
 def space_counts(city, trees):
     _, points = geometry.located(trees)
     outlines = geometry.outlines(distinct(city["raw_green_spaces"], "recordid"))
-    return [(key, geometry.net_area(parts), int(geometry.covers(parts, points).sum())) for key, parts in outlines.items()]
+    return [(key, geometry.net_area(parts), geometry.covers(parts, points).sum()) for key, parts in outlines.items()]
 
 
 @pytest.fixture(scope="module")
@@ -161,7 +161,8 @@ def test_planting_plan_describes_its_cells_truly_and_keeps_to_the_budget(spark,
     assert len({(row.cell_x, row.cell_y) for row in rows}) == len(rows)
 
     counts, (_, sites) = cell_counts(trees), geometry.located(refuges(city["raw_cooling_spaces"]))
-    spaces = [(parts, geometry.box(parts)) for parts in geometry.outlines(current(city["raw_green_spaces"], "nsq_espace_vert")).values()]
+    outlines = geometry.outlines(current(city["raw_green_spaces"], "nsq_espace_vert"))
+    spaces = [(parts, geometry.box(parts)) for parts in outlines.values()]
     for row in rows:
         corner = np.array([row.cell_x, row.cell_y]) * 100.0
         square = [[corner + [[0, 0], [100, 0], [100, 100], [0, 100], [0, 0]]]]
