@@ -1,8 +1,9 @@
 """Grouping points or outlines that are linked by chains of short gaps.
 
 The plane is cut into cells so small that everything in one cell is linked. What remains is to decide which
-neighbouring cells are linked. A summary of each cell settles that for most pairs, and only the rest are decided from
-the things in them. Things are never paired within a cell, so a pile on one spot costs no more than its size.
+neighbouring cells are linked. A summary of each cell settles that for most pairs, and only the open ones are decided
+from the pieces in them. Two crowded cells are compared last, and only if nothing else has connected them, so a pile
+on one spot costs no more than its size.
 """
 
 import math
@@ -11,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.segments import Segment, are_within, squared_box_gap, squared_length
-from cityshade.operators.components import connected_components
+from cityshade.operators.components import connected_components, relabelled
 from cityshade.operators.containment import match_outlines
 from cityshade.operators.lookup import Lookup
 from cityshade.operators.outlines import edge_pieces, edge_rows, outline_rings
+from cityshade.operators.relational import union_batches
 from cityshade.operators.tiles import TILE, box_around, in_tiles_of_box, with_tile_id
 from cityshade.workspace import materialize
 
@@ -25,6 +27,8 @@ CELL_SHARE = 0.7
 PIECE_SHARE = 0.39
 _CELL_STEPS = math.ceil((1 + PIECE_SHARE) / CELL_SHARE)
 
+CROWDED_CELL_PIECES = 200
+
 _CELLS_PER_TILE = 8
 _CELL = ("cell_x", "cell_y")
 
@@ -32,9 +36,8 @@ _CELL = ("cell_x", "cell_y")
 def cluster_points(points: DataFrame, reach: float, point_id: str) -> DataFrame:
     """Add a `cluster` number that points (`x`, `y`) share if steps of at most `reach` lead from one to the other."""
     placed = materialize(_in_cells(points, F.col("x"), F.col("y"), reach).withColumn("node", _cell_id()))
-    pieces = placed.select("node", *_CELL, "x", "y", F.lit(0.0).alias("dx"), F.lit(0.0).alias("dy"))
-    links = _links_between_cells(_summarise(pieces), pieces, reach)
-    return _with_cluster(placed.drop(*_CELL), links, point_id)
+    pieces = placed.selectExpr("node", "node AS cell", *_CELL, "x", "y", "0D AS dx", "0D AS dy")
+    return _with_cluster(placed.drop(*_CELL), point_id, _summarise(pieces), pieces, reach)
 
 
 def cluster_outlines(outlines: DataFrame, reach: float, outline_id: str) -> DataFrame:
@@ -45,19 +48,18 @@ def cluster_outlines(outlines: DataFrame, reach: float, outline_id: str) -> Data
     placed = materialize(numbered.drop(*_CELL))
     shapes = placed.select("node", "outline")
     pieces = edge_pieces(edge_rows(outline_rings(shapes)), reach * PIECE_SHARE).select("node", "x", "y", "dx", "dy")
-    pieces = _in_cells(pieces, F.col("x"), F.col("y"), reach)
+    pieces = _in_cells(pieces, F.col("x"), F.col("y"), reach).withColumn("cell", _cell_id())
     cells = materialize(_summarise(pieces))
 
-    mixed_cells = Lookup(cells.where("is_mixed").select(*_CELL, F.col("node").alias("b")), *_CELL)
-    in_one_cell = mixed_cells.attach(pieces, ["x", "y"]).select(F.col("node").alias("a"), "b")
+    mixed_cells = Lookup(cells.where("is_mixed").selectExpr("cell", "node AS b"), "cell")
+    in_one_cell = mixed_cells.attach(pieces, ["x", "y"]).selectExpr("node AS a", "b")
 
     # A ring that lies on another outline's ground, out of reach of its edges, takes its whole cell with it.
-    probes = cells.select(F.col("node").alias("a"), "x", "y")
+    probes = cells.selectExpr("node AS a", "x", "y")
     enclosing = match_outlines(probes, shapes.withColumnRenamed("node", "b"), 4 * reach, ["x", "y"])
     enclosed = enclosing.where("a != b AND is_covered").select("a", "b")
 
-    links = _links_between_cells(cells, pieces, reach).union(in_one_cell).union(enclosed).where("a != b").distinct()
-    return _with_cluster(placed.drop("outline"), links, outline_id)
+    return _with_cluster(placed.drop("outline"), outline_id, cells, pieces, reach, in_one_cell, enclosed)
 
 
 def _in_cells(rows: DataFrame, x: Column, y: Column, reach: float) -> DataFrame:
@@ -75,50 +77,62 @@ def _summarise(pieces: DataFrame) -> DataFrame:
     """Each cell's lowest node, the box around its pieces and one point (`x`, `y`) that is on a piece."""
     box = "struct(min(x - abs(dx)) west, min(y - abs(dy)) south, max(x + abs(dx)) east, max(y + abs(dy)) north) box"
     measures = ("min(node) node", "min(node) != max(node) is_mixed", "count(*) size", "min(x) x", "min_by(y, x) y", box)
-    return pieces.groupBy(*_CELL).agg(*map(F.expr, measures))
+    return pieces.groupBy("cell", *_CELL).agg(*map(F.expr, measures))
 
 
-def _links_between_cells(cells: DataFrame, pieces: DataFrame, reach: float) -> DataFrame:
-    pairs = _neighbours(cells).where(
-        F.expr("one.node != other.node") & (squared_box_gap("one.box", "other.box") <= reach * reach)
-    )
-    is_sure = squared_length(F.expr("one.x - other.x"), F.expr("one.y - other.y")) <= reach * reach
-    # The fuller cell of an open pair does the probing, because only that side of a semi join can be split.
-    open_ends = F.expr("""array(
-        struct(one.cell_x, one.cell_y, other.box AS far_box, one.size >= other.size AS probes),
-        struct(other.cell_x, other.cell_y, one.box AS far_box, one.size < other.size AS probes))""")
-    assessed = materialize(pairs.select("one.node", "other.node", F.when(~is_sure, open_ends)).toDF("a", "b", "ends"))
-    open_cells = assessed.selectExpr("a", "b", "xxhash64(ends) AS pair", "inline(ends)")
-    return assessed.where("ends IS NULL").select("a", "b").union(_confirmed(open_cells, pieces, reach))
-
-
-def _neighbours(cells: DataFrame) -> DataFrame:
-    """Each pair of cells, `one` and `other`, that are few enough steps apart. A tile holds at most 64 cells."""
+def _with_cluster(
+    rows: DataFrame, row_id: str, cells: DataFrame, pieces: DataFrame, reach: float, *known_links: DataFrame
+) -> DataFrame:
+    pairs = materialize(_neighbours(cells, reach))
+    sure = pairs.where("ends IS NULL").select("a", "b")
+    confirmed = _confirmed(pairs.where("NOT is_crowded"), pieces, reach)
+    components = Lookup(connected_components(union_batches([sure, confirmed, *known_links]).distinct()), "node")
+    rows = relabelled(rows.withColumnRenamed("node", "cluster"), "cluster", components, row_id)
+
+    crowded = pairs.where("is_crowded AND ends IS NOT NULL")
+    if crowded.isEmpty():
+        return rows
+    still_apart = relabelled(relabelled(crowded, "a", components, "b"), "b", components, "a").where("a != b")
+    joined = connected_components(_confirmed(still_apart, pieces, reach).distinct())
+    return relabelled(rows, "cluster", Lookup(joined, "node"), row_id)
+
+
+def _neighbours(cells: DataFrame, reach: float) -> DataFrame:
+    """The nodes `a` and `b` of each pair of cells that may be linked; with the two `ends` if that is still open."""
     steps = _CELL_STEPS
     ahead = F.expr(f"struct(cell_x west, cell_y - {steps} south, cell_x + {steps} east, cell_y + {steps} north)")
     ones = in_tiles_of_box(cells, ahead, _CELLS_PER_TILE).alias("one")
     own_tile = (f"floor(cell_{axis} / {_CELLS_PER_TILE}) AS tile_{axis}" for axis in "xy")
     others = with_tile_id(cells.selectExpr("*", *own_tile)).alias("other")
-    return ones.join(others.hint("merge"), TILE).where(f"""
-        (one.cell_x < other.cell_x OR one.cell_x = other.cell_x AND one.cell_y < other.cell_y)
-        AND other.cell_x - one.cell_x <= {steps} AND abs(other.cell_y - one.cell_y) <= {steps}""")
+    # A tile holds at most 64 cells, however many pieces there are in them.
+    pairs = ones.join(others.hint("merge"), TILE).where(
+        F.expr("one.cell_x < other.cell_x OR (one.cell_x = other.cell_x AND one.cell_y < other.cell_y)")
+        & F.expr("one.node != other.node")
+        & (squared_box_gap("one.box", "other.box") <= reach**2)
+    )
+    is_open = squared_length(F.expr("one.x - other.x"), F.expr("one.y - other.y")) > reach**2
+    # The fuller cell does the probing, because only that side of a semi join can be split over tasks.
+    ends = F.expr("""array(
+        struct(one.cell, other.box AS far_box, one.size >= other.size AS probes),
+        struct(other.cell, one.box AS far_box, one.size < other.size AS probes))""")
+    return pairs.select(
+        F.col("one.node").alias("a"),
+        F.col("other.node").alias("b"),
+        F.when(is_open, ends).alias("ends"),
+        (F.least("one.size", "other.size") > CROWDED_CELL_PIECES).alias("is_crowded"),
+    )
 
 
-def _confirmed(open_cells: DataFrame, pieces: DataFrame, reach: float) -> DataFrame:
-    """The open pairs of cells in which some two pieces are within reach. A probe stops at its first partner."""
+def _confirmed(pairs: DataFrame, pieces: DataFrame, reach: float) -> DataFrame:
+    """The open pairs in which some two pieces are within reach. A probe stops at its first partner."""
+    open_cells = Lookup(pairs.selectExpr("a", "b", "xxhash64(ends) AS pair", "inline(ends)"), "cell")
     boxed = pieces.withColumn("box", box_around("abs(dx)", "abs(dy)"))
     facing = (
-        Lookup(open_cells, *_CELL)
-        .attach(boxed, ["x", "y"], where=squared_box_gap("box", "far_box") <= reach**2)
-        .selectExpr("a", "b", "pair", "probes", "x - dx AS x1", "y - dy AS y1", "x + dx AS x2", "y + dy AS y2")
+        open_cells.attach(boxed, ["x", "y"], where=squared_box_gap("box", "far_box") <= reach**2)
+        .selectExpr("pair", "a", "b", "probes", "x - dx AS x1", "y - dy AS y1", "x + dx AS x2", "y + dy AS y2")
         .distinct()
     )
     probes, targets = facing.where("probes").alias("probe"), facing.where("NOT probes").alias("target")
     same_pair = F.expr("probe.pair = target.pair AND probe.a = target.a AND probe.b = target.b")
     is_near = are_within(Segment.of("probe"), Segment.of("target"), reach)
-    return probes.join(targets.hint("merge"), same_pair & is_near, "left_semi").select("a", "b").distinct()
-
-
-def _with_cluster(rows: DataFrame, links: DataFrame, row_id: str) -> DataFrame:
-    labelled = Lookup(connected_components(links), "node").attach(rows, [row_id], "left")
-    return labelled.withColumn("cluster", F.coalesce("component", "node")).drop("node", "component")
+    return probes.join(targets.hint("merge"), same_pair & is_near, "left_semi").select("a", "b")

@@ -41,9 +41,14 @@ def connected_components(links: DataFrame, block_bits: int = FIRST_BLOCK_BITS) -
     ties = settled.selectExpr("component AS a", "explode(array_remove(roots, component)) AS b")
     if ties.isEmpty():
         return labels
-    merged = connected_components(ties.distinct(), block_bits + BITS_PER_PASS).toDF("component", "merged")
-    relabelled = Lookup(merged, "component").attach(labels, ["node"], "left")
-    return relabelled.select("node", F.coalesce("merged", "component").alias("component"))
+    merged = connected_components(ties.distinct(), block_bits + BITS_PER_PASS)
+    return relabelled(labels.toDF("member", "root"), "root", Lookup(merged, "node"), "member").toDF(*labels.columns)
+
+
+def relabelled(rows: DataFrame, column: str, components: Lookup, spread_by: str) -> DataFrame:
+    """Replace the nodes in a column by their components. A node without links is its own component."""
+    joined = components.attach(rows.withColumn("node", F.col(column)), [spread_by], "left")
+    return joined.withColumn(column, F.coalesce("component", column)).select(*rows.columns)
 
 
 @portable

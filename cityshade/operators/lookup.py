@@ -28,7 +28,9 @@ class Lookup:
         self.keys = list(keys)
         self.table = materialize(table)
         row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        self.is_small = self.table.agg(F.zeroifnull(F.sum(F.lit(row_bytes)))).first()[0] <= BROADCAST_BYTES
+        size = self.table.agg(F.zeroifnull(F.sum(F.lit(row_bytes)))).first()[0]
+        self.is_empty = size == 0
+        self.is_small = size <= BROADCAST_BYTES
 
     def attach(
         self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner", where: Column | None = None

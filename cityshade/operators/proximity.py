@@ -1,13 +1,14 @@
 """Distance joins between points (`x`, `y`) and sites (`site_x`, `site_y`), all as equi-joins on tiles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityshade.functions.segments import squared_box_gap, squared_length
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.tiles import TILE, box_around, in_own_tile, in_tiles_of_box
+from cityshade.operators.relational import union_batches
+from cityshade.operators.tiles import TILE, box_around, in_own_tile, in_tiles_of_box, with_tile_id
 from cityshade.workspace import materialize
 
 # The nearest-site search descends through this many levels of tiles, each 2**3 times as fine as the one above.
@@ -16,20 +17,51 @@ LEVELS = 4
 LEVEL_BITS = 3
 FINEST_TILE_M = 256.0
 
+# When summing within a radius, a tile with more points is divided into 4 by 4, unless it is already tiny.
+CROWDED_TILE_POINTS = 1000
+SUBTILES = 4
+SMALLEST_TILE_M = 0.2
+
 _AS_SITE = {"x": "site_x", "y": "site_y"}
 
 
-def join_within(
-    points: DataFrame, sites: DataFrame, radius: float, spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join each point to every distinct position of `sites` that is at most `radius` away.
+def beyond_reach(points: DataFrame, sites: DataFrame, radius: float, spread_by: Sequence[str]) -> DataFrame:
+    """The points that have no site within `radius`. The search for a point stops at its first site."""
+    tiled = in_own_tile(points, radius).select(*points.columns, TILE)
+    is_near = _squared_distance() <= radius**2
+    return Lookup(_sites_by_tile(sites, radius), TILE).attach(tiled, spread_by, "left_anti", is_near).drop(TILE)
+
+
+def sums_within(points: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
+    """For each position of `sites` with a point within `radius`, the sums of those points' other columns.
 
-    Only the sites are copied to neighbouring tiles, so they should be the smaller side.
+    Only the points of sparse tiles are paired with sites. A crowded tile counts as a whole for the sites whose
+    circle holds it, and is divided further for the sites whose circle cuts it.
     """
-    around = in_tiles_of_box(sites.select("x", "y").distinct(), box_around(radius, radius), radius)
-    tiled = in_own_tile(points, radius).select(*points.columns, TILE)
-    is_near = _squared_distance() <= radius * radius
-    return Lookup(around.withColumnsRenamed(_AS_SITE), TILE).attach(tiled, spread_by, how, is_near).drop(TILE)
+    amounts = [name for name in points.columns if name not in _AS_SITE]
+    sums = [F.sum(name).alias(name) for name in amounts]
+    box = F.expr("struct(min(x) west, min(y) south, max(x) east, max(y) north) AS box")
+    to_far_corner = squared_length(
+        F.expr("greatest(box.east - site_x, site_x - box.west)"),
+        F.expr("greatest(box.north - site_y, site_y - box.south)"),
+    )
+
+    def shares(points: DataFrame, asking: DataFrame, size: float) -> Iterator[DataFrame]:
+        tiled = materialize(in_own_tile(points, size))
+        tiles = tiled.groupBy(TILE, "tile_x", "tile_y").agg(F.count("*").alias("point_count"), box, *sums)
+        crowded = Lookup(tiles.where(F.col("point_count") > CROWDED_TILE_POINTS), TILE)
+        is_last = size < SMALLEST_TILE_M or crowded.is_empty
+        sparse = tiled if is_last else crowded.attach(tiled, ["x", "y"], "left_anti")
+        yield Lookup(asking, TILE).attach(sparse, ["x", "y"], where=_squared_distance() <= radius**2)
+        if not is_last:
+            met = crowded.attach(asking, ["site_x", "site_y"])
+            yield met.where(to_far_corner <= radius**2)
+            cutting = _in_subtiles(met.where(to_far_corner > radius**2), size / SUBTILES, radius)
+            yield from shares(crowded.attach(tiled, ["x", "y"], "left_semi"), materialize(cutting), size / SUBTILES)
+
+    parts = shares(points, _sites_by_tile(sites, radius), radius)
+    per_site = union_batches(part.selectExpr("site_x AS x", "site_y AS y", *amounts) for part in parts)
+    return per_site.groupBy("x", "y").agg(*sums)
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame:
@@ -66,6 +98,20 @@ def _squared_distance() -> Column:
     return squared_length(F.expr("x - site_x"), F.expr("y - site_y"))
 
 
+def _sites_by_tile(sites: DataFrame, radius: float) -> DataFrame:
+    """Each distinct position under the nine tiles, of the radius's size, that it may reach."""
+    around = in_tiles_of_box(sites.select("x", "y").distinct(), box_around(radius, radius), radius)
+    return around.withColumnsRenamed(_AS_SITE)
+
+
+def _in_subtiles(sites: DataFrame, size: float, radius: float) -> DataFrame:
+    """Move each site from its tile to those parts of the tile, of the given size, that it may reach."""
+    for axis in ("tile_x", "tile_y"):
+        sites = sites.withColumn(axis, F.expr(f"explode(sequence({axis} * {SUBTILES}, ({axis} + 1) * {SUBTILES} - 1))"))
+    centres = sites.withColumns({axis: (F.col(f"tile_{axis}") + 0.5) * size for axis in "xy"})
+    return with_tile_id(centres.where(_squared_distance() <= (radius + size) ** 2)).select("site_x", "site_y", TILE)
+
+
 def _tile_id(level: str) -> Column:
     shift = f"({level}) * {LEVEL_BITS}"
     return F.expr(f"shiftleft(shiftright(tile_x, {shift}), 32) + shiftright(tile_y, {shift})")

@@ -23,7 +23,7 @@ def tiles_spanned(low: Column, high: Column, size: Column | float) -> Column:
 
 def with_tile_id(rows: DataFrame) -> DataFrame:
     """Add the number of each row's tile."""
-    return rows.selectExpr("*", f"shiftleft(tile_x, 32) + tile_y AS {TILE}")
+    return rows.withColumn(TILE, F.expr("shiftleft(tile_x, 32) + tile_y"))
 
 
 def in_own_tile(points: DataFrame, size: float) -> DataFrame:

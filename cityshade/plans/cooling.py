@@ -9,7 +9,7 @@ from cityshade.functions.text import facet
 from cityshade.operators.districts import DISTRICT, district_totals
 from cityshade.operators.lookup import Lookup
 from cityshade.operators.outlines import located
-from cityshade.operators.proximity import join_within
+from cityshade.operators.proximity import beyond_reach, sums_within
 from cityshade.operators.relational import small_table, union_batches
 from cityshade.plans.grid import CELL, CELL_M, scatter, tree_cells, with_centre
 from cityshade.plans.indicators import cooling_space_counts, district_cooling_spaces, district_trees
@@ -63,20 +63,16 @@ def trees_nearby(trees: DataFrame, cooling_spaces: DataFrame, radius_m: float =
         .agg(F.count("*").alias("trees"), F.count("height").alias("measured"), F.sum("height").alias("heights"))
     )
     sites = located(distinct_records(cooling_spaces, "lon", "lat"))
-    around = (
-        join_within(located(stands), sites, radius_m, ["x", "y"])
-        .groupBy(F.col("site_x").alias("x"), F.col("site_y").alias("y"))
-        .agg(F.expr("sum(trees) AS trees"), F.expr("try_divide(sum(heights), sum(measured)) AS mean_height_m"))
-    )
-    records = Lookup(around, "x", "y").attach(sites, ["recordid"], "left")
-    return records.select("recordid", F.zeroifnull("trees").alias("tree_count"), "mean_height_m")
+    records = Lookup(sums_within(located(stands), sites, radius_m), "x", "y").attach(sites, ["recordid"], "left")
+    mean_height = F.try_divide("heights", "measured")
+    return records.select("recordid", F.zeroifnull("trees").alias("tree_count"), mean_height.alias("mean_height_m"))
 
 
 def access_gaps(trees: DataFrame, cooling_spaces: DataFrame, distance_m: float = WALKING_DISTANCE_M) -> DataFrame:
     """The share of each district that has no heatwave refuge nearby, with its trees standing in for its people."""
     points = tree_positions(district_trees(trees), DISTRICT)
     sites = located(refuges(cooling_spaces, "lon", "lat"))
-    unserved = join_within(points, sites, distance_m, ["idbase"], "left_anti").withColumn("is_unserved", F.lit(True))
+    unserved = beyond_reach(points, sites, distance_m, ["idbase"]).withColumn("is_unserved", F.lit(True))
     counts = district_totals(
         union_batches([points, unserved]),
         point_count=F.count_if(F.isnull("is_unserved")),
@@ -93,7 +89,7 @@ def site_proposals(trees: DataFrame, cooling_spaces: DataFrame, site_count: int
     made from that short list are exactly those that recounting after every site would give.
     """
     sites = located(cooling_spaces.select("lon", "lat"))
-    unserved = join_within(with_centre(tree_cells(trees)), sites, WALKING_DISTANCE_M, CELL, "left_anti").select(*CELL)
+    unserved = beyond_reach(with_centre(tree_cells(trees)), sites, WALKING_DISTANCE_M, CELL).select(*CELL)
     shortlist = (
         scatter(unserved, _REACH)
         .groupBy(*CELL)
