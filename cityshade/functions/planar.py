@@ -62,11 +62,15 @@ def perimeter(parts: Column) -> Column:
     return _total(F.transform(F.flatten(parts), lambda ring: _sum_over_edges(ring, length)))
 
 
-def bounding_box(points: Column) -> Column:
-    """The `struct<west, south, east, north>` around a list of points."""
-    xs, ys = points["x"], points["y"]
-    sides = {"west": F.array_min(xs), "south": F.array_min(ys), "east": F.array_max(xs), "north": F.array_max(ys)}
-    return F.struct(*(side.alias(name) for name, side in sides.items()))
+def bounding_box(parts: Column) -> Column:
+    """The `struct<west, south, east, north>` around an outline."""
+
+    def around(points: Column) -> Column:
+        xs, ys = points["x"], points["y"]
+        sides = {"west": F.array_min(xs), "south": F.array_min(ys), "east": F.array_max(xs), "north": F.array_max(ys)}
+        return F.struct(*(side.alias(name) for name, side in sides.items()))
+
+    return bind(F.flatten(F.flatten(parts)), around)
 
 
 def is_star_shaped(ring: Column) -> Column:

@@ -1,5 +1,6 @@
 """Tests on segments (`struct<x1, y1, x2, y2>`) and boxes (`struct<west, south, east, north>`)."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -30,6 +31,14 @@ class Segment(NamedTuple):
         clearance = F.sqrt(squared_length(self.x2 - self.x1, self.y2 - self.y1)) * margin
         return (F.least(*sides) < -clearance) & (F.greatest(*sides) > clearance)
 
+    def has_box_near(self, other: "Segment", reach: float) -> Column:
+        """A cheap first test: whether the two segments come within `reach` along both axes."""
+
+        def is_near(own: Sequence[Column], others: Sequence[Column]) -> Column:
+            return F.greatest(F.least(*own) - F.greatest(*others), F.least(*others) - F.greatest(*own)) <= reach
+
+        return is_near(self[0::2], other[0::2]) & is_near(self[1::2], other[1::2])
+
     def squared_gap_to_ends(self, other: "Segment") -> Column:
         """The squared distance from this segment to the nearer end of `other`."""
         run, rise = self.x2 - self.x1, self.y2 - self.y1
@@ -55,7 +64,7 @@ def cross(first: Segment, second: Segment, margin: float = 0.0) -> Column:
 def are_within(first: Segment, second: Segment, reach: float) -> Column:
     """Whether two segments, which may be single points, come within `reach` of each other."""
     nearest_end = F.least(first.squared_gap_to_ends(second), second.squared_gap_to_ends(first))
-    return (nearest_end <= reach * reach) | cross(first, second)
+    return first.has_box_near(second, reach) & ((nearest_end <= reach * reach) | cross(first, second))
 
 
 def squared_box_gap(first: str, second: str) -> Column:

@@ -1,6 +1,7 @@
-"""Ingest: from landed pages and exports to raw tables."""
+"""Ingest: from landed pages and exports to raw tables. Malformed export lines go to a quarantine table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from cityshade.schemas import DATASET_FIELDS, quoted
 from cityshade.sinks.datasets import columns_by_dataset, write_dataset_tables
 from cityshade.sinks.versioned import VersionedTable, replace_table
 from cityshade.sinks.warehouse import Warehouse
-from cityshade.sources.exports import malformed_lines
 from cityshade.sources.tables import read_table, read_tables
 from cityshade.workspace import for_each, materialize, output_folder, stage
 
@@ -36,20 +36,7 @@ def complete_or_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the five raw tables by the records of each feed's current run, and report on every run."""
-    output_dir = output_folder(spark, output_dir)
-    downloads = read_downloads(spark, data_dir)
-    runs = ingest.with_current_flag(ingest.assess_runs(downloads))
-    current = runs.where(F.col("is_current") & F.col("datasetid").isin(*DATASET_FIELDS))
-    sources = current.selectExpr("run_id", "source", "datasetid AS dataset")
-    # Pages are parsed once for all datasets; each raw table then reads only its own share.
-    records = stage(ingest.run_records(downloads, sources), "dataset")
-
-    def write(dataset: str) -> None:
-        own_records = records.where(F.col("dataset") == dataset)
-        raw_table(spark, output_dir, dataset).replace(ingest.raw_table(own_records, dataset))
-
-    for_each(spark, DATASET_FIELDS, write)
-    return runs
+    return _ingest(spark, read_downloads(spark, data_dir), output_folder(spark, output_dir), list(DATASET_FIELDS))
 
 
 def ingest_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,20 +89,28 @@ def tree_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.snapshot_changes(read_downloads(spark, data_dir))
 
 
+def _ingest(spark: SparkSession, downloads: Downloads, output_dir: str, datasets: Sequence[str]) -> DataFrame:
+    runs = ingest.with_current_flag(ingest.assess_runs(downloads))
+    current = runs.where(F.col("is_current") & F.col("datasetid").isin(*datasets))
+    records, malformed = ingest.read_runs(downloads, current.selectExpr("run_id", "source", "datasetid AS dataset"))
+    if len(datasets) > 1:
+        # Pages are parsed once for all datasets; each raw table then reads only its own share.
+        records = stage(records, "dataset")
+
+    def write_raw(dataset: str) -> None:
+        own_records = records.where(F.col("dataset") == dataset)
+        raw_table(spark, output_dir, dataset).replace(ingest.raw_table(own_records, dataset))
+
+    quarantine = f"{output_dir}/quarantine/{datasets[0] if len(datasets) == 1 else 'all'}_lines"
+    writes = [partial(write_raw, dataset) for dataset in datasets] + [partial(replace_table, malformed, quarantine)]
+    for_each(spark, writes, lambda write: write())
+    return runs
+
+
 def _ingest_one(
     spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str, fields: Sequence[str]
 ) -> DataFrame:
     output_dir = output_folder(spark, output_dir)
-    downloads = read_downloads(spark, data_dir).of_dataset(dataset)
-    current = ingest.with_current_flag(ingest.assess_runs(downloads)).where("is_current").select("run_id", "source")
-
-    def write_records() -> DataFrame:
-        records = ingest.raw_table(ingest.run_records(downloads, current), dataset)
-        return raw_table(spark, output_dir, dataset).replace(records)
-
-    def write_quarantine() -> DataFrame:
-        lines = ingest.export_lines_of(downloads, current.where("source = 'export'"))
-        return replace_table(malformed_lines(lines), f"{output_dir}/quarantine/{dataset}_lines")
-
-    stored, _ = for_each(spark, (write_records, write_quarantine), lambda write: write())
+    _ingest(spark, read_downloads(spark, data_dir).of_dataset(dataset), output_dir, [dataset])
+    stored = raw_table(spark, output_dir, dataset).read()
     return stored.select("run_id", "source", *(F.col(quoted(ingest.raw_column(name))).alias(name) for name in fields))

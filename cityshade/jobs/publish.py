@@ -14,7 +14,7 @@ from cityshade.schemas import DATASET_FIELDS
 from cityshade.sinks.warehouse import Warehouse, empty_table, published_types
 from cityshade.sources.files import indicator_input, read_padded_csv, with_types
 from cityshade.sources.tables import read_table
-from cityshade.workspace import for_each, matching_paths, materialize, output_folder
+from cityshade.workspace import for_each, matching_paths, materialize, output_folder, spread
 
 
 def published(spark: SparkSession, output_dir: str, database: str | None = None) -> Warehouse:
@@ -61,7 +61,9 @@ def load_batches(warehouse: Warehouse, table: str, rows: DataFrame, key: str, tr
     appends = not truncate and warehouse.exists(table)
     refused = Lookup(loading.refused_batches(cleaned, key, warehouse.read(table) if appends else None), "batch_id")
     warehouse.replace(f"{table}_refused", refused.table)
-    accepted = refused.attach(cleaned, [key], "left_anti")
+    # Copies of a row differ only in where they are stored, which the checkpoint has fixed.
+    numbered = cleaned.withColumn("_position", F.monotonically_increasing_id())
+    accepted = refused.attach(numbered, ["_position"], "left_anti").drop("_position")
     if appends:
         warehouse.load(table, accepted)
     else:
@@ -131,7 +133,7 @@ def bulk_load(
 ) -> DataFrame:
     """Load the staged geometry batches into the `shapes` table, emptying it first or appending, and return it."""
     warehouse = published(spark, output_folder(spark, output_dir), database)
-    staged = read_table(spark, data_dir, "raw_shapes")
+    staged = spread(read_table(spark, data_dir, "raw_shapes"))
     shapes = staged.selectExpr("shape_id", "batch_id", "arrondissement", "nom", "geom AS geometry")
     load_batches(warehouse, "shapes", shapes, "shape_id", truncate)
     return warehouse.read("shapes")

@@ -36,7 +36,7 @@ _CELL = ("cell_x", "cell_y")
 def cluster_points(points: DataFrame, reach: float, point_id: str) -> DataFrame:
     """Add a `cluster` number that points (`x`, `y`) share if steps of at most `reach` lead from one to the other."""
     placed = materialize(_in_cells(points, F.col("x"), F.col("y"), reach).withColumn("node", _cell_id()))
-    pieces = placed.selectExpr("node", "node AS cell", *_CELL, "x", "y", "0D AS dx", "0D AS dy")
+    pieces = placed.selectExpr(f"{point_id} AS owner", "node", "node AS cell", *_CELL, "x", "y", "0D AS dx", "0D AS dy")
     return _with_cluster(placed.drop(*_CELL), point_id, _summarise(pieces), pieces, reach)
 
 
@@ -47,12 +47,13 @@ def cluster_outlines(outlines: DataFrame, reach: float, outline_id: str) -> Data
     numbered = _in_cells(outlines, corner["x"], corner["y"], reach).withColumn("node", _cell_id())
     placed = materialize(numbered.drop(*_CELL))
     shapes = placed.select("node", "outline")
-    pieces = edge_pieces(edge_rows(outline_rings(shapes)), reach * PIECE_SHARE).select("node", "x", "y", "dx", "dy")
+    edges = edge_rows(outline_rings(placed.select(F.xxhash64(outline_id).alias("owner"), "node", "outline")))
+    pieces = edge_pieces(edges, reach * PIECE_SHARE).select("owner", "node", "x", "y", "dx", "dy")
     pieces = _in_cells(pieces, F.col("x"), F.col("y"), reach).withColumn("cell", _cell_id())
     cells = materialize(_summarise(pieces))
 
     mixed_cells = Lookup(cells.where("is_mixed").selectExpr("cell", "node AS b"), "cell")
-    in_one_cell = mixed_cells.attach(pieces, ["x", "y"]).selectExpr("node AS a", "b")
+    in_one_cell = mixed_cells.attach(pieces, ["owner"]).selectExpr("node AS a", "b")
 
     # A ring that lies on another outline's ground, out of reach of its edges, takes its whole cell with it.
     probes = cells.selectExpr("node AS a", "x", "y")
@@ -128,7 +129,7 @@ def _confirmed(pairs: DataFrame, pieces: DataFrame, reach: float) -> DataFrame:
     open_cells = Lookup(pairs.selectExpr("a", "b", "xxhash64(ends) AS pair", "inline(ends)"), "cell")
     boxed = pieces.withColumn("box", box_around("abs(dx)", "abs(dy)"))
     facing = (
-        open_cells.attach(boxed, ["x", "y"], where=squared_box_gap("box", "far_box") <= reach**2)
+        open_cells.attach(boxed, ["owner"], where=squared_box_gap("box", "far_box") <= reach**2)
         .selectExpr("pair", "a", "b", "probes", "x - dx AS x1", "y - dy AS y1", "x + dx AS x2", "y + dy AS y2")
         .distinct()
     )

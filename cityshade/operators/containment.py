@@ -3,6 +3,7 @@
 Every outline is listed under the tiles that it reaches. Where its border may pass through a tile, the entry carries
 the few edges level with that tile, which is all that a horizontal ray from a point in it can meet. A tile wholly
 inside carries no edges and needs no test. The cost per point therefore hardly depends on an outline's size.
+A giant outline is listed under larger tiles, and points are looked up once for each tile size in use.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from cityshade.functions.planar import ring_edges
 from cityshade.functions.rings import map_rings
 from cityshade.operators.lookup import Lookup
 from cityshade.operators.relational import with_parsed
-from cityshade.operators.tiles import TILE, in_own_tile, tiles_spanned, with_tile_id
+from cityshade.operators.tiles import TILE, in_own_tile, scales_in, tiles_spanned, with_scale, with_tile_id
 
 # A point this close to an edge is on it. Projected coordinates carry a rounding error of a few nanometres.
 ON_EDGE_M = 1e-8
@@ -25,35 +26,37 @@ def match_outlines(
 ) -> DataFrame:
     """Pair each point (`x`, `y`) with the other columns of the outlines near it, and tell if it `is_covered`.
 
-    With `how="left"`, a point near no outline is kept, and `is_covered` is null.
+    With `how="left"`, every point also has rows where it is near no outline, with a null `is_covered`.
     """
-    pairs = Lookup(_tile_entries(outlines, tile_m), TILE).attach(in_own_tile(points, tile_m), spread_by, how)
-    is_covered = F.col("is_inside") | _covers("x", "y")
-    return pairs.withColumn("is_covered", is_covered).drop(TILE, "tile_x", "tile_y", "is_inside", "rings")
+    in_box = F.expr("x >= box.west AND x <= box.east AND y >= box.south AND y <= box.north")
+    entries = Lookup(_tile_entries(outlines, tile_m), TILE, "scale")
+    tiled = in_own_tile(points.withColumn("scale", F.explode(scales_in(entries.table))), F.col("scale") * tile_m)
+    pairs = entries.attach(tiled, spread_by, how, in_box)
+    tested = pairs.withColumn("is_covered", F.col("is_inside") | _covers("x", "y"))
+    return tested.drop(TILE, "tile_x", "tile_y", "scale", "box", "is_inside", "rings")
 
 
 def _tile_entries(outlines: DataFrame, tile_m: float) -> DataFrame:
     labels = [name for name in outlines.columns if name != "outline"]
-    heights = F.expr("flatten(flatten(outline)).y")
-    edges = "flatten(flatten(rings))"
+    edges, size = "flatten(flatten(rings))", F.col("size")
 
     def reaches(axis: str) -> str:
         ends = f"edge.{axis}1, edge.{axis}2"
-        return f"floor(least({ends}) / {tile_m}D) <= tile_{axis} AND floor(greatest({ends}) / {tile_m}D) >= tile_{axis}"
+        return f"floor(least({ends}) / size) <= tile_{axis} AND floor(greatest({ends}) / size) >= tile_{axis}"
 
     level_edges = f"transform(rings, part -> transform(part, ring -> filter(ring, edge -> {reaches('y')})))"
     widths = F.expr(f"concat({edges}.x1, {edges}.x2)")
     tiles = (
-        outlines.withColumn("rings", map_rings(F.col("outline"), ring_edges))
-        .withColumn("tile_y", tiles_spanned(F.array_min(heights), F.array_max(heights), tile_m))
+        with_scale(outlines, tile_m)
+        .withColumns({"size": F.col("scale") * tile_m, "rings": map_rings(F.col("outline"), ring_edges)})
+        .withColumn("tile_y", tiles_spanned(F.col("box.south"), F.col("box.north"), size))
         .withColumn("rings", F.expr(level_edges))
-        .withColumn("tile_x", tiles_spanned(F.array_min(widths), F.array_max(widths), tile_m))
+        .withColumn("tile_x", tiles_spanned(F.array_min(widths), F.array_max(widths), size))
     )
-    centre_is_covered = _covers(f"((tile_x + 0.5D) * {tile_m}D)", f"((tile_y + 0.5D) * {tile_m}D)")
     return (
         with_parsed(with_tile_id(tiles), "has_border", F.expr(f"exists({edges}, edge -> {reaches('x')})"))
-        .where(F.col("has_border") | centre_is_covered)
-        .selectExpr(*labels, TILE, "NOT has_border AS is_inside", "if(has_border, rings, NULL) AS rings")
+        .where(F.col("has_border") | _covers("((tile_x + 0.5D) * size)", "((tile_y + 0.5D) * size)"))
+        .selectExpr(*labels, TILE, "scale", "box", "NOT has_border is_inside", "if(has_border, rings, NULL) rings")
     )
 
 

@@ -11,7 +11,7 @@ from cityshade.operators.tiles import TILE, box_around, in_tiles_of_box
 from cityshade.workspace import materialize
 
 # Each outline gets its own grid, with tiles this many of its mean edge lengths wide.
-EDGES_PER_TILE_SIDE = 6
+EDGES_PER_TILE_SIDE = 3
 
 # Pieces are widened by this share of a tile, so that rounding cannot part two edges that meet on a tile border.
 _SLACK = 1e-6

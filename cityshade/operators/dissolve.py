@@ -1,12 +1,12 @@
 """The area of a union of outlines, measured tile by tile so that the union itself is never built."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.planar import is_plain, net_area
+from cityshade.functions.rings import map_rings
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.relational import union_batches
-from cityshade.operators.tiles import TILE, with_neighbour_flag
+from cityshade.operators.tiles import TILE, tile_scale, with_neighbour_flag
 from cityshade.operators.trapezoids import in_tiles, merge_trapezoids, side_at, trapezoids, with_area_in_tile
 from cityshade.workspace import materialize
 
@@ -26,24 +26,37 @@ def covered_areas(outlines: DataFrame, group: str) -> DataFrame:
     adds its area. The result is exact, except where shapes pile up; there it is right to half a pixel along the
     border of the pile.
     """
-    outline, place = F.col("outline"), [TILE, group]
+    outline = F.col("outline")
     is_lone = ~F.col("has_neighbour") & is_plain(outline)
-    sorted_out = materialize(
-        with_neighbour_flag(outlines, within=[group])
-        .withColumn("covered_m2", F.when(is_lone, net_area(outline)))
-        .select(group, "shape", "covered_m2", F.when(F.isnull("covered_m2"), outline).alias("outline"))
+    measured = materialize(
+        with_neighbour_flag(outlines, within=[group]).select(
+            group, "shape", net_area(outline).alias("covered_m2"), F.when(~is_lone, outline).alias("outline")
+        )
     )
-    tiled = in_tiles(trapezoids(sorted_out.where(F.isnotnull(outline))), TILE_WIDTH_M, TILE_HEIGHT_M)
+    lone, others = measured.where(outline.isNull()), measured.where(outline.isNotNull())
+
+    # A group with a giant outline is measured on a smaller map, as its area dwarfs what coarser pixels could miss.
+    scales = others.groupBy(group).agg(tile_scale(F.sqrt(F.max("covered_m2")), TILE_WIDTH_M).alias("scale"))
+    shrunk = map_rings(outline, lambda ring: F.transform(ring, _shrunk))
+    maps = Lookup(scales, group).attach(others, ["shape"]).select(F.struct(group, "scale"), "shape", shrunk)
+    areas = _tile_areas(maps.toDF("map", "shape", "outline"), "map")
+    return lone.select(group, "covered_m2").union(areas.selectExpr(f"map.{group}", "covered_m2 * pow(map.scale, 2)"))
+
+
+def _shrunk(point: Column) -> Column:
+    return F.struct(*((point[axis] / F.col("scale")).alias(axis) for axis in "xy"))
+
+
+def _tile_areas(outlines: DataFrame, group: str) -> DataFrame:
+    place = [TILE, group]
+    tiled = in_tiles(trapezoids(outlines), TILE_WIDTH_M, TILE_HEIGHT_M)
     pieces = materialize(tiled.select(*place, "tile_x", "shape", "piece"))
     heights = pieces.groupBy(*place).agg(F.count_distinct("shape").alias("shapes"))
     piles = Lookup(heights.where(F.col("shapes") > MOST_SHAPES_MERGED).select(*place), *place)
-    return union_batches(
-        [
-            sorted_out.select(group, "covered_m2"),
-            _merged(piles.attach(pieces, ["shape"], "left_anti"), group),
-            _painted(piles.attach(pieces, ["shape"], "left_semi"), group),
-        ]
-    )
+    if piles.is_empty:
+        return _merged(pieces, group)
+    low, high = (piles.attach(pieces, ["shape"], how) for how in ("left_anti", "left_semi"))
+    return _merged(low, group).union(_painted(high, group))
 
 
 def _merged(pieces: DataFrame, group: str) -> DataFrame:

@@ -58,9 +58,9 @@ class Lookup:
             marked = side.join(hot_keys, F.struct(*self.keys) == F.col("_hot_key"), "left")
             return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
-        spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+        dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return _join(spread, copied.hint("merge"), [*self.keys, "_salt"], how, where).drop("_salt")
+        return _join(dealt, copied.hint("merge"), [*self.keys, "_salt"], how, where).drop("_salt")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:

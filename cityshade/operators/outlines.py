@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cityshade.functions.planar import outline, ring_edges
 from cityshade.functions.projection import in_region, lambert93
 from cityshade.operators.relational import keep_parsed, with_parsed
+from cityshade.workspace import spread
 
 
 def located(rows: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def with_position(rows: DataFrame) -> DataFrame:
 
 def with_outline(rows: DataFrame) -> DataFrame:
     """The rows whose `geom_coordinates` describe an outline, with that `outline` in their place."""
-    return keep_parsed(rows, "outline", outline(F.col("geom_coordinates"))).drop("geom_coordinates")
+    return keep_parsed(spread(rows), "outline", outline(F.col("geom_coordinates"))).drop("geom_coordinates")
 
 
 def shape_id() -> Column:

@@ -8,13 +8,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityshade.functions.binding import bind
 from cityshade.functions.planar import bounding_box
 from cityshade.functions.segments import squared_box_gap
 
 TILE = "tile"
 NEIGHBOUR_TILE_M = 256.0
 
+# An outline that would span more tiles than this along an axis gets tiles 4, 16, 64, ... times as large.
+MOST_TILES_ACROSS = 128
+SCALE_STEP = 4
+
+
+def tile_scale(extent: Column, size: float) -> Column:
+    """The factor by which to enlarge tiles of some `size` for a thing of some `extent`. It is 1 for all but giants."""
+    steps = F.ceil(F.log(float(SCALE_STEP), extent / (size * MOST_TILES_ACROSS)))
+    return F.pow(SCALE_STEP, F.greatest(steps, F.lit(0)))
+
+
+def with_scale(outlines: DataFrame, size: float) -> DataFrame:
+    """Add each outline's `box`, and the `scale` of the tiles that suit it."""
+    extent = F.expr("greatest(box.east - box.west, box.north - box.south)")
+    return outlines.withColumn("box", bounding_box(F.col("outline"))).withColumn("scale", tile_scale(extent, size))
+
+
+def scales_in(rows: DataFrame) -> Column:
+    """The scales that occur, as a constant array. The projection's region leaves room for only a handful."""
+    scales = rows.agg(F.sort_array(F.collect_set("scale"))).first()[0]
+    return F.lit(scales or [1.0])
+
 
 def tiles_spanned(low: Column, high: Column, size: Column | float) -> Column:
     """Emit a row for the number of every tile, along one axis, from `low` to `high`."""
@@ -26,7 +47,7 @@ def with_tile_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn(TILE, F.expr("shiftleft(tile_x, 32) + tile_y"))
 
 
-def in_own_tile(points: DataFrame, size: float) -> DataFrame:
+def in_own_tile(points: DataFrame, size: Column | float) -> DataFrame:
     """Add the square tile that holds each point (`x`, `y`)."""
     return with_tile_id(points.withColumns({f"tile_{axis}": F.floor(F.col(axis) / size) for axis in "xy"}))
 
@@ -50,7 +71,7 @@ def with_neighbour_flag(shapes: DataFrame, within: Sequence[str] = ()) -> DataFr
 
     Only shapes that agree in the columns `within` count. No pairs are made: a search stops at the first neighbour.
     """
-    box = bind(F.flatten(F.flatten("outline")), bounding_box)
+    box = bounding_box(F.col("outline"))
     boxes = in_tiles_of_box(shapes.select(*within, "shape", box.alias("box")), F.col("box"), NEIGHBOUR_TILE_M)
     same_place = [F.expr(f"one.{name} = other.{name}") for name in (TILE, *within)]
     meet = F.expr("one.shape != other.shape") & (squared_box_gap("one.box", "other.box") == 0)

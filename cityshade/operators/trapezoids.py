@@ -66,7 +66,7 @@ def merge_trapezoids(rows: DataFrame) -> DataFrame:
     return _sweep(rows.withColumn("edges", F.expr(_EDGES_OF_PIECES)).drop("pieces"))
 
 
-def in_tiles(pieces: DataFrame, width: float, height: float) -> DataFrame:
+def in_tiles(pieces: DataFrame, width: Column | float, height: Column | float) -> DataFrame:
     """Cut each piece at the tile rows, and repeat it for each tile of its row that it reaches.
 
     `is_first_tile` marks the westernmost copy. Two pieces that share several tiles share exactly one in which
@@ -119,8 +119,8 @@ def with_shared_area(pairs: DataFrame, first: str, second: str) -> DataFrame:
 def with_area_in_tile(pieces: DataFrame, width: float) -> DataFrame:
     """Add the `shared_m2` of each piece and the tile that it is listed under."""
     west, east = f"tile_x * {width}D", f"(tile_x + 1) * {width}D"
-    tile = f"struct(piece.y0, piece.y1, {west} AS left0, {west} AS left1, {east} AS right0, {east} AS right1)"
-    return with_shared_area(pieces.withColumn("tile", F.expr(tile)), "piece", "tile").drop("tile")
+    strip = f"struct(piece.y0, piece.y1, {west} AS left0, {west} AS left1, {east} AS right0, {east} AS right1)"
+    return with_shared_area(pieces.withColumn("strip", F.expr(strip)), "piece", "strip").drop("strip")
 
 
 def side_at(piece: str, side: str, y: str) -> str:
@@ -136,6 +136,7 @@ def _between(piece: str, low: str, high: str) -> str:
 
 
 def _sweep(rows: DataFrame) -> DataFrame:
+    """From a list of upward `edges` to bands, slabs, each slab's `sides` and `borders`, and the pieces between."""
     labels = [name for name in rows.columns if name != "edges"]
     entering = "filter(edges, e -> e.y1 > y0 AND e.y0 < y1)"
     # Going down to single slabs by way of bands reads each of n edges about sqrt(n) times, not n times.
@@ -154,6 +155,7 @@ def _sweep(rows: DataFrame) -> DataFrame:
         .selectExpr(*labels, "y0", "y1", f"{entering} AS edges")
         .selectExpr("*", f"sort_array({_sides('y0', 'y1')}) AS sides")
         .selectExpr(*labels, f"if(sides.x1 = sort_array(sides.x1), array(struct(y0, y1, sides)), {uncrossed}) AS slabs")
+        # Before a plain `inline`, Catalyst would work the slabs out a second time to see whether there are any.
         .selectExpr(*labels, "inline_outer(slabs)")
         .selectExpr(*labels, "y0", "y1", f"{_BORDERS} AS borders")
         .selectExpr("*", "explode(if(array_size(borders) > 1, sequence(0, array_size(borders) - 2, 2), NULL)) AS i")

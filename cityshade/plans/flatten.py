@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cityshade.functions.binding import bind
 from cityshade.operators.relational import keep_parsed, with_parsed
 from cityshade.sources import pages
-from cityshade.workspace import materialize
+from cityshade.workspace import materialize, spread
 
 # Portal records are three levels deep, so one pass is usually enough.
 LEVELS_PER_PASS = 3
@@ -22,7 +22,7 @@ def flat_records(responses: DataFrame) -> DataFrame:
     An entry has a dotted `name`, a `text` that is null for JSON null, and an `is_list` flag. Lists stay JSON text.
     """
     kept = pages.first_responses(pages.readable_responses(responses, pages.record_texts))
-    records = kept.select(F.explode(F.transform("records", F.try_parse_json)).alias("record"))
+    records = spread(kept).select(F.explode(F.transform("records", F.try_parse_json)).alias("record"))
     named = keep_parsed(records, "datasetid", F.try_variant_get("record", "$.datasetid", "string"))
     whole_record = _entry(F.lit(None).cast("string"), F.col("record"))
     flat = _flattened(named.select("datasetid", F.array(whole_record).alias("entries")))

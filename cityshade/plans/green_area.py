@@ -4,22 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.binding import bind
-from cityshade.functions.districts import DISTRICT_CODES, and_all, district_from_number, is_district
+from cityshade.functions.districts import and_all, district_from_number, is_district
 from cityshade.functions.numbers import is_finite
 from cityshade.functions.planar import net_area, outline, summed_area
 from cityshade.functions.rings import valid_rings
 from cityshade.functions.text import facet
 from cityshade.operators.dissolve import covered_areas
 from cityshade.operators.districts import DISTRICT, district_totals
-from cityshade.operators.lookup import Lookup
 from cityshade.operators.outlines import shape_id, with_outline
+from cityshade.operators.overlay import areas_in_zones, shared_areas
 from cityshade.operators.relational import top_per_group, union_batches, with_parsed
-from cityshade.operators.tiles import TILE, with_neighbour_flag
-from cityshade.operators.trapezoids import in_tiles, may_overlap, trapezoids, with_shared_area
+from cityshade.operators.tiles import with_neighbour_flag
 from cityshade.plans.geometry import green_outlines
 from cityshade.plans.indicators import district_green_spaces, measured_green_spaces
 from cityshade.plans.revisions import REVISION_ORDER, current_records, distinct_records, refuges
-from cityshade.workspace import materialize
+from cityshade.workspace import materialize, spread
 
 LARGEST_SPACES = 10
 PERCENTILES = (10, 50, 90, 99)
@@ -28,17 +27,11 @@ PERCENTILES = (10, 50, 90, 99)
 SMALLEST_OVERLAP_M2 = 1.0
 SMALLEST_SHARE_M2 = 0.01
 
-# Join tiles as (width, height) in metres. They are wide and low, like the trapezoids that they hold.
-_SPACE_TILE = (128.0, 16.0)
-_DISTRICT_TILE = (32768.0, 512.0)
-
 
 def district_outlines(districts: DataFrame) -> DataFrame:
     """The code and `outline` of each of the city's districts that has one."""
     coded = districts.select(district_from_number(F.col("c_ar")).alias(DISTRICT), "geom_coordinates")
-    # There are few rows, but each becomes thousands of tiles or trapezoids.
-    tasks = min(len(DISTRICT_CODES), districts.sparkSession.sparkContext.defaultParallelism)
-    return with_outline(coded.where(is_district(F.col(DISTRICT))).repartition(tasks))
+    return with_outline(coded.where(is_district(F.col(DISTRICT))))
 
 
 def area_by_type(green_spaces: DataFrame) -> DataFrame:
@@ -73,7 +66,7 @@ def reconciliation(green_spaces: DataFrame) -> DataFrame:
     """Each district's published area beside the true area of all its rows, and of its current spaces alone."""
     declared = F.col("surface_totale_reelle")
     measured = materialize(
-        green_spaces.select(
+        spread(green_spaces).select(
             "nsq_espace_vert",
             *REVISION_ORDER,
             "adresse_codepostal",
@@ -102,7 +95,7 @@ def current_areas(green_spaces: DataFrame, *columns: str) -> DataFrame:
 
     Rows are measured first, so that a number is shuffled in place of the coordinates.
     """
-    measured = with_parsed(green_spaces.where(F.isnotnull("nsq_espace_vert")), "area_m2", _true_area())
+    measured = with_parsed(spread(green_spaces.where(F.isnotnull("nsq_espace_vert"))), "area_m2", _true_area())
     return current_records(measured.select("nsq_espace_vert", *REVISION_ORDER, *columns, "area_m2"), "nsq_espace_vert")
 
 
@@ -142,15 +135,7 @@ def overlaps(green_spaces: DataFrame) -> DataFrame:
     )
     shapes = materialize(with_outline(texts))
     involved = with_neighbour_flag(shapes).where("has_neighbour OR is_shared").select("shape", "outline")
-    pieces = materialize(_tiled_pieces(involved, _SPACE_TILE))
-    # Both sides are one plain shuffle, so adaptive execution splits a crowded tile over several tasks.
-    pairs = pieces.join(_as_other(pieces).hint("merge"), TILE).where(F.expr("shape <= other_shape") & _meet_here())
-    shared = (
-        with_shared_area(pairs, "piece", "other_piece")
-        .groupBy("shape", "other_shape")
-        .agg(F.sum("shared_m2").alias("overlap_m2"))
-        .where(F.col("overlap_m2") >= SMALLEST_OVERLAP_M2)
-    )
+    shared = shared_areas(involved).where(F.col("overlap_m2") >= SMALLEST_OVERLAP_M2)
     records = distinct_records(rows, "nsq_espace_vert", "shape")
     return (
         shared.join(records, "shape")
@@ -179,25 +164,10 @@ def dissolved_area(green_spaces: DataFrame) -> DataFrame:
 
 def area_by_boundary(green_spaces: DataFrame, districts: DataFrame) -> DataFrame:
     """Green area allotted to districts by where it lies, with spaces that straddle a border split between them."""
-    boundaries = Lookup(_as_other(_tiled_pieces(district_outlines(districts), _DISTRICT_TILE)), TILE)
-    pieces = _tiled_pieces(green_outlines(green_spaces), _DISTRICT_TILE)
-    pairs = boundaries.attach(pieces, ["recordid"], where=_meet_here()).withColumnRenamed(f"other_{DISTRICT}", DISTRICT)
-    shares = with_shared_area(pairs, "piece", "other_piece").groupBy("recordid", DISTRICT)
-    counted = shares.agg(F.sum("shared_m2").alias("share_m2")).where(F.col("share_m2") >= SMALLEST_SHARE_M2)
+    shares = areas_in_zones(green_outlines(green_spaces), "recordid", district_outlines(districts), DISTRICT)
+    counted = shares.where(F.col("share_m2") >= SMALLEST_SHARE_M2)
     return district_totals(counted, space_count=F.count("*"), area_m2=F.sum("share_m2"))
 
 
 def _true_area() -> Column:
     return bind(outline(F.col("geom_coordinates")), net_area)
-
-
-def _tiled_pieces(outlines: DataFrame, tile: tuple[float, float]) -> DataFrame:
-    return in_tiles(trapezoids(outlines), *tile).drop("tile_x", "tile_y")
-
-
-def _as_other(pieces: DataFrame) -> DataFrame:
-    return pieces.withColumnsRenamed({name: f"other_{name}" for name in pieces.columns if name != TILE})
-
-
-def _meet_here() -> Column:
-    return F.expr("is_first_tile OR other_is_first_tile") & may_overlap("piece", "other_piece")

@@ -24,6 +24,7 @@ from cityshade.functions.wkt import rings_to_wkt
 from cityshade.operators.districts import DISTRICT, district_totals, in_districts
 from cityshade.operators.relational import with_parsed
 from cityshade.schemas import DAY_COUNT_COLUMNS
+from cityshade.workspace import spread
 
 
 def district_trees(trees: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def with_rings(rows: DataFrame) -> DataFrame:
 
 def measured_green_spaces(green_spaces: DataFrame) -> DataFrame:
     """The rows that count towards a district's green area, with their district and `area_m2`."""
-    return with_rings(district_green_spaces(green_spaces)).withColumn("area_m2", summed_area(F.col("rings")))
+    with_geometry = with_rings(spread(district_green_spaces(green_spaces)))
+    return with_geometry.withColumn("area_m2", summed_area(F.col("rings")))
 
 
 def with_district_area(rows: DataFrame, districts: DataFrame) -> DataFrame:

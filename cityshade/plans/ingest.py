@@ -4,6 +4,8 @@ A feed is downloaded whole, in runs. A run may have landed as pages, as a bulk e
 are used only if they are provably complete. Otherwise the export replaces them; the two are never mixed.
 """
 
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,7 @@ from cityshade.operators.relational import union_batches
 from cityshade.operators.sequences import Sequences, max_before
 from cityshade.schemas import DATASET_FIELDS, ENVELOPE
 from cityshade.sources import exports, pages
-from cityshade.workspace import materialize
+from cityshade.workspace import materialize, spread
 
 # The portal does not page reliably through a tree feed with more records than this.
 MOST_PAGED_TREES = 9000
@@ -25,7 +27,8 @@ MOST_PAGED_TREES = 9000
 _GEOMETRY_FIELDS = {"geom_type": "geom.type", "geom_coordinates": "geom.coordinates"}
 
 
-class Downloads(NamedTuple):
+@dataclass
+class Downloads:
     """The three tables in which downloads land."""
 
     runs: DataFrame
@@ -33,10 +36,20 @@ class Downloads(NamedTuple):
     lines: DataFrame
 
     def of_dataset(self, dataset: str) -> "Downloads":
-        """Only the runs of one dataset, and their pages, so that no other page is parsed."""
-        runs = self.runs.where(F.col("datasetid") == dataset)
-        own_pages = Lookup(runs.select("run_id"), "run_id").attach(self.pages, ["page_id"], "left_semi")
-        return Downloads(runs, own_pages, self.lines)
+        """The same downloads, with only the runs of one dataset."""
+        return Downloads(self.runs.where(F.col("datasetid") == dataset), self.pages, self.lines)
+
+    @cached_property
+    def page_sizes(self) -> DataFrame:
+        """Which response counts for each page, and its size. A quick pass over the bodies finds this out once."""
+        return materialize(pages.page_sizes(self.pages))
+
+
+class RunContents(NamedTuple):
+    """The records of some runs, and the export lines that could not be read as records."""
+
+    records: DataFrame
+    malformed_lines: DataFrame
 
 
 def record_overview(responses: DataFrame) -> DataFrame:
@@ -61,7 +74,7 @@ def export_lines_of(downloads: Downloads, runs: DataFrame) -> DataFrame:
 
 def assess_runs(downloads: Downloads) -> DataFrame:
     """Give each run a `verdict` on its pages, the `source` to read it from and that source's `record_count`."""
-    paged = pages.page_sizes(downloads.pages).groupBy("run_id").agg(
+    paged = downloads.page_sizes.groupBy("run_id").agg(
         F.sum("record_count").alias("paged_count"), F.bool_or(F.isnull("record_count")).alias("has_failed_page")
     )
     exported = exports.data_line_counts(export_lines_of(downloads, downloads.runs.select("run_id")))
@@ -102,19 +115,19 @@ def with_current_flag(assessed: DataFrame) -> DataFrame:
     return materialize(flagged.withColumn("is_current", F.isnotnull("current_id")).drop("current_id", "started_at"))
 
 
-def run_records(downloads: Downloads, runs: DataFrame) -> DataFrame:
-    """The records of some runs, each read from its run's `source`, with the columns of `runs` and a `fields` map.
+def read_runs(downloads: Downloads, runs: DataFrame) -> RunContents:
+    """Read each of some runs from its `source`. Records have the columns of `runs` and a `fields` map.
 
     Exports have no envelope, so it is null on their records.
     """
-    own_pages = Lookup(runs.where("source = 'pages'"), "run_id").attach(downloads.pages, ["page_id"])
-    own_lines = export_lines_of(downloads, runs.where("source = 'export'")).where(exports.is_data_line())
-    return union_batches(
-        [
-            pages.page_records(own_pages).select(*runs.columns, *ENVELOPE, "fields"),
-            own_lines.select(*runs.columns, exports.line_fields().alias("fields")),
-        ]
-    )
+    # A large run makes a hot key only in this join of short rows, which adaptive execution splits. The bodies are
+    # then picked by their unique id, so each is parsed once and parsed records are never shuffled.
+    wanted = downloads.page_sizes.select("run_id", "page_id").join(runs.where("source = 'pages'"), "run_id")
+    own_pages = Lookup(wanted, "page_id").attach(spread(downloads.pages.drop("run_id")), ["page_id"])
+    own_lines = export_lines_of(downloads, runs.where("source = 'export'"))
+    paged = pages.unpack_records(pages.readable_responses(own_pages)).select(*runs.columns, *ENVELOPE, "fields")
+    exported = own_lines.where(exports.is_data_line()).select(*runs.columns, exports.line_fields().alias("fields"))
+    return RunContents(union_batches([paged, exported]), exports.malformed_lines(own_lines))
 
 
 def typed_records(records: DataFrame, dataset: str) -> DataFrame:

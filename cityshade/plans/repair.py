@@ -20,7 +20,7 @@ from cityshade.operators.relational import with_parsed
 from cityshade.operators.tracing import traced_outline
 from cityshade.operators.trapezoids import trapezoids
 from cityshade.plans.revisions import distinct_records
-from cityshade.workspace import materialize
+from cityshade.workspace import materialize, spread
 
 # Outlines are redrawn on a lattice of about a tenth of a millimetre, where whole numbers make every test exact.
 STEPS_PER_DEGREE = 1e9
@@ -40,7 +40,7 @@ def repaired_outlines(green_spaces: DataFrame) -> DataFrame:
     `status` is `valid`, `repaired`, `approximated` or, if there is not one readable point, `unusable`.
     """
     coordinates = F.col("geom_coordinates")
-    records = distinct_records(green_spaces, "surface_totale_reelle", "geom_coordinates")
+    records = spread(distinct_records(green_spaces, "surface_totale_reelle", "geom_coordinates"))
     salvaged = materialize(
         with_parsed(records, "parts", _salvaged_parts(coordinates)).select(
             "recordid",

@@ -11,7 +11,7 @@ from cityshade.functions.text import category
 from cityshade.operators.districts import DISTRICT
 from cityshade.operators.relational import greatest_per_key, union_batches
 from cityshade.operators.sequences import Sequences, max_before, min_after, sum_before
-from cityshade.plans.ingest import Downloads, assess_runs, run_records, typed_records
+from cityshade.plans.ingest import Downloads, assess_runs, read_runs, typed_records
 from cityshade.schemas import DATASET_FIELDS
 from cityshade.sources.pages import page_records
 
@@ -28,7 +28,7 @@ def distinct_trees(trees: DataFrame, *columns: str) -> DataFrame:
 
 
 def distinct_records(records: DataFrame, *columns: str) -> DataFrame:
-    """Each record once, partitioned by `recordid`, so that later steps can group by it without a shuffle."""
+    """Each record once, with only the columns that are needed."""
     return records.select("recordid", *columns).dropDuplicates(["recordid"])
 
 
@@ -111,7 +111,8 @@ def snapshot_changes(downloads: Downloads) -> DataFrame:
         struct(run_id, previous.run_id AS previous_run_id, true AS is_new),
         struct(following.run_id AS run_id, run_id AS previous_run_id, false AS is_new)) AS roles"""
     runs = snapshots.rows.where("previous IS NOT NULL OR following IS NOT NULL")
-    records = typed_records(run_records(downloads, runs.selectExpr("run_id", "source", "feed_id", roles)), "trees")
+    contents = read_runs(downloads, runs.selectExpr("run_id", "source", "feed_id", roles))
+    records = typed_records(contents.records, "trees")
 
     tree = ["run_id", "idbase", "feed_id", "previous_run_id"]
     change_kind = """CASE

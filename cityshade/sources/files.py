@@ -19,15 +19,18 @@ _CSV_OPTIONS = {
     "nullValue": "\0",
 }
 
+# Only numbers are ever inferred. Times stay text as delivered, because revisions are ordered by that text.
+_BY_HEADER = {"enforceSchema": False, "preferDate": False, "timestampFormat": "'no'", "timestampNTZFormat": "'no'"}
+
 
 def read_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    """Read UTF-8 CSV by its header, as text unless `inferSchema` is given.
+    """Read UTF-8 CSV by its header, as text or, with `inferSchema`, with numbers as numbers.
 
     Byte-order marks, CRLF, blank lines and line breaks inside quotes are all accepted. Files of one folder must
     agree in their header. Each file is read by one task; `multiLine=False` lets Spark split a large file whose
     values hold no line breaks.
     """
-    return clean_headers(spark.read.options(**{**_CSV_OPTIONS, "enforceSchema": False, **options}).csv(path))
+    return clean_headers(spark.read.options(**(_CSV_OPTIONS | _BY_HEADER | options)).csv(path))
 
 
 def read_padded_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cityshade.functions.json_text import strict_json
 from cityshade.operators.relational import keep_parsed, with_parsed
 from cityshade.schemas import ENVELOPE, ddl
+from cityshade.workspace import spread
 
 PAGE_KEY = ("run_id", "page_start")
 HTTP_OK = 200
@@ -47,7 +48,7 @@ def parse_envelopes(body: Column) -> Column:
 
 def readable_responses(pages: DataFrame, parse: Callable[[Column], Column] = parse_records) -> DataFrame:
     """The readable responses, with a parsed `records` list in place of the body."""
-    answered = pages.where(F.col("http_status") == HTTP_OK)
+    answered = spread(pages.where(F.col("http_status") == HTTP_OK))
     return keep_parsed(answered, "records", parse(F.col("body"))).drop("body", "http_status")
 
 
@@ -70,11 +71,13 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 
 def page_sizes(pages: DataFrame) -> DataFrame:
-    """The `record_count` of every requested page; null if none of its responses is readable."""
+    """For every requested page, the `page_id` and `record_count` of the response that counts; null without one."""
     size = F.when(F.col("http_status") == HTTP_OK, F.array_size(parse_envelopes(F.col("body"))))
     readable_id = F.when(F.isnotnull("record_count"), F.col("page_id"))
-    sized = with_parsed(pages, "record_count", size)
-    return sized.groupBy(*PAGE_KEY).agg(F.min_by("record_count", readable_id).alias("record_count"))
+    sized = with_parsed(spread(pages), "record_count", size)
+    return sized.groupBy(*PAGE_KEY).agg(
+        F.min(readable_id).alias("page_id"), F.min_by("record_count", readable_id).alias("record_count")
+    )
 
 
 def _records_as(body: Column, record_type: str) -> Column:

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cityshade.schemas import TABLES, ddl
-from cityshade.workspace import matching_paths, total_bytes
-
-# Tables whose rows hold JSON or WKT, which takes far longer to parse than to read.
-PARSED_TABLES = frozenset({"raw_green_spaces", "raw_shapes", "record_pages"})
-
-# Below about this size per core, Spark would read a table with only a few tasks.
-BYTES_PER_CORE = 2 << 20
+from cityshade.workspace import matching_paths
 
 # The most input that one micro-batch takes on, so that a backlog is worked off in restartable steps.
 BYTES_PER_BATCH = 256 << 30
@@ -21,18 +15,9 @@ def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str, declared: bool = True) -> DataFrame:
-    """Read a table with its `declared` schema, or else with the columns that it really has.
-
-    A table that is slow to parse but too small to fill the cluster is spread over all cores. A large one is not
-    shuffled.
-    """
+    """Read a table with its `declared` schema, or else with the columns that it really has."""
     reader = spark.read.schema(ddl(TABLES[table])) if declared else spark.read
-    path = f"{data_dir}/{table}.parquet"
-    rows = reader.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if table in PARSED_TABLES and total_bytes(spark, path) < cores * BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -1,4 +1,4 @@
-"""The cluster's shared folder: checkpoints, staged tables and default output locations."""
+"""Working with the cluster: its shared folder for checkpoints and outputs, its cores and its file system."""
 
 import sys
 import tempfile
@@ -15,6 +15,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 5
 
+# Below about this size per core, Spark gives a table only a few tasks.
+BYTES_PER_CORE = 2 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -59,6 +62,18 @@ def stage(rows: DataFrame, partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores, before work that costs far more per row than reading it.
+
+    A large table fills the cluster as it is, and is not shuffled. Nor is a stream.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimate < cores * BYTES_PER_CORE else rows
+
+
 def for_each(spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]) -> list[Result]:
     """Run independent Spark jobs side by side, one for each item, and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -78,12 +93,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def total_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
     file_system, path = _resolve(spark, location)

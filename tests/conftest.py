@@ -24,6 +24,8 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "city" in metafunc.fixturenames:
         names = metafunc.config.getoption("--tables", "sample").split(",")
+        if metafunc.definition.get_closest_marker("with_giants"):
+            names.append("giants")
         metafunc.parametrize("city", names, indirect=True, scope="session")
 
 
@@ -64,6 +66,8 @@ def city(request, tmp_path_factory):
     name = request.param
     if name == "empty":
         return Tables(land(tmp_path_factory.mktemp(name), **{table: [] for table in TABLES}))
+    if name == "giants":
+        return Tables(land(tmp_path_factory.mktemp(name), **sample_city.giants()))
     if name.startswith("sample"):
         return Tables(land(tmp_path_factory.mktemp(name), **sample_city.build(int(name.removeprefix("sample") or 0))))
     return Tables(request.getfixturevalue("data_root") / name)

@@ -405,3 +405,19 @@ def build(seed=0):
         "raw_shapes": shapes(),
     }
     return tables | downloads(tables)
+
+
+def giants():
+    """Green spaces the size of a county and a country among ordinary ones, and a few trees in and around them."""
+    outlines = [
+        [rectangle(-3e5, -2e5, 6e5, 4e5), rectangle(1000, 1000, 500, 500)],
+        [ring((2.9e5, 0), (3.2e5, 500), (3.1e5, 2e4))],
+        *([rectangle(west, 1200, 60, 40)] for west in (0, 30, 980, 1200, 3.05e5, 4e5)),
+    ]
+    spaces = [
+        envelope("green_spaces", number) | {"adresse_codepostal": "75001", "geom_coordinates": json.dumps(outline)}
+        for number, outline in enumerate(outlines)
+    ]
+    spots = [place(east, 1220) for east in (40, 1020, 1100, 1230, 2.95e5, 3.0503e5, 3.5e5, -2e5)]
+    planted = [{"idbase": number, "lon": lon, "lat": lat} for number, (lon, lat) in enumerate(spots)]
+    return {"raw_green_spaces": spaces, "raw_trees": planted, "raw_arrondissements": districts()}

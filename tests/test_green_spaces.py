@@ -88,6 +88,7 @@ def test_estimated_percentiles_are_within_one_percent_in_rank(spark, city, space
         assert groups[name][low - 1] * (1 - 1e-6) <= area <= groups[name][high - 1] * (1 + 1e-6)
 
 
+@pytest.mark.with_giants
 def test_overlaps_are_the_exact_shared_areas(spark, city, spaces, outlines):
     ids = {row["recordid"]: row["nsq_espace_vert"] for row in spaces}
     expected = [
@@ -98,6 +99,7 @@ def test_overlaps_are_the_exact_shared_areas(spark, city, spaces, outlines):
     assert_rows(jobs.green_space_overlaps(spark, city.folder), expected, tolerance=AREA_TOLERANCE)
 
 
+@pytest.mark.with_giants
 def test_dissolved_area_is_that_of_the_union(spark, city, spaces, outlines):
     members = by_district(row for row in distinct(spaces, "recordid") if row["recordid"] in outlines)
     rows = jobs.dissolved_green_area(spark, city.folder).collect()
@@ -109,6 +111,7 @@ def test_dissolved_area_is_that_of_the_union(spark, city, spaces, outlines):
         assert area == pytest.approx(union, abs=1.0 if count else 0)
 
 
+@pytest.mark.with_giants
 def test_area_is_split_at_district_borders(spark, city, outlines):
     boundaries, expected = geometry.outlines(city["raw_arrondissements"], "c_ar"), []
     for number, code in enumerate(CODES, 1):
@@ -124,6 +127,7 @@ def test_area_is_split_at_district_borders(spark, city, outlines):
     assert_rows(jobs.green_area_by_boundary(spark, city.folder), expected, tolerance=AREA_TOLERANCE)
 
 
+@pytest.mark.with_giants
 def test_corridors_follow_chains_of_short_gaps(spark, city, outlines):
     links = [(a, b) for a, b in geometry.close_pairs(outlines, 30) if geometry.gap(outlines[a], outlines[b]) <= 30]
     areas = {key: geometry.net_area(parts) for key, parts in outlines.items()}

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cityshade import workspace
 from cityshade.cli import find_jobs
 from cityshade.plans import geometry, indicators
 
@@ -19,6 +20,12 @@ JVM_ONLY_JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def as_for_large_tables(monkeypatch):
+    """Only small tables are dealt out to the cores, and these tests are about the plans for large ones."""
+    monkeypatch.setattr(workspace, "BYTES_PER_CORE", 0)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):

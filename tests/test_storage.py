@@ -13,7 +13,7 @@ from cityshade.sinks.files import write_csv
 from cityshade.sinks.versioned import VersionedTable
 from cityshade.sinks.warehouse import Warehouse, table_name
 from cityshade.sources.files import indicator_input, read_csv, read_json_or_csv, read_own_csv, read_padded_csv
-from cityshade.workspace import shared_folder
+from cityshade.workspace import shared_folder, spread
 from tests.support import assert_rows, part_texts
 
 MARK = "\N{BYTE ORDER MARK}"
@@ -136,6 +136,12 @@ def test_labels_from_data_become_distinct_safe_names():
     assert len(set(names)) == 5 and all(name.isidentifier() and name.isascii() and name.islower() for name in names)
 
 
+def test_only_a_small_table_is_dealt_out_to_the_cores(spark):
+    small, large = spark.range(1000, numPartitions=1), spark.range(10**12)
+    assert spread(small).select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert spread(large) is large
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -63,6 +63,7 @@ def test_trees_are_placed_by_position(spark, city, trees):
     assert_rows(jobs.locate_trees(spark, city.folder), map(row, trees))
 
 
+@pytest.mark.with_giants
 def test_trees_are_counted_in_every_space_that_covers_them(spark, city, space_counts):
     expected = [(key, area, count, count * 10000 / area if area else None) for key, area, count in space_counts]
     assert_rows(jobs.trees_per_green_space(spark, city.folder), expected, tolerance=1e-5)
