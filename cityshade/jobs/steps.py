@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityshade.functions import districts, numbers, text
+from cityshade.functions.air import BEST_LEVEL, WORST_LEVEL
+from cityshade.functions.wkt import rings_to_wkt
 from cityshade.jobs.indicators import compute
 from cityshade.operators.districts import DISTRICT
-from cityshade.operators.relational import only_positive, with_overall_mean
-from cityshade.plans import dashboard, indicators
-from cityshade.plans.indicators import AIR_QUALITY, DISTRICTS, GREEN_SPACES, TREE_DENSITY
+from cityshade.operators.relational import only_positive, union_batches, with_overall_mean
+from cityshade.plans import air, dashboard, indicators
+from cityshade.plans.indicators import AIR_QUALITY, GREEN_SPACES, TREE_DENSITY
 from cityshade.schemas import DAY_COUNT_COLUMNS
 from cityshade.sinks.files import write_csv
 from cityshade.sources.exports import export_headers
 from cityshade.sources.files import read_own_csv
 from cityshade.sources.tables import read_table, read_tables
-from cityshade.workspace import output_folder
+from cityshade.workspace import output_folder, spread
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "raw_trees") -> DataFrame:
@@ -50,20 +52,23 @@ def district_from_any(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_from_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each number in the district register and its code."""
-    register = read_table(spark, data_dir, "raw_arrondissements")
-    return register.select("c_ar", districts.district_from_number(F.col("c_ar")).alias(DISTRICT))
+    """Show each number in the district register, its code, and how many tree rows meet it under that code."""
+    register, trees = read_tables(spark, data_dir, "raw_arrondissements", "raw_trees")
+    codes = register.select("c_ar", districts.district_from_number(F.col("c_ar")).alias(DISTRICT))
+    return codes.join(indicators.tree_counts(trees), DISTRICT, "left").select("c_ar", DISTRICT, "tree_count")
 
 
 def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each district's name as registered and as published."""
-    register = read_table(spark, data_dir, "raw_arrondissements")
-    return register.select("c_ar", "l_aroff", text.title_case(F.col("l_aroff")).alias("name"))
+    """Show the name of each district and green-space row as registered and in title case."""
+    register, spaces = read_tables(spark, data_dir, "raw_arrondissements", "raw_green_spaces")
+    names = register.selectExpr("recordid", "l_aroff AS written_name").union(spaces.select("recordid", "nom_ev"))
+    return names.withColumn("name", text.title_case(F.col("written_name")))
 
 
 def geometry_to_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each district's boundary as WKT."""
-    return compute(DISTRICTS, spark, data_dir).select(DISTRICT, "geometry")
+    """Show the geometry of each district and green-space row that has one as WKT."""
+    rows = union_batches(read_tables(spark, data_dir, "raw_arrondissements", "raw_green_spaces"))
+    return indicators.with_rings(spread(rows)).select("recordid", rings_to_wkt(F.col("rings")).alias("geometry"))
 
 
 def filter_in_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,29 +130,31 @@ def filtered_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each year's day counts as the index reads them, with 0 for those that are missing."""
-    years = read_table(spark, data_dir, "raw_air_quality").select("annee", *DAY_COUNT_COLUMNS)
-    return years.fillna(0, list(DAY_COUNT_COLUMNS))
+    """Lay each zone's days out like the city's yearly counts, with 0 for the levels that never occurred."""
+    readings = air.current_readings(read_table(spark, data_dir, "raw_air_daily"))
+    years = readings.groupBy("code_zone", F.year("date_ech").alias("annee"))
+    counts = years.pivot("indice", list(range(BEST_LEVEL, WORST_LEVEL + 1))).count()
+    return counts.toDF("code_zone", "annee", *DAY_COUNT_COLUMNS).fillna(0)
 
 
 def weighted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each year's day counts beside the index that they give."""
+    """Show each zone's yearly day counts beside the index that they give."""
     return quality_band(spark, data_dir).drop("lib_qual")
 
 
 def quality_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each year's day counts and index beside the band that it falls in."""
+    """Show each zone's yearly day counts and index beside the band that it falls in."""
     return indicators.with_air_index(fill_nulls(spark, data_dir), DAY_COUNT_COLUMNS)
 
 
 def select_rename(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the yearly index under its published column names, without writing the processed file."""
-    return compute(AIR_QUALITY, spark, data_dir)
+    """Show each zone's yearly index under the column names of the published air-quality table."""
+    return quality_band(spark, data_dir).withColumnRenamed("annee", "year").select("code_zone", *AIR_QUALITY.columns)
 
 
 def global_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the number of years that have an index, and their plain mean."""
-    return select_rename(spark, data_dir).selectExpr("count(avg_code_qual) year_count", "avg(avg_code_qual) mean_index")
+    """Give the number of the zones' yearly indexes, and their plain mean."""
+    return select_rename(spark, data_dir).selectExpr("count(avg_code_qual) zone_years", "avg(avg_code_qual) mean_index")
 
 
 def series_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""K-means whose result does not depend on row order or partitioning, as that of Spark ML does.
+"""K-means that, unlike Spark ML's, gives the same result for any row order and partitioning.
 
 Starting centres are tried out on a fixed number of rows chosen by hash. Lloyd's algorithm then refines the best of
 them over all rows, with one aggregation per pass.

@@ -41,7 +41,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark applies such a limit within each task before it shuffles, so no task receives a whole group.
+    Spark applies such a limit within each task before it shuffles, so no task receives a whole group. For a `count`
+    above 1000, raise `spark.sql.optimizer.windowGroupLimitThreshold` to match.
     """
     position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)

@@ -16,6 +16,7 @@ from cityshade.plans.indicators import cooling_space_counts, district_cooling_sp
 from cityshade.plans.revisions import distinct_records, distinct_trees, refuges
 from cityshade.plans.trees import tree_positions
 from cityshade.plans.vegetation import measured_height
+from cityshade.workspace import materialize
 
 SHADE_RADIUS_M = 100
 WALKING_DISTANCE_M = 300
@@ -89,7 +90,7 @@ def site_proposals(trees: DataFrame, cooling_spaces: DataFrame, site_count: int
     made from that short list are exactly those that recounting after every site would give.
     """
     sites = located(cooling_spaces.select("lon", "lat"))
-    unserved = beyond_reach(with_centre(tree_cells(trees)), sites, WALKING_DISTANCE_M, CELL).select(*CELL)
+    unserved = materialize(beyond_reach(with_centre(tree_cells(trees)), sites, WALKING_DISTANCE_M, CELL).select(*CELL))
     shortlist = (
         scatter(unserved, _REACH)
         .groupBy(*CELL)

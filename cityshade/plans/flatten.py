@@ -21,6 +21,8 @@ def flat_records(responses: DataFrame) -> DataFrame:
 
     An entry has a dotted `name`, a `text` that is null for JSON null, and an `is_list` flag. Lists stay JSON text.
     """
+    # By default a record that names a member twice is no VARIANT, and would be lost. This way the last one counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kept = pages.first_responses(pages.readable_responses(responses, pages.record_texts))
     records = spread(kept).select(F.explode(F.transform("records", F.try_parse_json)).alias("record"))
     named = keep_parsed(records, "datasetid", F.try_variant_get("record", "$.datasetid", "string"))

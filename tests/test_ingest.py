@@ -11,7 +11,7 @@ from cityshade.sinks.versioned import VersionedTable
 from cityshade.sinks.warehouse import Warehouse, table_name
 from tests.brute import downloads
 from tests.brute.keys import distinct, grouped
-from tests.support import assert_rows, pick, rows_of
+from tests.support import assert_rows, land, pick, rows_of
 
 TREE_SUMMARY = ("arrondissement", "genre", "circonferenceencm", "hauteurenm")
 
@@ -99,6 +99,12 @@ def test_flattening_finds_every_column_and_writes_a_table_per_dataset(spark, cit
     assert_rows(report, expected)
 
 
+def test_flattening_keeps_a_record_whose_names_collide(spark, sample, tmp_path):
+    body = '{"records": [{"datasetid": "d", "a": null, "a": [1], "b.c": 1, "b": {"c": 2}}]}'
+    report = ingest.flatten_records(spark, land(tmp_path, record_pages=[sample["record_pages"][0] | {"body": body}]))
+    assert_rows(report, [("d", "datasetid", 1, 1, 0), ("d", "a", 1, 1, 1), ("d", "b.c", 1, 1, 0)])
+
+
 def test_missing_ranges_are_the_offsets_that_no_page_holds(spark, city, records):
     held = grouped(records, lambda place: place[0])
     expected = []

@@ -6,7 +6,6 @@ from statistics import fmean
 import pytest
 
 from cityshade.jobs import dashboard, ingest, steps
-from cityshade.schemas import DAY_COUNT_COLUMNS
 from tests.brute import downloads, geometry, keys, wkt
 from tests.support import assert_rows, duckdb_rows, pick
 
@@ -21,8 +20,6 @@ def test_key_steps(sample, run):
         (steps.district_from_label, "raw_trees", ("idbase", "arrondissement"), keys.from_label),
         (steps.district_from_postcode, "raw_green_spaces", ("recordid", "adresse_codepostal"), keys.from_postcode),
         (steps.district_from_any, "raw_cooling_spaces", ("recordid", "arrondissement"), keys.from_any),
-        (steps.district_from_number, "raw_arrondissements", ("c_ar",), lambda number: str(75000 + number)),
-        (steps.title_case, "raw_arrondissements", ("c_ar", "l_aroff"), lambda name: name and name.title()),
     ]:
         assert_rows(run(job), [(*pick(row, *columns), rule(row[columns[-1]])) for row in sample[table]])
 
@@ -45,6 +42,8 @@ def test_tree_steps(sample, run):
     assert_rows(run(steps.count_by_district), [row[:2] for row in with_trees])
     assert_rows(run(steps.densify_districts), [row[:2] for row in densities])
     assert_rows(run(steps.lookup_district_area), [row[:3] for row in densities])
+    counts, numbers = dict(row[:2] for row in densities), [row["c_ar"] for row in sample["raw_arrondissements"]]
+    assert_rows(run(steps.district_from_number), [(n, str(75000 + n), counts.get(str(75000 + n))) for n in numbers])
     assert_rows(run(steps.density), densities)
     assert_rows(run(steps.filter_positive), with_trees)
     mean = fmean(row[3] for row in with_trees if row[3])
@@ -69,17 +68,18 @@ def test_green_steps(sample, run):
     assert_rows(run(dashboard.table_scan), [row[::2] for row in areas])
 
 
-def test_boundary_step(sample, run):
-    rings = {row["c_ar"]: geometry.valid_rings(row["geom_coordinates"]) for row in sample["raw_arrondissements"]}
-    assert_rows(run(steps.geometry_to_wkt), [(str(75000 + n), wkt.write_rings(own)) for n, own in rings.items() if own])
+def test_name_and_geometry_steps(sample, run):
+    rows = sample["raw_arrondissements"] + sample["raw_green_spaces"]
+    names = [(row["recordid"], row.get("l_aroff", row.get("nom_ev"))) for row in rows]
+    assert_rows(run(steps.title_case), [(key, name, name and name.title()) for key, name in names])
+    rings = [(row["recordid"], geometry.valid_rings(row["geom_coordinates"])) for row in rows]
+    assert_rows(run(steps.geometry_to_wkt), [(key, wkt.write_rings(own)) for key, own in rings if own])
 
 
 def test_air_steps(sample, run):
-    days = [(row["annee"], *(row[name] or 0 for name in DAY_COUNT_COLUMNS)) for row in sample["raw_air_quality"]]
-    _, indexes = duckdb_rows(sample, "air_quality_index")
-    known = [row[1] for row in indexes if row[1] is not None]
-    assert_rows(run(steps.fill_nulls), days)
-    assert_rows(run(steps.weighted_index), [(*counts, index[1]) for counts, index in zip(days, indexes)])
-    assert_rows(run(steps.quality_band), [(*counts, *index[1:]) for counts, index in zip(days, indexes)])
-    assert_rows(run(steps.select_rename), indexes)
-    assert_rows(run(steps.global_average), [(len(known), fmean(known))])
+    _, years = duckdb_rows(sample, "air_quality_from_daily")
+    assert_rows(run(steps.fill_nulls), [row[:-2] for row in years])
+    assert_rows(run(steps.weighted_index), [row[:-1] for row in years])
+    assert_rows(run(steps.quality_band), years)
+    assert_rows(run(steps.select_rename), [row[:2] + row[-2:] for row in years])
+    assert_rows(run(steps.global_average), [(len(years), fmean(row[-2] for row in years))])
