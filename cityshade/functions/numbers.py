@@ -43,7 +43,7 @@ def plain_decimal(number: Column) -> Column:
     size = F.abs(number)
     prints_plainly = ((size >= 1e-3) & (size < 1e7)) | (size == 0)
     sign = F.when(number < 0, "-").otherwise("")
-    return F.when(prints_plainly, F.rtrim(F.rtrim(number.cast("string"), F.lit("0")), F.lit("."))).otherwise(
+    return F.when(prints_plainly, F.regexp_replace(number.cast("string"), r"\.0$", "")).otherwise(
         F.concat(sign, bind(_shortest_scientific(size), _without_exponent))
     )
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from cityshade.jobs.indicators import compute
 from cityshade.jobs.publish import has_published, published, published_rows
+from cityshade.operators.columns import published_types
 from cityshade.operators.districts import DISTRICT
 from cityshade.plans import dashboard, scorecard
 from cityshade.plans.indicators import AIR_QUALITY, COOLING_SPACES, GREEN_SPACES, TREE_DENSITY, Indicator
 from cityshade.schemas import ddl
 from cityshade.sinks.files import write_csv, write_json
-from cityshade.sinks.warehouse import published_types
 from cityshade.workspace import for_each, output_folder
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from cityshade.jobs.indicators import process_all, read_all_raw
 from cityshade.jobs.ingest import ingest_datasets, raw_table
-from cityshade.operators.columns import require_columns
+from cityshade.operators.columns import published_types, require_columns
 from cityshade.operators.lookup import Lookup
 from cityshade.operators.relational import union_batches
 from cityshade.plans import dashboard, loading
 from cityshade.plans.indicators import AIR_QUALITY, COOLING_SPACES, GREEN_SPACES, INDICATORS, TREE_DENSITY, Indicator
 from cityshade.schemas import DATASET_FIELDS
-from cityshade.sinks.warehouse import Warehouse, empty_table, published_types
+from cityshade.sinks.warehouse import Warehouse, empty_table
 from cityshade.sources.files import indicator_input, read_padded_csv, with_types
 from cityshade.sources.tables import read_table
 from cityshade.workspace import for_each, matching_paths, materialize, output_folder, spread

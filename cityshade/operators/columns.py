@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from cityshade.functions.text import BYTE_ORDER_MARK, empty_as_null
-from cityshade.schemas import quoted
+from cityshade.schemas import GEOMETRY_COLUMNS, TEXT_TYPE, quoted
 
 
 class MissingColumnsError(ValueError):
@@ -38,6 +38,15 @@ def flatten_structs(rows: DataFrame) -> DataFrame:
     return rows.select(*_leaves(rows.schema, ()))
 
 
+def published_types(rows: DataFrame) -> dict[str, str]:
+    """The column types under which a table is published: numbers as they are, and the rest as bounded text."""
+    numbers = ("tinyint", "smallint", "int", "bigint", "float", "double")
+    return {
+        name: "string" if name in GEOMETRY_COLUMNS else sql_type if sql_type in numbers else TEXT_TYPE
+        for name, sql_type in rows.dtypes
+    }
+
+
 def storable_names(names: Iterable[str]) -> dict[str, str]:
     """A column name for each of some distinct names found in data.
 

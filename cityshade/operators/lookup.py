@@ -42,6 +42,7 @@ class Lookup:
         if self.is_small:
             return _join(rows, F.broadcast(self.table), self.keys, how, where)
 
+        # This stays part of the same query, so that it shares the shuffles that produce `rows`.
         hot_keys = F.broadcast(
             rows.groupBy(*self.keys)
             .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
@@ -49,7 +50,6 @@ class Lookup:
             .orderBy(F.desc("_salts"), *self.keys)
             .limit(HOT_KEY_COUNT)
             .select(F.struct(*self.keys).alias("_hot_key"), "_salts")
-            .transform(materialize)
         )
         salts = F.coalesce("_salts", F.lit(1))
 

@@ -7,8 +7,7 @@ from cityshade.functions.delimited import join_commas
 from cityshade.functions.numbers import DECIMAL
 from cityshade.functions.text import header_name, matches
 from cityshade.operators.sequences import Sequences, max_before, min_after, sum_before
-from cityshade.schemas import REQUIRED_FIELDS
-from cityshade.sinks.warehouse import GEOMETRY_COLUMNS, TEXT_TYPE
+from cityshade.schemas import GEOMETRY_COLUMNS, REQUIRED_FIELDS, TEXT_TYPE
 from cityshade.sources import exports
 
 # An export delivers coordinates inside a GeoJSON column.

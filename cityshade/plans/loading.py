@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cityshade.functions.districts import district_from_any
 from cityshade.functions.wkt import normalized_geometry
-from cityshade.operators.columns import empty_text_as_null
+from cityshade.operators.columns import empty_text_as_null, published_types
 from cityshade.operators.districts import DISTRICT
 from cityshade.operators.relational import union_batches, with_parsed
-from cityshade.sinks.warehouse import TEXT_LENGTH, TEXT_TYPE, published_types
+from cityshade.schemas import TEXT_LENGTH, TEXT_TYPE
 
 _CLEANERS = {DISTRICT: district_from_any, "geometry": lambda text: normalized_geometry(text)["wkt"]}
 

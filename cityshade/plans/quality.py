@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.districts import district_from_any, district_from_label, district_from_postcode
@@ -106,12 +106,10 @@ def previews(tables: Mapping[str, DataFrame], count: int = PREVIEW_ROWS) -> Data
 
     def preview(name: str, rows: DataFrame) -> DataFrame:
         row_id = F.col(CHECKS[name].row_id)
-        first_rows = rows.orderBy(row_id).limit(count)
-        return first_rows.select(
-            F.row_number().over(Window.orderBy(row_id)).alias("row_no"),
-            row_id.cast("string").alias("row_id"),
-            F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row_json"),
-        )
+        as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        in_order = F.sort_array(F.collect_list(F.struct(row_id.alias("id"), as_json.alias("json"))))
+        first_rows = rows.orderBy(row_id).limit(count).select(F.posexplode(in_order).alias("position", "row"))
+        return first_rows.selectExpr("position + 1 AS row_no", "string(row.id) AS row_id", "row.json AS row_json")
 
     return _per_table(tables, preview)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityshade.functions.districts import CODE_PREFIX
 from cityshade.functions.numbers import density
 from cityshade.operators.districts import DISTRICT
 
@@ -19,7 +20,8 @@ def scorecard(trees: DataFrame, green: DataFrame, cooling: DataFrame) -> DataFra
     """Three indicator tables side by side, related to each district's area and ranked from the best provided."""
 
     def rank(measure: str) -> Column:
-        return F.when(F.isnotnull(measure), F.rank().over(Window.orderBy(F.desc(measure))))
+        city = Window.partitionBy(F.substring(DISTRICT, 1, len(CODE_PREFIX)))
+        return F.when(F.isnotnull(measure), F.rank().over(city.orderBy(F.desc(measure))))
 
     area = F.col("area_km2")
     return (

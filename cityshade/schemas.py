@@ -1,7 +1,14 @@
-"""The declared columns of the input tables, as name to SQL type."""
+"""The declared columns of the input tables, as name to SQL type, and the types of published text."""
 
 from collections.abc import Mapping
 
+# Published text is bounded.
+TEXT_LENGTH = 255
+TEXT_TYPE = f"varchar({TEXT_LENGTH})"
+
+# Columns of these names hold geometry as text, which may be of any length.
+GEOMETRY_COLUMNS = ("geometry", "geom")
+
 # The six air-quality levels, best first.
 AIR_LEVELS = ("bonne", "moyenne", "degradee", "mauvaise", "tres_mauvaise", "extremement_mauvaise")
 DAY_COUNT_COLUMNS = tuple(f"ind_jour_qa_{level}" for level in AIR_LEVELS)

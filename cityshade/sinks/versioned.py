@@ -2,7 +2,7 @@
 
 Every write goes to a new folder and counts only once its marker file exists. A job that stops halfway therefore
 leaves the former content in place, and writing a version again is harmless. Nothing is removed here;
-folders older than the latest snapshot are no longer read, and can be left to the storage's retention rules.
+versions before the last two that have a snapshot are never read again, even by a replay, and may be cleared away.
 """
 
 import uuid

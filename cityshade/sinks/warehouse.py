@@ -11,12 +11,6 @@ from cityshade.operators.columns import require_columns
 from cityshade.schemas import ddl, quoted
 from cityshade.sinks.versioned import VersionedTable
 
-TEXT_LENGTH = 255
-TEXT_TYPE = f"varchar({TEXT_LENGTH})"
-
-# Columns of these names hold geometry as text, which may be of any length.
-GEOMETRY_COLUMNS = ("geometry", "geom")
-
 # Spark shows a varchar column as a string, and keeps its declared type under this metadata key.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
@@ -28,15 +22,6 @@ def table_name(label: str) -> str:
     return f"t_{re.sub(r'[^a-z0-9]+', '_', label.lower())[:40]}_{_digest(label)}"
 
 
-def published_types(rows: DataFrame) -> dict[str, str]:
-    """The column types under which a table is published: numbers as they are, and the rest as bounded text."""
-    numbers = ("tinyint", "smallint", "int", "bigint", "float", "double")
-    return {
-        name: "string" if name in GEOMETRY_COLUMNS else sql_type if sql_type in numbers else TEXT_TYPE
-        for name, sql_type in rows.dtypes
-    }
-
-
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table with the given columns and no rows."""
     return spark.range(0).select(*(_typed(F.lit(None), sql_type).alias(name) for name, sql_type in columns.items()))
