@@ -47,11 +47,12 @@ def placements(trees: DataFrame, districts: DataFrame) -> DataFrame:
         WHEN labelled = placed THEN 'agrees'
         ELSE 'conflicts'
     END AS status"""
-    return (
-        matches.groupBy("idbase", "labelled", F.isnotnull("x").alias("is_located"))
-        .agg(F.min(F.when(F.col("is_covered"), F.col(DISTRICT))).alias("placed"))
-        .selectExpr("idbase", "labelled", "placed", status)
+    placed = matches.groupBy("idbase").agg(
+        F.first("labelled").alias("labelled"),
+        F.some(F.isnotnull("x")).alias("is_located"),
+        F.min(F.when(F.col("is_covered"), F.col(DISTRICT))).alias("placed"),
     )
+    return placed.selectExpr("idbase", "labelled", "placed", status)
 
 
 def trees_in_spaces(trees: DataFrame, green_spaces: DataFrame) -> DataFrame:
