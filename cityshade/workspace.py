@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -57,11 +58,22 @@ def stage(rows: DataFrame, partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
     rows.write.partitionBy(partition_by).parquet(folder)
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the queries that run inside the block."""
+    former = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, former)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores, before work that costs far more per row than reading it.
 
@@ -89,16 +101,17 @@ def portable(task_code: Callable[..., Result]) -> Callable[..., Result]:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, pattern)
+    file_system, path = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.createNewFile(path)
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system that holds a location, and the location as its path."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
