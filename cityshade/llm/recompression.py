@@ -61,7 +61,7 @@ def _interior_symbols(words: np.ndarray, window: int) -> Iterator[Symbols]:
     symbols = Symbols(words, positions, positions + 1, positions, positions + 1)
     for step in count():
         symbols, is_new = _name_pairs(symbols, step) if step % 2 else _name_runs(symbols, words)
-        fits = symbols.high - symbols.low <= window
+        fits = (symbols.high - symbols.low <= window) & (symbols.low >= 0) & (symbols.high <= len(words))
         useful = np.flatnonzero(is_new & fits & (symbols.stop - symbols.start >= window // 8))
         yield Symbols(*(column[useful] for column in symbols))
         if not fits.any():
