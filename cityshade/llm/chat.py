@@ -125,7 +125,9 @@ def _run_machine(roles: Column, template: ChatTemplate) -> Column:
         state = F.try_element_at(F.try_element_at(table(template.transitions), machine["state"]), role)
         return F.struct(state.alias("state"), (machine["allowed"] + state.isNotNull().cast("int")).alias("allowed"))
 
-    return F.aggregate(roles, F.struct(F.lit(template.start).alias("state"), F.lit(0).alias("allowed")), step)
+    # The cast declares that the state may become null.
+    start = F.struct(F.lit(template.start), F.lit(0)).cast("struct<state: string, allowed: int>")
+    return F.aggregate(roles, start, step)
 
 
 def _segments(turn: Column, position: Column, template: ChatTemplate) -> Column:
