@@ -33,7 +33,8 @@ def with_findings(
     name = spare_name()
     finding = F.col(name)
     same_row = [F.col("doc_id") == finding["doc_id"], F.hash("text") == finding["revision"]]
-    joined = documents.join(findings.select(F.struct("*").alias(name)), same_row, "left")
+    # Findings take some twenty times less room on disk than in memory, so Spark's test for broadcasting misjudges them.
+    joined = documents.join(findings.select(F.struct("*").alias(name)).hint("merge"), same_row, "left")
     return joined.withColumns(columns(finding)).drop(name)
 
 
