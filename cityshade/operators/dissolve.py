@@ -1,91 +1,106 @@
-"""The area of a union of outlines, measured tile by tile so that the union itself is never built."""
+"""The exact area of a union of outlines, measured tile by tile so that the union itself is never built.
+
+The shapes on a tile are merged a few at a time, and the results again, until one layer is left. As the layers grow
+more detailed they are cut into thinner bands, so no merge is large however high a pile of shapes is.
+"""
+
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.planar import is_plain, net_area
-from cityshade.functions.rings import map_rings
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.tiles import TILE, tile_scale, with_neighbour_flag
-from cityshade.operators.trapezoids import in_tiles, merge_trapezoids, side_at, trapezoids, with_area_in_tile
+from cityshade.operators.relational import union_batches
+from cityshade.operators.tiles import scales_present, with_neighbour_flag, with_scale
+from cityshade.operators.trapezoids import in_rows, in_tiles, merge_trapezoids, trapezoids, with_area_in_tile
 from cityshade.workspace import materialize
 
 TILE_WIDTH_M = 64.0
 TILE_HEIGHT_M = 16.0
 
-# Merging exactly takes time cubic in the number of shapes. Tiles with more are painted onto pixels instead.
-MOST_SHAPES_MERGED = 8
-PIXEL_M = 0.125
-_PIXELS_PER_WORD = 64
+# One merge takes time cubic in its number of layers. This is how many it gets on average, at most.
+LAYERS_PER_MERGE = 8
+
+_TILE = ("tile_x", "tile_y")
 
 
 def covered_areas(outlines: DataFrame, group: str) -> DataFrame:
     """Rows of `group` and `covered_m2` that add up to the ground covered by at least one of the group's outlines.
 
     The outlines of a group are told apart by `shape`, and are read twice. A plain outline that stands alone simply
-    adds its area. The result is exact, except where shapes pile up; there it is right to half a pixel along the
-    border of the pile.
+    adds its area. Giant outlines are merged on larger tiles, and smaller ones add what they cover beyond the giants.
     """
     outline = F.col("outline")
     is_lone = ~F.col("has_neighbour") & is_plain(outline)
     measured = materialize(
-        with_neighbour_flag(outlines, within=[group]).select(
-            group, "shape", net_area(outline).alias("covered_m2"), F.when(~is_lone, outline).alias("outline")
+        with_scale(with_neighbour_flag(outlines, within=[group]), TILE_WIDTH_M).select(
+            group, "shape", "scale", net_area(outline).alias("covered_m2"), F.when(~is_lone, outline).alias("outline")
         )
     )
-    lone, others = measured.where(outline.isNull()), measured.where(outline.isNotNull())
-
-    # A group with a giant outline is measured on a smaller map, as its area dwarfs what coarser pixels could miss.
-    scales = others.groupBy(group).agg(tile_scale(F.sqrt(F.max("covered_m2")), TILE_WIDTH_M).alias("scale"))
-    shrunk = map_rings(outline, lambda ring: F.transform(ring, _shrunk))
-    maps = Lookup(scales, group).attach(others, ["shape"]).select(F.struct(group, "scale"), "shape", shrunk)
-    areas = _tile_areas(maps.toDF("map", "shape", "outline"), "map")
-    return lone.select(group, "covered_m2").union(areas.selectExpr(f"map.{group}", "covered_m2 * pow(map.scale, 2)"))
-
-
-def _shrunk(point: Column) -> Column:
-    return F.struct(*((point[axis] / F.col("scale")).alias(axis) for axis in "xy"))
-
-
-def _tile_areas(outlines: DataFrame, group: str) -> DataFrame:
-    place = [TILE, group]
-    tiled = in_tiles(trapezoids(outlines), TILE_WIDTH_M, TILE_HEIGHT_M)
-    pieces = materialize(tiled.select(*place, "tile_x", "shape", "piece"))
-    heights = pieces.groupBy(*place).agg(F.count_distinct("shape").alias("shapes"))
-    piles = Lookup(heights.where(F.col("shapes") > MOST_SHAPES_MERGED).select(*place), *place)
-    if piles.is_empty:
-        return _merged(pieces, group)
-    low, high = (piles.attach(pieces, ["shape"], how) for how in ("left_anti", "left_semi"))
-    return _merged(low, group).union(_painted(high, group))
-
-
-def _merged(pieces: DataFrame, group: str) -> DataFrame:
-    union = merge_trapezoids(pieces.groupBy(TILE, group, "tile_x").agg(F.collect_list("piece").alias("pieces")))
-    return with_area_in_tile(union, TILE_WIDTH_M).select(group, F.col("shared_m2").alias("covered_m2"))
-
-
-def _painted(pieces: DataFrame, group: str) -> DataFrame:
-    """Set a bit for each pixel whose centre is covered. Bits merge before the shuffle, however high the pile."""
-
-    def pixel_from(position: str) -> str:
-        return f"ceil({position} / {PIXEL_M}D - 0.5D)"
-
-    centre = f"((pixel_y + 0.5D) * {PIXEL_M}D)"
-    west = f"greatest({side_at('piece', 'left', centre)}, tile_x * {TILE_WIDTH_M}D)"
-    east = f"least({side_at('piece', 'right', centre)}, (tile_x + 1) * {TILE_WIDTH_M}D)"
-    bits = _PIXELS_PER_WORD
-    mask = (
-        f"shiftleft(-1L, int(greatest(first_x - word * {bits}, 0)))"
-        f" & shiftrightunsigned(-1L, int(greatest((word + 1) * {bits} - 1 - last_x, 0)))"
-    )
-    return (
-        pieces.selectExpr("*", f"{pixel_from('piece.y0')} AS first_y", f"{pixel_from('piece.y1')} - 1 AS last_y")
-        .where("first_y <= last_y")
-        .selectExpr("*", "explode(sequence(first_y, last_y)) AS pixel_y")
-        .selectExpr(group, "pixel_y", f"{pixel_from(west)} AS first_x", f"{pixel_from(east)} - 1 AS last_x")
-        .where("first_x <= last_x")
-        .selectExpr("*", f"explode(sequence(floor(first_x / {bits}), floor(last_x / {bits}))) AS word")
-        .groupBy(group, "pixel_y", "word")
-        .agg((F.bit_count(F.bit_or(F.expr(mask))) * PIXEL_M**2).alias("covered_m2"))
-        .select(group, "covered_m2")
-    )
+    lone, others = measured.where(outline.isNull()), measured.where(outline.isNotNull()).drop("covered_m2")
+    width, height = F.col("scale") * TILE_WIDTH_M, F.col("scale") * TILE_HEIGHT_M
+    tiled = in_tiles(trapezoids(others), width, height).select(group, "scale", *_TILE, "shape", "piece")
+    pieces, scales = tiled.withColumn("sign", F.lit(1)), scales_present(others)
+    if len(scales) > 1:
+        beneath = _larger_pieces(tiled, group, scales).withColumn("sign", F.explode(F.lit([1, -1])))
+        pieces = pieces.unionByName(beneath)
+    areas = tile_areas(pieces.withColumn("rank", F.lit(0)), [group, "scale", "sign"], width, height)
+    return lone.select(group, "covered_m2").union(areas.select(group, F.col("sign") * F.col("covered_m2")))
+
+
+def tile_areas(pieces: DataFrame, labels: Sequence[str], width: Column | float, height: Column | float) -> DataFrame:
+    """Rows whose `covered_m2` add up to the ground of each tile and `rank`, for pieces that are `in_tiles`.
+
+    Ground belongs to the lowest rank that covers it. Pieces of one `shape` must not overlap, and those that differ in
+    `labels` are measured apart.
+    """
+    place = [*labels, *_TILE]
+    layered = pieces.select(*place, F.xxhash64("shape").alias("layer"), "rank", _trimmed(width).alias("piece"))
+    disjoint = union_batches(part.select(*place, "rank", "piece") for part in _merged(layered, place, height))
+    return with_area_in_tile(disjoint, width).select(*place, "rank", F.col("shared_m2").alias("covered_m2"))
+
+
+def _merged(pieces: DataFrame, place: Sequence[str], height: Column | float) -> Iterator[DataFrame]:
+    """The disjoint pieces of the tiles that are down to one layer, after each round of merges."""
+    pieces = materialize(pieces)
+    batches = F.ceil(F.count_distinct("layer") / LAYERS_PER_MERGE).alias("batches")
+    piles = Lookup(pieces.groupBy(*place).agg(batches).where("batches > 1"), *place)
+    pieces = piles.attach(pieces, ["layer"], "left").fillna({"batches": 1}).withColumn("band", F.lit(0))
+    most_batches = piles.table.agg(F.max("batches")).first()[0] or 1
+    while most_batches > 1:
+        merged = materialize(_merged_once(pieces, place))
+        yield merged.where("batches = 1")
+        height, most_batches = height / LAYERS_PER_MERGE, -(-most_batches // LAYERS_PER_MERGE)
+        pieces = in_rows(merged.where("batches > 1"), height, "band")
+        pieces = pieces.withColumn("batches", F.ceil(F.col("batches") / LAYERS_PER_MERGE))
+    yield _merged_once(pieces, place)
+
+
+def _merged_once(pieces: DataFrame, place: Sequence[str]) -> DataFrame:
+    batch = [*place, "batches", "band", F.pmod("layer", "batches").alias("layer")]
+    listed = F.collect_list(F.struct("rank", "piece")).alias("pieces")
+    lists = pieces.groupBy(*batch).agg(listed, (F.min("layer") == F.max("layer")).alias("is_single"))
+    single, several = (lists.where(test).drop("is_single") for test in ("is_single", "NOT is_single"))
+    return single.select("*", F.inline("pieces")).drop("pieces").unionByName(merge_trapezoids(several))
+
+
+def _trimmed(width: Column | float) -> Column:
+    """Move a side that lies wholly outside its tile onto the tile's border, where it crosses no other side."""
+    piece, west, east = F.col("piece"), F.col("tile_x") * width, (F.col("tile_x") + 1) * width
+    is_west, is_east = F.greatest("piece.left0", "piece.left1") < west, F.least("piece.right0", "piece.right1") > east
+    lefts = (F.when(is_west, west).otherwise(piece[name]).alias(name) for name in ("left0", "left1"))
+    rights = (F.when(is_east, east).otherwise(piece[name]).alias(name) for name in ("right0", "right1"))
+    return F.struct("piece.y0", "piece.y1", *lefts, *rights)
+
+
+def _larger_pieces(pieces: DataFrame, group: str, scales: list[float]) -> DataFrame:
+    """The pieces of larger scales that reach into each occupied tile, cut to its height."""
+    tiles = pieces.select(group, "scale", *_TILE).distinct().withColumn("larger", F.explode(F.lit(scales)))
+    above = {f"larger_{axis}": F.floor(F.col(axis) * F.col("scale") / F.col("larger")) for axis in _TILE}
+    hosts = pieces.where(F.col("scale") > scales[0]).toDF(group, "larger", *above, "shape", "piece")
+    met = Lookup(hosts, group, "larger", *above).attach(tiles.where("larger > scale").withColumns(above), _TILE)
+    cut = in_rows(met, F.col("scale") * TILE_HEIGHT_M, "tile_y", F.col("tile_y"))
+    west, east = f"tile_x * scale * {TILE_WIDTH_M}D", f"(tile_x + 1) * scale * {TILE_WIDTH_M}D"
+    reaches = f"least(piece.left0, piece.left1) < {east} AND greatest(piece.right0, piece.right1) > {west}"
+    return cut.where(reaches).select(*pieces.columns)

@@ -31,10 +31,14 @@ def with_scale(outlines: DataFrame, size: float) -> DataFrame:
     return outlines.withColumn("box", bounding_box(F.col("outline"))).withColumn("scale", tile_scale(extent, size))
 
 
+def scales_present(rows: DataFrame) -> list[float]:
+    """The scales that occur, in order. The projection's region leaves room for only a handful."""
+    return rows.agg(F.sort_array(F.collect_set("scale"))).first()[0] or [1.0]
+
+
 def scales_in(rows: DataFrame) -> Column:
-    """The scales that occur, as a constant array. The projection's region leaves room for only a handful."""
-    scales = rows.agg(F.sort_array(F.collect_set("scale"))).first()[0]
-    return F.lit(scales or [1.0])
+    """The scales that occur, as a constant array."""
+    return F.lit(scales_present(rows))
 
 
 def tiles_spanned(low: Column, high: Column, size: Column | float) -> Column:

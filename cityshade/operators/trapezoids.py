@@ -8,6 +8,8 @@ A trapezoid is the column `piece`, a `struct<y0, y1, left0, left1, right0, right
 the x of its left and right sides at each.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,18 @@ _UPWARD_EDGES = """
             struct(e.y1 AS y0, e.y2 AS y1, e.x1 AS x0, e.x2 AS x1, part_no, ring_no),
             struct(e.y2 AS y0, e.y1 AS y1, e.x2 AS x0, e.x1 AS x1, part_no, ring_no)))))))"""
 
+# A side's `step` changes a counter that has a byte for each rank: how many pieces of that rank are open.
 _EDGES_OF_PIECES = """
-    flatten(transform(pieces, (p, part_no) -> array(
-        struct(p.y0 AS y0, p.y1 AS y1, p.left0 AS x0, p.left1 AS x1, part_no, 0 AS ring_no),
-        struct(p.y0 AS y0, p.y1 AS y1, p.right0 AS x0, p.right1 AS x1, part_no, 0 AS ring_no))))"""
+    flatten(zip_with(pieces.piece, pieces.rank, (p, rank) -> array(
+        struct(p.y0 AS y0, p.y1 AS y1, p.left0 AS x0, p.left1 AS x1, shiftleft(1L, 8 * rank) AS step),
+        struct(p.y0 AS y0, p.y1 AS y1, p.right0 AS x0, p.right1 AS x1, shiftleft(-1L, 8 * rank) AS step))))"""
+
+# The lowest open rank before each side and after the last, read off the counter's trailing zeros.
+_NO_RANK = 8
+_RANKS = """
+    transform(
+        aggregate(sides.step, array(0L), (counts, step) -> array_append(counts, element_at(counts, -1) + step)),
+        count -> int(bit_count((count & -count) - 1) DIV 8))"""
 
 # The heights in a slab at which two of its sides swap places, together with the slab's own bottom and top.
 _CROSSING_LEVELS = """
@@ -57,13 +67,42 @@ _PIECE = """
 
 def trapezoids(outlines: DataFrame) -> DataFrame:
     """Replace each row's `outline` by one row for each `piece` of the ground that it covers. Nothing is shuffled."""
-    edges = outlines.withColumn("rings", map_rings(F.col("outline"), ring_edges))
-    return _sweep(edges.withColumn("edges", F.expr(_UPWARD_EDGES)).drop("outline", "rings"))
+    labels = outlines.drop("outline").columns
+    rings = outlines.withColumn("rings", map_rings(F.col("outline"), ring_edges))
+    slabs = _slabs(rings.selectExpr(*labels, f"{_UPWARD_EDGES} AS edges"), ("part_no", "ring_no"))
+    return (
+        slabs.selectExpr(*labels, "y0", "y1", f"{_BORDERS} AS borders")
+        .selectExpr("*", "explode(if(array_size(borders) > 1, sequence(0, array_size(borders) - 2, 2), NULL)) AS i")
+        .selectExpr(*labels, _PIECE)
+    )
 
 
 def merge_trapezoids(rows: DataFrame) -> DataFrame:
-    """Replace each row's list of overlapping `pieces` by one row for each `piece` of their union."""
-    return _sweep(rows.withColumn("edges", F.expr(_EDGES_OF_PIECES)).drop("pieces"))
+    """Replace each row's list of overlapping `pieces`, each a `rank` and a `piece`, by rows of disjoint ones.
+
+    Ground goes to the lowest rank that covers it. Ranks are 0 to 6, and at most 255 pieces may lie over one point.
+    """
+    labels = rows.drop("pieces").columns
+    changes = "filter(sequence(0, array_size(sides) - 1), i -> ranks[i] != ranks[i + 1])"
+    border = "struct(sides[i].x0 AS x0, sides[i].x1 AS x1, ranks[i + 1] AS rank)"
+    return (
+        _slabs(rows.selectExpr(*labels, f"{_EDGES_OF_PIECES} AS edges"), ("step",))
+        .where("array_size(sides) > 0")
+        .selectExpr("*", f"{_RANKS} AS ranks")
+        .selectExpr(*labels, "y0", "y1", f"transform({changes}, i -> {border}) AS borders")
+        .selectExpr("*", "posexplode_outer(borders.rank) AS (i, rank)")
+        .where(F.col("rank") != _NO_RANK)
+        .selectExpr(*labels, "rank", _PIECE)
+    )
+
+
+def in_rows(pieces: DataFrame, height: Column | float, name: str, only: Column | None = None) -> DataFrame:
+    """Cut each piece at the multiples of `height`, and number the rows in the column `name`. Or keep `only` one."""
+    low, high = F.col("piece.y0"), F.col("piece.y1")
+    rows = pieces.withColumn(name, tiles_spanned(low, high, height) if only is None else only).withColumns(
+        {"low": F.greatest(low, F.col(name) * height), "high": F.least(high, (F.col(name) + 1) * height)}
+    )
+    return rows.where("low < high").withColumn("piece", F.expr(_between("piece", "low", "high"))).drop("low", "high")
 
 
 def in_tiles(pieces: DataFrame, width: Column | float, height: Column | float) -> DataFrame:
@@ -72,11 +111,7 @@ def in_tiles(pieces: DataFrame, width: Column | float, height: Column | float) -
     `is_first_tile` marks the westernmost copy. Two pieces that share several tiles share exactly one in which
     either is marked, so a join on tiles can count each pair once.
     """
-    low, high = F.col("piece.y0"), F.col("piece.y1")
-    rows = pieces.withColumn("tile_y", tiles_spanned(low, high, height)).withColumns(
-        {"low": F.greatest(low, F.col("tile_y") * height), "high": F.least(high, (F.col("tile_y") + 1) * height)}
-    )
-    cut = rows.where("low < high").withColumn("piece", F.expr(_between("piece", "low", "high"))).drop("low", "high")
+    cut = in_rows(pieces, height, "tile_y")
     west = F.expr("least(piece.left0, piece.left1, piece.right0, piece.right1)")
     east = F.expr("greatest(piece.left0, piece.left1, piece.right0, piece.right1)")
     tiled = with_tile_id(cut.withColumn("tile_x", tiles_spanned(west, east, width)))
@@ -116,11 +151,17 @@ def with_shared_area(pairs: DataFrame, first: str, second: str) -> DataFrame:
     )
 
 
-def with_area_in_tile(pieces: DataFrame, width: float) -> DataFrame:
+def with_area_in_tile(pieces: DataFrame, width: Column | float) -> DataFrame:
     """Add the `shared_m2` of each piece and the tile that it is listed under."""
-    west, east = f"tile_x * {width}D", f"(tile_x + 1) * {width}D"
-    strip = f"struct(piece.y0, piece.y1, {west} AS left0, {west} AS left1, {east} AS right0, {east} AS right1)"
-    return with_shared_area(pieces.withColumn("strip", F.expr(strip)), "piece", "strip").drop("strip")
+    west, east = (((F.col("tile_x") + step) * width).cast("double") for step in (0, 1))
+    sides = {"left0": west, "left1": west, "right0": east, "right1": east}
+    strip = F.struct("piece.y0", "piece.y1", *(side.alias(name) for name, side in sides.items()))
+    return with_shared_area(pieces.withColumn("strip", strip), "piece", "strip").drop("strip")
+
+
+def piece_area() -> Column:
+    """The area of a `piece`."""
+    return F.expr("(piece.right0 - piece.left0 + (piece.right1 - piece.left1)) * (piece.y1 - piece.y0) / 2")
 
 
 def side_at(piece: str, side: str, y: str) -> str:
@@ -135,8 +176,8 @@ def _between(piece: str, low: str, high: str) -> str:
     return f"struct({low} AS y0, {high} AS y1, {', '.join(sides)})"
 
 
-def _sweep(rows: DataFrame) -> DataFrame:
-    """From a list of upward `edges` to bands, slabs, each slab's `sides` and `borders`, and the pieces between."""
+def _slabs(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """From a list of upward `edges` to a row for each slab `y0` to `y1`, with its `sides` and their `tags` in order."""
     labels = [name for name in rows.columns if name != "edges"]
     entering = "filter(edges, e -> e.y1 > y0 AND e.y0 < y1)"
     # Going down to single slabs by way of bands reads each of n edges about sqrt(n) times, not n times.
@@ -145,21 +186,18 @@ def _sweep(rows: DataFrame) -> DataFrame:
     by_middle = "(a, b) -> int(sign(a.x0 + a.x1 - (b.x0 + b.x1)))"
     uncrossed = f"""
         transform(flatten(transform(array({_CROSSING_LEVELS}), levels -> {_slabs_between("levels")})), slab -> struct(
-            slab.y0 AS y0, slab.y1 AS y1, array_sort({_sides("slab.y0", "slab.y1")}, {by_middle}) AS sides))"""
+            slab.y0 AS y0, slab.y1 AS y1, array_sort({_sides("slab.y0", "slab.y1", tags)}, {by_middle}) AS sides))"""
     return (
         rows.selectExpr("*", "sort_array(array_union(edges.y0, edges.y1)) AS levels")
-        .selectExpr(*labels, "edges", f"explode(transform({band_starts}, i -> slice(levels, i, {band_size} + 1))) band")
-        .selectExpr("*", "band[0] AS y0", "element_at(band, -1) AS y1")
-        .selectExpr(*labels, "band", f"{entering} AS edges")
-        .selectExpr(*labels, "edges", f"inline({_slabs_between('band')})")
+        .selectExpr(*labels, "edges", f"explode(transform({band_starts}, i -> slice(levels, i, {band_size} + 1))) cuts")
+        .selectExpr("*", "cuts[0] AS y0", "element_at(cuts, -1) AS y1")
+        .selectExpr(*labels, "cuts", f"{entering} AS edges")
+        .selectExpr(*labels, "edges", f"inline({_slabs_between('cuts')})")
         .selectExpr(*labels, "y0", "y1", f"{entering} AS edges")
-        .selectExpr("*", f"sort_array({_sides('y0', 'y1')}) AS sides")
+        .selectExpr("*", f"sort_array({_sides('y0', 'y1', tags)}) AS sides")
         .selectExpr(*labels, f"if(sides.x1 = sort_array(sides.x1), array(struct(y0, y1, sides)), {uncrossed}) AS slabs")
         # Before a plain `inline`, Catalyst would work the slabs out a second time to see whether there are any.
         .selectExpr(*labels, "inline_outer(slabs)")
-        .selectExpr(*labels, "y0", "y1", f"{_BORDERS} AS borders")
-        .selectExpr("*", "explode(if(array_size(borders) > 1, sequence(0, array_size(borders) - 2, 2), NULL)) AS i")
-        .selectExpr(*labels, _PIECE)
     )
 
 
@@ -167,6 +205,6 @@ def _slabs_between(levels: str) -> str:
     return f"transform(slice({levels}, 2, array_size({levels})), (top, i) -> struct({levels}[i] AS y0, top AS y1))"
 
 
-def _sides(low: str, high: str) -> str:
+def _sides(low: str, high: str, tags: Sequence[str]) -> str:
     x0, x1 = side_at("e", "x", low), side_at("e", "x", high)
-    return f"transform(edges, e -> struct({x0} AS x0, {x1} AS x1, e.part_no AS part_no, e.ring_no AS ring_no))"
+    return f"transform(edges, e -> struct({x0} AS x0, {x1} AS x1, {', '.join(f'e.{tag} AS {tag}' for tag in tags)}))"
