@@ -1,92 +1,95 @@
-"""K-means that, unlike Spark ML's, gives the same result for any row order and partitioning.
+"""K-means over all rows that, unlike Spark ML's, gives the same result for any row order and partitioning.
 
-Starting centres are tried out on a fixed number of rows chosen by hash. Lloyd's algorithm then refines the best of
-them over all rows, with one aggregation per pass.
+Several starts are seeded by k-means++ and improved by Lloyd's algorithm side by side, with one aggregation per step
+for all of them. Only centres and their totals are fetched.
 """
 
+import json
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEEDING_ROWS = 4000
-SEEDING_TRIES = 10
-SEEDING_STEPS = 100
-MOST_PASSES = 20
+from cityshade.workspace import materialize
 
-# Refining ends when a pass lowers the sum of squared distances by less than this share.
-SETTLED_SHARE = 0.002
+STARTS = 10
+
+# A start has converged when a pass lowers its sum of squared distances by no more than this share.
+SETTLED_SHARE = 0.001
 
 # Sums of doubles vary in their last digits with the order of the rows. Rounding keeps that out of the result.
 STABLE_DECIMALS = 7
 
+Centres = list[list[float]]
+
 
 def fit_centres(rows: DataFrame, features: Sequence[str], row_id: Sequence[str], count: int) -> np.ndarray:
     """Up to `count` centres, each the nearest one for some row. Fewer only if fewer rows differ in their features."""
-    seeding = (
-        rows.groupBy(*features)
-        .agg(F.count("*").alias("weight"), F.min(F.xxhash64(*row_id)).alias("draw"))
-        .orderBy("draw", *features)
-        .limit(SEEDING_ROWS)
-        .select(*features, "weight")
-    )
-    sample = np.array(seeding.collect(), dtype=float).reshape(-1, len(features) + 1)
-    if len(sample) <= count:
-        return sample[:, :-1]
-    random = np.random.default_rng(0)
-    tries = (_try_start(sample[:, :-1], sample[:, -1], count, random) for _ in range(SEEDING_TRIES))
-    return _refine(rows, features, min(tries, key=lambda tried: tried[0])[1])
+    points = materialize(rows.select(*features, F.xxhash64(*row_id).alias("draw")))
+    moving, best = _seeds(points, features, count), {}
+    while moving:
+        outcomes = _lloyd_pass(points, features, moving)
+        for start, centres in list(moving.items()):
+            (cost, means), former_cost = outcomes[start], best.get(start, (math.inf,))[0]
+            is_whole = len(means) == len(centres)
+            if is_whole:
+                best[start] = cost, centres
+            if is_whole and cost < former_cost * (1 - SETTLED_SHARE):
+                moving[start] = means
+            else:
+                del moving[start]
+    return np.array(min(best.values(), default=(0, []))[1]).reshape(-1, len(features))
 
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     """The position, from 0, of the centre nearest to a row."""
-    distances = _squared_distances(features, centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
-
+    listed = f"from_json('{json.dumps(centres.tolist())}', 'array<array<double>>')"
+    return _nearest(_squared_distances(features, listed, len(centres)))
+
+
+def _seeds(points: DataFrame, features: Sequence[str], count: int) -> dict[int, Centres]:
+    """Draw each further centre with a chance proportional to the squared distance from those before it."""
+    starts: dict[int, Centres] = {start: [] for start in range(STARTS)}
+    for known in range(count):
+        pull = F.array_min(_squared_distances(features, "centres", known)) if known else F.lit(1.0)
+        uniform = (F.shiftrightunsigned(F.xxhash64("draw", "start", F.size("centres")), 12) + 1) / 2.0**52
+        # Of exponential waiting times, each is the shortest with a chance proportional to its rate.
+        winner = F.min_by(F.array(*features), F.try_divide(-F.log(uniform), pull))
+        drawn = _with_centres(points, starts).groupBy("start").agg(winner.alias("point")).dropna().collect()
+        if not drawn:
+            break
+        starts = {start: [*starts[start], point] for start, point in sorted(drawn)}
+    return {start: centres for start, centres in starts.items() if centres}
 
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    def distance(centre: list[float]) -> str:
-        return " + ".join(f"({name} - {value!r}D) * ({name} - {value!r}D)" for name, value in zip(features, centre))
 
-    return F.expr(f"CAST(array({', '.join(map(distance, centres.tolist()))}) AS array<double>)")
+def _lloyd_pass(
+    points: DataFrame, features: Sequence[str], starts: dict[int, Centres]
+) -> dict[int, tuple[float, Centres]]:
+    """For each start, the cost of its centres and the means of the groups that they form."""
+    distances = _squared_distances(features, "centres", max(map(len, starts.values())))
+    groups = _with_centres(points, starts).groupBy("start", _nearest(distances))
+    costs, means = defaultdict(float), defaultdict(list)
+    for start, _, cost, *mean in sorted(groups.agg(F.sum(F.array_min(distances)), *map(F.avg, features)).collect()):
+        costs[start] += cost
+        means[start].append([round(value, STABLE_DECIMALS) for value in mean])
+    return {start: (float(f"{costs[start]:.{STABLE_DECIMALS}g}"), means[start]) for start in starts}
 
 
-def _refine(rows: DataFrame, features: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    accepted = centres
-    for _ in range(MOST_PASSES):
-        groups = rows.groupBy(nearest_centre(features, centres)).agg(
-            F.count("*"), F.sum(F.array_min(_squared_distances(features, centres))), *map(F.avg, features)
-        )
-        summary = np.array(sorted(groups.collect()), dtype=float)
-        if len(summary) < len(centres):
-            break
-        accepted, centres = centres, summary[:, 3:].round(STABLE_DECIMALS)
-        if summary[:, 1] @ ((centres - accepted) ** 2).sum(axis=1) <= SETTLED_SHARE * summary[:, 2].sum():
-            break
-    return accepted
+def _with_centres(points: DataFrame, starts: dict[int, Centres]) -> DataFrame:
+    listed = json.dumps([{"start": start, "centres": centres} for start, centres in starts.items()])
+    parsed = F.from_json(F.lit(listed), "array<struct<start: int, centres: array<array<double>>>>")
+    return points.select("*", F.explode(parsed).alias("own")).select("*", "own.*")
 
 
-def _try_start(
-    points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One k-means++ start, improved until it settles or would leave a centre without points; and its cost."""
+def _squared_distances(features: Sequence[str], centres: str, count: int) -> Column:
+    def distance(centre: int) -> str:
+        return " + ".join(f"pow({name} - {centres}[{centre}][{axis}], 2)" for axis, name in enumerate(features))
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((points[:, axis, None] - centres[:, axis]) ** 2 for axis in range(points.shape[1]))
+    return F.expr(f"CAST(array({', '.join(map(distance, range(count)))}) AS array<double>)")
 
-    centres = points[random.choice(len(points), 1, p=weights / weights.sum())]
-    while len(centres) < count:
-        pull = weights * distances(centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
 
-    labels = distances(centres).argmin(axis=1)
-    for _ in range(SEEDING_STEPS):
-        moved = np.stack([np.bincount(labels, weights * axis) / np.bincount(labels, weights) for axis in points.T], 1)
-        relabelled = distances(moved).argmin(axis=1)
-        if not np.bincount(relabelled, minlength=count).all():
-            break
-        centres, labels, has_settled = moved, relabelled, np.array_equal(labels, relabelled)
-        if has_settled:
-            break
-    return weights @ distances(centres).min(axis=1), centres
+def _nearest(distances: Column) -> Column:
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
