@@ -1,114 +1,155 @@
-"""Joining the trapezoids of one outline back into valid polygons.
+"""Joining the trapezoids of outlines back into valid polygons.
 
-Corners are snapped to whole numbers, so the caller's unit should be well below the precision that matters. Walking
-a border is sequential, so this one step runs in Python, and only for the outlines that need it.
+Sides that two trapezoids share cancel in an aggregation, which leaves the steps of the border. Those are chained into
+loops by pointer jumping in NumPy, for a whole batch of outlines at once. Array expressions then give each hole to its
+shell. Corners are snapped to whole numbers, so the caller's unit should be well below the precision that matters.
 """
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import pairwise
-
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityshade.functions.binding import bind
+from cityshade.functions.planar import ring_edges
 from cityshade.workspace import portable
 
-Point = tuple[int, int]
-
 # Symmetric shapes cross at exact halves. Snapping just beside a half keeps both sides of such a crossing together.
 _SNAP = 0.4871
 
 
-def traced_outline(pieces: Column) -> Column:
-    """A list of trapezoids as an outline whose rings are simple and meet in single points at most."""
+def traced_outlines(pieces: DataFrame, key: str) -> DataFrame:
+    """For each `key` whose pieces have area, an `outline` whose rings are simple and meet in single points at most."""
+
+    @F.arrow_udf("array<struct<area: double, ring: array<struct<x: double, y: double>>>>")
+    def chained(steps: pa.Array) -> pa.Array:
+        return _loops(steps)
+
+    steps = _border_steps(_snapped(pieces.repartition(key), key), key)
+    loops = steps.groupBy(key).agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    return loops.select(key, F.sort_array(chained("steps")).alias("loops")).select(key, _nested().alias("outline"))
+
+
+def _snapped(pieces: DataFrame, key: str) -> DataFrame:
+    """The pieces on whole numbers, each pushed east as far as it takes to stay clear of those before it in its slab."""
+    names = pieces.schema["piece"].dataType.names
+    corners = (F.floor(F.col("piece")[name] + _SNAP).alias(name) for name in names)
+    middle = F.expr("piece.left0 + piece.left1 + piece.right0 + piece.right1 AS middle")
+    earlier = Window.partitionBy(key, "y0").orderBy("middle").rowsBetween(Window.unboundedPreceding, -1)
+    reached = {end: F.max(F.greatest(f"left{end}", f"right{end}")).over(earlier) for end in "01"}
+    return (
+        pieces.select(key, middle, *corners)
+        .where("y0 < y1")
+        .withColumns({f"left{end}": F.greatest(f"left{end}", reached[end]) for end in "01"})
+        .withColumns({f"right{end}": F.greatest(f"right{end}", f"left{end}") for end in "01"})
+    )
+
+
+def _border_steps(pieces: DataFrame, key: str) -> DataFrame:
+    """Each `step` around the covered ground, which has the ground on its left."""
+    # A side counts 1 going up and -1 going down. A corner, with both ends alike, starts or ends cover above its level.
+    marks = """stack(6,
+        right0, y0, right1, y1, 1,   left0, y0, left1, y1, -1,
+        left0, y0, left0, y0, 1,     right0, y0, right0, y0, -1,
+        right1, y1, right1, y1, 1,   left1, y1, left1, y1, -1) AS (x0, y0, x1, y1, sign)"""
+    summed = pieces.selectExpr(key, marks).groupBy(key, "x0", "y0", "x1", "y1").agg(F.sum("sign").alias("sign"))
+    eastward, is_level = Window.partitionBy(key, "y0", "y1").orderBy("x0"), F.col("y0") == F.col("y1")
+    signed = summed.withColumns(
+        {
+            "x1": F.when(is_level, F.lead("x0").over(eastward)).otherwise(F.col("x1")),
+            "sign": F.when(is_level, F.sum("sign").over(eastward)).otherwise(F.col("sign")),
+        }
+    )
+    return signed.where("sign != 0").selectExpr(key, "if(sign > 0, array(x0, y0, x1, y1), array(x1, y1, x0, y0)) step")
+
+
+def _nested() -> Column:
+    """The `loops`, ordered by signed area, as parts, largest first. A hole goes to the smallest shell around it."""
+    loops = F.col("loops")
+
+    def surrounds(shell: Column, hole: Column) -> Column:
+        # The middle of an edge of the hole, unlike a corner, cannot lie on the shell.
+        x, y = ((hole["ring"][0][axis] + hole["ring"][1][axis]) / 2 for axis in "xy")
+
+        def is_crossed(edge: Column) -> Column:
+            turn = (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
+            return ((edge["y1"] > y) != (edge["y2"] > y)) & ((turn > 0) == (edge["y2"] > edge["y1"]))
+
+        return (shell["area"] > 0) & (F.array_size(F.filter(ring_edges(shell["ring"]), is_crossed)) % 2 == 1)
+
+    def owned(hole: Column) -> Column:
+        owner = F.array_position(F.transform(loops, lambda shell: surrounds(shell, hole)), True) - 1
+        return F.struct(owner.alias("owner"), hole["ring"].alias("ring"))
+
+    def parts(holes: Column) -> Column:
+        def part(shell: Column, number: Column) -> Column:
+            own = F.filter(holes, lambda hole: hole["owner"] == number)["ring"]
+            return F.when(shell["area"] > 0, F.concat(F.array(shell["ring"]), own))
 
-    @F.arrow_udf("array<array<array<struct<x: double, y: double>>>>")
-    def trace(lists: pa.Array) -> pa.Array:
-        point = pa.struct({"x": pa.float64(), "y": pa.float64()})
-        return pa.array(map(_polygons, lists.to_pylist()), pa.list_(pa.list_(pa.list_(point))))
+        return F.reverse(F.array_compact(F.transform(loops, part)))
 
-    return trace(pieces)
+    return bind(F.transform(F.filter(loops, lambda loop: loop["area"] < 0), owned), parts)
 
 
 @portable
-def _polygons(pieces: list[dict[str, float]]) -> list[list[list[Point]]]:
-    exits = defaultdict(list)
-    for start, end in sorted(_border(pieces)):
-        exits[start].append(end)
-    junctions = {point for point, ends in exits.items() if len(ends) > 1}
-    loops = sorted(_loops(exits), key=_doubled_area)
-    parts = [[loop] for loop in loops if _doubled_area(loop) > 0]
-    for hole in (loop for loop in loops if _doubled_area(loop) < 0):
-        next(part for part in parts if _surrounds(part[0], hole)).append(hole)
-    return [[_straightened(loop, junctions) for loop in part] for part in reversed(parts)]
-
-
-def _border(pieces: list[dict[str, float]]) -> set[tuple[Point, Point]]:
-    """The steps around the covered ground, with the ground on their left. Sides that two pieces share cancel."""
-    sides, levels, reached = Counter(), defaultdict(Counter), {}
-    for piece in sorted(pieces, key=lambda piece: piece["left0"] + piece["left1"] + piece["right0"] + piece["right1"]):
-        y0, y1, left0, left1, right0, right1 = (math.floor(value + _SNAP) for value in piece.values())
-        if y0 < y1:
-            left0, left1 = map(max, (left0, left1), reached.get(y0, (left0, left1)))
-            right0, right1 = reached[y0] = max(right0, left0), max(right1, left1)
-            sides.update([((right0, y0), (right1, y1)), ((left1, y1), (left0, y0))])
-            for y, x, change in ((y0, left0, 1), (y0, right0, -1), (y1, left1, -1), (y1, right1, 1)):
-                levels[y][x] += change
-    steps = {step for step, count in sides.items() if count > sides[step[::-1]]}
-    for y, changes in levels.items():
-        cover_above = 0
-        for west, east in pairwise(sorted(changes)):
-            cover_above += changes[west]
-            if cover_above:
-                steps.add(((west, y), (east, y)) if cover_above > 0 else ((east, y), (west, y)))
-    return steps
-
-
-def _loops(exits: dict[Point, list[Point]]) -> Iterator[list[Point]]:
-    """Follow the steps, turning as far left as possible, and split off a closed loop whenever a point comes again."""
-    for start in list(exits):
-        path, positions, behind = [start], {start: 0}, (start[0] - 1, start[1])
-        while exits[path[-1]]:
-            here = path[-1]
-            ahead = max(exits[here], key=lambda end: math.atan2(*_turn(behind, here, end)))
-            exits[here].remove(ahead)
-            if ahead in positions:
-                yield [*path[positions[ahead] :], ahead]
-                while path[-1] != ahead:
-                    del positions[path.pop()]
-            else:
-                positions[ahead] = len(path)
-                path.append(ahead)
-            behind = here
-
-
-def _turn(a: Point, b: Point, c: Point) -> tuple[int, int]:
-    """The cross and dot products of the steps from a to b and from b to c."""
-    run, rise, next_run, next_rise = b[0] - a[0], b[1] - a[1], c[0] - b[0], c[1] - b[1]
-    return run * next_rise - rise * next_run, run * next_run + rise * next_rise
-
-
-def _doubled_area(loop: list[Point]) -> int:
-    return sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in pairwise(loop))
-
-
-def _surrounds(shell: list[Point], hole: list[Point]) -> bool:
-    """Test the middle of the hole's first edge, which unlike a corner cannot lie on the shell."""
-    middle = (hole[0][0] + hole[1][0], hole[0][1] + hole[1][1])
-    edges = pairwise((2 * x, 2 * y) for x, y in shell)
-    level = [(a, b) for a, b in edges if (a[1] > middle[1]) != (b[1] > middle[1])]
-    return sum((_turn(a, b, middle)[0] > 0) == (b[1] > a[1]) for a, b in level) % 2 == 1
-
-
-def _straightened(loop: list[Point], junctions: set[Point]) -> list[Point]:
-    """Drop the points that slab borders added along straight edges."""
-    kept: list[Point] = []
-    for position, point in enumerate(loop[:-1]):
-        behind = kept[-1] if kept else loop[-2]
-        ahead = kept[0] if kept and position == len(loop) - 2 else loop[position + 1]
-        bend, onward = _turn(behind, point, ahead)
-        if point in junctions or onward <= 0 or abs(bend) > 2 * math.dist(behind, ahead):
-            kept.append(point)
-    return [*kept, kept[0]] if len(kept) >= 3 else loop
+def _loops(borders: pa.Array) -> pa.Array:
+    """Chain each row's steps into closed rings that pass no point twice, each with its signed area."""
+    rows = np.repeat(np.arange(len(borders)), borders.value_lengths().to_numpy())
+    starts, ends = borders.flatten().flatten().to_numpy().astype(float).view(complex).reshape(-1, 2).T
+    # Turning left keeps apart ground that only touches. Turning right then splits a border that touches itself.
+    around_ground, _ = _cycles(_successors(starts, ends, rows, -1))
+    following = _successors(starts, ends, around_ground, 1)
+    loops, steps_left = _cycles(following)
+    areas = np.bincount(loops, ((starts - starts[loops]).conj() * (ends - starts[loops])).imag / 2)
+
+    places = np.column_stack([rows, starts.real, starts.imag])
+    _, place, visits = np.unique(places, axis=0, return_inverse=True, return_counts=True)
+    corners = np.flatnonzero(_corners(starts, following, loops, visits[place] > 1))
+    corners = corners[np.lexsort((-steps_left[corners], loops[corners]))]
+    names, firsts, sizes = np.unique(loops[corners], return_index=True, return_counts=True)
+    closed = np.insert(starts[corners], firsts + sizes, starts[corners[firsts]])
+    rings = _lists(pa.StructArray.from_arrays([closed.real, closed.imag], ["x", "y"]), sizes + 1)
+    measured = pa.StructArray.from_arrays([areas[names], rings], ["area", "ring"])
+    return _lists(measured, np.bincount(rows[names], minlength=len(borders)))
+
+
+def _successors(starts: np.ndarray, ends: np.ndarray, groups: np.ndarray, sense: int) -> np.ndarray:
+    """For each step, the step of its group that leaves its end next to it: clockwise for a `sense` of -1."""
+    places, angles = np.append(starts, ends), sense * np.angle(np.append(ends - starts, starts - ends))
+    keys = np.stack([angles, places.imag, places.real, np.tile(groups, 2)])
+    order = np.lexsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[1:, order], prepend=np.nan).any(axis=0))
+    beside = np.empty_like(order)
+    beside[order] = np.roll(order, -1)
+    beside[order[np.roll(firsts, -1) - 1]] = order[firsts]
+    return beside[len(starts) :]
+
+
+def _cycles(following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest member of each member's cycle, and how many steps ahead it lies."""
+    lowest, distance = np.arange(len(following)), np.zeros(len(following), np.int64)
+    for doubling in range(len(following).bit_length()):
+        is_lower = lowest[following] < lowest
+        distance = np.where(is_lower, distance[following] + (1 << doubling), distance)
+        lowest, following = np.minimum(lowest, lowest[following]), following[following]
+    return lowest, distance
+
+
+def _corners(points: np.ndarray, following: np.ndarray, loops: np.ndarray, is_junction: np.ndarray) -> np.ndarray:
+    """Drop the points that slab borders added along straight edges, in passes that never drop two neighbours."""
+    ahead, behind, is_kept = following.copy(), np.argsort(following), np.ones(len(points), bool)
+    # Taking turns by a scramble of the position gives a ring the same corners in any batch.
+    turns = np.sin(points.real + np.pi * points.imag)
+    while True:
+        bends = (points - points[behind]).conj() * (points[ahead] - points)
+        is_straight = (bends.real > 0) & (np.abs(bends.imag) <= 2 * np.abs(points[ahead] - points[behind]))
+        waiting = np.where(is_kept & is_straight & ~is_junction, turns, np.inf)
+        goes = (waiting < waiting[behind]) & (waiting < waiting[ahead])
+        goes &= np.bincount(loops, is_kept & ~goes)[loops] >= 3
+        if not goes.any():
+            return is_kept
+        ahead[behind[goes]], behind[ahead[goes]], is_kept = ahead[goes], behind[goes], is_kept & ~goes
+
+
+def _lists(values: pa.Array, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)

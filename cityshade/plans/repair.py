@@ -17,8 +17,8 @@ from cityshade.functions.segments import Segment, are_within
 from cityshade.functions.wkt import polygons_to_wkt
 from cityshade.operators.crossings import nearby_edge_pairs
 from cityshade.operators.relational import with_parsed
-from cityshade.operators.tracing import traced_outline
-from cityshade.operators.trapezoids import trapezoids
+from cityshade.operators.tracing import traced_outlines
+from cityshade.operators.trapezoids import piece_area, trapezoids
 from cityshade.plans.revisions import distinct_records
 from cityshade.workspace import materialize, spread
 
@@ -26,8 +26,11 @@ from cityshade.workspace import materialize, spread
 STEPS_PER_DEGREE = 1e9
 METRES_PER_DEGREE = 111_200.0
 
-# The narrowest and the widest that a stand-in rectangle is drawn, in metres.
-STAND_IN_WIDTHS_M = (1.0, 1000.0)
+# A declared size is refused if it makes the stand-in narrower or wider than this, in metres.
+PLAUSIBLE_WIDTHS_M = (0.01, 50_000.0)
+
+# Without a usable size, a strip this wide marks the place.
+MARKER_WIDTH_M = 1.0
 
 # Lengths and area shares below this are rounding noise.
 _NOISE = 1e-3
@@ -37,7 +40,8 @@ _AREA_NOISE = 1e-9
 def repaired_outlines(green_spaces: DataFrame) -> DataFrame:
     """One row for each distinct record, with a valid WKT `geometry` in degrees, its area, and what was done.
 
-    `status` is `valid`, `repaired`, `approximated` or, if there is not one readable point, `unusable`.
+    `status` is `valid`, `repaired`, `approximated` or, if there is not one readable point, `unusable`. A stand-in
+    has the declared area unless `fixes` says `size_unknown` or `size_implausible`.
     """
     coordinates = F.col("geom_coordinates")
     records = spread(distinct_records(green_spaces, "surface_totale_reelle", "geom_coordinates"))
@@ -59,6 +63,7 @@ def repaired_outlines(green_spaces: DataFrame) -> DataFrame:
             F.when(F.col("was_salvaged") & F.isnotnull("stand_in"), "points_salvaged"),
             F.when(F.array_size("redrawn") > 0, "redrawn"),
             F.when(~has_area & F.isnotnull("stand_in"), "stand_in"),
+            F.when(~has_area, F.col("stand_in.doubt")),
         )
     )
     status = (
@@ -68,7 +73,7 @@ def repaired_outlines(green_spaces: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     in_degrees = map_rings(
-        F.when(has_area, F.col("outline")).otherwise(F.col("stand_in")),
+        F.when(has_area, F.col("outline")).otherwise(F.col("stand_in.outline")),
         lambda ring: F.transform(ring, lambda point: F.array(*(point[axis] / STEPS_PER_DEGREE for axis in "xy"))),
     )
     return with_parsed(drawn, "degrees", in_degrees).select(
@@ -103,43 +108,49 @@ def _salvaged_parts(coordinates: Column) -> Column:
 
 
 def _without_stubs(parts: Column) -> Column:
-    """Close the rings and drop repeated points, then rings with under three corners, then parts left empty."""
+    """Close the rings, and drop repeated points and rings with under three corners. Holes go with their shell."""
 
     def tidy(ring: Column) -> Column:
         return bind(F.filter(ring, lambda point, i: ~point.eqNullSafe(F.get(ring, i - 1))), closed)
 
-    tidied = F.transform(parts, lambda part: F.transform(F.filter(part, has_three_corners), tidy))
-    return F.filter(tidied, lambda part: F.array_size(part) > 0)
+    shelled = F.filter(parts, lambda part: has_three_corners(F.get(part, 0)))
+    return F.transform(shelled, lambda part: F.transform(F.filter(part, has_three_corners), tidy))
 
 
 def _stand_in(points: Column) -> Column:
-    """A rectangle of the declared area along the line between the outermost points; null without points."""
+    """The `outline` of a rectangle along the outermost points, and any `doubt` about its size; null without points."""
     first, last = F.array_min(points), F.array_max(points)
     y_steps = F.lit(STEPS_PER_DEGREE / METRES_PER_DEGREE)
     x_steps = y_steps / F.cos(F.radians(first["y"] / STEPS_PER_DEGREE))
     run, rise = (last["x"] - first["x"]) / x_steps, (last["y"] - first["y"]) / y_steps
-    narrowest, widest = map(F.lit, STAND_IN_WIDTHS_M)
-    area = F.greatest(F.nanvl("surface_totale_reelle", narrowest), narrowest)
-    length = F.greatest(F.hypot(run, rise), F.least(F.sqrt(area), widest))
+    area, span = F.nanvl("surface_totale_reelle", F.lit(0.0)), F.hypot(run, rise)
+    length = F.greatest(span, F.sqrt(area))
+    is_plausible = F.try_divide(area, length).between(*PLAUSIBLE_WIDTHS_M)
+    doubt = F.when(area > 0, F.when(~is_plausible, "size_implausible")).otherwise("size_unknown")
     measures = {
         "x": (first["x"] + last["x"]) / 2,
         "y": (first["y"] + last["y"]) / 2,
         "x_steps": x_steps,
         "angle": F.atan2(rise, run),
+        "span": span,
         "length": length,
-        "width": F.least(F.greatest(area / length, narrowest), widest),
+        "width": F.try_divide(area, length),
+        "doubt": doubt,
     }
 
     def rectangle(box: Column) -> Column:
+        length = F.when(box["doubt"].isNull(), box["length"]).otherwise(F.greatest(box["span"], F.lit(MARKER_WIDTH_M)))
+        width = F.when(box["doubt"].isNull(), box["width"]).otherwise(MARKER_WIDTH_M)
+
         def corner(signs: Column) -> Column:
-            along, across = signs[0] * box["length"] / 2, signs[1] * box["width"] / 2
+            along, across = signs[0] * length / 2, signs[1] * width / 2
             cos, sin = F.cos(box["angle"]), F.sin(box["angle"])
             x = box["x"] + (along * cos - across * sin) * box["x_steps"]
             y = box["y"] + (along * sin + across * cos) * y_steps
             return F.struct(F.rint(x).alias("x"), F.rint(y).alias("y"))
 
         signs = F.expr("array(array(-1, -1), array(1, -1), array(1, 1), array(-1, 1), array(-1, -1))")
-        return F.array(F.array(F.transform(signs, corner)))
+        return F.struct(F.array(F.array(F.transform(signs, corner))).alias("outline"), box["doubt"].alias("doubt"))
 
     box = F.struct(*(measure.alias(name) for name, measure in measures.items()))
     return F.when(F.array_size(points) > 0, bind(box, rectangle))
@@ -148,19 +159,18 @@ def _stand_in(points: Column) -> Column:
 def _redrawn(outlines: DataFrame) -> DataFrame:
     """A `redrawn` outline, possibly without parts, for each record whose outline is not valid as it stands."""
     suspects = materialize(outlines.where(~is_plain(F.col("outline"))))
-    widths = "(piece.right0 - piece.left0) + (piece.right1 - piece.left1)"
-    covered = (
-        trapezoids(suspects)
-        .where(F.expr(widths) > _NOISE)
-        .groupBy("recordid")
-        .agg(F.collect_list("piece").alias("pieces"), F.expr(f"sum(({widths}) * (piece.y1 - piece.y0) / 2) AS area"))
-    )
+    covered = _pieces(suspects).groupBy("recordid").agg(F.sum(piece_area()).alias("area"))
     # Rings that do not meet are properly nested exactly if shells less holes add up to the covered area.
     area = F.col("area")
     is_misnested = area.isNull() | (F.abs(net_area(F.col("outline")) - area) > area * _AREA_NOISE)
     examined = suspects.join(covered, "recordid", "left").join(_tangled(suspects), "recordid", "left")
-    invalid = examined.where(F.col("is_tangled") | is_misnested)
-    return invalid.select("recordid", traced_outline(F.coalesce("pieces", F.array())).alias("redrawn"))
+    invalid = materialize(examined.where(F.col("is_tangled") | is_misnested).select(*suspects.columns))
+    traced = invalid.select("recordid").join(traced_outlines(_pieces(invalid), "recordid"), "recordid", "left")
+    return traced.select("recordid", F.coalesce("outline", F.array()).alias("redrawn"))
+
+
+def _pieces(outlines: DataFrame) -> DataFrame:
+    return trapezoids(outlines).where(F.expr("(piece.right0 - piece.left0) + (piece.right1 - piece.left1)") > _NOISE)
 
 
 def _tangled(outlines: DataFrame) -> DataFrame:
