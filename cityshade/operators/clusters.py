@@ -2,11 +2,12 @@
 
 The plane is cut into cells so small that everything in one cell is linked. What remains is to decide which
 neighbouring cells are linked. A summary of each cell settles that for most pairs, and only the open ones are decided
-from the pieces in them. Two crowded cells are compared last, and only if nothing else has connected them, so a pile
-on one spot costs no more than its size.
+from the pieces in them. Two crowded cells are compared last, and only if nothing else has connected them. They are
+divided until their parts are settled by their summaries or are no longer crowded, so piles are never paired in full.
 """
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,10 @@ CELL_SHARE = 0.7
 PIECE_SHARE = 0.39
 _CELL_STEPS = math.ceil((1 + PIECE_SHARE) / CELL_SHARE)
 
+# Two cells that both have more pieces are divided into 4 by 4, up to this many times.
 CROWDED_CELL_PIECES = 200
+SUBCELLS = 4
+MOST_DIVISIONS = 6
 
 _CELLS_PER_TILE = 8
 _CELL = ("cell_x", "cell_y")
@@ -49,7 +53,7 @@ def cluster_outlines(outlines: DataFrame, reach: float, outline_id: str) -> Data
     shapes = placed.select("node", "outline")
     edges = edge_rows(outline_rings(placed.select(F.xxhash64(outline_id).alias("owner"), "node", "outline")))
     pieces = edge_pieces(edges, reach * PIECE_SHARE).select("owner", "node", "x", "y", "dx", "dy")
-    pieces = _in_cells(pieces, F.col("x"), F.col("y"), reach).withColumn("cell", _cell_id())
+    pieces = materialize(_in_cells(pieces, F.col("x"), F.col("y"), reach).withColumn("cell", _cell_id()))
     cells = materialize(_summarise(pieces))
 
     mixed_cells = Lookup(cells.where("is_mixed").selectExpr("cell", "node AS b"), "cell")
@@ -74,11 +78,11 @@ def _cell_id() -> Column:
     return F.expr(f"shiftleft({square}, 16) + shiftleft(cell_x & 255, 8) + (cell_y & 255)")
 
 
-def _summarise(pieces: DataFrame) -> DataFrame:
+def _summarise(pieces: DataFrame, *labels: str) -> DataFrame:
     """Each cell's lowest node, the box around its pieces and one point (`x`, `y`) that is on a piece."""
     box = "struct(min(x - abs(dx)) west, min(y - abs(dy)) south, max(x + abs(dx)) east, max(y + abs(dy)) north) box"
     measures = ("min(node) node", "min(node) != max(node) is_mixed", "count(*) size", "min(x) x", "min_by(y, x) y", box)
-    return pieces.groupBy("cell", *_CELL).agg(*map(F.expr, measures))
+    return pieces.groupBy("cell", *_CELL, *labels).agg(*map(F.expr, measures))
 
 
 def _with_cluster(
@@ -94,10 +98,37 @@ def _with_cluster(
     if crowded.isEmpty():
         return rows
     still_apart = relabelled(relabelled(crowded, "a", components, "b"), "b", components, "a").where("a != b")
-    joined = connected_components(_confirmed(still_apart, pieces, reach).distinct())
+    joined = connected_components(union_batches(_crowded_links(still_apart, pieces, reach)).distinct())
     return relabelled(rows, "cluster", Lookup(joined, "node"), row_id)
 
 
+def _crowded_links(pairs: DataFrame, pieces: DataFrame, reach: float) -> Iterator[DataFrame]:
+    """Decide open pairs of crowded cells from the pairs of their parts."""
+    size = reach
+    for _ in range(MOST_DIVISIONS):
+        pairs, size = materialize(pairs), size / SUBCELLS
+        if pairs.isEmpty():
+            break
+        cells = Lookup(pairs.selectExpr("explode(ends.cell) AS cell").distinct(), "cell")
+        pieces = materialize(_divided(cells.attach(pieces, ["owner"], "left_semi"), size))
+        parts = _summarise(pieces, "parent")
+        parents = pairs.selectExpr("a", "b", "ends[0].cell AS first", "ends[1].cell AS second")
+        ones = parents.join(parts.alias("one"), F.expr("one.parent = first"))
+        finer = materialize(_judged(ones.join(parts.alias("other"), F.expr("other.parent = second")), reach))
+        sure = finer.where("ends IS NULL").select("a", "b").distinct()
+        unsure = finer.join(sure, ["a", "b"], "left_anti")
+        yield sure.union(_confirmed(unsure.where("NOT is_crowded"), pieces, reach))
+        pairs = unsure.where("is_crowded")
+    yield _confirmed(pairs, pieces, reach)
+
+
+def _divided(pieces: DataFrame, size: float) -> DataFrame:
+    """Cut the pieces shorter and put them into smaller cells, each with its `parent`. A parent gets a few dozen."""
+    edge = "struct(x - dx AS x1, y - dy AS y1, x + dx AS x2, y + dy AS y2) AS edge"
+    shorter = edge_pieces(pieces.selectExpr("owner", "node", "cell AS parent", edge), size * PIECE_SHARE).drop("edge")
+    return _in_cells(shorter, F.col("x"), F.col("y"), size).withColumn("cell", F.xxhash64("parent", *_CELL))
+
+
 def _neighbours(cells: DataFrame, reach: float) -> DataFrame:
     """The nodes `a` and `b` of each pair of cells that may be linked; with the two `ends` if that is still open."""
     steps = _CELL_STEPS
@@ -109,16 +140,20 @@ def _neighbours(cells: DataFrame, reach: float) -> DataFrame:
     pairs = ones.join(others.hint("merge"), TILE).where(
         F.expr("one.cell_x < other.cell_x OR (one.cell_x = other.cell_x AND one.cell_y < other.cell_y)")
         & F.expr("one.node != other.node")
-        & (squared_box_gap("one.box", "other.box") <= reach**2)
     )
+    return _judged(pairs.select("*", F.col("one.node").alias("a"), F.col("other.node").alias("b")), reach)
+
+
+def _judged(pairs: DataFrame, reach: float) -> DataFrame:
+    """Drop the pairs of cells `one` and `other` that are out of reach, and give `ends` to those not surely linked."""
     is_open = squared_length(F.expr("one.x - other.x"), F.expr("one.y - other.y")) > reach**2
     # The fuller cell does the probing, because only that side of a semi join can be split over tasks.
     ends = F.expr("""array(
         struct(one.cell, other.box AS far_box, one.size >= other.size AS probes),
         struct(other.cell, one.box AS far_box, one.size < other.size AS probes))""")
-    return pairs.select(
-        F.col("one.node").alias("a"),
-        F.col("other.node").alias("b"),
+    return pairs.where(squared_box_gap("one.box", "other.box") <= reach**2).select(
+        "a",
+        "b",
         F.when(is_open, ends).alias("ends"),
         (F.least("one.size", "other.size") > CROWDED_CELL_PIECES).alias("is_crowded"),
     )

@@ -7,6 +7,7 @@ A giant outline is listed under larger tiles, and points are looked up once for
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,26 @@ from pyspark.sql import functions as F
 from cityshade.functions.planar import ring_edges
 from cityshade.functions.rings import map_rings
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.relational import with_parsed
+from cityshade.operators.relational import union_batches, with_parsed
 from cityshade.operators.tiles import TILE, in_own_tile, scales_in, tiles_spanned, with_scale, with_tile_id
+from cityshade.workspace import materialize
 
 # A point this close to an edge is on it. Projected coordinates carry a rounding error of a few nanometres.
 ON_EDGE_M = 1e-8
 
+# In `reach_of`, a tile with more points is divided into 4 by 4.
+CROWDED_TILE_POINTS = 128
+SUBTILES = 4
+
+
+class Reach(NamedTuple):
+    """Which points some outlines reach. A `spot` is one point, or a crowded tile that is reached as a whole."""
+
+    # An outline's other columns, a `spot` and the `amount` there. Each point that it reaches is in one of its spots.
+    links: DataFrame
+    # The `x` and `y` of the points of each `spot`.
+    members: DataFrame
+
 
 def match_outlines(
     points: DataFrame, outlines: DataFrame, tile_m: float, spread_by: Sequence[str], how: str = "inner"
@@ -36,30 +51,99 @@ def match_outlines(
     return tested.drop(TILE, "tile_x", "tile_y", "scale", "box", "is_inside", "rings")
 
 
-def _tile_entries(outlines: DataFrame, tile_m: float) -> DataFrame:
-    labels = [name for name in outlines.columns if name != "outline"]
-    edges, size = "flatten(flatten(rings))", F.col("size")
+def reach_of(outlines: DataFrame, points: DataFrame, tile_m: float, distance: float = 0.0) -> Reach:
+    """Find the distinct points (`x`, `y`, `amount`) that lie within `distance` of the ground that each outline covers.
+
+    Only the points of sparse tiles are tested. A crowded tile is tested as a whole, and divided further for the
+    outlines whose reach ends in it. Where points and outlines pile up, the work thus follows the outlines' borders.
+    """
+    labels, place = outlines.drop("outline").columns, [TILE, "scale"]
+    entries = Lookup(_tile_entries(outlines, tile_m, distance), *place)
+    own_spot = F.expr("struct(0D AS scale, 0D AS size, x, y) AS spot")
+    links, members = [], [points.select(own_spot, "x", "y")]
+    points = points.withColumn("scale", F.explode(scales_in(entries.table)))
+    middle = "(min(x) + max(x)) / 2 AS x", "(min(y) + max(y)) / 2 AS y"
+    radius = f"hypot(max(x) - min(x), max(y) - min(y)) / 2 + 100 * {ON_EDGE_M} AS radius"
+    is_near = f"greatest(box.west - x, x - box.east, box.south - y, y - box.north) <= {distance}D"
+    is_reached = F.col("is_inside") | (_has_edge_within(f"{distance}D") if distance else False) | _covers("x", "y")
+    while True:
+        tiled = materialize(in_own_tile(points, F.col("scale") * tile_m))
+        tiles = tiled.groupBy(*place, "tile_x", "tile_y")
+        summary = tiles.agg(*map(F.expr, ("count(*) AS points", "sum(amount) AS amount", *middle, radius)))
+        crowded = Lookup(summary.where(F.col("points") > CROWDED_TILE_POINTS), *place)
+        sparse = tiled if crowded.is_empty else crowded.attach(tiled, ["x", "y"], "left_anti")
+        tested = entries.attach(sparse, ["x", "y"], where=F.expr(is_near))
+        links.append(tested.where(is_reached).select(*labels, own_spot, "amount"))
+        if crowded.is_empty:
+            return Reach(union_batches(links), union_batches(members))
+
+        spot = F.expr(f"struct(scale, {tile_m}D AS size, double(tile_x) AS x, double(tile_y) AS y) AS spot")
+        met = with_parsed(crowded.attach(entries.table, labels), "is_whole", _reaches_all(distance))
+        links.append(met.where("is_whole").select(*labels, spot, "amount"))
+        points = crowded.attach(tiled, ["x", "y"], "left_semi")
+        members.append(points.select(spot, "x", "y"))
+        tile_m /= SUBTILES
+        divided = _in_subtiles(met.where("is_whole IS NULL"), tile_m, distance)
+        entries = Lookup(divided.select(*entries.table.columns), *place)
+
+
+def _reaches_all(distance: float) -> Column:
+    """Whether an outline reaches all of its tile within `radius` of (`x`, `y`), or none of it; null if unsure."""
+    return (
+        F.when(F.col("is_inside"), True)
+        .when(F.expr(f"radius <= {distance}D") & (_has_edge_within(f"{distance}D - radius") | _covers("x", "y")), True)
+        .when(~_has_edge_within(f"{distance}D + radius"), _covers("x", "y"))
+    )
 
-    def reaches(axis: str) -> str:
-        ends = f"edge.{axis}1, edge.{axis}2"
-        return f"floor(least({ends}) / size) <= tile_{axis} AND floor(greatest({ends}) / size) >= tile_{axis}"
 
-    level_edges = f"transform(rings, part -> transform(part, ring -> filter(ring, edge -> {reaches('y')})))"
+def _in_subtiles(entries: DataFrame, tile_m: float, distance: float) -> DataFrame:
+    def parts(axis: str) -> Column:
+        return F.expr(f"explode(sequence({axis} * {SUBTILES}, ({axis} + 1) * {SUBTILES} - 1))")
+
+    rows = entries.withColumn("size", F.col("scale") * tile_m).withColumn("tile_y", parts("tile_y"))
+    return with_tile_id(rows.withColumn("rings", _level_edges(distance)).withColumn("tile_x", parts("tile_x")))
+
+
+def _tile_entries(outlines: DataFrame, tile_m: float, distance: float = 0.0) -> DataFrame:
+    labels = [name for name in outlines.columns if name != "outline"]
+    edges, size = "flatten(flatten(rings))", F.col("size")
     widths = F.expr(f"concat({edges}.x1, {edges}.x2)")
     tiles = (
         with_scale(outlines, tile_m)
         .withColumns({"size": F.col("scale") * tile_m, "rings": map_rings(F.col("outline"), ring_edges)})
-        .withColumn("tile_y", tiles_spanned(F.col("box.south"), F.col("box.north"), size))
-        .withColumn("rings", F.expr(level_edges))
-        .withColumn("tile_x", tiles_spanned(F.array_min(widths), F.array_max(widths), size))
+        .withColumn("tile_y", tiles_spanned(F.col("box.south") - distance, F.col("box.north") + distance, size))
+        .withColumn("rings", _level_edges(distance))
+        .withColumn("tile_x", tiles_spanned(F.array_min(widths) - distance, F.array_max(widths) + distance, size))
     )
     return (
-        with_parsed(with_tile_id(tiles), "has_border", F.expr(f"exists({edges}, edge -> {reaches('x')})"))
+        with_parsed(with_tile_id(tiles), "has_border", F.expr(f"exists({edges}, edge -> {_spans('x', distance)})"))
         .where(F.col("has_border") | _covers("((tile_x + 0.5D) * size)", "((tile_y + 0.5D) * size)"))
         .selectExpr(*labels, TILE, "scale", "box", "NOT has_border is_inside", "if(has_border, rings, NULL) rings")
     )
 
 
+def _level_edges(distance: float) -> Column:
+    return F.expr(f"transform(rings, part -> transform(part, ring -> filter(ring, edge -> {_spans('y', distance)})))")
+
+
+def _spans(axis: str, distance: float) -> str:
+    """SQL for whether, along one axis, an `edge` comes within `distance` of the tile."""
+    ends, tile = f"edge.{axis}1, edge.{axis}2", f"tile_{axis}"
+    low, high = f"least({ends}) - {distance}D", f"greatest({ends}) + {distance}D"
+    return f"floor(({low}) / size) <= {tile} AND floor(({high}) / size) >= {tile}"
+
+
+def _has_edge_within(distance: str) -> Column:
+    """Whether an edge of the `rings` column comes within some distance of (`x`, `y`)."""
+    return F.expr(f"""
+        exists(rings, part -> exists(part, ring -> exists(ring, e -> pow({distance}, 2) >= CASE
+            WHEN (x - e.x1) * (e.x2 - e.x1) + (y - e.y1) * (e.y2 - e.y1) <= 0 THEN pow(x - e.x1, 2) + pow(y - e.y1, 2)
+            WHEN (x - e.x2) * (e.x2 - e.x1) + (y - e.y2) * (e.y2 - e.y1) >= 0 THEN pow(x - e.x2, 2) + pow(y - e.y2, 2)
+            ELSE pow((e.x2 - e.x1) * (y - e.y1) - (e.y2 - e.y1) * (x - e.x1), 2)
+                / (pow(e.x2 - e.x1, 2) + pow(e.y2 - e.y1, 2))
+        END)))""")
+
+
 def _covers(x: str, y: str) -> Column:
     """The even-odd rule on the `rings` column. A ring gives 1 for outside, -1 for inside and 0 for on its edge."""
     turn = f"(e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1)"

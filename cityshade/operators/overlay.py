@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from cityshade.operators.lookup import Lookup
 from cityshade.operators.tiles import TILE, scales_in, with_scale
-from cityshade.operators.trapezoids import in_tiles, may_overlap, trapezoids, with_shared_area
+from cityshade.operators.trapezoids import in_tiles, may_overlap, piece_area, trapezoids, with_shared_area
 from cityshade.workspace import materialize
 
 # Tiles as (width, height) in metres. They are wide and low, like the trapezoids that they hold.
 SHAPE_TILE_M = (64.0, 16.0)
 ZONE_TILE_M = (32768.0, 512.0)
 
+# The pieces of a crowded tile are dealt into blocks of about this many, each of which is a join key of its own.
+PIECES_PER_BLOCK = 500
+
 
 def shared_areas(shapes: DataFrame) -> DataFrame:
     """The `overlap_m2` of each `shape` with itself, and with each later `other_shape` that may share ground with it."""
@@ -23,14 +26,23 @@ def shared_areas(shapes: DataFrame) -> DataFrame:
         return in_tiles(rows, scale * width, scale * height).drop("tile_x", "tile_y")
 
     # Two shapes meet on the tiles of the larger one, which the smaller one visits.
+    hosts = materialize(tiled(pieces))
     visits = pieces.withColumnRenamed("scale", "own_scale").withColumn("scale", F.explode(scales_in(pieces)))
-    visitors = _as_other(tiled(visits.where("own_scale <= scale")).withColumnRenamed("shape", "other_shape"))
-    # Both sides are one plain shuffle, so adaptive execution splits a crowded tile over several tasks.
-    pairs = tiled(pieces).join(visitors.hint("merge"), [TILE, "scale"])
-    once = pairs.where(F.expr("own_scale < scale OR shape <= other_shape") & _meet_here())
+    visitors = hosts.withColumn("own_scale", scale).unionByName(tiled(visits.where("own_scale < scale")))
+    counted = hosts.groupBy(TILE, "scale").agg(F.ceil(F.count("*") / PIECES_PER_BLOCK).alias("blocks"))
+    crowded, blocks = Lookup(counted.where("blocks > 1"), TILE, "scale"), F.coalesce("blocks", F.lit(1))
+
+    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
+        return crowded.attach(rows, ["shape"], "left").withColumn("block", block).drop("blocks")
+
+    dealt = in_blocks(hosts, F.pmod(F.xxhash64("piece"), blocks))
+    copied = in_blocks(visitors, F.explode(F.sequence(F.lit(0), blocks - 1))).withColumnRenamed("shape", "other_shape")
+    pairs = _as_other(copied).join(dealt.hint("merge"), [TILE, "scale", "block"])
+    once = pairs.where(F.expr("own_scale < scale OR shape < other_shape") & _meet_here())
     return (
         with_shared_area(once, "piece", "other_piece")
         .selectExpr("least(shape, other_shape) AS shape", "greatest(shape, other_shape) AS other_shape", "shared_m2")
+        .union(pieces.select("shape", "shape", piece_area()))
         .groupBy("shape", "other_shape")
         .agg(F.sum("shared_m2").alias("overlap_m2"))
     )

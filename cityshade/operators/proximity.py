@@ -17,6 +17,10 @@ LEVELS = 4
 LEVEL_BITS = 3
 FINEST_TILE_M = 256.0
 
+# It goes on to finer levels while some tile holds more sites than this, down to tiles of under a centimetre.
+CROWDED_TILE_SITES = 100
+MOST_FURTHER_LEVELS = 5
+
 # When summing within a radius, a tile with more points is divided into 4 by 4, unless it is already tiny.
 CROWDED_TILE_POINTS = 1000
 SUBTILES = 4
@@ -72,12 +76,14 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
     in a remote area thus meets the near fringe of the sites, not all of them.
     """
     labels = points.columns
-    points = materialize(in_own_tile(points, FINEST_TILE_M))
-    sites = materialize(in_own_tile(sites.groupBy("x", "y").agg(F.min(site_id).alias(site_id)), FINEST_TILE_M))
-    pyramid = materialize(_pyramid(points, "point").unionByName(_pyramid(sites, "site")))
+    sites = materialize(sites.groupBy("x", "y").agg(F.min(site_id).alias(site_id)))
+    further = _further_levels(sites)
+    levels, finest_m = LEVELS + further, FINEST_TILE_M / 2 ** (LEVEL_BITS * further)
+    points, sites = materialize(in_own_tile(points, finest_m)), in_own_tile(sites, finest_m)
+    pyramid = materialize(_pyramid(points, "point", levels).unionByName(_pyramid(sites, "site", levels)))
 
     pairs = None
-    for level in reversed(range(LEVELS)):
+    for level in reversed(range(levels)):
         point_tiles, site_tiles = _tiles(pyramid, "point", level), _tiles(pyramid, "site", level)
         if pairs is None:
             pairs = point_tiles.join(site_tiles, F.col("point_parent") == F.col("site_parent"))
@@ -94,6 +100,15 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
     return candidates.groupBy(*labels).agg(best.alias("best")).select(*labels, f"best.{site_id}", "best.distance_m")
 
 
+def _further_levels(sites: DataFrame) -> int:
+    """How many more levels it takes until no tile is crowded with sites."""
+    for further in range(MOST_FURTHER_LEVELS):
+        counts = in_own_tile(sites, FINEST_TILE_M / 2 ** (LEVEL_BITS * further)).groupBy(TILE).count()
+        if counts.where(F.col("count") > CROWDED_TILE_SITES).isEmpty():
+            return further
+    return MOST_FURTHER_LEVELS
+
+
 def _squared_distance() -> Column:
     return squared_length(F.expr("x - site_x"), F.expr("y - site_y"))
 
@@ -117,15 +132,15 @@ def _tile_id(level: str) -> Column:
     return F.expr(f"shiftleft(shiftright(tile_x, {shift}), 32) + shiftright(tile_y, {shift})")
 
 
-def _pyramid(rows: DataFrame, role: str) -> DataFrame:
+def _pyramid(rows: DataFrame, role: str, levels: int) -> DataFrame:
     """For every level, each occupied tile with its parent, the box around its rows and the y of its westernmost."""
     finest = rows.groupBy("tile_x", "tile_y").agg(
         *map(F.expr, ("min(x) west", "min(y) south", "max(x) east", "max(y) north", "min_by(y, x) west_y"))
     )
-    parent = F.when(F.col("level") < LEVELS - 1, _tile_id("level + 1")).otherwise(0)
+    parent = F.when(F.col("level") < levels - 1, _tile_id("level + 1")).otherwise(0)
     box = "struct(min(west) west, min(south) south, max(east) east, max(north) north, min_by(west_y, west) west_y)"
     return (
-        finest.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+        finest.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
         .groupBy("level", _tile_id("level").alias("tile"), parent.alias("parent"))
         .agg(F.expr(box).alias("box"))
         .withColumn("role", F.lit(role))

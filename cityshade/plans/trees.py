@@ -7,7 +7,7 @@ from cityshade.functions.districts import and_all, district_from_label
 from cityshade.functions.numbers import density
 from cityshade.functions.planar import net_area
 from cityshade.operators.clusters import cluster_points
-from cityshade.operators.containment import match_outlines
+from cityshade.operators.containment import match_outlines, reach_of
 from cityshade.operators.districts import DISTRICT, district_domain
 from cityshade.operators.lookup import Lookup
 from cityshade.operators.outlines import located, shape_id, with_outline, with_position
@@ -58,16 +58,16 @@ def placements(trees: DataFrame, districts: DataFrame) -> DataFrame:
 def trees_in_spaces(trees: DataFrame, green_spaces: DataFrame) -> DataFrame:
     """The trees that stand in each green-space record, and their number per hectare.
 
-    Distinct positions are tested against distinct shapes, so neither a pile of trees nor one of outlines multiplies
-    the work.
+    Only distinct positions and distinct shapes meet. In a dense wood, single trees are tested only along an outline's
+    border, and those further in are counted tile by tile.
     """
     rows = green_spaces.withColumn("shape", shape_id())
     shapes = materialize(with_outline(rows.select("shape", "geom_coordinates").dropDuplicates(["shape"])))
-    positions = located(distinct_trees(trees, "lon", "lat").groupBy("lon", "lat").count())
-    inside = match_outlines(positions, shapes, SPACE_TILE_M, ["x", "y"]).where("is_covered").select("shape", "count")
+    positions = located(distinct_trees(trees, "lon", "lat").groupBy("lon", "lat").agg(F.count("*").alias("amount")))
+    inside = reach_of(shapes, positions, SPACE_TILE_M).links.select("shape", "amount")
     areas = shapes.select("shape", net_area(F.col("outline")).alias("area_m2"))
     per_shape = union_batches([areas, inside]).groupBy("shape")
-    counts = per_shape.agg(F.max("area_m2").alias("area_m2"), F.zeroifnull(F.sum("count")).alias("tree_count"))
+    counts = per_shape.agg(F.max("area_m2").alias("area_m2"), F.zeroifnull(F.sum("amount")).alias("tree_count"))
     per_hectare = density(F.col("tree_count") * M2_PER_HECTARE, F.col("area_m2"))
     records = Lookup(counts, "shape").attach(distinct_records(rows, "shape"), ["recordid"])
     return records.select("recordid", "area_m2", "tree_count", per_hectare.alias("trees_per_hectare"))
