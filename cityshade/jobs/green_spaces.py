@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityshade.plans import corridors, green_area
+from cityshade.plans import corridors, green_area, land
 from cityshade.sources.tables import read_table, read_tables
 
 
@@ -49,3 +49,15 @@ def heatwave_green_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def green_corridors(spark: SparkSession, data_dir: str, gap_m: float = corridors.CORRIDOR_GAP_M) -> DataFrame:
     """Join green spaces that lie close together into corridors, to show connected and isolated greenery."""
     return corridors.corridors(read_table(spark, data_dir, "raw_green_spaces"), gap_m)
+
+
+def green_area_per_resident(
+    spark: SparkSession, data_dir: str, distance_m: float = land.WALKING_DISTANCE_M
+) -> DataFrame:
+    """Share each green space among the people who live near it, to show where greenery is overcrowded or missing."""
+    return land.area_per_resident(*read_tables(spark, data_dir, "raw_residents", "raw_green_spaces"), distance_m)
+
+
+def land_cover_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each 100-metre cell into water, buildings, paving and green ground, and give what could be planted."""
+    return land.cover_grid(*read_tables(spark, data_dir, "raw_land_cover", "raw_green_spaces"))

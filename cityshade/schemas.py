@@ -96,6 +96,15 @@ TABLES = {
         "nom": "string",
         "geom": "string",
     },
+    "raw_residents": {
+        "address_id": "bigint",
+        "code_postal": "string",
+        "lon": "double",
+        "lat": "double",
+        "habitants": "int",
+        "habitants_65_plus": "int",
+    },
+    "raw_land_cover": {"cover_id": "bigint", "nature": "string", "geom_type": "string", "geom_coordinates": "string"},
     "fetch_runs": {
         "run_id": "bigint",
         "feed_id": "bigint",

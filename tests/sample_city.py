@@ -392,6 +392,28 @@ def downloads(tables):
     return {"fetch_runs": portal.runs, "record_pages": portal.pages, "export_lines": portal.lines}
 
 
+def residents(chance):
+    counts = [None, -1, 0, 1, 7, 20, 20, 3000]
+    rows = [
+        {"address_id": number, "code_postal": code(chance, ODD_POSTCODES), "habitants": chance.choice(counts)}
+        | position(chance)
+        for number in range(600)
+    ]
+    return with_copies(chance, [*rows, {"address_id": -1, "habitants": 5, "lon": 5.0, "lat": 45.0}])
+
+
+def land_cover(chance):
+    natures = ["Bâtiment", " BÂTIMENT ", "Batiment", "Eau", "EAU", "Chaussée", "", None]
+    outlines = [[blob(chance, chance.uniform(380, 480), chance.uniform(380, 430), 15, 5)] for _ in range(40)]
+    outlines += [[rectangle(-700, 0, 350, 320), rectangle(-600, 50, 30, 30)], [rectangle(300, 400, 300, 6)]]
+    outlines += [[ring((0, -300), (40, -260), (40, -300), (0, -260))], [rectangle(0, -500, 0.5, 0.5)], [[1, 2]]]
+    rows = [
+        {"cover_id": number, "nature": chance.choice(natures), "geom_coordinates": json.dumps(outline)}
+        for number, outline in enumerate(outlines + outlines[:5])
+    ]
+    return with_copies(chance, [*rows, {"cover_id": -1, "nature": "Eau"}])
+
+
 def build(seed=0):
     """All tables, as lists of dictionaries that may leave null columns out."""
     chance = random.Random(seed)
@@ -403,6 +425,8 @@ def build(seed=0):
         "raw_air_quality": air_quality(),
         "raw_air_daily": air_daily(chance),
         "raw_shapes": shapes(),
+        "raw_residents": residents(chance),
+        "raw_land_cover": land_cover(chance),
     }
     return tables | downloads(tables)
 
