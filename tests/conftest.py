@@ -85,3 +85,17 @@ def settings(spark):
     yield change
     for name, value in former.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(settings):
+    """Keep Spark from merging small partitions and from broadcasting on its own."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def large_lookups(monkeypatch, many_tasks):
+    """Take the shuffled and salted joins that are meant for large tables."""
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 10)
