@@ -28,7 +28,7 @@ class _Version(NamedTuple):
 
 
 class VersionedTable:
-    """A table in `folder`. Only upserts need its `keys`."""
+    """A table in `folder`. One with `keys` takes upserts, and one without takes appends."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ()):
         self.spark = spark
@@ -40,8 +40,10 @@ class VersionedTable:
         return bool(self._live_versions(before))
 
     def location(self) -> str:
-        """The folder of the latest snapshot."""
-        return self._live_versions()[0].folder
+        """A path, or a pattern of paths, for the latest snapshot and all that was appended to it."""
+        folders = [version.folder for version in self._live_versions()]
+        names = ",".join(folder.rpartition("/")[2] for folder in folders)
+        return folders[0] if len(folders) == 1 else f"{folders[0].rpartition('/')[0]}/{{{names}}}"
 
     def read(
         self, before: int | None = None, matching: DataFrame | None = None, columns: Sequence[str] = ()
@@ -53,6 +55,8 @@ class VersionedTable:
         versions = self._live_versions(before)
         if not versions:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
+        if not self.keys:
+            return self.spark.read.parquet(*(version.folder for version in versions))
         reader = self.spark.read.schema(self.spark.read.parquet(versions[0].folder).schema)
         rows = union_batches(reader.parquet(v.folder).withColumn("_version", F.lit(v.number)) for v in versions)
         if columns:
@@ -63,9 +67,11 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        if version is None:
-            version = max((v.number + 1 for v in self._live_versions()), default=0)
-        return self._commit(rows, version, "snapshot")
+        return self._commit(rows, self._next_version() if version is None else version, "snapshot")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows` to a table without keys: all of them, or none if the write fails."""
+        self._commit(rows, self._next_version(), "added")
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Insert `rows`, one per key, over any rows with the same keys, and return them as stored."""
@@ -83,8 +89,11 @@ class VersionedTable:
         touch(self.spark, f"{folder}/{MARKER}")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _next_version(self) -> int:
+        return max((version.number + 1 for version in self._live_versions()), default=0)
+
     def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The latest snapshot and the upserts since, oldest first. Of several writes of a version, one is taken."""
+        """The latest snapshot and the writes since, oldest first. Of several writes of a version, one is taken."""
         live: dict[int, _Version] = {}
         for folder in reversed(matching_paths(self.spark, f"{self.folder}/v[0-9]*-*-*")):
             number, kind, _ = folder.rpartition("/v")[2].split("-")

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from cityshade.operators.columns import require_columns
 from cityshade.schemas import ddl, quoted
@@ -14,6 +15,9 @@ from cityshade.sinks.versioned import VersionedTable
 # Spark shows a varchar column as a string, and keeps its declared type under this metadata key.
 _DECLARED_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
+# A table's files remember each column's declared type under this metadata key, for sessions that come later.
+_STORED_TYPE = "declared_type"
+
 
 def table_name(label: str) -> str:
     """A safe table and folder name for a label found in data. Different labels get different names."""
@@ -27,10 +31,15 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(0).select(*(_typed(F.lit(None), sql_type).alias(name) for name, sql_type in columns.items()))
 
 
+def declared_type(field: StructField) -> str:
+    """The SQL type that a column of a table's files was declared with."""
+    return field.metadata.get(_STORED_TYPE, field.dataType.simpleString())
+
+
 class Warehouse:
     """A catalog database whose tables are stored in `folder`.
 
-    A table is replaced by writing a new version and then pointing the catalog at it, so readers see either the old
+    Every replacement or append writes a new version and then points the catalog at it, so readers see either the old
     rows or the new ones. Without a `database` name, one is derived from the folder.
     """
 
@@ -40,18 +49,26 @@ class Warehouse:
         self.database = database or f"cityshade_{_digest(folder)}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(folder)}")
 
+    def files(self, table: str) -> VersionedTable:
+        """The files behind a table."""
+        return VersionedTable(self.spark, f"{self.folder}/{table}")
+
     def exists(self, table: str) -> bool:
         """Whether the table has been written, in this session or an earlier one."""
-        return self._files(table).exists()
+        return self.files(table).exists()
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """Some or all columns of a table."""
         if not self.spark.catalog.tableExists(self._name(table)):
             # Without a metastore, the catalog forgets its tables between sessions.
-            self._register(table, dict(self._files(table).read().dtypes))
+            self._register(table, self.column_types(table))
         rows = self.spark.table(self._name(table))
         return rows.select(*map(quoted, columns)) if columns else rows
 
+    def column_types(self, table: str) -> dict[str, str]:
+        """The columns of a table and their declared types, as stored with its files."""
+        return {field.name: declared_type(field) for field in self.files(table).read().schema}
+
     def create(self, table: str, columns: Mapping[str, str]) -> None:
         """Replace a table by an empty one with the given column types."""
         self.replace(table, empty_table(self.spark, columns), columns)
@@ -59,26 +76,27 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame, columns: Mapping[str, str] | None = None) -> None:
         """Replace a table's columns and rows."""
         columns = columns or dict(rows.dtypes)
-        self._files(table).replace(_conformed(rows, columns, table))
+        self.files(table).replace(_conformed(rows, columns, table))
         self._register(table, columns)
 
     def load(self, table: str, rows: DataFrame, truncate: bool = False) -> None:
         """Add rows to an existing table, or with `truncate` put them in place of its rows. Columns match by name."""
-        columns = dict(self.read(table).dtypes)
+        columns = self.column_types(table)
         if truncate:
-            self.replace(table, rows, self._declared_types(table))
+            self.replace(table, rows, columns)
         else:
-            _conformed(rows, columns, table).write.insertInto(self._name(table))
+            self.files(table).append(_conformed(rows, columns, table))
+            self._register(table, columns)
 
     def load_with_drift(self, table: str, rows: DataFrame) -> None:
         """Append rows if they have the table's set of column names; otherwise start the table afresh from them."""
-        if self.exists(table) and set(self.read(table).columns) == set(rows.columns):
+        if self.exists(table) and set(self.column_types(table)) == set(rows.columns):
             self.load(table, rows)
         else:
             self.replace(table, rows)
 
     def _register(self, table: str, columns: Mapping[str, str]) -> None:
-        name, location = self._name(table), _literal(self._files(table).location())
+        name, location = self._name(table), _literal(self.files(table).location())
         if self.spark.catalog.tableExists(name):
             if list(self._declared_types(table).items()) == list(columns.items()):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
@@ -93,13 +111,13 @@ class Warehouse:
     def _name(self, table: str) -> str:
         return f"{quoted(self.database)}.{quoted(table)}"
 
-    def _files(self, table: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{table}")
-
 
 def _conformed(rows: DataFrame, columns: Mapping[str, str], table: str) -> DataFrame:
-    require_columns(rows, columns, f"The input for {table}")
-    return rows.select(*(_typed(F.col(quoted(name)), sql_type).alias(name) for name, sql_type in columns.items()))
+    def stored(name: str, sql_type: str) -> Column:
+        metadata = rows.schema[name].metadata | {_STORED_TYPE: sql_type}
+        return _typed(F.col(quoted(name)), sql_type).alias(name, metadata=metadata)
+
+    return require_columns(rows, columns, f"The input for {table}").select(*map(stored, columns, columns.values()))
 
 
 def _typed(value: Column, sql_type: str) -> Column:
