@@ -1,30 +1,43 @@
-"""Jobs on the landed bulk exports."""
+"""Jobs on the landed bulk exports. For those that write tables, over `most_columns` columns in all are an error."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityshade.operators.lookup import Lookup
+from cityshade.operators.relational import collect_at_most
 from cityshade.plans import exports
-from cityshade.sinks.datasets import columns_by_dataset, create_dataset_tables, write_dataset_tables
+from cityshade.sinks.datasets import (
+    MOST_COLUMNS,
+    StoredTable,
+    columns_by_dataset,
+    create_dataset_tables,
+    stored_tables,
+    write_dataset_tables,
+)
 from cityshade.sinks.files import write_lines
 from cityshade.sinks.versioned import replace_table
 from cityshade.sinks.warehouse import Warehouse
-from cityshade.sources.exports import checked_lines, export_headers, is_data_line, line_fields, malformed_lines
+from cityshade.sources.exports import checked_lines, export_headers, malformed_lines
 from cityshade.sources.tables import read_table, read_tables
-from cityshade.workspace import materialize, output_folder
+from cityshade.workspace import materialize, output_folder, stage
+
+
+def typed_tables(spark: SparkSession, output_dir: str) -> Warehouse:
+    """The database that holds the typed table of each dataset."""
+    return Warehouse(spark, f"{output_dir}/typed")
 
 
 def bulk_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the semicolon-separated exports with commas, and put malformed lines in quarantine.
 
-    The exports share one output, in which each line starts with its run and line number. A file per export would
-    mean millions of tiny files.
+    Each export gets a folder `run_id=<id>`. Its files, in name order, are the header and then the lines in order.
     """
     output_dir = output_folder(spark, output_dir)
     lines = read_table(spark, data_dir, "export_lines")
-    checked = checked_lines(lines, export_headers(lines))
-    rewritten = exports.comma_lines(checked)
-    write_lines(rewritten.select(F.concat_ws(",", *rewritten.columns)), f"{output_dir}/exports/comma_separated")
-    replace_table(malformed_lines(checked), f"{output_dir}/quarantine/export_lines")
+    converted = stage(exports.comma_lines(checked_lines(lines, export_headers(lines))))
+    rewritten = converted.where(F.isnull("problem")).selectExpr("run_id", "line_no", "line_text AS csv_line")
+    write_lines(rewritten, f"{output_dir}/exports/comma_separated", "run_id", "line_no", "csv_line")
+    replace_table(malformed_lines(converted), f"{output_dir}/quarantine/export_lines")
     return rewritten
 
 
@@ -33,25 +46,65 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.header_report(*read_tables(spark, data_dir, "fetch_runs", "export_lines"))
 
 
-def create_typed_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def create_typed_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_columns: int = MOST_COLUMNS
+) -> DataFrame:
     """Infer each column's type from every exported value, and create one empty table per dataset with those types."""
-    types = materialize(exports.column_types(*read_tables(spark, data_dir, "fetch_runs", "export_lines")))
-    warehouse = Warehouse(spark, f"{output_folder(spark, output_dir)}/typed")
-    create_dataset_tables(warehouse, columns_by_dataset(types.replace(exports.SQL_TYPES, subset="column_type")))
+    types = materialize(exports.column_types(_parsed_lines(spark, data_dir), "datasetid").drop("row_count"))
+    schemas = columns_by_dataset(types.replace(exports.SQL_TYPES, subset="column_type"), most_columns)
+    create_dataset_tables(typed_tables(spark, output_folder(spark, output_dir)), schemas)
     return types
 
 
-def load_with_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_with_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_columns: int = MOST_COLUMNS
+) -> DataFrame:
     """Load each dataset's exports in time order, starting its table afresh whenever the set of columns changes.
 
+    It goes on from the text tables that an earlier run left in `output_dir`, so give it only exports that are new.
     Returns the log of all loads. Rows that a later load would discard are never written.
     """
-    runs, lines = read_tables(spark, data_dir, "fetch_runs", "export_lines")
-    log = materialize(exports.drift_log(runs, lines))
-    surviving = log.where("survives")
-    columns = surviving.select("datasetid", F.explode("names").alias("column_name")).distinct()
-    checked = checked_lines(lines, exports.named_headers(surviving.select("run_id", "datasetid"), lines))
-    records = checked.where(is_data_line()).select("datasetid", line_fields().alias("fields"))
     warehouse = Warehouse(spark, f"{output_folder(spark, output_dir)}/loaded")
-    write_dataset_tables(warehouse, records, columns_by_dataset(columns))
-    return log.drop("names", "survives")
+    parsed = stage(_parsed_lines(spark, data_dir))
+    log = materialize(exports.drift_log(parsed, _stored(warehouse, parsed, most_columns)))
+    _write_survivors(warehouse, parsed, log, most_columns)
+    changes = "added_columns", "removed_columns", "rows_loaded", "rows_after"
+    return log.where("is_export").select("run_id", "datasetid", "action", *changes)
+
+
+def load_into_existing_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_columns: int = MOST_COLUMNS
+) -> DataFrame:
+    """Load new exports, in time order, into the typed tables that earlier runs left in `output_dir`.
+
+    An export is `refused` if it lacks a required column or has overlong text. It makes a table with its own types if
+    there is none (`create`) or the set of columns differs (`recreate`). Otherwise it is appended, unless a value does
+    not fit a number column (`misfit`). Each table changes in one step or not at all. Returns the log of all loads.
+    """
+    warehouse = typed_tables(spark, output_folder(spark, output_dir))
+    parsed = stage(_parsed_lines(spark, data_dir))
+    loads = materialize(exports.typed_loads(parsed))
+    log = materialize(exports.typed_log(loads, _stored(warehouse, parsed, most_columns)))
+    _write_survivors(warehouse, parsed, log, most_columns)
+    return log.where("is_export").select("run_id", "datasetid", "action", "misfit_columns", "rows_after")
+
+
+def _parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.parsed_lines(*read_tables(spark, folder, "fetch_runs", "export_lines"))
+
+
+def _stored(warehouse: Warehouse, parsed: DataFrame, most_columns: int) -> list[StoredTable]:
+    return stored_tables(warehouse, _datasets(parsed.where("line_no = 0"), most_columns))
+
+
+def _datasets(rows: DataFrame, most: int) -> set[str]:
+    return {row.datasetid for row in collect_at_most(rows.select("datasetid").distinct(), most, "datasets")}
+
+
+def _write_survivors(warehouse: Warehouse, parsed: DataFrame, log: DataFrame, most_columns: int) -> None:
+    surviving, kept_tables = log.where("survives AND is_export"), log.where("survives AND NOT is_export")
+    founders = log.where("survives AND action != 'append'").join(surviving.select("datasetid").distinct(), "datasetid")
+    columns = founders.select("datasetid", F.explode("types").alias("column_name", "column_type"))
+    records = Lookup(surviving.select("run_id"), "run_id").attach(parsed.where("line_no > 0"), ["line_no"], "left_semi")
+    schemas = columns_by_dataset(columns, most_columns)
+    write_dataset_tables(warehouse, records, schemas, appended=_datasets(kept_tables, most_columns))

@@ -47,13 +47,13 @@ def published_types(rows: DataFrame) -> dict[str, str]:
     }
 
 
-def storable_names(names: Iterable[str]) -> dict[str, str]:
-    """A column name for each of some distinct names found in data.
+def storable_names(names: Iterable[str], beside: Iterable[str] = ()) -> dict[str, str]:
+    """A column name for each of some distinct names found in data, to stand `beside` some other columns.
 
     Spark cannot store an empty name, nor two that differ only in case, so these get trailing underscores.
     """
     stored: dict[str, str] = {}
-    taken = {""}
+    taken = {"", *map(str.lower, beside)}
     for name in names:
         candidate = name
         while candidate.lower() in taken:

@@ -1,14 +1,20 @@
 """Working with bulk exports whose columns change from one delivery to the next."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.delimited import join_commas
 from cityshade.functions.numbers import DECIMAL
 from cityshade.functions.text import header_name, matches
+from cityshade.operators.relational import union_batches
 from cityshade.operators.sequences import Sequences, max_before, min_after, sum_before
-from cityshade.schemas import GEOMETRY_COLUMNS, REQUIRED_FIELDS, TEXT_TYPE
+from cityshade.schemas import GEOMETRY_COLUMNS, REQUIRED_FIELDS, TEXT_LENGTH, TEXT_TYPE
+from cityshade.sinks.datasets import StoredTable
 from cityshade.sources import exports
+from cityshade.workspace import materialize
 
 # An export delivers coordinates inside a GeoJSON column.
 _EXPORT_NAMES = {"geom_coordinates": "geom"}
@@ -16,12 +22,15 @@ _EXPORT_NAMES = {"geom_coordinates": "geom"}
 # The SQL type that stores each inferred type.
 SQL_TYPES = {"geometry": "string", "integer": "bigint", "float": "double", TEXT_TYPE: TEXT_TYPE}
 
+# The order of a dataset's loads. A table that is there already counts as the first.
+_LOAD_ORDER = ("is_export", "started_at", "run_id")
+
 
 def comma_lines(checked: DataFrame) -> DataFrame:
-    """Each well-formed line, headers included, as a comma-separated `csv_line` as wide as its header."""
+    """Rewrite the `line_text` of each line without a `problem`, headers too, with commas and as wide as its header."""
     padding = F.array_repeat(F.lit(""), F.array_size("header") - F.array_size("values"))
-    line = join_commas(F.concat("values", padding))
-    return checked.where(F.isnull("problem")).select("run_id", "line_no", line.alias("csv_line"))
+    line = F.when(F.isnull("problem"), join_commas(F.concat("values", padding))).otherwise(F.col("line_text"))
+    return checked.select("run_id", "line_no", "problem", line.alias("line_text"))
 
 
 def named_headers(runs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -31,27 +40,29 @@ def named_headers(runs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def header_report(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each export's cleaned column names, the required ones that it lacks, and whether it is `accepted`."""
-    required = F.array().cast("array<string>")
-    for dataset, fields in REQUIRED_FIELDS.items():
-        names = sorted(_EXPORT_NAMES.get(field, field) for field in fields)
-        required = F.when(F.col("datasetid") == dataset, F.lit(names)).otherwise(required)
     return (
         exports.export_headers(lines)
         .join(runs, "run_id")
         .select("run_id", "datasetid", F.transform("header", header_name).alias("column_names"))
-        .withColumn("missing_columns", F.array_except(required, "column_names"))
+        .withColumn("missing_columns", F.array_except(_required_names(), "column_names"))
         .withColumn("accepted", F.array_size("missing_columns") == 0)
     )
 
 
-def column_types(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The narrowest type that fits every value of each dataset's columns, over all its exports."""
-    checked = exports.checked_lines(lines, named_headers(runs.select("run_id", "datasetid"), lines))
-    # Header lines take part without values, so that a column that is never filled is still listed.
-    cells = checked.where(F.isnull("problem")).select(
-        "datasetid", "line_no", F.explode(exports.line_fields()).alias("column_name", "value")
-    )
-    value = F.when(F.col("line_no") > 0, F.col("value"))
+def parsed_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The well-formed lines of the known runs, with their `fields` by cleaned name.
+
+    A header is a line whose fields are all null, so that columns and exports without values are still seen.
+    """
+    checked = exports.checked_lines(lines, named_headers(runs.select("run_id", "datasetid", "started_at"), lines))
+    blanked = checked.where(F.isnull("problem")).withColumn("values", F.when(F.col("line_no") > 0, F.col("values")))
+    return blanked.select("run_id", "datasetid", "started_at", "line_no", exports.line_fields().alias("fields"))
+
+
+def column_types(parsed: DataFrame, *groups: str) -> DataFrame:
+    """The narrowest type that fits every value of each column, over each group of parsed lines."""
+    cells = parsed.select(*groups, "line_no", F.explode_outer("fields").alias("column_name", "value"))
+    value = F.col("value")
     is_integer = F.when(matches(value, "[+-]?[0-9]+"), F.isnotnull(value.try_cast("bigint")))
     value_count = F.count(value)
     column_type = (
@@ -60,50 +71,111 @@ def column_types(runs: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.count_if(matches(value, DECIMAL)) == value_count, "float")
         .otherwise(TEXT_TYPE)
     )
-    return cells.groupBy("datasetid", "column_name").agg(
+    return cells.groupBy(*groups, "column_name").agg(
         column_type.alias("column_type"),
         value_count.alias("value_count"),
         F.zeroifnull(F.max(F.length(value))).alias("max_length"),
+        F.count_if(F.col("line_no") > 0).alias("row_count"),
     )
 
 
-def drift_log(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """What loading each dataset's exports in time order does, when a changed set of names recreates the table.
+def drift_log(parsed: DataFrame, stored: Sequence[StoredTable]) -> DataFrame:
+    """What loading each dataset's exports in time order does, when a changed set of names recreates the table as text.
 
-    `survives` marks the loads that no later one discards, so the final tables can be written in a single pass.
+    See `_with_outcome` for the columns that say what is left.
     """
-    headers = named_headers(runs.select("run_id", "datasetid", "started_at"), lines)
-    loads = (
-        exports.checked_lines(lines, headers)
-        .groupBy("run_id", "datasetid", "started_at", "names")
-        .agg(F.count_if(exports.is_data_line()).alias("rows_loaded"))
+    loads = parsed.groupBy("run_id", "datasetid", "started_at").agg(
+        F.count_if(F.col("line_no") > 0).alias("row_count"),
+        F.max(F.when(F.col("line_no") == 0, F.map_keys("fields"))).alias("names"),
     )
-    order = ["started_at", "run_id"]
+    as_text = F.map_from_arrays("names", F.array_repeat(F.lit("string"), F.array_size("names")))
+    history = _history(loads.withColumn("types", as_text).drop("names"), stored)
+    added, removed = _gained("names", "previous.names"), _gained("previous.names", "names")
+    return _with_outcome(history, _drift()).withColumns({"added_columns": added, "removed_columns": removed})
+
+
+def typed_loads(parsed: DataFrame) -> DataFrame:
+    """Each export's `row_count`, its own SQL `types`, the columns it has `filled`, and whether it `is_refused`."""
+    columns = column_types(parsed, "run_id", "datasetid", "started_at")
+    is_too_long = (F.col("column_type") != "geometry") & (F.col("max_length") > TEXT_LENGTH)
+    typed = columns.withColumn("is_too_long", is_too_long).replace(SQL_TYPES, subset="column_type")
+    loads = typed.groupBy("run_id", "datasetid", "started_at").agg(
+        F.max("row_count").alias("row_count"),
+        F.map_from_entries(F.collect_list(F.struct("column_name", "column_type"))).alias("types"),
+        F.collect_list(F.when(F.col("value_count") > 0, F.col("column_name"))).alias("filled"),
+        F.some("is_too_long").alias("is_refused"),
+    )
+    is_lacking = F.array_size(F.array_except(_required_names(), F.map_keys("types"))) > 0
+    return loads.withColumn("is_refused", F.col("is_refused") | is_lacking)
 
-    def gained(names: str, over: str) -> Column:
-        return F.coalesce(F.sort_array(F.array_except(names, over)), F.array())
 
-    added, removed = gained("names", "previous.names"), gained("previous.names", "names")
-    action = (
-        F.when(F.isnull("previous"), "create")
-        .when(F.array_size(added) + F.array_size(removed) > 0, "recreate")
-        .otherwise("append")
-    )
-    rows_discarded = F.when(action != "append", F.col("rows_earlier"))
-    history = (
-        Sequences.of(loads, "datasetid", order)
-        .with_running(previous=max_before(F.struct(*order, "names")), rows_earlier=sum_before(F.col("rows_loaded")))
-        .with_running(discarded_earlier=max_before(rows_discarded), discarded_later=min_after(rows_discarded))
+def typed_log(loads: DataFrame, stored: Sequence[StoredTable]) -> DataFrame:
+    """Like `drift_log` for `typed_loads`, where an export is appended only if its values fit the table's types.
+
+    Neither a refused export nor a misfit changes the table's columns, so no load has to wait for the one before it.
+    """
+    founded = F.when(_drift() != "append", F.struct(*_LOAD_ORDER, F.map_entries("types").alias("columns")))
+    history = _history(loads.where("NOT is_refused"), stored).with_running(founder=max_before(founded))
+
+    def is_misfit(column: Column) -> Column:
+        own, wanted = F.col("types")[column["key"]], column["value"]
+        is_filled_number = wanted.isin("bigint", "double") & F.array_contains("filled", column["key"])
+        return is_filled_number & (own != wanted) & (own != "bigint")
+
+    misfits = F.sort_array(F.filter("founder.columns", is_misfit)["key"])
+    misfits = F.when(_drift() == "append", misfits).otherwise(F.array())
+    action = F.when(F.array_size(misfits) > 0, "misfit").otherwise(_drift())
+    judged = history.rows.withColumns({"verdict": action, "misfit_columns": misfits}).drop("previous", "founder")
+    refusal = {"is_export": F.lit(True), "verdict": F.lit("refused"), "misfit_columns": F.array()}
+    everything = materialize(union_batches([judged, loads.where("is_refused").withColumns(refusal)]))
+    return _with_outcome(Sequences.of(everything, "datasetid", _LOAD_ORDER), F.col("verdict"))
+
+
+def _history(loads: DataFrame, stored: Sequence[StoredTable]) -> Sequences:
+    """Each dataset's stored table and loads in order, each with its `names` and those of the `previous` one."""
+    listed = json.dumps([table._asdict() for table in stored])
+    tables = F.from_json(F.lit(listed), "array<struct<datasetid string, types map<string, string>, row_count bigint>>")
+    first = loads.sparkSession.range(1, numPartitions=1).select(F.explode(tables).alias("own")).select("own.*")
+    rows = union_batches([loads.withColumn("is_export", F.lit(True)), first.withColumn("is_export", F.lit(False))])
+    named = Sequences.of(rows.withColumn("names", F.map_keys("types")), "datasetid", _LOAD_ORDER)
+    return named.with_running(previous=max_before(F.struct(*_LOAD_ORDER, "names")))
+
+
+def _gained(names: str, over: str) -> Column:
+    return F.coalesce(F.sort_array(F.array_except(names, over)), F.array())
+
+
+def _drift() -> Column:
+    has_changed = F.sort_array("names") != F.sort_array("previous.names")
+    return F.when(F.isnull("previous"), "create").when(has_changed, "recreate").otherwise("append")
+
+
+def _with_outcome(history: Sequences, action: Column) -> DataFrame:
+    """Add each load's `action`, `rows_loaded` and `rows_after`, and whether it `survives` all later ones.
+
+    So the final tables can be written in a single pass. A stored table has a row too, with `is_export` false.
+    """
+    starts_afresh = action.isin("create", "recreate")
+    is_loaded = starts_afresh | (action == "append")
+    rows_loaded = F.when(is_loaded, F.col("row_count")).otherwise(0)
+    rows_discarded = F.when(starts_afresh, F.col("rows_earlier"))
+    counted = history.with_running(rows_earlier=sum_before(rows_loaded)).with_running(
+        discarded_earlier=max_before(rows_discarded), discarded_later=min_after(rows_discarded)
     )
-    rows_after = F.col("rows_earlier") + F.col("rows_loaded") - F.coalesce(rows_discarded, "discarded_earlier")
-    return history.rows.select(
-        "run_id",
-        "datasetid",
-        action.alias("action"),
-        added.alias("added_columns"),
-        removed.alias("removed_columns"),
-        "rows_loaded",
-        rows_after.alias("rows_after"),
-        "names",
-        F.isnull("discarded_later").alias("survives"),
+    rows_gone = F.coalesce(rows_discarded, "discarded_earlier", F.lit(0))
+    return counted.rows.withColumns(
+        {
+            "action": action,
+            "rows_loaded": rows_loaded,
+            "rows_after": F.col("rows_earlier") + rows_loaded - rows_gone,
+            "survives": is_loaded & F.isnull("discarded_later"),
+        }
     )
+
+
+def _required_names() -> Column:
+    required = F.array().cast("array<string>")
+    for dataset, fields in REQUIRED_FIELDS.items():
+        names = sorted(_EXPORT_NAMES.get(field, field) for field in fields)
+        required = F.when(F.col("datasetid") == dataset, F.lit(names)).otherwise(required)
+    return required

@@ -1,49 +1,84 @@
 """One table per dataset, when the datasets and their columns are only known from the data."""
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.operators.columns import storable_names
 from cityshade.operators.relational import collect_at_most
-from cityshade.sinks.warehouse import Warehouse, table_name
+from cityshade.sinks.warehouse import Warehouse, declared_type, empty_table, table_name
 from cityshade.workspace import for_each, stage
 
-# More columns than this, over all datasets, means that values have been taken for names.
+# More columns than this, over all datasets, usually means that values have been taken for names.
 MOST_COLUMNS = 100_000
 
+# A column that had to be stored under another name keeps its own under this metadata key.
+_OWN_NAME = "name_in_data"
+
 Schemas = Mapping[str, Mapping[str, str]]
 
 
-def columns_by_dataset(columns: DataFrame) -> Schemas:
-    """Fetch distinct rows of `datasetid` and `column_name` as schemas. Without a `column_type`, columns are text."""
+class StoredTable(NamedTuple):
+    """A dataset's table as an earlier run left it."""
+
+    datasetid: str
+    types: dict[str, str]
+    row_count: int
+
+
+def columns_by_dataset(columns: DataFrame, most_columns: int) -> Schemas:
+    """Fetch distinct rows of `datasetid` and `column_name` as schemas, or fail if there are over `most_columns`.
+
+    Without a `column_type`, columns are text.
+    """
     column_type = "column_type" if "column_type" in columns.columns else F.lit("string")
-    listed = collect_at_most(columns.select("datasetid", "column_name", column_type), MOST_COLUMNS, "columns")
+    listed = collect_at_most(columns.select("datasetid", "column_name", column_type), most_columns, "columns")
     schemas: dict[str, dict[str, str]] = defaultdict(dict)
     for dataset, name, sql_type in sorted(listed):
         schemas[dataset][name] = sql_type
     return schemas
 
 
+def stored_tables(warehouse: Warehouse, datasets: Iterable[str]) -> list[StoredTable]:
+    """Describe the tables that exist for some datasets."""
+
+    def described(dataset: str) -> StoredTable:
+        rows = warehouse.files(table_name(dataset)).read()
+        types = {field.metadata.get(_OWN_NAME, field.name): declared_type(field) for field in rows.schema}
+        return StoredTable(dataset, types, rows.count())
+
+    return for_each(warehouse.spark, [name for name in datasets if warehouse.exists(table_name(name))], described)
+
+
 def create_dataset_tables(warehouse: Warehouse, schemas: Schemas) -> None:
     """Replace each dataset's table by an empty one."""
+    no_records = empty_table(warehouse.spark, {"fields": "map<string, string>"})
+    for_each(warehouse.spark, schemas, lambda dataset: _write(warehouse, dataset, no_records, schemas[dataset], False))
 
-    def create(dataset: str) -> None:
-        types = schemas[dataset]
-        warehouse.create(table_name(dataset), {column: types[name] for name, column in storable_names(types).items()})
 
-    for_each(warehouse.spark, schemas, create)
+def write_dataset_tables(
+    warehouse: Warehouse, records: DataFrame, schemas: Schemas, appended: Collection[str] = ()
+) -> None:
+    """Write each dataset's `records`, with a column for each name in their `fields` maps.
 
-
-def write_dataset_tables(warehouse: Warehouse, records: DataFrame, schemas: Schemas) -> None:
-    """Replace each dataset's table by its `records`, with a column for each name in their `fields` maps."""
+    They replace its table, unless it is one of the `appended`. Either way the table changes at once or not at all.
+    """
     staged = stage(records.select(F.sha1("datasetid").alias("dataset"), "fields"), "dataset")
 
     def write(dataset: str) -> None:
         own_records = staged.where(F.col("dataset") == F.sha1(F.lit(dataset)))
-        columns = (F.col("fields")[name].alias(column) for name, column in storable_names(schemas[dataset]).items())
-        warehouse.replace(table_name(dataset), own_records.select(*columns))
+        _write(warehouse, dataset, own_records, schemas[dataset], dataset in appended)
 
     for_each(warehouse.spark, schemas, write)
+
+
+def _write(warehouse: Warehouse, dataset: str, records: DataFrame, types: Mapping[str, str], appends: bool) -> None:
+    stored = storable_names(sorted(types))
+    rows = records.select(*(F.col("fields")[name].alias(stored[name], metadata={_OWN_NAME: name}) for name in stored))
+    if appends:
+        warehouse.load(table_name(dataset), rows)
+    else:
+        warehouse.replace(table_name(dataset), rows, {column: types[name] for name, column in stored.items()})

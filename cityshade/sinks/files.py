@@ -23,6 +23,10 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a table of one text column as UTF-8 lines."""
-    lines.write.mode("overwrite").text(path)
+def write_lines(lines: DataFrame, path: str, group: str, order: str, text: str) -> None:
+    """Write each group's `text` as UTF-8 lines, in `order`, into a folder `<group>=<value>`.
+
+    A large group is split over several tasks, and so over several numbered files.
+    """
+    ordered = lines.repartitionByRange(group, order).sortWithinPartitions(group, order)
+    ordered.select(group, text).write.partitionBy(group).mode("overwrite").text(path)

@@ -37,7 +37,8 @@ def checked_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     The problem is `broken_quoting`, `too_many_fields` or, for a well-formed line, null.
     """
-    headed = Lookup(headers, "run_id").attach(_filled_lines(lines.where("line_no >= 0")), spread_by=["line_no"])
+    # Lines are trimmed only after the join, so that counting its hot keys need not read their text.
+    headed = _filled_lines(Lookup(headers, "run_id").attach(lines.where("line_no >= 0"), spread_by=["line_no"]))
     problem = F.when(F.isnull("values"), "broken_quoting").when(
         F.array_size("values") > F.array_size("header"), "too_many_fields"
     )

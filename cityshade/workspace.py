@@ -50,14 +50,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Like `materialize`, but as a partitioned table, so that a filter on `partition_by` reads only its share.
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `materialize`, but as a table, so that a query reads only its columns and its share of `partition_by`.
 
     The table's folder is new, and is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.write.partitionBy(partition_by).parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by or None)
     file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -13,7 +13,8 @@ from cityshade.sinks.warehouse import Warehouse, table_name
 from tests.brute import downloads
 from tests.brute.downloads import export_fields, header_name
 from tests.brute.keys import NUMBER, grouped
-from tests.support import assert_rows, part_texts, pick
+from tests.sample_city import Portal
+from tests.support import assert_rows, land, part_texts, pick
 
 REQUIRED = {
     "trees": {"arrondissement"},
@@ -35,16 +36,16 @@ def loads(city):
     ]
 
 
-def test_exports_are_rewritten_with_commas(spark, city, tmp_path):
+def test_exports_are_rewritten_with_commas(spark, city, tmp_path, many_tasks):
     def joined(values):
         return ",".join('"' + v.replace('"', '""') + '"' if set(v) & set(',"\r\n') else v for v in values)
 
     found = downloads.exports(city["export_lines"])
     expected = [(run_id, no, joined(values)) for run_id, export in found.items() for no, values in export.items()]
     assert_rows(exports.bulk_csv_scan(spark, city.folder, str(tmp_path)), expected)
-    written = csv.reader(io.StringIO("".join(part_texts(tmp_path / "exports/comma_separated")), newline=""))
-    lines = [(str(run_id), str(no), *values) for run_id, export in found.items() for no, values in export.items()]
-    assert_rows(map(tuple, written), lines)
+    for run_id, export in found.items():
+        text = "".join(part_texts(tmp_path / f"exports/comma_separated/run_id={run_id}"))
+        assert list(csv.reader(io.StringIO(text, newline=""))) == [export[line_no] for line_no in sorted(export)]
 
     filled = [pick(line, "run_id", "line_no") for line in city["export_lines"] if line["line_text"] not in ("", "\r")]
     malformed = [(run_id, no) for run_id, no in filled if run_id in found and no not in found[run_id]]
@@ -60,14 +61,15 @@ def test_exports_without_a_required_column_are_refused(spark, city, loads):
     assert_rows(exports.require_columns(spark, city.folder), map(row, loads))
 
 
-def test_column_types_fit_every_value(spark, city, loads, tmp_path):
-    def column_type(name, values):
-        if name in ("geom", "geometry"):
-            return "geometry"
-        if values and all(re.fullmatch("[+-]?[0-9]+", value) and -(2**63) <= int(value) < 2**63 for value in values):
-            return "integer"
-        return "float" if all(re.fullmatch(NUMBER, value) for value in values) else "varchar(255)"
+def column_type(name, values):
+    if name in ("geom", "geometry"):
+        return "geometry"
+    if values and all(re.fullmatch("[+-]?[0-9]+", value) and -(2**63) <= int(value) < 2**63 for value in values):
+        return "integer"
+    return "float" if all(re.fullmatch(NUMBER, value) for value in values) else "varchar(255)"
+
 
+def test_column_types_fit_every_value(spark, city, loads, tmp_path):
     report, expected = exports.create_typed_table(spark, city.folder, str(tmp_path)), []
     for dataset, own in grouped(loads, "datasetid").items():
         types = []
@@ -95,3 +97,67 @@ def test_drifting_exports_leave_what_loading_them_in_turn_would(spark, city, loa
         stored = Warehouse(spark, f"{tmp_path}/loaded").read(table_name(dataset))
         assert_rows(stored, [tuple(record[name] or None for name in sorted(names)) for record in table])
     assert_rows(log, expected)
+
+
+def deliver(folder, *lines_of_exports):
+    """Land some made-up exports of the tree dataset, in time order."""
+    portal = Portal()
+    for lines in lines_of_exports:
+        portal.run("trees", 1, None).export(*lines)
+    return land(folder, fetch_runs=portal.runs, export_lines=portal.lines)
+
+
+def test_drift_is_judged_against_the_table_of_an_earlier_run(spark, tmp_path):
+    def load(name, *lines):
+        return exports.load_with_drift(spark, deliver(tmp_path / name, lines), str(tmp_path)).first()[2:]
+
+    warehouse = Warehouse(spark, f"{tmp_path}/loaded")
+    assert load("first", "a;A", "1;2") == ("create", [], [], 1, 1)
+    assert load("second", "A;a", "4;3") == ("append", [], [], 1, 2)
+    assert_rows(warehouse.read("trees"), [("2", "1"), ("4", "3")])
+    assert load("third", "a;b", "5;") == ("recreate", ["b"], ["A"], 1, 1)
+    assert_rows(warehouse.read("trees"), [("5", None)])
+
+
+def test_too_many_columns_are_an_error_whose_bound_can_be_raised(spark, tmp_path):
+    folder = deliver(tmp_path, ["a;b;c"])
+    with pytest.raises(ValueError, match="more than 2 columns"):
+        exports.create_typed_table(spark, folder, most_columns=2)
+    assert exports.create_typed_table(spark, folder, most_columns=3).count() == 3
+
+
+def test_typed_loads_leave_what_loading_them_in_turn_would(spark, city, loads, tmp_path):
+    log, expected = exports.load_into_existing_tables(spark, city.folder, str(tmp_path)), []
+    warehouse, convert = exports.typed_tables(spark, str(tmp_path)), {"integer": int, "float": float}
+    for dataset, own in grouped(loads, "datasetid").items():
+        types, table = {}, []
+        for load in own:
+            values = {name: [row[name] for row in load["records"] if row[name]] for name in sorted(load["names"])}
+            inferred, misfits = {name: column_type(name, texts) for name, texts in values.items()}, []
+            lengths = [len(text) for name in values if inferred[name] != "geometry" for text in values[name]]
+            if not REQUIRED.get(dataset, set()) <= set(values) or max(lengths, default=0) > 255:
+                action = "refused"
+            elif set(types) != set(values):
+                action, types, table = "recreate" if types else "create", inferred, load["records"]
+            else:
+                numbers = [name for name in values if values[name] and types[name] in convert]
+                misfits = [name for name in numbers if inferred[name] not in ("integer", types[name])]
+                action, table = ("misfit", table) if misfits else ("append", table + load["records"])
+            expected.append((load["run_id"], dataset, action, misfits, len(table)))
+        assert warehouse.exists(table_name(dataset)) == bool(types)
+        if types:
+            rows = [[convert.get(types[name], str)(row[name]) if row[name] else None for name in types] for row in table]
+            assert_rows(warehouse.read(table_name(dataset)), rows)
+    assert_rows(log, expected)
+
+
+def test_typed_loads_go_on_from_the_stored_rows_and_types(spark, tmp_path):
+    earlier = Warehouse(spark, f"{tmp_path}/typed", "earlier_session")
+    earlier.replace("trees", spark.sql("SELECT 1L AS id, 0.5D AS height, 'x' AS arrondissement"))
+    header = "arrondissement;id;height"
+    given = [header, "7;+2;3", ";;"], [header, "y;2.5;tall"], [header, f"{'z' * 256};4;4"], ["id", "5"], [header, "w;;1e1"]
+    log = exports.load_into_existing_tables(spark, deliver(tmp_path / "new", *given), str(tmp_path))
+    outcomes = [("append", [], 3), ("misfit", ["height", "id"], 3), *[("refused", [], 3)] * 2, ("append", [], 4)]
+    assert [row[2:] for row in sorted(log.collect())] == outcomes
+    stored = exports.typed_tables(spark, str(tmp_path)).read("trees")
+    assert_rows(stored, [(1, 0.5, "x"), (2, 3.0, "7"), (None, None, None), (None, 10.0, "w")])
