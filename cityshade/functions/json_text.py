@@ -9,6 +9,28 @@ from cityshade.functions.numbers import DECIMAL
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 
+# Spark's parsers write numbers back in their own spelling, unless they are plain whole numbers. The others cross the
+# parser as strings that start with this character, which Unicode sets aside for a program's own use.
+_MARK = "\ufdd0"
+_FRAGILE_NUMBER = (
+    r"(?:-?+(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|-0|NaN|-?+Infinity)(?=\s*+[,\]}])"
+)
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:{_JSON_STRING}|[^"\w.+-]++|(?!{_FRAGILE_NUMBER})[\w.+-]++)*+)({_FRAGILE_NUMBER})'
+
+
+def with_numbers_kept(text: Column) -> Column:
+    """JSON text made ready for parsing, such that `as_written` gives its numbers back exactly as they were spelled."""
+    return F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}$2"')
+
+
+def as_written(value: Column) -> Column:
+    """Undo `with_numbers_kept` in a value that was parsed as text, be it one number or nested JSON."""
+    return (
+        F.when(~value.contains(_MARK), value)
+        .when(value.startswith(_MARK), F.substr(value, F.lit(2)))
+        .otherwise(F.regexp_replace(value, f'"{_MARK}([^"]*+)"', "$1"))
+    )
+
 
 def strict_json(text: Column, sql_type: str) -> Column:
     """The value of a text that is exactly one JSON value of the given type; otherwise null.
@@ -41,9 +63,7 @@ def geometry_members(geojson: Column) -> Column:
 
     def as_text(geometry: Column) -> Column:
         coordinates = geometry["coordinates"]
-        # Spark puts quotes around non-finite numbers when it writes JSON.
-        written = F.regexp_replace(F.to_json(coordinates), '"(NaN|-?Infinity)"', "$1")
-        text = F.when(~F.is_variant_null(coordinates), written)
-        return F.struct(geometry["type"].alias("type"), text.alias("coordinates"))
+        text = F.when(~F.is_variant_null(coordinates), bind(F.to_json(coordinates), as_written))
+        return F.struct(as_written(geometry["type"]).alias("type"), text.alias("coordinates"))
 
-    return bind(strict_json(geojson, "struct<type: string, coordinates: variant>"), as_text)
+    return bind(strict_json(with_numbers_kept(geojson), "struct<type: string, coordinates: variant>"), as_text)

@@ -1,7 +1,6 @@
 """Ingest: from landed pages and exports to raw tables. Malformed export lines go to a quarantine table."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +9,11 @@ from cityshade.functions.json_text import number_count
 from cityshade.plans import flatten, ingest, revisions
 from cityshade.plans.ingest import Downloads
 from cityshade.schemas import DATASET_FIELDS, quoted
-from cityshade.sinks.datasets import columns_by_dataset, write_dataset_tables
+from cityshade.sinks.datasets import MOST_COLUMNS, columns_by_dataset, write_dataset_tables
 from cityshade.sinks.versioned import VersionedTable, replace_table
 from cityshade.sinks.warehouse import Warehouse
 from cityshade.sources.tables import read_table, read_tables
-from cityshade.workspace import for_each, materialize, output_folder, stage
+from cityshade.workspace import for_each, materialize, output_folder
 
 _TREE_SUMMARY = ("arrondissement", "genre", "circonferenceencm", "hauteurenm")
 
@@ -30,25 +29,35 @@ def raw_table(spark: SparkSession, output_dir: str, dataset: str) -> VersionedTa
 
 
 def complete_or_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each run whether its pages are complete or its export has to replace them. Writes nothing."""
-    return ingest.assess_runs(read_downloads(spark, data_dir)).drop("started_at")
+    """Tell for each run whether its pages are complete or its export has to replace them. Changes no table."""
+    return ingest.assess_runs(ingest.parse_downloads(read_downloads(spark, data_dir))).drop("started_at")
 
 
-def ingest_datasets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the five raw tables by the records of each feed's current run, and report on every run."""
-    return _ingest(spark, read_downloads(spark, data_dir), output_folder(spark, output_dir), list(DATASET_FIELDS))
+def ingest_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_columns: int = MOST_COLUMNS
+) -> DataFrame:
+    """Replace the five raw tables by the records of each feed's current run, and report on every run.
+
+    Every member of a record gets a dotted column. More than `most_columns` undeclared ones are an error.
+    """
+    downloads = read_downloads(spark, data_dir)
+    return _ingest(spark, downloads, output_folder(spark, output_dir), list(DATASET_FIELDS), most_columns)
 
 
-def ingest_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_columns: int = MOST_COLUMNS
+) -> DataFrame:
     """Replace the raw tree table from each tree feed's current run, and return its main columns."""
     fields = ("idbase", "arrondissement", "adresse", "genre", "circonferenceencm", "hauteurenm", "lon", "lat")
-    return _ingest_one(spark, data_dir, output_dir, "trees", fields)
+    return _ingest_one(spark, data_dir, output_dir, "trees", fields, most_columns)
 
 
-def ingest_green_spaces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_green_spaces(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_columns: int = MOST_COLUMNS
+) -> DataFrame:
     """Replace the raw green-space table, keeping coordinates of any depth, and return its main columns."""
     fields = ("nsq_espace_vert", "nom_ev", "adresse_codepostal", "geom_type", "geom_coordinates")
-    spaces = _ingest_one(spark, data_dir, output_dir, "green_spaces", fields)
+    spaces = _ingest_one(spark, data_dir, output_dir, "green_spaces", fields, most_columns)
     return spaces.withColumn("number_count", number_count(F.col("geom_coordinates")))
 
 
@@ -57,12 +66,17 @@ def record_pages_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.record_overview(read_table(spark, data_dir, "record_pages"))
 
 
-def flatten_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one flat table per dataset from paged records of unknown schema, and list the columns found."""
+def flatten_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, most_columns: int = MOST_COLUMNS
+) -> DataFrame:
+    """Write one flat table per dataset from paged records of unknown schema, and list the columns found.
+
+    More than `most_columns` columns, over all datasets, are an error.
+    """
     flat = flatten.flat_records(read_table(spark, data_dir, "record_pages"))
     report = materialize(flatten.column_report(flat))
     warehouse = Warehouse(spark, f"{output_folder(spark, output_dir)}/flat")
-    write_dataset_tables(warehouse, flatten.as_fields(flat), columns_by_dataset(report))
+    write_dataset_tables(warehouse, flatten.as_fields(flat), columns_by_dataset(report, most_columns))
     return report
 
 
@@ -89,28 +103,37 @@ def tree_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.snapshot_changes(read_downloads(spark, data_dir))
 
 
-def _ingest(spark: SparkSession, downloads: Downloads, output_dir: str, datasets: Sequence[str]) -> DataFrame:
-    runs = ingest.with_current_flag(ingest.assess_runs(downloads))
+def _ingest(
+    spark: SparkSession, downloads: Downloads, output_dir: str, datasets: Sequence[str], most_columns: int
+) -> DataFrame:
+    parsed = ingest.parse_downloads(downloads)
+    runs = ingest.with_current_flag(ingest.assess_runs(parsed))
     current = runs.where(F.col("is_current") & F.col("datasetid").isin(*datasets))
-    records, malformed = ingest.read_runs(downloads, current.selectExpr("run_id", "source", "datasetid AS dataset"))
-    if len(datasets) > 1:
-        # Pages are parsed once for all datasets; each raw table then reads only its own share.
-        records = stage(records, "dataset")
-
-    def write_raw(dataset: str) -> None:
-        own_records = records.where(F.col("dataset") == dataset)
-        raw_table(spark, output_dir, dataset).replace(ingest.raw_table(own_records, dataset))
-
-    quarantine = f"{output_dir}/quarantine/{datasets[0] if len(datasets) == 1 else 'all'}_lines"
-    writes = [partial(write_raw, dataset) for dataset in datasets] + [partial(replace_table, malformed, quarantine)]
-    for_each(spark, writes, lambda write: write())
+
+    def write_raw_tables() -> None:
+        chosen = ingest.read_runs(parsed, current.selectExpr("run_id", "source", "datasetid AS dataset"))
+        records = ingest.with_undeclared(chosen)
+        found = records.selectExpr("dataset AS datasetid", "explode_outer(map_keys(undeclared)) AS column_name")
+        undeclared = columns_by_dataset(found.dropna().distinct(), most_columns)
+
+        def write(dataset: str) -> None:
+            rows = ingest.raw_table(records.where(F.col("dataset") == dataset), dataset, undeclared[dataset])
+            raw_table(spark, output_dir, dataset).replace(rows)
+
+        for_each(spark, datasets, write)
+
+    def write_quarantine() -> None:
+        name = datasets[0] if len(datasets) == 1 else "all"
+        replace_table(ingest.quarantined_lines(parsed, current), f"{output_dir}/quarantine/{name}_lines")
+
+    for_each(spark, (write_raw_tables, write_quarantine), lambda write: write())
     return runs
 
 
 def _ingest_one(
-    spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str, fields: Sequence[str]
+    spark: SparkSession, data_dir: str, output_dir: str | None, dataset: str, fields: Sequence[str], most_columns: int
 ) -> DataFrame:
     output_dir = output_folder(spark, output_dir)
-    _ingest(spark, read_downloads(spark, data_dir).of_dataset(dataset), output_dir, [dataset])
+    _ingest(spark, read_downloads(spark, data_dir).of_dataset(dataset), output_dir, [dataset], most_columns)
     stored = raw_table(spark, output_dir, dataset).read()
     return stored.select("run_id", "source", *(F.col(quoted(ingest.raw_column(name))).alias(name) for name in fields))

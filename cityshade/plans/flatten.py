@@ -4,33 +4,40 @@ A record is parsed as a VARIANT and becomes a list of entries with dotted names.
 pass until none is left, so there is no limit on depth and no schema inference.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.functions.binding import bind
+from cityshade.functions.json_text import as_written
 from cityshade.operators.relational import keep_parsed, with_parsed
 from cityshade.sources import pages
 from cityshade.workspace import materialize, spread
 
-# Portal records are three levels deep, so one pass is usually enough.
-LEVELS_PER_PASS = 3
+# The members of portal records are two levels deep, so one pass is usually enough.
+LEVELS_PER_PASS = 2
 
 
 def flat_records(responses: DataFrame) -> DataFrame:
-    """One row for each paged record that names its `datasetid`, with its leaves as `entries`.
+    """One row for each paged record that names its `datasetid`, with its leaves as `entries`; see `flattened`."""
+    kept = pages.first_responses(pages.readable_responses(responses, pages.parse_members))
+    records = spread(kept).select(F.explode("records").alias("members"))
+    named = keep_parsed(records, "datasetid", as_written(F.col("members")["datasetid"].cast("string")))
+    with pages.repeated_members_allowed(responses.sparkSession):
+        return flattened(named.select("datasetid", F.map_entries("members").alias("entries")))
+
+
+def flattened(records: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Replace each row's `entries`, pairs of a `key` and a VARIANT `value`, by their leaves.
 
-    An entry has a dotted `name`, a `text` that is null for JSON null, and an `is_list` flag. Lists stay JSON text.
+    A leaf has a dotted `name`, a `text` that is null for JSON null, and an `is_list` flag. Lists stay JSON text. Of a
+    member named twice the last counts. A member `a.b` and a member `b` of `a` get one name, and only one counts.
     """
-    # By default a record that names a member twice is no VARIANT, and would be lost. This way the last one counts.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    kept = pages.first_responses(pages.readable_responses(responses, pages.record_texts))
-    records = spread(kept).select(F.explode(F.transform("records", F.try_parse_json)).alias("record"))
-    named = keep_parsed(records, "datasetid", F.try_variant_get("record", "$.datasetid", "string"))
-    whole_record = _entry(F.lit(None).cast("string"), F.col("record"))
-    flat = _flattened(named.select("datasetid", F.array(whole_record).alias("entries")))
-    # A member called `a.b` and a member `b` of `a` get the same name. The first one counts.
+    tops = F.transform(F.reverse("entries"), lambda member: _entry(member["key"], member["value"]))
+    flat = _opened_fully(records.withColumn("entries", tops), store)
     firsts = F.filter("entries", lambda entry, i: F.array_position("names", entry["name"]) == i + 1)
-    return with_parsed(flat, "names", F.col("entries.name")).select("datasetid", firsts.alias("entries"))
+    return with_parsed(flat, "names", F.col("entries.name")).withColumn("entries", firsts).select(*records.columns)
 
 
 def column_report(flat: DataFrame) -> DataFrame:
@@ -50,14 +57,14 @@ def as_fields(flat: DataFrame) -> DataFrame:
     return flat.select("datasetid", F.map_from_arrays("entries.name", "entries.text").alias("fields"))
 
 
-def _flattened(records: DataFrame) -> DataFrame:
+def _opened_fully(records: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     entries = F.col("entries")
     for _ in range(LEVELS_PER_PASS):
         entries = F.flatten(F.transform(entries, _opened))
     is_nested = F.exists("entries", lambda entry: F.isnotnull(entry["members"]))
-    opened = materialize(records.withColumn("entries", entries).withColumn("is_nested", is_nested))
+    opened = store(records.withColumn("entries", entries).withColumn("is_nested", is_nested))
     nested, flat = opened.where("is_nested"), opened.where("NOT is_nested")
-    return flat if nested.isEmpty() else flat.union(_flattened(nested))
+    return flat if nested.isEmpty() else flat.union(_opened_fully(nested, store))
 
 
 def _opened(entry: Column) -> Column:
@@ -71,7 +78,7 @@ def _entry(name: Column, value: Column) -> Column:
     """An object keeps its `members` until it is opened. Any other value is turned into text at once."""
 
     def described(members: Column) -> Column:
-        text = F.when(F.isnull(members), value.cast("string"))
+        text = F.when(F.isnull(members), bind(value.cast("string"), as_written))
         is_list = F.isnotnull(value.try_cast("array<variant>"))
         return F.struct(name.alias("name"), text.alias("text"), is_list.alias("is_list"), members.alias("members"))
 

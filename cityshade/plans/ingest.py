@@ -2,10 +2,11 @@
 
 A feed is downloaded whole, in runs. A run may have landed as pages, as a bulk export, as both or as neither. Pages
 are used only if they are provably complete. Otherwise the export replaces them; the two are never mixed.
+
+Each body and line is parsed once, into a staged table. Counts, records and the quarantine all come from there.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 
 from cityshade.functions.json_text import geometry_members
 from cityshade.functions.numbers import parse_double, parse_integer
-from cityshade.functions.text import empty_as_null, stripped
+from cityshade.functions.text import empty_as_null, stripped, word_array
+from cityshade.operators.columns import storable_names
 from cityshade.operators.lookup import Lookup
-from cityshade.operators.relational import union_batches
+from cityshade.operators.relational import union_batches, with_parsed
 from cityshade.operators.sequences import Sequences, max_before
+from cityshade.plans.flatten import flattened
 from cityshade.schemas import DATASET_FIELDS, ENVELOPE
 from cityshade.sources import exports, pages
-from cityshade.workspace import materialize, spread
+from cityshade.workspace import for_each, materialize, spread, stage
 
 # The portal does not page reliably through a tree feed with more records than this.
 MOST_PAGED_TREES = 9000
@@ -27,8 +30,7 @@ MOST_PAGED_TREES = 9000
 _GEOMETRY_FIELDS = {"geom_type": "geom.type", "geom_coordinates": "geom.coordinates"}
 
 
-@dataclass
-class Downloads:
+class Downloads(NamedTuple):
     """The three tables in which downloads land."""
 
     runs: DataFrame
@@ -36,20 +38,20 @@ class Downloads:
     lines: DataFrame
 
     def of_dataset(self, dataset: str) -> "Downloads":
-        """The same downloads, with only the runs of one dataset."""
-        return Downloads(self.runs.where(F.col("datasetid") == dataset), self.pages, self.lines)
-
-    @cached_property
-    def page_sizes(self) -> DataFrame:
-        """Which response counts for each page, and its size. A quick pass over the bodies finds this out once."""
-        return materialize(pages.page_sizes(self.pages))
+        """The same downloads, with only the runs of one dataset and their pages."""
+        runs = self.runs.where(F.col("datasetid") == dataset)
+        own_pages = Lookup(runs.select("run_id"), "run_id").attach(self.pages, ["page_id"], "left_semi")
+        return Downloads(runs, own_pages, self.lines)
 
 
-class RunContents(NamedTuple):
-    """The records of some runs, and the export lines that could not be read as records."""
+class ParsedDownloads(NamedTuple):
+    """The runs, and what their pages and exports hold."""
 
-    records: DataFrame
-    malformed_lines: DataFrame
+    runs: DataFrame
+    # A row for each record of each response. A response without any has one row, whose `record_no` is null.
+    paged: DataFrame
+    # A row for each line of each export, with its `fields` or its `problem`.
+    lines: DataFrame
 
 
 def record_overview(responses: DataFrame) -> DataFrame:
@@ -66,18 +68,20 @@ def record_overview(responses: DataFrame) -> DataFrame:
     )
 
 
-def export_lines_of(downloads: Downloads, runs: DataFrame) -> DataFrame:
-    """The checked export lines of some runs, each with its run's columns."""
-    headers = exports.with_names(exports.export_headers(downloads.lines), stripped)
-    return exports.checked_lines(downloads.lines, headers.join(runs, "run_id"))
+def parse_downloads(downloads: Downloads) -> ParsedDownloads:
+    """Parse and stage the pages and the export lines, side by side."""
+    spark = downloads.runs.sparkSession
+    with pages.repeated_members_allowed(spark):
+        staged = for_each(spark, (_parsed_pages, _parsed_lines), lambda parse: stage(parse(downloads)))
+    return ParsedDownloads(downloads.runs, *staged)
 
 
-def assess_runs(downloads: Downloads) -> DataFrame:
+def assess_runs(parsed: ParsedDownloads) -> DataFrame:
     """Give each run a `verdict` on its pages, the `source` to read it from and that source's `record_count`."""
-    paged = downloads.page_sizes.groupBy("run_id").agg(
+    paged = _page_sizes(parsed).groupBy("run_id").agg(
         F.sum("record_count").alias("paged_count"), F.bool_or(F.isnull("record_count")).alias("has_failed_page")
     )
-    exported = exports.data_line_counts(export_lines_of(downloads, downloads.runs.select("run_id")))
+    exported = exports.data_line_counts(parsed.lines)
     paged_count = F.zeroifnull("paged_count")
     verdict = (
         F.when(F.isnull("nhits"), "no_total")
@@ -88,7 +92,7 @@ def assess_runs(downloads: Downloads) -> DataFrame:
     )
     is_complete = verdict == "complete"
     return (
-        downloads.runs.join(paged, "run_id", "left")
+        parsed.runs.join(paged, "run_id", "left")
         .join(exported, "run_id", "left")
         .select(
             "run_id",
@@ -115,19 +119,48 @@ def with_current_flag(assessed: DataFrame) -> DataFrame:
     return materialize(flagged.withColumn("is_current", F.isnotnull("current_id")).drop("current_id", "started_at"))
 
 
-def read_runs(downloads: Downloads, runs: DataFrame) -> RunContents:
-    """Read each of some runs from its `source`. Records have the columns of `runs` and a `fields` map.
+def read_runs(parsed: ParsedDownloads, runs: DataFrame) -> DataFrame:
+    """The records of some runs, each from its `source`, with the columns of `runs`, `fields` and `others`.
 
-    Exports have no envelope, so it is null on their records.
+    `fields` is a map of texts. `others` lists what a paged record has beside its envelope and plain fields. Exports
+    have neither that nor an envelope, so these are null on their records.
     """
-    # A large run makes a hot key only in this join of short rows, which adaptive execution splits. The bodies are
-    # then picked by their unique id, so each is parsed once and parsed records are never shuffled.
-    wanted = downloads.page_sizes.select("run_id", "page_id").join(runs.where("source = 'pages'"), "run_id")
-    own_pages = Lookup(wanted, "page_id").attach(spread(downloads.pages.drop("run_id")), ["page_id"])
-    own_lines = export_lines_of(downloads, runs.where("source = 'export'"))
-    paged = pages.unpack_records(pages.readable_responses(own_pages)).select(*runs.columns, *ENVELOPE, "fields")
-    exported = own_lines.where(exports.is_data_line()).select(*runs.columns, exports.line_fields().alias("fields"))
-    return RunContents(union_batches([paged, exported]), exports.malformed_lines(own_lines))
+    # A large run makes a hot key only in this join of short rows, which adaptive execution splits.
+    own_pages = _page_sizes(parsed).select("run_id", "page_id").join(runs.where("source = 'pages'"), "run_id")
+    whole_export = {"source": F.lit("export"), "page_id": F.lit(0).cast("bigint")}
+    wanted = own_pages.unionByName(runs.where("source = 'export'").withColumns(whole_export))
+    paged = parsed.paged.where(F.isnotnull("record_no")).withColumn("source", F.lit("pages"))
+    exported = parsed.lines.where(exports.is_data_line()).selectExpr("run_id", "line_no AS record_no", "fields")
+    records = union_batches([paged, exported.withColumns(whole_export)])
+    chosen = Lookup(wanted, "run_id", "source", "page_id").attach(records, ["record_no"])
+    return chosen.select(*runs.columns, *ENVELOPE, "fields", "others")
+
+
+def quarantined_lines(parsed: ParsedDownloads, runs: DataFrame) -> DataFrame:
+    """The malformed lines of those of some runs that are read from their export."""
+    exported = Lookup(runs.where("source = 'export'").select("run_id"), "run_id")
+    return exported.attach(exports.malformed_lines(parsed.lines), ["line_no"], "left_semi")
+
+
+def with_undeclared(records: DataFrame) -> DataFrame:
+    """Stage records by `dataset`, and add all leaves that it does not declare as `undeclared`, a map by dotted name."""
+    listed = records.withColumn("entries", F.coalesce("others", F.array())).withColumn("opened", F.col("entries.key"))
+    flat = flattened(listed.drop("others"), lambda rows: stage(rows, "dataset"))
+    declared = F.coalesce(
+        *(F.when(F.col("dataset") == name, word_array(map(raw_column, own))) for name, own in DATASET_FIELDS.items())
+    )
+
+    def leaf(name: Column, text: Column) -> Column:
+        return F.struct(name.alias("name"), text.alias("text"))
+
+    def is_new(field: Column) -> Column:
+        is_geometry = (field["name"] == "fields.geom") & F.array_contains(declared, raw_column("geom_type"))
+        return ~is_geometry & ~F.array_contains(F.concat("opened", "entries.name"), field["name"])
+
+    plain = F.transform(F.map_entries("fields"), lambda own: leaf(F.concat(F.lit("fields."), own["key"]), own["value"]))
+    leaves = F.concat(F.filter(plain, is_new), F.transform("entries", lambda own: leaf(own["name"], own["text"])))
+    undeclared = F.filter(leaves, lambda own: ~F.array_contains(declared, own["name"]))
+    return flat.withColumn("undeclared", F.map_from_entries(undeclared)).drop("entries", "opened")
 
 
 def typed_records(records: DataFrame, dataset: str) -> DataFrame:
@@ -152,17 +185,12 @@ def raw_column(field: str) -> str:
     return f"fields.{_GEOMETRY_FIELDS.get(field, field)}"
 
 
-def raw_table(records: DataFrame, dataset: str) -> DataFrame:
-    """A dataset's records as its raw table: declared fields as typed, dotted columns, the rest in `other_fields`."""
-    declared = DATASET_FIELDS[dataset]
-    members = sorted({raw_column(name).split(".")[1] for name in declared})
-    return typed_records(records, dataset).select(
-        "run_id",
-        "source",
-        *ENVELOPE,
-        *(F.col(name).alias(raw_column(name)) for name in declared),
-        F.map_filter("fields", lambda name, _: ~name.isin(members)).alias("other_fields"),
-    )
+def raw_table(records: DataFrame, dataset: str, undeclared: Iterable[str]) -> DataFrame:
+    """A dataset's records as its raw table: a dotted column for each field, typed if declared and else as text."""
+    columns = {name: F.col(name) for name in ("run_id", "source", *ENVELOPE)}
+    columns |= {raw_column(name): F.col(name) for name in DATASET_FIELDS[dataset]}
+    columns |= {stored: F.col("undeclared")[name] for name, stored in storable_names(undeclared, columns).items()}
+    return typed_records(records, dataset).select(*(value.alias(name) for name, value in columns.items()))
 
 
 def offset_gaps(spans: DataFrame) -> DataFrame:
@@ -190,3 +218,46 @@ def missing_ranges(runs: DataFrame, responses: DataFrame) -> DataFrame:
     return offset_gaps(ends.unionByName(spans.where("start < nhits").drop("nhits"))).selectExpr(
         "run_id", "first_offset", "last_offset", "last_offset - first_offset + 1 AS missing_count", "datasetid"
     )
+
+
+def _parsed_pages(downloads: Downloads) -> DataFrame:
+    def is_other(member: Column) -> Column:
+        is_opened = (member["key"] == "fields") & (F.isnotnull("fields") | F.is_variant_null(member["value"]))
+        return ~member["key"].isin(*ENVELOPE) & ~is_opened
+
+    def as_field(member: Column) -> Column:
+        return member.withField("key", F.concat(F.lit("fields."), member["key"]))
+
+    records = F.when(F.col("http_status") == pages.HTTP_OK, pages.parse_members(F.col("body")))
+    page = [*pages.PAGE_KEY, "page_id"]
+    responses = with_parsed(spread(downloads.pages), "records", records)
+    counted = responses.withColumn("record_count", F.array_size("records"))
+    listed = counted.select(*page, "record_count", F.posexplode_outer("records").alias("record_no", "members"))
+    members = F.col("members")
+    fields = F.map_entries(members["fields"].try_cast("map<string, variant>"))
+    objects = F.filter(fields, lambda field: F.isnotnull(field["value"].try_cast("map<string, variant>")))
+    may_nest = F.exists(F.map_values("fields"), lambda text: text.startswith("{"))
+    nested = F.when(may_nest, F.transform(objects, as_field)).otherwise(F.array())
+    return listed.withColumn("fields", members["fields"].try_cast("map<string, string>")).select(
+        *page,
+        "record_count",
+        "record_no",
+        *pages.envelope_of(members),
+        pages.texts_as_written(F.col("fields")).alias("fields"),
+        F.concat(F.filter(F.map_entries(members), is_other), nested).alias("others"),
+    )
+
+
+def _parsed_lines(downloads: Downloads) -> DataFrame:
+    headers = exports.with_names(exports.export_headers(downloads.lines), stripped)
+    return exports.checked_lines(spread(downloads.lines), headers.join(downloads.runs, "run_id", "left_semi")).select(
+        "run_id",
+        "line_no",
+        "problem",
+        F.when(F.isnotnull("problem"), F.col("line_text")).alias("line_text"),
+        F.when(exports.is_data_line(), exports.line_fields()).alias("fields"),
+    )
+
+
+def _page_sizes(parsed: ParsedDownloads) -> DataFrame:
+    return pages.counted_responses(parsed.paged.where("record_no IS NULL OR record_no = 0"))

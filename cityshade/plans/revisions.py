@@ -11,7 +11,7 @@ from cityshade.functions.text import category
 from cityshade.operators.districts import DISTRICT
 from cityshade.operators.relational import greatest_per_key, union_batches
 from cityshade.operators.sequences import Sequences, max_before, min_after, sum_before
-from cityshade.plans.ingest import Downloads, assess_runs, read_runs, typed_records
+from cityshade.plans.ingest import Downloads, assess_runs, parse_downloads, read_runs, typed_records
 from cityshade.schemas import DATASET_FIELDS
 from cityshade.sources.pages import page_records
 
@@ -100,9 +100,9 @@ def merged_trees(trees: DataFrame, responses: DataFrame) -> DataFrame:
 
 def snapshot_changes(downloads: Downloads) -> DataFrame:
     """The trees that were added, removed or changed between each download of a tree feed and the one before."""
-    downloads = downloads.of_dataset("trees")
+    parsed = parse_downloads(downloads.of_dataset("trees"))
     order = ["started_at", "run_id"]
-    usable = assess_runs(downloads).where("source != 'none'").select("feed_id", "source", *order)
+    usable = assess_runs(parsed).where("source != 'none'").select("feed_id", "source", *order)
     snapshots = Sequences.of(usable, "feed_id", order).with_running(
         previous=max_before(F.struct(*order)), following=min_after(F.struct(*order))
     )
@@ -111,8 +111,7 @@ def snapshot_changes(downloads: Downloads) -> DataFrame:
         struct(run_id, previous.run_id AS previous_run_id, true AS is_new),
         struct(following.run_id AS run_id, run_id AS previous_run_id, false AS is_new)) AS roles"""
     runs = snapshots.rows.where("previous IS NOT NULL OR following IS NOT NULL")
-    contents = read_runs(downloads, runs.selectExpr("run_id", "source", "feed_id", roles))
-    records = typed_records(contents.records, "trees")
+    records = typed_records(read_runs(parsed, runs.selectExpr("run_id", "source", "feed_id", roles)), "trees")
 
     tree = ["run_id", "idbase", "feed_id", "previous_run_id"]
     change_kind = """CASE

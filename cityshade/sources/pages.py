@@ -5,28 +5,26 @@ have been requested several times; the readable response with the lowest `page_i
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityshade.functions.json_text import strict_json
+from cityshade.functions.binding import bind
+from cityshade.functions.json_text import as_written, strict_json, with_numbers_kept
 from cityshade.operators.relational import keep_parsed, with_parsed
 from cityshade.schemas import ENVELOPE, ddl
-from cityshade.workspace import spread
+from cityshade.workspace import setting, spread
 
 PAGE_KEY = ("run_id", "page_start")
 HTTP_OK = 200
 
 _FIELDS = "map<string, string>"
+_MEMBERS = "map<string, variant>"
 _ENVELOPE = f"struct<{ddl(ENVELOPE)}>"
 _RECORD = f"struct<{ddl(ENVELOPE)}, fields {_FIELDS}>"
 
 
-def record_texts(body: Column) -> Column:
-    """The JSON text of each record in a body; null if the body is unreadable."""
-    return _records_as(body, "string")
-
-
 def parse_records(body: Column) -> Column:
     """A body's records, each with its envelope and its `fields` as a map of texts; null if the body is unreadable.
 
@@ -37,13 +35,39 @@ def parse_records(body: Column) -> Column:
         envelope_only = strict_json(text, _ENVELOPE).withField("fields", F.lit(None).cast(_FIELDS))
         return F.coalesce(strict_json(text, _RECORD), envelope_only)
 
-    return F.coalesce(_records_as(body, _RECORD), F.transform(record_texts(body), salvage))
+    def restored(record: Column) -> Column:
+        return F.struct(*envelope_of(record), texts_as_written(record["fields"]).alias("fields"))
+
+    return F.transform(_records_as(body, _RECORD, salvage), restored)
 
 
 def parse_envelopes(body: Column) -> Column:
     """Like `parse_records`, but faster, because it skips over the fields."""
-    one_by_one = F.transform(record_texts(body), lambda text: strict_json(text, _ENVELOPE))
-    return F.coalesce(_records_as(body, _ENVELOPE), one_by_one)
+    envelopes = _records_as(body, _ENVELOPE, lambda text: strict_json(text, _ENVELOPE))
+    return F.transform(envelopes, lambda record: F.struct(*envelope_of(record)))
+
+
+def parse_members(body: Column) -> Column:
+    """A body's records, each as a map of all its members to VARIANT values, whose text is to be read `as_written`.
+
+    Run it inside `repeated_members_allowed`.
+    """
+    return _records_as(body, _MEMBERS, lambda text: strict_json(text, _MEMBERS))
+
+
+def repeated_members_allowed(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default an object that names a member twice is no VARIANT, and would be lost. Here the last one counts."""
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def envelope_of(record: Column) -> list[Column]:
+    """The envelope of a parsed record, as written."""
+    return [as_written(record[name].cast("string")).alias(name) for name in ENVELOPE]
+
+
+def texts_as_written(texts: Column) -> Column:
+    """A parsed map of texts, with each number in its own spelling."""
+    return F.transform_values(texts, lambda _, text: as_written(text))
 
 
 def readable_responses(pages: DataFrame, parse: Callable[[Column], Column] = parse_records) -> DataFrame:
@@ -72,13 +96,24 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def page_sizes(pages: DataFrame) -> DataFrame:
     """For every requested page, the `page_id` and `record_count` of the response that counts; null without one."""
-    size = F.when(F.col("http_status") == HTTP_OK, F.array_size(parse_envelopes(F.col("body"))))
+    size = F.when(F.col("http_status") == HTTP_OK, F.array_size(_listed(F.col("body"), "string")))
+    return counted_responses(with_parsed(spread(pages), "record_count", size))
+
+
+def counted_responses(sized: DataFrame) -> DataFrame:
+    """Like `page_sizes`, for responses whose `record_count` is known, or null if they are unreadable."""
     readable_id = F.when(F.isnotnull("record_count"), F.col("page_id"))
-    sized = with_parsed(spread(pages), "record_count", size)
     return sized.groupBy(*PAGE_KEY).agg(
         F.min(readable_id).alias("page_id"), F.min_by("record_count", readable_id).alias("record_count")
     )
 
 
-def _records_as(body: Column, record_type: str) -> Column:
+def _records_as(body: Column, record_type: str, salvage: Callable[[Column], Column]) -> Column:
+    def parsed(text: Column) -> Column:
+        return F.coalesce(_listed(text, record_type), F.transform(_listed(text, "string"), salvage))
+
+    return bind(with_numbers_kept(body), parsed)
+
+
+def _listed(body: Column, record_type: str) -> Column:
     return strict_json(body, f"struct<records: array<{record_type}>>")["records"]

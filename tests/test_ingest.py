@@ -11,6 +11,7 @@ from cityshade.sinks.versioned import VersionedTable
 from cityshade.sinks.warehouse import Warehouse, table_name
 from tests.brute import downloads
 from tests.brute.keys import distinct, grouped
+from tests.sample_city import Portal
 from tests.support import assert_rows, land, pick, rows_of
 
 TREE_SUMMARY = ("arrondissement", "genre", "circonferenceencm", "hauteurenm")
@@ -54,7 +55,7 @@ def test_raw_tables_hold_the_records_of_the_current_runs(spark, city, runs, tmp_
         assert_rows(stored.select("run_id", *(f"`fields.{name}`" for name in fields)), expected)
 
 
-def test_trees_are_typed_alike_from_pages_and_exports(spark, city, runs, tmp_path):
+def test_trees_are_typed_alike_from_pages_and_exports(spark, city, runs, tmp_path, large_lookups):
     trees = ingest.ingest_trees(spark, city.folder, str(tmp_path))
     assert_rows(trees, [pick(record, *trees.columns) for record in current_records(runs, "trees")])
 
@@ -103,6 +104,30 @@ def test_flattening_keeps_a_record_whose_names_collide(spark, sample, tmp_path):
     body = '{"records": [{"datasetid": "d", "a": null, "a": [1], "b.c": 1, "b": {"c": 2}}]}'
     report = ingest.flatten_records(spark, land(tmp_path, record_pages=[sample["record_pages"][0] | {"body": body}]))
     assert_rows(report, [("d", "datasetid", 1, 1, 0), ("d", "a", 1, 1, 1), ("d", "b.c", 1, 1, 0)])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_raw_tables_keep_every_member_and_the_spelling_of_numbers(spark, tmp_path):
+    coordinates = '["NaN",NaN,1e400,-0,2.50,{"x":1.10},"3.0]"]'
+    geom = f'{{"coordinates": {coordinates}, "bbox": [1.0]}}'
+    fields = f'{{"nom_ev": 12.50, "adresse_codepostal":1e2 , "geom": {geom}, "extra": {{"a": {{"b": {{"c": 0.10}}}}}}}}'
+    record = f'{{"recordid": 1.10, "fields": {fields}, "geometry": {{"type": "Point"}}, "Source": true}}'
+    portal = Portal().run("green_spaces", 1, 1).response(0, f'{{"records": [{record}]}}')
+    line = '12.50;1e2;"{}";today'.format(geom.replace('"', '""'))
+    portal.run("green_spaces", 2, None).export("nom_ev;adresse_codepostal;geom;date de releve", line)
+    folder = land(tmp_path, fetch_runs=portal.runs, record_pages=portal.pages, export_lines=portal.lines)
+
+    spaces = ingest.ingest_green_spaces(spark, folder, folder)
+    assert [row[3:] for row in rows_of(spaces)] == [("12.50", "1e2", None, coordinates, 4)] * 2
+    assert ingest.record_pages_scan(spark, folder).first().recordid == "1.10"
+    stored = ingest.raw_table(spark, folder, "green_spaces").read().orderBy("run_id").toArrow().to_pydict()
+    assert dict(list(stored.items())[-5:]) == {
+        "Source_": ["true", None],
+        "fields.date de releve": [None, "today"],
+        "fields.extra.a.b.c": ["0.10", None],
+        "fields.geom.bbox": ["[1.0]", None],
+        "geometry.type": ["Point", None],
+    }
 
 
 def test_missing_ranges_are_the_offsets_that_no_page_holds(spark, city, records):

@@ -6,7 +6,8 @@ import pytest
 
 from cityshade import workspace
 from cityshade.cli import find_jobs
-from cityshade.plans import geometry, indicators
+from cityshade.jobs.ingest import read_downloads
+from cityshade.plans import geometry, indicators, ingest
 
 JVM_ONLY_JOBS = [
     "dashboard_kpis",
@@ -75,3 +76,20 @@ def test_placing_trees_shuffles_them_once(spark, sample, plan_of):
 @pytest.mark.parametrize("name", ["tree_audit_sample", "largest_green_spaces"])
 def test_top_rows_are_cut_before_they_are_shuffled_by_district(spark, sample, plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(find_jobs()[name](spark, sample.folder)))
+
+
+def test_ingest_reads_and_parses_each_body_and_line_once(spark, sample, plan_of, large_lookups, monkeypatch):
+    staged = {}
+
+    def recorded(rows):
+        staged["pages" if "page_id" in rows.columns else "lines"] = rows
+        return workspace.stage(rows)
+
+    monkeypatch.setattr(ingest, "stage", recorded)
+    parsed = ingest.parse_downloads(read_downloads(spark, sample.folder))
+    pages, lines = plan_of(staged["pages"]), plan_of(staged["lines"])
+    assert not shuffles(pages) and sum("from_json" in line for line in pages.splitlines()) == 1
+    assert len(re.findall("ReadSchema.*line_text", lines)) == sum("split(" in line for line in lines.splitlines()) == 1
+    runs = ingest.assess_runs(parsed)
+    later = runs, ingest.read_runs(parsed, runs.select("run_id", "source")), ingest.quarantined_lines(parsed, runs)
+    assert not [path for rows in later for path in rows.inputFiles() if re.search("record_pages|export_lines", path)]
