@@ -1,57 +1,60 @@
 """The dashboard's figures, chart series and downloads, and comparisons of the districts.
 
-If `data_dir` is an output folder with published tables, these jobs read those. Otherwise they compute the indicators
-from the raw tables in it.
+These jobs compute the indicators from the raw tables in `data_dir`. With `from_published`, `data_dir` is an output
+folder and they read its published tables; one that was never accepted is then an error.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityshade.jobs.indicators import compute
-from cityshade.jobs.publish import has_published, published, published_rows
+from cityshade.jobs.publish import published
 from cityshade.operators.columns import published_types
 from cityshade.operators.districts import DISTRICT
 from cityshade.plans import dashboard, scorecard
 from cityshade.plans.indicators import AIR_QUALITY, COOLING_SPACES, GREEN_SPACES, TREE_DENSITY, Indicator
 from cityshade.schemas import ddl
 from cityshade.sinks.files import write_csv, write_json
-from cityshade.workspace import for_each, output_folder
+from cityshade.workspace import for_each, new_folder, output_folder
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Compute the five headline figures."""
-    return dashboard.kpis(*_indicators(spark, data_dir, AIR_QUALITY, GREEN_SPACES, TREE_DENSITY, COOLING_SPACES))
+    shown = AIR_QUALITY, GREEN_SPACES, TREE_DENSITY, COOLING_SPACES
+    return dashboard.kpis(*_indicators(spark, data_dir, from_published, *shown))
 
 
-def green_spaces_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def green_spaces_series(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Give the green area of each district that has any, for the bar chart."""
-    return dashboard.green_series(*_indicators(spark, data_dir, GREEN_SPACES))
+    return dashboard.green_series(*_indicators(spark, data_dir, from_published, GREEN_SPACES))
 
 
-def tree_density_vs_green(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_density_vs_green(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Set each district's tree density beside its green area, for the scatter chart."""
-    return dashboard.density_against_green(*_indicators(spark, data_dir, GREEN_SPACES, TREE_DENSITY))
+    return dashboard.density_against_green(*_indicators(spark, data_dir, from_published, GREEN_SPACES, TREE_DENSITY))
 
 
-def cooling_spaces_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def cooling_spaces_series(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Give the cooling spaces of each district that has any, for the radar chart."""
-    return dashboard.cooling_series(*_indicators(spark, data_dir, COOLING_SPACES))
+    return dashboard.cooling_series(*_indicators(spark, data_dir, from_published, COOLING_SPACES))
 
 
-def air_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_quality_trend(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Give the yearly air-quality index in time order, with the overall mean, for the line chart."""
-    return dashboard.air_trend(*_indicators(spark, data_dir, AIR_QUALITY))
+    return dashboard.air_trend(*_indicators(spark, data_dir, from_published, AIR_QUALITY))
 
 
-def top_district(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_district(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Find the district with the most cooling spaces."""
-    return dashboard.top_district(*_indicators(spark, data_dir, COOLING_SPACES))
+    return dashboard.top_district(*_indicators(spark, data_dir, from_published, COOLING_SPACES))
 
 
-def air_quality_json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def air_quality_json_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_published: bool = False
+) -> DataFrame:
     """Export the air-quality table as JSON records, and return them as read back, each with its number of members."""
     path = f"{output_folder(spark, output_dir)}/exports/air_quality.json"
-    write_json(*_indicators(spark, data_dir, AIR_QUALITY), path)
+    write_json(*_indicators(spark, data_dir, from_published, AIR_QUALITY), path)
     records = spark.read.text(path).select(
         F.from_json("value", ddl(AIR_QUALITY.columns)).alias("record"),
         F.array_size(F.json_object_keys("value")).alias("member_count"),
@@ -59,11 +62,12 @@ def air_quality_json_export(spark: SparkSession, data_dir: str, output_dir: str
     return records.select("record.*", "member_count")
 
 
-def green_spaces_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def green_spaces_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, from_published: bool = False
+) -> DataFrame:
     """Export the published green areas above 0 as one ordered CSV file, and return its lines as read back."""
-    output_dir = output_folder(spark, output_dir)
-    path = f"{output_dir}/exports/green_spaces.csv"
-    series = dashboard.green_series(table_scan(spark, data_dir, output_dir))
+    path = f"{output_folder(spark, output_dir)}/exports/green_spaces.csv"
+    series = dashboard.green_series(table_scan(spark, data_dir, from_published))
     # There is a row per district at most, so one task can write the file and one row can hold it.
     write_csv(series.coalesce(1), path)
     lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
@@ -71,28 +75,27 @@ def green_spaces_csv_export(spark: SparkSession, data_dir: str, output_dir: str
     return lines.where("line_no > 0 AND line != ''").select("line_no", values.alias("row")).select("line_no", "row.*")
 
 
-def table_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read each district's green area from the catalog, after publishing it if `data_dir` has only raw tables."""
-    if has_published(spark, data_dir):
-        warehouse = published(spark, data_dir)
-    else:
-        warehouse = published(spark, output_folder(spark, output_dir))
+def table_scan(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
+    """Read each district's green area from the catalog. From raw tables, it goes through a database of its own."""
+    warehouse = published(spark, data_dir if from_published else new_folder(spark, "private"))
+    if not from_published:
         rows = compute(GREEN_SPACES, spark, data_dir)
         warehouse.replace(GREEN_SPACES.table, rows, published_types(rows))
     return warehouse.read(GREEN_SPACES.table, DISTRICT, "area_km2")
 
 
-def district_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_scorecard(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Put the indicators side by side and rank the districts on each."""
-    return scorecard.scorecard(*_indicators(spark, data_dir, TREE_DENSITY, GREEN_SPACES, COOLING_SPACES))
+    ranked = TREE_DENSITY, GREEN_SPACES, COOLING_SPACES
+    return scorecard.scorecard(*_indicators(spark, data_dir, from_published, *ranked))
 
 
-def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_correlations(spark: SparkSession, data_dir: str, from_published: bool = False) -> DataFrame:
     """Test whether green area, tree density and cooling spaces go together across the districts."""
-    return scorecard.correlations(district_scorecard(spark, data_dir))
+    return scorecard.correlations(district_scorecard(spark, data_dir, from_published))
 
 
-def _indicators(spark: SparkSession, data_dir: str, *indicators: Indicator) -> list[DataFrame]:
-    if has_published(spark, data_dir):
-        return [published_rows(published(spark, data_dir), indicator) for indicator in indicators]
+def _indicators(spark: SparkSession, data_dir: str, from_published: bool, *indicators: Indicator) -> list[DataFrame]:
+    if from_published:
+        return [published(spark, data_dir).read(indicator.table) for indicator in indicators]
     return for_each(spark, indicators, lambda indicator: compute(indicator, spark, data_dir))

@@ -22,7 +22,7 @@ from cityshade.sources.tables import has_table, read_table
 from cityshade.workspace import for_each, output_folder
 
 
-def read_raw(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, dataset: str, splittable: bool = False) -> DataFrame:
     """A dataset's raw rows from `raw_<dataset>.parquet`, or else from the `.json` or `.csv` of that name.
 
     Input that lacks a column which the indicator needs is refused.
@@ -30,7 +30,7 @@ def read_raw(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     table = f"raw_{dataset}"
     if has_table(spark, folder, table):
         return indicator_input(read_table(spark, folder, table, declared=False), dataset)
-    return indicator_input(read_json_or_csv(spark, f"{folder}/{table}"), dataset)
+    return indicator_input(read_json_or_csv(spark, f"{folder}/{table}", splittable), dataset)
 
 
 def compute(indicator: Indicator, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,15 +53,21 @@ def process_all(spark: SparkSession, raw: Mapping[str, DataFrame], output_dir: s
     for_each(spark, INDICATORS, process)
 
 
-def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_all_raw(spark: SparkSession, folder: str, splittable: bool = False) -> dict[str, DataFrame]:
     """The raw rows of every dataset. A missing file or column fails here, before anything is written."""
-    return dict(zip(DATASET_FIELDS, for_each(spark, DATASET_FIELDS, lambda dataset: read_raw(spark, folder, dataset))))
+    tables = for_each(spark, DATASET_FIELDS, lambda dataset: read_raw(spark, folder, dataset, splittable))
+    return dict(zip(DATASET_FIELDS, tables))
 
 
-def process_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole transform stage, and describe the five processed files as read back."""
+def process_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, splittable: bool = False
+) -> DataFrame:
+    """Run the whole transform stage, and describe the five processed files as read back.
+
+    With `splittable`, many tasks share each raw CSV file, and a record that spans lines stops the job.
+    """
     output_dir = output_folder(spark, output_dir)
-    process_all(spark, read_all_raw(spark, data_dir), output_dir)
+    process_all(spark, read_all_raw(spark, data_dir, splittable), output_dir)
 
     def describe(indicator: Indicator) -> DataFrame:
         rows = read_csv(spark, indicator.path(output_dir))

@@ -14,7 +14,7 @@ from cityshade.schemas import DATASET_FIELDS
 from cityshade.sinks.warehouse import Warehouse, empty_table
 from cityshade.sources.files import indicator_input, read_padded_csv, with_types
 from cityshade.sources.tables import read_table
-from cityshade.workspace import for_each, matching_paths, materialize, output_folder, spread
+from cityshade.workspace import for_each, materialize, output_folder, spread
 
 
 def published(spark: SparkSession, output_dir: str, database: str | None = None) -> Warehouse:
@@ -22,12 +22,6 @@ def published(spark: SparkSession, output_dir: str, database: str | None = None)
     return Warehouse(spark, f"{output_dir}/published", database)
 
 
-def has_published(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds published indicator tables."""
-    tables = ",".join(indicator.table for indicator in INDICATORS)
-    return bool(matching_paths(spark, f"{folder}/published/{{{tables}}}"))
-
-
 def published_rows(warehouse: Warehouse, indicator: Indicator) -> DataFrame:
     """A published table's rows; none if it has never been accepted."""
     if warehouse.exists(indicator.table):
@@ -91,11 +85,15 @@ def publish_processed(
 
 
 def publish_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
-    """Transform the raw tables and publish the result, and report on each of the five tables."""
+    """Transform the raw tables as `process_indicators` does, publish the result, and report on each table."""
     output_dir = output_folder(spark, output_dir)
-    process_all(spark, read_all_raw(spark, data_dir), output_dir)
+    process_all(spark, read_all_raw(spark, data_dir, splittable), output_dir)
     return publish_processed(spark, output_dir, output_dir, database)
 
 

@@ -22,15 +22,19 @@ _CSV_OPTIONS = {
 # Only numbers are ever inferred. Times stay text as delivered, because revisions are ordered by that text.
 _BY_HEADER = {"enforceSchema": False, "preferDate": False, "timestampFormat": "'no'", "timestampNTZFormat": "'no'"}
 
+# Each line must be a whole record. Spark counts a line's fields only if it parses them all.
+_SPLITTABLE = {"multiLine": False, "mode": "FAILFAST", "columnPruning": False}
 
-def read_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, splittable: bool = False, **options: str | bool) -> DataFrame:
     """Read UTF-8 CSV by its header, as text or, with `inferSchema`, with numbers as numbers.
 
     Byte-order marks, CRLF, blank lines and line breaks inside quotes are all accepted. Files of one folder must
-    agree in their header. Each file is read by one task; `multiLine=False` lets Spark split a large file whose
-    values hold no line breaks.
+    agree in their header. Each file is read by one task, unless it is `splittable`. Then a line that is not a whole
+    record, as after a line break inside quotes, is an error.
     """
-    return clean_headers(spark.read.options(**(_CSV_OPTIONS | _BY_HEADER | options)).csv(path))
+    options = _CSV_OPTIONS | _BY_HEADER | (_SPLITTABLE if splittable else {}) | options
+    return clean_headers(spark.read.options(**options).csv(path))
 
 
 def read_padded_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -43,11 +47,11 @@ def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
 
 
-def read_json_or_csv(spark: SparkSession, stem: str) -> DataFrame:
+def read_json_or_csv(spark: SparkSession, stem: str, splittable: bool = False) -> DataFrame:
     """Read the array of records in `<stem>.json`, or `<stem>.csv` only if there is no such file."""
     path = f"{stem}.json"
     if not matching_paths(spark, path):
-        return read_csv(spark, f"{stem}.csv")
+        return read_csv(spark, f"{stem}.csv", splittable)
     reader = spark.read.options(multiLine=True, mode="FAILFAST")
     return reader.schema(_with_text_leaves(reader.json(path).schema)).json(path)
 

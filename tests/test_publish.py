@@ -116,7 +116,7 @@ def test_full_refresh_takes_downloads_to_the_dashboard(spark, city, tmp_path):
     totals = [int(measure_sum(indicator, rows[indicator.table])) for indicator in (TREE_DENSITY, COOLING_SPACES)]
     expected = sum(map(has_sound_keys, rows.values())), *totals, *duckdb_rows(raw, "dashboard_kpis")[1][0]
     assert_rows(publish.full_refresh(spark, city.folder, str(tmp_path)), [expected])
-    assert_rows(dashboard.dashboard_kpis(spark, str(tmp_path)), [expected[3:]])
+    assert_rows(dashboard.dashboard_kpis(spark, str(tmp_path), from_published=True), [expected[3:]])
 
 
 def test_a_repeated_district_gets_two_tables_refused_on_every_refresh(spark, sample, tmp_path):
@@ -127,6 +127,15 @@ def test_a_repeated_district_gets_two_tables_refused_on_every_refresh(spark, sam
     first = publish.full_refresh(spark, folder, folder).first()
     assert (first.tables_published, first.tree_total, first.avg_tree_density) == (3, 0, 0)
     assert_rows(publish.full_refresh(spark, folder, folder), [first])
+    with pytest.raises(FileNotFoundError, match="tree_density"):
+        dashboard.dashboard_kpis(spark, folder, from_published=True)
+
+
+def test_an_export_into_the_data_folder_changes_no_other_answer(spark, sample, tmp_path):
+    folder = land(tmp_path, **{name: sample[name] for name in ("raw_green_spaces", "raw_cooling_spaces")})
+    dashboard.green_spaces_csv_export(spark, folder, folder)
+    assert not (tmp_path / "published").exists()
+    assert_rows(dashboard.top_district(spark, folder), duckdb_rows(sample, "top_district")[1])
 
 
 def test_batches_load_whole_or_not_at_all(spark, city):

@@ -130,6 +130,31 @@ def test_a_new_catalog_finds_the_tables_in_the_folder(spark, tmp_path):
     assert_rows(Warehouse(spark, str(tmp_path), "another_session").read("names"), [(1, "a")])
 
 
+def test_a_failed_append_leaves_the_former_rows_and_types_outlive_the_session(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create("names", {"id": "bigint", "name": "varchar(3)"})
+    warehouse.load("names", table_of(spark, (1, "a")))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(versioned, "touch", lambda *_: 1 / 0)
+        warehouse.load("names", table_of(spark, (2, "b")))
+    later = Warehouse(spark, str(tmp_path), "later_session")
+    with pytest.raises(PySparkException, match="length"):
+        later.load("names", table_of(spark, (3, "too long")))
+    later.load("names", table_of(spark, (4, "d")))
+    assert_rows(later.read("names"), [(1, "a"), (4, "d")])
+
+
+def test_a_splittable_csv_is_shared_by_tasks_and_fails_on_a_broken_record(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "4000")
+    (tmp_path / "whole.csv").write_text(f"{MARK}a,b\r\n\r\n" + "".join(f'{i},"x, y"\r\n' for i in range(2000)))
+    rows = read_csv(spark, str(tmp_path / "whole.csv"), splittable=True).withColumn("task", F.spark_partition_id())
+    found = rows.collect()
+    assert [row[:2] for row in found] == [(str(i), "x, y") for i in range(2000)] and found[-1].task > 3
+    (tmp_path / "broken.csv").write_text('a,b\n1,"x\ny"\n')
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv(spark, str(tmp_path / "broken.csv"), splittable=True).select("a").collect()
+
+
 def test_labels_from_data_become_distinct_safe_names():
     names = [table_name(label) for label in ("trees", "Trees", "../trees", "", "é")]
     assert names[0] == "trees"
