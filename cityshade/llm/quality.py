@@ -28,10 +28,14 @@ BYTE_KINDS = (
 )
 _IS_KIND = np.array([[chr(code) in kind for kind in BYTE_KINDS] for code in range(256)], float)
 
-# Beside those shares: word count, word length, and the shares of short, stuttered and distinct words.
+# Beside those shares: word count, word length, and the shares of short, stuttered and repeated words.
 STATISTICS = len(BYTE_KINDS) + 5
 SHORT_WORD_BYTES = 3
 
+# Statistics count this many more, unremarkable words, so that chance does not make a short text look extreme.
+NEUTRAL_WORDS = 10
+NEUTRAL_WORD_BYTES = 5
+
 # Keeps a covariance invertible when all examples agree in some statistic.
 VARIANCE_FLOOR = 1e-4
 
@@ -116,18 +120,19 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     owners = np.repeat(np.arange(len(texts)), counts)
     # With its text's number in the high bits, a word equals only words of that text, and sorts among them.
     tagged = owners << 40 | (words.hashes() >> 24).view(np.int64)
+    padded, padding = counts + NEUTRAL_WORDS, NEUTRAL_WORDS * NEUTRAL_WORD_BYTES
 
     def word_share(is_member: np.ndarray) -> np.ndarray:
-        return _log_odds(np.bincount(owners[is_member], minlength=len(texts)), counts)
+        return _log_odds(np.bincount(owners[is_member], minlength=len(texts)), padded)
 
     return np.column_stack(
         [
-            _log_odds(np.array(histograms) @ _IS_KIND, np.diff(words.offsets)[:, None]),
-            np.log1p(counts),
-            np.log((np.bincount(owners, lengths, len(texts)) + 1) / (counts + 1)),
+            _log_odds(np.array(histograms) @ _IS_KIND, np.diff(words.offsets)[:, None] + padding),
+            np.log(padded),
+            np.log((np.bincount(owners, lengths, len(texts)) + padding) / padded),
             word_share(lengths <= SHORT_WORD_BYTES),
             word_share(np.diff(tagged, prepend=-1) == 0),
-            word_share(np.diff(np.sort(tagged), prepend=-1) != 0),
+            word_share(np.diff(np.sort(tagged), prepend=-1) == 0),
         ]
     )
 
