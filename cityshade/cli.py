@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,22 +19,23 @@ SHOWN_CHARACTERS = 60
 _CONVERTERS = {int: int, float: float, datetime.date: datetime.date.fromisoformat}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `cityshade.jobs` whose parameters start with `spark, data_dir`, by name."""
+def find_jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function whose parameters start with `spark, data_dir`, in some modules or in `cityshade.jobs`."""
+    listed = (importlib.import_module(own.name) for own in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."))
     found = {}
-    for module in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            is_own = function.__module__ == module.name and not name.startswith("_")
+    for module in modules or listed:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
             if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 found[name] = function
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """One subcommand for each job, with an option for each of its further parameters."""
     parser = argparse.ArgumentParser(prog="cityshade", description="Run a job on a folder of input tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(*modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -49,9 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(*modules).parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     result = job(build_session(), **options)
     if save:
