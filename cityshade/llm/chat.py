@@ -1,7 +1,8 @@
 """Turning conversations into training text with a loss mask, with built-in Spark functions only.
 
-A template declares the markers, the roles to learn from, and a finite-state machine over roles. Conversations are
-brought together in one shuffle; all else is array expressions on a single row.
+A template declares the markers, the roles to learn from, and a finite-state machine over roles. A long conversation
+is handled in parts. The machine runs over each part from every state, so that the parts' results can be chained
+without bringing their turns together. The texts are shuffled once.
 """
 
 import re
@@ -22,10 +23,12 @@ DIALOGUE = {
     "answered": {"user": "asked"},
 }
 
+TURNS_PER_PART = 10_000
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is written as `opening`, role, `separator`, text and `closing`, with `gap` between turns.
+    """A turn is written as `opening`, role, `separator`, text and `closing`, and then `gap`.
 
     Inside roles and texts, `escape` is doubled and is put after the first character of each marker, so that no text
     can pose as another turn. `transitions` maps a state and a role to the next state.
@@ -67,33 +70,29 @@ class ChatTemplate:
         return F.regexp_replace(text, f"(?s){re.escape(self.escape)}(.)", "$1")
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text`, giving one row for each conversation.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = TURNS_PER_PART
+) -> DataFrame:
+    """Format rows of `conv_id`, `turn`, `role` and `text`, giving a row for each `part` of a conversation.
 
-    It has `segments` of `text` and `loss`, which add up to `formatted`. `first_violation` is the position, from 0, of
-    the first turn that the machine does not allow, or null. `is_valid` says that there is none and that the machine
-    ends in an accepting state. Invalid conversations are formatted too, so that the caller decides about them.
+    A part spans `turns_per_part` turn numbers, or with None the whole conversation. It has `segments` of `text` and
+    `loss`, which add up to `formatted`. Two columns describe the whole conversation: `first_violation`, the position
+    from 0 of the first turn that the machine does not allow, and `is_valid`, which says that there is none and that
+    the machine ends in an accepting state. Invalid conversations are formatted too; the caller decides about them.
 
-    Turns go by `turn`, null last, and ties by role and text. Null roles and texts are empty. Repeated rows are all
-    written. Rows without an id form one conversation. Other columns are ignored; an empty table gives an empty one.
-    Like a document, a formatted conversation is a single value and must fit in one.
+    Turns and parts go by number, null last, and ties by role and text. Null roles and texts are empty. Repeated rows
+    are all written. Rows without an id form one conversation. Other columns are ignored. No rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    row = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", role, text).alias("row")
+    place = F.isnull("turn").alias("is_unnumbered"), "turn"
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
+    written = turns.select("conv_id", part.alias("part"), F.struct(*place, role, text).alias("row"))
+    verdicts = _verdicts(turns.select("conv_id", part.alias("part"), F.struct(*place, role).alias("row")), template)
     # Nothing shrinks by being gathered early, so the rows are shuffled as they are.
-    gathered = turns.select("conv_id", row).repartition("conv_id").groupBy("conv_id")
-    conversations = gathered.agg(F.sort_array(F.collect_list("row")).alias("turns")).select(
-        "conv_id",
-        F.flatten(F.transform("turns", lambda turn, position: _segments(turn, position, template))).alias("segments"),
-        _run_machine(F.col("turns.role"), template).alias("machine"),
-    )
-    state = F.col("machine.state")
-    return conversations.select(
-        "conv_id",
-        "segments",
-        F.array_join("segments.text", "").alias("formatted"),
-        F.coalesce(state.isin(*template.accepting), F.lit(False)).alias("is_valid"),
-        F.when(state.isNull(), F.col("machine.allowed")).alias("first_violation"),
+    together = written.unionByName(verdicts, allowMissingColumns=True).repartition("conv_id", "part")
+    parts = together.groupBy("conv_id", "part").agg(_in_order("row").alias("turns"), F.max("verdict").alias("verdict"))
+    return parts.withColumn("segments", F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))).select(
+        "conv_id", "part", "segments", F.array_join("segments.text", "").alias("formatted"), "verdict.*"
     )
 
 
@@ -114,28 +113,54 @@ def learned_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> C
     return template.unescaped(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
 
 
-def _run_machine(roles: Column, template: ChatTemplate) -> Column:
-    """The last `state`, which is null after a violation, and the number of turns `allowed` until then."""
+def _verdicts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The `verdict` on a whole conversation, for each of its parts."""
+    targets = (state for moves in template.transitions.values() for state in moves.values())
+    states = F.lit(sorted({template.start, *targets}))
+    runs = F.transform(states, lambda state: _run(F.col("turns.role"), state, template))
+    parts = turns.groupBy("conv_id", "part").agg(_in_order("row").alias("turns"))
+    summaries = parts.select("conv_id", F.struct(F.isnull("part"), "part", runs.alias("runs")).alias("summary"))
+
+    def chained(machine: Column, summary: Column) -> Column:
+        onward = F.get(summary["runs"], F.array_position(states, machine["state"]).cast("int") - 1)
+        return _machine(onward["state"], machine["allowed"] + F.coalesce(onward["allowed"], F.lit(0)))
+
+    ended = summaries.groupBy("conv_id").agg(_in_order("summary").alias("parts"))
+    ended = ended.withColumn("end", F.aggregate("parts", _machine(F.lit(template.start), F.lit(0)), chained))
+    verdict = F.struct(
+        F.coalesce(F.col("end.state").isin(*template.accepting), F.lit(False)).alias("is_valid"),
+        F.when(F.isnull("end.state"), F.col("end.allowed")).alias("first_violation"),
+    )
+    return ended.select("conv_id", F.explode("parts.part").alias("part"), verdict.alias("verdict"))
+
 
+def _run(roles: Column, start: Column, template: ChatTemplate) -> Column:
     def table(entries: Mapping) -> Column:
         cells = [table(cell) if isinstance(cell, Mapping) else F.lit(cell) for pair in entries.items() for cell in pair]
         return F.create_map(*cells)
 
     def step(machine: Column, role: Column) -> Column:
         state = F.try_element_at(F.try_element_at(table(template.transitions), machine["state"]), role)
-        return F.struct(state.alias("state"), (machine["allowed"] + state.isNotNull().cast("int")).alias("allowed"))
+        return _machine(state, machine["allowed"] + state.isNotNull().cast("int"))
+
+    return F.aggregate(roles, _machine(start, F.lit(0)), step)
+
+
+def _machine(state: Column, allowed: Column) -> Column:
+    """A state, which is null after a violation, and the number of turns allowed until then."""
+    return F.struct(state, allowed).cast("struct<state: string, allowed: bigint>")
+
 
-    # The cast declares that the state may become null.
-    start = F.struct(F.lit(template.start), F.lit(0)).cast("struct<state: string, allowed: int>")
-    return F.aggregate(roles, start, step)
+def _in_order(name: str) -> Column:
+    return F.sort_array(F.collect_list(name))
 
 
-def _segments(turn: Column, position: Column, template: ChatTemplate) -> Column:
+def _segments(turn: Column, template: ChatTemplate) -> Column:
     learned = turn["role"].isin(*template.learned_roles)
-    opening = F.when(position == 0, template.opening).otherwise(template.gap + template.opening)
-    parts = [
-        (F.concat(opening, template.escaped(turn["role"]), F.lit(template.separator)), F.lit(False)),
+    pieces = [
+        (F.concat(F.lit(template.opening), template.escaped(turn["role"]), F.lit(template.separator)), F.lit(False)),
         (template.escaped(turn["text"]), learned),
         (F.lit(template.closing), learned & F.lit(template.learn_closing)),
+        (F.lit(template.gap), F.lit(False)),
     ]
-    return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in parts))
+    return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in pieces))

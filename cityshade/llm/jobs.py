@@ -53,8 +53,11 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_audit(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations and read them back, giving digests that show that no turn or learned text was altered."""
-    read_back = format_conversations(turns, template).withColumns(
+    """Format conversations and read them back, giving digests that show that no turn or learned text was altered.
+
+    SHA-256 cannot be put together from parts, so here each conversation has to fit in one value.
+    """
+    read_back = format_conversations(turns, template, turns_per_part=None).withColumns(
         {"turns": parsed_turns(F.col("formatted"), template), "learned": learned_text(F.col("segments"), template)}
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
