@@ -9,16 +9,20 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityshade.operators.relational import greatest_per_key, union_batches
-from cityshade.workspace import matching_paths, touch
+from cityshade.workspace import bytes_in, matching_paths, touch
 
 MARKER = "_COMMITTED"
 
-# Upserts are merged when the table is read. After this many, the next one writes the merged table.
-UPSERTS_PER_SNAPSHOT = 16
+# Upserts are merged when the table is read. After this many, the next one writes them merged.
+UPSERTS_PER_MERGE = 16
+
+# Upserted rows are stored in the order of a hash bucket of their keys, so that a look-up of few keys skips the rest.
+BUCKETS = 1 << 16
+_BUCKET = "_bucket"
 
 
 class _Version(NamedTuple):
@@ -50,20 +54,24 @@ class VersionedTable:
     ) -> DataFrame:
         """The table as it is, or as it was `before` a version.
 
-        To have less to merge, ask only for the keys that occur in `matching`, or only for some `columns` beside them.
+        To read less, ask only for the keys that occur in the stored table `matching`, or only for some `columns`.
         """
         versions = self._live_versions(before)
         if not versions:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
         if not self.keys:
             return self.spark.read.parquet(*(version.folder for version in versions))
-        reader = self.spark.read.schema(self.spark.read.parquet(versions[0].folder).schema)
-        rows = union_batches(reader.parquet(v.folder).withColumn("_version", F.lit(v.number)) for v in versions)
+        rows = self._stacked(versions)
+        if matching is not None and _BUCKET in rows.columns:
+            buckets = matching.agg(F.collect_set(self._bucket())).first()[0]
+            # More buckets than this touch nearly every page of the files anyway.
+            if len(buckets) < BUCKETS // 16:
+                rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
         if columns:
             rows = rows.select(*self.keys, *columns, "_version")
         if matching is not None:
             rows = rows.join(matching.select(*self.keys), self.keys, "left_semi")
-        return (rows if len(versions) == 1 else greatest_per_key(rows, self.keys, ["_version"])).drop("_version")
+        return (rows if len(versions) == 1 else self._latest(rows)).drop("_version", _BUCKET)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
@@ -77,12 +85,33 @@ class VersionedTable:
         """Insert `rows`, one per key, over any rows with the same keys, and return them as stored."""
         earlier = self._live_versions(before=version)
         if not earlier:
-            return self.replace(rows, version)
-        stored = self._commit(rows, version, "changes")
-        if len(earlier) > UPSERTS_PER_SNAPSHOT:
-            self.replace(self.read(before=version + 1), version)
+            return self._commit_by_bucket(rows, version, "snapshot")
+        stored = self._commit_by_bucket(rows, version, "changes")
+        if len(earlier) > UPSERTS_PER_MERGE:
+            self._merge(version)
         return stored
 
+    def _merge(self, version: int) -> None:
+        """Merge the changes with each other, or with the snapshot once rewriting them again and again costs more."""
+        live = self._live_versions(before=version + 1)
+        snapshot, *changes = (bytes_in(self.spark, written.folder) for written in live)
+        kind, merged = ("snapshot", live) if sum(changes) ** 2 >= snapshot * sum(changes[1:]) else ("merged", live[1:])
+        self._commit_by_bucket(self._latest(self._stacked(merged)).drop("_version"), version, kind)
+
+    def _stacked(self, versions: Sequence[_Version]) -> DataFrame:
+        reader = self.spark.read.schema(self.spark.read.parquet(versions[0].folder).schema)
+        return union_batches(reader.parquet(v.folder).withColumn("_version", F.lit(v.number)) for v in versions)
+
+    def _latest(self, stacked: DataFrame) -> DataFrame:
+        return greatest_per_key(stacked, self.keys, ["_version"])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS)).cast("int")
+
+    def _commit_by_bucket(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+        ordered = rows.withColumn(_BUCKET, self._bucket()).repartition(_BUCKET).sortWithinPartitions(_BUCKET)
+        return self._commit(ordered, version, kind).drop(_BUCKET)
+
     def _commit(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         folder = f"{self.folder}/v{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
@@ -95,11 +124,14 @@ class VersionedTable:
     def _live_versions(self, before: int | None = None) -> list[_Version]:
         """The latest snapshot and the writes since, oldest first. Of several writes of a version, one is taken."""
         live: dict[int, _Version] = {}
+        wants_changes = True
         for folder in reversed(matching_paths(self.spark, f"{self.folder}/v[0-9]*-*-*")):
             number, kind, _ = folder.rpartition("/v")[2].split("-")
             version = _Version(int(number), kind == "snapshot", folder)
-            if (before is None or version.number < before) and matching_paths(self.spark, f"{folder}/{MARKER}"):
+            is_wanted = (before is None or version.number < before) and (wants_changes or version.is_snapshot)
+            if is_wanted and matching_paths(self.spark, f"{folder}/{MARKER}"):
                 live.setdefault(version.number, version)
+                wants_changes = kind != "merged"
                 if version.is_snapshot:
                     break
         return sorted(live.values())

@@ -8,6 +8,7 @@ from cityshade.plans.ingest import offset_gaps, page_spans
 from cityshade.sinks.versioned import VersionedTable
 from cityshade.sources.pages import PAGE_KEY, first_responses, parse_envelopes, readable_responses, unpack_records
 from cityshade.streaming.runner import start
+from cityshade.workspace import materialize
 
 _BEYOND_ALL_OFFSETS = 2**63 - 1
 
@@ -22,7 +23,8 @@ def start_saving_pages(pages: DataFrame, folder: str, every: str | None = None)
         table = _page_table(responses.sparkSession, folder)
         arrived = first_responses(responses)
         if table.exists(before=batch_id):
-            saved = table.read(before=batch_id, columns=["page_id"]).withColumnRenamed("page_id", "saved_id")
+            arrived = materialize(arrived)
+            saved = table.read(batch_id, matching=arrived, columns=["page_id"]).withColumnRenamed("page_id", "saved_id")
             compared = arrived.join(saved, list(PAGE_KEY), "left")
             arrived = compared.where("saved_id IS NULL OR page_id < saved_id").drop("saved_id")
         table.upsert(arrived, batch_id)

@@ -105,6 +105,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, path = resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file."""
     file_system, path = resolve(spark, location)

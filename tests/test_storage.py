@@ -97,7 +97,7 @@ def test_a_failed_write_leaves_the_former_table(spark, tmp_path):
 
 
 def test_upserts_can_be_replayed_and_are_merged_into_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "UPSERTS_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(versioned, "UPSERTS_PER_MERGE", 1)
     table = VersionedTable(spark, str(tmp_path), ["id"])
     for version in (0, 0, 1, 1, 2, 2, 3):
         table.upsert(table_of(spark, (0, f"v{version}"), (version + 1, "new")), version)
@@ -106,6 +106,22 @@ def test_upserts_can_be_replayed_and_are_merged_into_snapshots(spark, tmp_path,
     assert list(tmp_path.glob("v0000000002-snapshot-*"))
 
 
+def test_small_upserts_neither_scan_nor_rewrite_a_large_table(spark, tmp_path, monkeypatch, settings):
+    monkeypatch.setattr(versioned, "UPSERTS_PER_MERGE", 1)
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(2_000_000).selectExpr("int(id)", "'old' AS name"), 0)
+    for version in (1, 2, 3):
+        table.upsert(table_of(spark, (0, f"v{version}"), (version, "new")), version)
+    assert len(list(tmp_path.glob("v*-snapshot-*"))) == 1
+
+    settings("spark.sql.adaptive.enabled", "false")
+    found = table.read(matching=table_of(spark, (0, ""), (1, ""), (9, "")))
+    assert_rows(found, [(0, "v3"), (1, "new"), (9, "old")])
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 600_000
+
+
 def test_catalog_tables_are_appended_to_by_name_truncated_and_recreated(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's here"))
     warehouse.create("names", {"id": "bigint", "name": "varchar(3)"})
