@@ -146,7 +146,8 @@ def test_typed_loads_leave_what_loading_them_in_turn_would(spark, city, loads, t
             expected.append((load["run_id"], dataset, action, misfits, len(table)))
         assert warehouse.exists(table_name(dataset)) == bool(types)
         if types:
-            rows = [[convert.get(types[name], str)(row[name]) if row[name] else None for name in types] for row in table]
+            casts = {name: convert.get(kind, str) for name, kind in types.items()}
+            rows = [[cast(row[name]) if row[name] else None for name, cast in casts.items()] for row in table]
             assert_rows(warehouse.read(table_name(dataset)), rows)
     assert_rows(log, expected)
 
@@ -155,7 +156,8 @@ def test_typed_loads_go_on_from_the_stored_rows_and_types(spark, tmp_path):
     earlier = Warehouse(spark, f"{tmp_path}/typed", "earlier_session")
     earlier.replace("trees", spark.sql("SELECT 1L AS id, 0.5D AS height, 'x' AS arrondissement"))
     header = "arrondissement;id;height"
-    given = [header, "7;+2;3", ";;"], [header, "y;2.5;tall"], [header, f"{'z' * 256};4;4"], ["id", "5"], [header, "w;;1e1"]
+    given = [[header, "7;+2;3", ";;"], [header, "y;2.5;tall"], [header, f"{'z' * 256};4;4"], ["id", "5"]]
+    given.append([header, "w;;1e1"])
     log = exports.load_into_existing_tables(spark, deliver(tmp_path / "new", *given), str(tmp_path))
     outcomes = [("append", [], 3), ("misfit", ["height", "id"], 3), *[("refused", [], 3)] * 2, ("append", [], 4)]
     assert [row[2:] for row in sorted(log.collect())] == outcomes
