@@ -6,7 +6,7 @@ import numpy as np
 
 
 class KdTree(NamedTuple):
-    """Node `n`, from 1, cuts along `axes[n]` at `cuts[n]` into `2n` and `2n + 1`. Its box is `lows[n]` to `highs[n]`."""
+    """Node `n`, from 1, cuts along `axes[n]` at `cuts[n]` into `2n` and `2n + 1`. It spans `lows[n]` to `highs[n]`."""
 
     axes: np.ndarray
     cuts: np.ndarray
