@@ -172,9 +172,7 @@ def _searched(roles: DataFrame, projection: Projection, k: int, store: Store) ->
     def search(tile: pa.Table) -> pa.Table:
         rows = tile.sort_by("id").combine_chunks().to_batches()[0]
         is_resident = rows["is_resident"].to_numpy(zero_copy_only=False)
-        cell, visitors = _Cell(rows.filter(is_resident), projection), rows.filter(~is_resident)
-        blocks = (visitors.slice(first, QUERY_BLOCK) for first in range(0, len(visitors), QUERY_BLOCK))
-        return pa.Table.from_batches([cell.search(block, k) for block in blocks])
+        return pa.table(_Cell(rows.filter(is_resident), projection).search(rows.filter(~is_resident), k))
 
     return tiled(roles, "cell", "id", store, 2 * CELL_ROWS).groupBy("cell", "tile").applyInArrow(search, _FOUND)
 
@@ -184,42 +182,50 @@ class _Cell:
 
     def __init__(self, rows: pa.RecordBatch, projection: Projection):
         self.projection, self.ids, self.vectors = projection, rows["id"].to_numpy(), projection.dense(rows["vector"])
-        points = projection.of_candidates(self.vectors)
-        self.tree, leaves = KdTree.fit(points, _depth(len(points), LEAF_ROWS))
-        widest = max(map(len, leaves))
-        self.members = np.array([np.pad(leaf, (0, widest - len(leaf)), constant_values=-1) for leaf in leaves])
-        self.points = points[self.members]
+        self.points = projection.of_candidates(self.vectors)
+        self.tree, self.leaves = KdTree.fit(self.points, _depth(len(rows), LEAF_ROWS))
 
-    def search(self, block: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    def search(self, visitors: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """Each query takes the leaves from near to far and verifies their points in reach, until none is in reach."""
-        own_ids, queries = block["id"].to_numpy(), self.projection.dense(block["vector"])
-        points, floors = self.projection.of_queries(queries), block["floor"].to_numpy()
-        gaps = self.tree.within(points, np.full(len(block), np.inf))[2].reshape(len(block), -1)
-        best, scores = np.full((len(block), k), -1), np.full((len(block), k), -np.inf)
+        own_ids, queries = visitors["id"].to_numpy(), self.projection.dense(visitors["vector"])
+        points, floors = self.projection.of_queries(queries), visitors["floor"].to_numpy()
+        gaps = self.tree.within(points, np.full(len(queries), np.inf))[2].reshape(len(queries), -1)
+        best, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+        # With two more columns each, one matrix product gives all squared distances.
+        lengths = np.square(self.points).sum(axis=1)
+        targets = np.column_stack([-2 * self.points, lengths, np.ones(len(lengths))])
+        probes = np.column_stack([points, np.ones(len(points)), np.square(points).sum(axis=1)])
+        blocks = [(targets[members].T, self.vectors[members].T) for members in self.leaves]
+        rounding = 1e-12 * self.projection.radius * np.linalg.norm(queries, axis=1)
         for leaves, nearest in zip(np.argsort(gaps).T, np.sort(gaps).T):
-            reach = self.projection.reach(queries, floors)
+            reach, hits = self.projection.reach(queries, floors), []
             active = np.flatnonzero(nearest <= reach)
             if not len(active):
                 break
-            members, offsets = self.members[leaves[active]], self.points[leaves[active]] - points[active, None]
-            in_reach = np.einsum("qpd,qpd->qp", offsets, offsets) <= reach[active, None]
-            rows, columns = np.nonzero(in_reach & (members >= 0))
-            askers, met = active[rows], members[rows, columns]
-            exact = np.einsum("pd,pd->p", queries[askers], self.vectors[met])
-            good = (exact >= floors[askers]) & (self.ids[met] != own_ids[askers])
-            best, scores = _merged(best, scores, askers[good], met[good], exact[good])
+            for leaf in np.unique(leaves[active]):
+                askers, (projected, vectors) = active[leaves[active] == leaf], blocks[leaf]
+                in_reach = probes[askers] @ projected <= reach[askers, None]
+                is_better = queries[askers] @ vectors >= (floors[askers] - rounding[askers])[:, None]
+                rows, columns = np.nonzero(in_reach & is_better)
+                hits.append((askers[rows], self.leaves[leaf][columns]))
+            askers, met = map(np.concatenate, zip(*hits))
+            askers, met = (side[self.ids[met] != own_ids[askers]] for side in (askers, met))
+            _merge(best, scores, askers, met, self._scores(queries, askers, met))
             floors = np.maximum(floors, scores[:, -1])
         found = pa.StructArray.from_arrays([self.ids[best[best >= 0]], scores[best >= 0]], ["vec_id", "score"])
         return pa.record_batch({"query_id": own_ids, "found": nested(found, (best >= 0).sum(axis=1)), "floor": floors})
 
+    def _scores(self, queries: np.ndarray, askers: np.ndarray, met: np.ndarray) -> np.ndarray:
+        """A matrix product rounds by position. Taken pair by pair, equal vectors get equal scores."""
+        pieces = (slice(first, first + LEAF_ROWS) for first in range(0, len(met) + 1, LEAF_ROWS))
+        return np.concatenate([np.einsum("pd,pd->p", queries[askers[own]], self.vectors[met[own]]) for own in pieces])
 
-def _merged(
-    best: np.ndarray, scores: np.ndarray, askers: np.ndarray, met: np.ndarray, exact: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's row of best vectors and scores, after it has `met` some more."""
-    queries, k = best.shape
-    askers = np.append(np.repeat(np.arange(queries), k), askers)
-    met, exact = np.append(best, met), np.append(scores, exact)
+
+def _merge(best: np.ndarray, scores: np.ndarray, askers: np.ndarray, met: np.ndarray, exact: np.ndarray) -> None:
+    """Update the rows of best vectors and scores of the queries that have `met` some more."""
+    changed, k = np.unique(askers), best.shape[1]
+    askers = np.append(np.repeat(changed, k), askers)
+    met, exact = np.append(best[changed], met), np.append(scores[changed], exact)
     order = np.lexsort((met, -exact, askers))
-    top = order[np.searchsorted(askers[order], np.arange(queries))[:, None] + np.arange(k)]
-    return met[top], exact[top]
+    top = order[np.searchsorted(askers[order], changed)[:, None] + np.arange(k)]
+    best[changed], scores[changed] = met[top], exact[top]
