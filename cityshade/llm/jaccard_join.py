@@ -29,6 +29,9 @@ from cityshade.operators.components import relabelled
 # About the most shingles on either side of a tile, at 8 bytes each.
 TILE_SHINGLES = 200_000
 
+# Against a single leader, further tiles copy only that one set, so they can be this many times smaller.
+LEADER_TILE_DIVISOR = 10
+
 
 def similarity_groups(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles` and `component_id`, the lowest id that links lead to.
@@ -102,7 +105,8 @@ def _links(postings: DataFrame, sets: DataFrame, threshold: Fraction, store: Sto
         "head.standing AS host",
         "stack(2, true, leader, head.weight, false, doc_id, weight) AS (is_resident, doc_id, weight)",
     )
-    stars = _compared(store(roles.distinct().withColumn("label", F.col("doc_id"))), sets, threshold, store)
+    roles = store(roles.distinct().withColumn("label", F.col("doc_id")))
+    stars = _compared(roles, sets, threshold, TILE_SHINGLES // LEADER_TILE_DIVISOR, store)
 
     # Sets with one label are connected: it is the highest-standing leader that they link to.
     labels = stars.groupBy(F.col("a").alias("doc_id")).agg(F.max("host")["doc_id"].alias("label"))
@@ -110,7 +114,7 @@ def _links(postings: DataFrame, sets: DataFrame, threshold: Fraction, store: Sto
     labelled = store(labelled.select("key", "doc_id", "weight", "leader", F.coalesce("label", "doc_id").alias("label")))
     is_open = F.min("label") != F.max("label")
     unsettled = with_group_totals(labelled, "key", ["doc_id"], store, "is_open", is_open=is_open)
-    bridges = _compared(_visits(unsettled, store), sets, threshold, store)
+    bridges = _compared(_visits(unsettled, store), sets, threshold, TILE_SHINGLES, store)
     return stars.select("a", "b").union(bridges.select("a", "b"))
 
 
@@ -129,13 +133,13 @@ def _visits(postings: DataFrame, store: Store) -> DataFrame:
     return store(visitors.union(housed.selectExpr("home", "true", "doc_id", "weight", "label")).distinct())
 
 
-def _compared(roles: DataFrame, sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+def _compared(roles: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int, store: Store) -> DataFrame:
     """Links from the visitors `a` to the residents `b` of each `host`."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.sort_by("doc_id").combine_chunks().to_batches()[0], threshold)
 
-    tiles = tiled(roles, "host", "doc_id", store, TILE_SHINGLES).join(sets, "doc_id").groupBy("host", "tile")
+    tiles = tiled(roles, "host", "doc_id", store, tile_shingles).join(sets, "doc_id").groupBy("host", "tile")
     return store(tiles.applyInArrow(compare, roles.selectExpr("host", "doc_id AS a", "doc_id AS b").schema))
 
 
