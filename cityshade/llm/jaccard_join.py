@@ -60,7 +60,8 @@ def similarity_groups(documents: DataFrame, width: int = 5, threshold: float = 0
 def remove_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the rows with the lowest id of each of the `similarity_groups`, and rows without an id."""
     groups = similarity_groups(documents, width, threshold)
-    surplus = groups.where("doc_id <> component_id").select("doc_id")
+    # As a table of its own, its size is known before the texts are shuffled, which a small one makes unnecessary.
+    surplus = keep(groups.where("doc_id <> component_id").select("doc_id"))
     return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "anti")
 
 
