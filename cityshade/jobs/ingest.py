@@ -112,9 +112,8 @@ def _ingest(
 
     def write_raw_tables() -> None:
         chosen = ingest.read_runs(parsed, current.selectExpr("run_id", "source", "datasetid AS dataset"))
-        records = ingest.with_undeclared(chosen)
-        found = records.selectExpr("dataset AS datasetid", "explode_outer(map_keys(undeclared)) AS column_name")
-        undeclared = columns_by_dataset(found.dropna().distinct(), most_columns)
+        records = ingest.with_leaves(chosen)
+        undeclared = columns_by_dataset(ingest.undeclared_columns(records), most_columns)
 
         def write(dataset: str) -> None:
             rows = ingest.raw_table(records.where(F.col("dataset") == dataset), dataset, undeclared[dataset])

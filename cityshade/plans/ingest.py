@@ -142,25 +142,23 @@ def quarantined_lines(parsed: ParsedDownloads, runs: DataFrame) -> DataFrame:
     return exported.attach(exports.malformed_lines(parsed.lines), ["line_no"], "left_semi")
 
 
-def with_undeclared(records: DataFrame) -> DataFrame:
-    """Stage records by `dataset`, and add all leaves that it does not declare as `undeclared`, a map by dotted name."""
+def with_leaves(records: DataFrame) -> DataFrame:
+    """Stage records by `dataset`, with their `others` flattened to `entries` and named in `opened`."""
     listed = records.withColumn("entries", F.coalesce("others", F.array())).withColumn("opened", F.col("entries.key"))
-    flat = flattened(listed.drop("others"), lambda rows: stage(rows, "dataset"))
+    return flattened(listed.drop("others"), lambda rows: stage(rows, "dataset"))
+
+
+def undeclared_columns(records: DataFrame) -> DataFrame:
+    """Each `datasetid` and dotted `column_name` that records `with_leaves` have, but that is not declared."""
+    # Records come in few layouts, so the names are worked out only for the distinct ones.
+    layouts = records.selectExpr("dataset", "map_keys(fields) AS fields", "opened", "entries.name AS leaves").distinct()
     declared = F.coalesce(
         *(F.when(F.col("dataset") == name, word_array(map(raw_column, own))) for name, own in DATASET_FIELDS.items())
     )
-
-    def leaf(name: Column, text: Column) -> Column:
-        return F.struct(name.alias("name"), text.alias("text"))
-
-    def is_new(field: Column) -> Column:
-        is_geometry = (field["name"] == "fields.geom") & F.array_contains(declared, raw_column("geom_type"))
-        return ~is_geometry & ~F.array_contains(F.concat("opened", "entries.name"), field["name"])
-
-    plain = F.transform(F.map_entries("fields"), lambda own: leaf(F.concat(F.lit("fields."), own["key"]), own["value"]))
-    leaves = F.concat(F.filter(plain, is_new), F.transform("entries", lambda own: leaf(own["name"], own["text"])))
-    undeclared = F.filter(leaves, lambda own: ~F.array_contains(declared, own["name"]))
-    return flat.withColumn("undeclared", F.map_from_entries(undeclared)).drop("entries", "opened")
+    fields = F.filter("fields", lambda name: (name != "geom") | ~F.array_contains(declared, raw_column("geom_type")))
+    plain = F.array_except(F.transform(fields, lambda name: F.concat(F.lit("fields."), name)), "opened")
+    names = F.explode(F.array_except(F.concat(plain, "leaves"), declared))
+    return layouts.select(F.col("dataset").alias("datasetid"), names.alias("column_name")).distinct()
 
 
 def typed_records(records: DataFrame, dataset: str) -> DataFrame:
@@ -187,9 +185,15 @@ def raw_column(field: str) -> str:
 
 def raw_table(records: DataFrame, dataset: str, undeclared: Iterable[str]) -> DataFrame:
     """A dataset's records as its raw table: a dotted column for each field, typed if declared and else as text."""
+
+    def text(name: str) -> Column:
+        leaf = F.map_from_arrays("entries.name", "entries.text")[name]
+        is_plain_field = F.lit(name.startswith("fields.")) & ~F.array_contains("opened", name)
+        return F.coalesce(leaf, F.when(is_plain_field, F.col("fields")[name.removeprefix("fields.")]))
+
     columns = {name: F.col(name) for name in ("run_id", "source", *ENVELOPE)}
     columns |= {raw_column(name): F.col(name) for name in DATASET_FIELDS[dataset]}
-    columns |= {stored: F.col("undeclared")[name] for name, stored in storable_names(undeclared, columns).items()}
+    columns |= {stored: text(name) for name, stored in storable_names(undeclared, columns).items()}
     return typed_records(records, dataset).select(*(value.alias(name) for name, value in columns.items()))
 
 
