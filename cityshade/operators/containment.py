@@ -22,9 +22,10 @@ from cityshade.workspace import materialize
 # A point this close to an edge is on it. Projected coordinates carry a rounding error of a few nanometres.
 ON_EDGE_M = 1e-8
 
-# In `reach_of`, a tile with more points is divided into 4 by 4.
+# In `reach_of`, a tile with more points is divided into 4 by 4, unless it is already tiny.
 CROWDED_TILE_POINTS = 128
 SUBTILES = 4
+SMALLEST_TILE_M = 0.01
 
 
 class Reach(NamedTuple):
@@ -70,7 +71,7 @@ def reach_of(outlines: DataFrame, points: DataFrame, tile_m: float, distance: fl
         tiled = materialize(in_own_tile(points, F.col("scale") * tile_m))
         tiles = tiled.groupBy(*place, "tile_x", "tile_y")
         summary = tiles.agg(*map(F.expr, ("count(*) AS points", "sum(amount) AS amount", *middle, radius)))
-        crowded = Lookup(summary.where(F.col("points") > CROWDED_TILE_POINTS), *place)
+        crowded = Lookup(summary.where((F.col("points") > CROWDED_TILE_POINTS) & (tile_m > SMALLEST_TILE_M)), *place)
         sparse = tiled if crowded.is_empty else crowded.attach(tiled, ["x", "y"], "left_anti")
         tested = entries.attach(sparse, ["x", "y"], where=F.expr(is_near))
         links.append(tested.where(is_reached).select(*labels, own_spot, "amount"))
