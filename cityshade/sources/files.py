@@ -31,7 +31,7 @@ def read_csv(spark: SparkSession, path: str, splittable: bool = False, **options
 
     Byte-order marks, CRLF, blank lines and line breaks inside quotes are all accepted. Files of one folder must
     agree in their header. Each file is read by one task, unless it is `splittable`. Then a line that is not a whole
-    record, as after a line break inside quotes, is an error.
+    record, as after a line break inside quotes, is an error. In a CRLF file, a quoted CRLF is read as a line feed.
     """
     options = _CSV_OPTIONS | _BY_HEADER | (_SPLITTABLE if splittable else {}) | options
     return clean_headers(spark.read.options(**options).csv(path))

@@ -10,6 +10,7 @@ from cityshade.plans import dashboard
 from cityshade.plans.indicators import AIR_QUALITY, COOLING_SPACES, GREEN_SPACES, TREE_DENSITY
 from cityshade.schemas import ddl
 from tests.brute import geometry
+from tests.brute.keys import CODES
 from tests.sample_city import rectangle
 from tests.support import assert_rows, land, rows_of
 
@@ -17,6 +18,31 @@ PLOT = str([rectangle(0, 0, 100, 100)])
 PLOT_M2 = float(geometry.summed_area(PLOT))
 PLOT_KM2 = PLOT_M2 / 1e6
 
+# The city's published figures for districts 1 to 20: green square kilometres, trees per square kilometre and cooling
+# spaces. Unlike all other rows here, these are real.
+PUBLISHED = [
+    (0.005365055924839567, 922.3874480151976, 8),
+    (0.0041742225620609325, 597.2837242841008, 4),
+    (0.025135517089857302, 1096.6084471383836, 12),
+    (0.05192088681552821, 1818.7093165814385, 21),
+    (0.06619920078073702, 1140.4382693070659, 27),
+    (0.030148750247476014, 842.0434333978611, 15),
+    (0.04807681565834467, 2133.7109982235293, 27),
+    (0.14673392156521287, 1973.6928256227097, 11),
+    (0.017508269892972557, 660.6059021258066, 8),
+    (0.05873063122352733, 1297.4889597581578, 22),
+    (0.08196120127460023, 1719.3017293434236, 36),
+    (1.0048075232236775, 816.2535962679854, 225),
+    (0.2878019603071494, 2482.8965719744506, 60),
+    (0.15723651435006772, 2185.0878166404686, 57),
+    (0.39183114274020964, 2135.6106698830604, 61),
+    (0.7704745041372691, 1062.1441595942233, 170),
+    (0.4001467714163552, 2133.419134126759, 55),
+    (0.4527185937378793, 1899.4167018848789, 49),
+    (0.36612105736828393, 2248.4593584874597, 46),
+    (0.8458718919383031, 2777.830684310012, 67),
+]
+
 
 def day(number):
     """Day 0 is a Monday, and the first of a year."""
@@ -150,13 +176,21 @@ def test_streams_count_things_rather_than_rows(run):
     assert_rows(run("stream_air_quality_windows"), [*weeks, ("75002", day(0), 1, 0, 1.5)])
 
 
-def test_headline_figures_are_plain_means_over_what_is_positive(spark):
-    indexes = 3.195890410958904, 3.287087912087912, 3.1991758241758244, None
+@pytest.mark.parametrize(
+    ("districts", "figures"),
+    [
+        (PUBLISHED, (5.212964432254352, 1597.1694873483486, "75012", 0.2606482216127176)),
+        ([(0.1, 1000.0, 7), (0.0, 0.0, 9), (0.4, 2000.0, 9)], (0.5, 1500.0, "75002", 0.25)),
+    ],
+)
+def test_headline_figures_are_plain_means_over_what_is_positive(spark, districts, figures):
+    indexes, coded = (3.195890410958904, 3.287087912087912, 3.1991758241758244, None), list(zip(CODES, districts))
     rows = [
         (AIR_QUALITY, [(year, index, "") for year, index in enumerate(indexes, 2021)]),
-        (GREEN_SPACES, [("75001", 1e5, 0.1), ("75002", 0.0, 0.0), ("75003", 4e5, 0.4)]),
-        (TREE_DENSITY, [("75001", 1000, 1.0, 1000.0), ("75002", 0, 2.0, 0.0), ("75003", 8000, 4.0, 2000.0)]),
-        (COOLING_SPACES, [("75013", 225), ("75012", 225), ("75001", 7)]),
+        (GREEN_SPACES, [(code, km2 * 1e6, km2) for code, (km2, _, _) in coded]),
+        (TREE_DENSITY, [(code, round(density), 1.0, density) for code, (_, density, _) in coded]),
+        (COOLING_SPACES, [(code, count) for code, (_, _, count) in coded]),
     ]
     tables = (spark.createDataFrame(own, ddl(indicator.columns)) for indicator, own in rows)
-    assert_rows(dashboard.kpis(*tables), [(3.22738471574088, 0.5, 1500.0, "75012", 0.25)])
+    for found, expected in zip(dashboard.kpis(*tables).first(), (3.22738471574088, *figures), strict=True):
+        assert found == expected or math.isclose(found, expected, rel_tol=1e-12)
