@@ -26,7 +26,9 @@ from cityshade.llm.words import nested, ranges
 
 CELL_ROWS = 8192
 LEAF_ROWS = 128
-QUERY_BLOCK = 64
+
+# Queries are routed in blocks that could give about this many visits.
+VISITS_PER_BLOCK = 1 << 14
 
 # A query costs a task this many times as much as a vector of the cell does.
 QUERY_WEIGHT = 16
@@ -153,7 +155,8 @@ def _depth(rows: int, leaf_rows: int) -> int:
 
 def _routed(batches: Iterator[pa.RecordBatch], cells: KdTree, projection: Projection) -> Iterator[pa.RecordBatch]:
     """Send queries to their own cell or, once they have a `floor` from there, to all other cells within reach."""
-    for block in (batch.slice(first, QUERY_BLOCK) for batch in batches for first in range(0, len(batch), QUERY_BLOCK)):
+    size = max(1, VISITS_PER_BLOCK // cells.leaves)
+    for block in (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size)):
         vectors = projection.dense(block["vector"])
         points = projection.of_queries(vectors)
         rows, targets, floors = np.arange(len(block)), cells.leaf_of(points), np.full(len(block), -np.inf)
