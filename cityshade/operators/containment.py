@@ -65,15 +65,16 @@ def reach_of(outlines: DataFrame, points: DataFrame, tile_m: float, distance: fl
     points = points.withColumn("scale", F.explode(scales_in(entries.table)))
     middle = "(min(x) + max(x)) / 2 AS x", "(min(y) + max(y)) / 2 AS y"
     radius = f"hypot(max(x) - min(x), max(y) - min(y)) / 2 + 100 * {ON_EDGE_M} AS radius"
-    is_near = f"greatest(box.west - x, x - box.east, box.south - y, y - box.north) <= {distance}D"
-    is_reached = F.col("is_inside") | (_has_edge_within(f"{distance}D") if distance else False) | _covers("x", "y")
+    box_gap = F.expr("hypot(greatest(box.west - x, x - box.east, 0), greatest(box.south - y, y - box.north, 0))")
+    is_beside = _has_edge_within(f"{distance}D") if distance else F.lit(False)
+    is_reached = F.col("is_inside") | is_beside | ((box_gap == 0) & _covers("x", "y"))
     while True:
         tiled = materialize(in_own_tile(points, F.col("scale") * tile_m))
         tiles = tiled.groupBy(*place, "tile_x", "tile_y")
         summary = tiles.agg(*map(F.expr, ("count(*) AS points", "sum(amount) AS amount", *middle, radius)))
         crowded = Lookup(summary.where((F.col("points") > CROWDED_TILE_POINTS) & (tile_m > SMALLEST_TILE_M)), *place)
         sparse = tiled if crowded.is_empty else crowded.attach(tiled, ["x", "y"], "left_anti")
-        tested = entries.attach(sparse, ["x", "y"], where=F.expr(is_near))
+        tested = entries.attach(sparse, ["x", "y"], where=box_gap <= distance)
         links.append(tested.where(is_reached).select(*labels, own_spot, "amount"))
         if crowded.is_empty:
             return Reach(union_batches(links), union_batches(members))
