@@ -50,7 +50,8 @@ def similarity_groups(documents: DataFrame, width: int = 5, threshold: float = 0
     with scratch(documents.sparkSession) as store:
         screened = _screened(texts, width, ratio, store)
         suspects = screened.where("is_suspect AND doc_id = representative").select(*ROW_KEY)
-        reopened = texts.join(suspects, ROW_KEY, "semi").dropDuplicates(ROW_KEY)
+        # After a merge join, dropping repeated rows needs no shuffle of its own.
+        reopened = texts.join(suspects.hint("merge"), ROW_KEY, "semi").dropDuplicates(ROW_KEY)
         sets = store(reopened.mapInArrow(partial(_sets, width=width), "doc_id bigint, shingles array<bigint>"))
         components = lowest_connected(_links(_rarest_blocks(sets, ratio, store), sets, ratio, store), store)
         grouped = screened.select("doc_id", "n_shingles", F.col("representative").alias("component_id"))
@@ -73,9 +74,9 @@ def _screened(texts: DataFrame, width: int, threshold: Fraction, store: Store) -
         sketched = briefly(texts.mapInArrow(partial(_needed_blocks, width=width, threshold=threshold), schema))
         blocks = sketched.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
         private = blocks.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
-        own = sketched.select("doc_id", F.struct("n_shingles", "revision", "digest").alias("set"), F.size("keys"))
-        own = own.toDF("doc_id", "set", "keys").groupBy("doc_id").agg(F.max("set"), F.sum("keys"))
-        tallied = own.toDF("doc_id", "set", "keys").join(private.groupBy("doc_id").count(), "doc_id", "left")
+        largest = F.max(F.struct("n_shingles", "revision", "digest")).alias("set")
+        own = sketched.withColumn("keys", F.size("keys")).groupBy("doc_id").agg(largest, F.sum("keys").alias("keys"))
+        tallied = own.join(private.groupBy("doc_id").count(), "doc_id", "left")
         judged = briefly(tallied.selectExpr("doc_id", "set.*", "keys > coalesce(count, 0) AS is_suspect"))
         copies = with_group_totals(judged, "digest", ["doc_id"], briefly, "true", lowest=F.min("doc_id"))
         representative = "if(n_shingles = 0, doc_id, lowest) AS representative"
