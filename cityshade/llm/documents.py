@@ -3,7 +3,6 @@
 Other columns pass through. One that has the name of an operator's output is replaced by that output.
 """
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +14,10 @@ ROW_KEY = ["doc_id", "revision"]
 ARROW_BATCH_BYTES = 4 << 20
 
 
-def spare_name() -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{uuid.uuid4().hex}"
+def spare_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that no column of `rows` has."""
+    name = f"_{purpose}"
+    return spare_name(rows, name) if name in map(str.lower, rows.columns) else name
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def with_findings(
     documents: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]
 ) -> DataFrame:
     """Add `columns(finding)` to each document. `findings` has one row per `ROW_KEY` at most; none gives null."""
-    name = spare_name()
+    name = spare_name(documents, "finding")
     finding = F.col(name)
     same_row = [F.col("doc_id") == finding["doc_id"], F.hash("text") == finding["revision"]]
     # Findings take some twenty times less room on disk than in memory, so Spark's test for broadcasting misjudges them.
@@ -40,7 +40,7 @@ def with_findings(
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column."""
-    name = spare_name()
+    name = spare_name(rows, "record")
     packed = rows.withColumn(name, record)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 

@@ -55,7 +55,7 @@ def plan_mix(
         targets = _with_targets(store(totals.join(weighed, "origin", "left")), share, max_repeats)
         plans = keep(_with_thresholds(targets, sized, store))
 
-    key, packed = spare_name(), spare_name()
+    key, packed = spare_name(documents, "origin"), spare_name(documents, "plan")
     plan = F.col(packed)
     plans = plans.select(F.col("origin").alias(key), F.struct("*").alias(packed))
     planned = salted_join(documents.withColumn(key, origin), plans, key, plan["documents"], ["doc_id"])
@@ -68,7 +68,7 @@ def mix(documents: DataFrame, weights: DataFrame, **options: float) -> DataFrame
     """The documents as `plan_mix` takes them: each row once for each of its copies, numbered by `epoch` from 0."""
     rows = documents.select("doc_id", "source", "text", F.struct("*").alias("row"))
     taken = plan_mix(rows, weights, **options).where("copies > 0")
-    epoch = spare_name()
+    epoch = spare_name(documents, "epoch")
     repeated = taken.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias(epoch))
     return repeated.withColumn("epoch", F.col(epoch)).drop(epoch)
 

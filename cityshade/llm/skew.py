@@ -26,7 +26,7 @@ def salted_join(
 
     The rows of a hot key are dealt out by `spread_by`, and only its table rows are copied.
     """
-    salt, salts = spare_name(), spare_name()
+    salt, salts = spare_name(rows, "salt"), spare_name(rows, "salts")
     wanted = F.least(F.ceil(population / ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows))).cast("int")
     crowded = table.where(population > ROWS_PER_SALT).groupBy(key).agg(F.max(wanted).alias(salts))
     hot = F.broadcast(crowded.orderBy(F.desc(salts), key).limit(HOT_KEY_COUNT))
