@@ -123,16 +123,20 @@ def _links(postings: DataFrame, sets: DataFrame, threshold: Fraction, store: Sto
 def _visits(postings: DataFrame, store: Store) -> DataFrame:
     """House each set at its most crowded key, and send it to each home that it shares a key with.
 
-    So two sets meet once, however many keys they share. The sets that follow a key's leader have a home of their
-    own, which sets of that label need not visit. Visits go from the lesser home to the greater.
+    So two sets meet once, however many keys they share. The followers of that key's leader share one home, which sets
+    of that label need not visit. Visits go from the lesser crowd to the greater.
     """
-    address = F.struct((F.col("label") == F.col("leader")).alias("follows"), "population", "key", "leader")
-    housed = store(postings.withColumn("home", F.max(address).over(Window.partitionBy("doc_id"))))
+    follows = (F.col("label") == F.col("leader")).alias("follows")
+    top = F.max(F.struct("population", "key", "leader", follows)).over(Window.partitionBy("doc_id"))
+    home = "struct(int(log2(top.population)) AS crowd, top.follows, if(top.follows, top.leader, top.key) AS name)"
+    housed = store(postings.withColumn("top", top).withColumn("home", F.expr(home)).drop("top"))
     hosts = housed.select("key", "population", F.col("home").alias("host")).distinct()
     met = salted_join(housed.drop("population"), hosts, "key", F.col("population"), ["doc_id"])
-    visits = met.where("home <= host AND NOT (host.follows AND host.leader = label)")
-    visitors = visits.selectExpr("host", "false AS is_resident", "doc_id", "weight", "label")
-    return store(visitors.union(housed.selectExpr("home", "true", "doc_id", "weight", "label")).distinct())
+    abroad = met.where("home < host AND NOT (host.follows AND host.name = label)")
+    own = "doc_id", "weight", "label"
+    at_home = housed.where("NOT home.follows").selectExpr("home", "false", *own)
+    visitors = abroad.selectExpr("host", "false AS is_resident", *own).union(at_home)
+    return store(visitors.union(housed.selectExpr("home", "true", *own)).distinct())
 
 
 def _compared(roles: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int, store: Store) -> DataFrame:
