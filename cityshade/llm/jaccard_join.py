@@ -129,16 +129,26 @@ def _visits(postings: DataFrame, store: Store) -> DataFrame:
     follows = (F.col("label") == F.col("leader")).alias("follows")
     top = F.max(F.struct("population", "key", "leader", follows)).over(Window.partitionBy("doc_id"))
     home = "struct(int(log2(top.population)) AS crowd, top.follows, if(top.follows, top.leader, top.key) AS name)"
-    housed = store(postings.withColumn("top", top).withColumn("home", F.expr(home)).drop("top"))
-    hosts = housed.select("key", "population", F.col("home").alias("host")).distinct()
-    met = salted_join(housed.drop("population"), hosts, "key", F.col("population"), ["doc_id"])
-    abroad = met.where("home < host AND NOT (host.follows AND host.name = label)")
+    placed = postings.withColumn("top", top).withColumn("home", F.expr(home))
+    housed = store(placed.withColumn("route", F.expr("struct(home, top.key AS top_key, key)")).drop("top"))
+    met = salted_join(housed, store(_routes(housed)), "route", F.col("count"), ["doc_id"])
+    abroad = met.where("NOT (host.follows AND host.name = label)")
     own = "doc_id", "weight", "label"
     at_home = housed.where("NOT home.follows").selectExpr("home", "false", *own)
     visitors = abroad.selectExpr("host", "false AS is_resident", *own).union(at_home)
     return store(visitors.union(housed.selectExpr("home", "true", *own)).distinct())
 
 
+def _routes(housed: DataFrame) -> DataFrame:
+    """The greater homes that a key leads the sets of a home to, unless their most crowded key leads there already."""
+    hosts = housed.select("key", "population", F.col("home").alias("host")).distinct()
+    routes = housed.groupBy("route").count().select("*", "route.*")
+    onward = salted_join(routes, hosts, "key", F.col("population"), ["route"]).where("home < host")
+    known = hosts.selectExpr("key AS known_key", "host AS known_host")
+    is_detour = F.expr("known_key = top_key AND known_host = host AND key <> top_key")
+    return onward.join(known, is_detour, "anti").select("route", "host", "count")
+
+
 def _compared(roles: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int, store: Store) -> DataFrame:
     """Links from the visitors `a` to the residents `b` of each `host`."""
 
