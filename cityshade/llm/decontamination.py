@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityshade.llm.documents import bound_arrow_batches
@@ -23,7 +23,7 @@ from cityshade.llm.words import Fingerprints, Words, chunks, ranges
 # About the most benchmark text in one broadcast index. A larger benchmark takes one scan of the corpus per share.
 INDEX_BYTES = 16 << 20
 
-_LEAK = pa.schema([(name, pa.int64()) for name in ("doc_id", "item_id", "distance", "start", "stop")])
+_LEAK = pa.schema([(name, pa.int64()) for name in ("doc_id", "digest", "item_id", "distance", "start", "stop")])
 
 
 class PieceIndex(NamedTuple):
@@ -51,12 +51,46 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0
     Items of fewer than `min_words` words would match by chance, and are ignored, as are null ones. Null texts hold
     nothing. Null ids are reported as they are, and repeated rows again. Either table being empty gives no rows.
     """
+    return _leaks_by_text(documents, benchmark, error_rate, min_words).drop("digest")
+
+
+def contamination_report(
+    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5
+) -> DataFrame:
+    """For each document row: `doc_id`, `contaminated`, the sorted `item_ids` and their least `distance`, or null.
+
+    Each row is judged by its own text, also if its id is null or repeated.
+    """
+    leaks = _leaks_by_text(documents, benchmark, error_rate, min_words)
+    leaky = leaks.groupBy(F.struct("doc_id", "digest").alias("row")).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("distance").alias("distance")
+    )
+    joined = documents.select(F.struct(*_identity(documents)).alias("row")).join(leaky, "row", "left")
+    flag, items = "distance IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids"
+    return joined.selectExpr("row.doc_id", flag, items, "distance")
+
+
+def remove_contaminated(
+    documents: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 5
+) -> DataFrame:
+    """Drop the rows in whose text `find_leaks` finds an item. A clean row stays, also if its id is null or repeated."""
+    leaks = _leaks_by_text(documents, benchmark, error_rate, min_words)
+    doc_id, digest = _identity(documents)
+    return documents.join(leaks, doc_id.eqNullSafe(leaks["doc_id"]) & (digest == leaks["digest"]), "anti")
+
+
+def _identity(documents: DataFrame) -> tuple[Column, Column]:
+    """A row's id and a hash of its text, which tells apart the rows that share an id or have none."""
+    return documents["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(documents["text"]).alias("digest")
+
+
+def _leaks_by_text(documents: DataFrame, benchmark: DataFrame, error_rate: float, min_words: int) -> DataFrame:
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("The error rate must be from 0 to below 1, and min_words positive.")
     spark = documents.sparkSession
     bound_arrow_batches(spark)
     text = F.make_valid_utf8("text").alias("text")
-    texts = documents.select(F.col("doc_id").cast("bigint"), text)
+    texts = documents.select(*_identity(documents), text)
     items = benchmark.select(F.col("item_id").cast("bigint"), text).where(F.col("text").isNotNull())
     shares = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / INDEX_BYTES)
     found = []
@@ -69,21 +103,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, error_rate: float = 0
     return reduce(DataFrame.union, found)
 
 
-def contamination_report(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """For each document row: `doc_id`, `contaminated`, the sorted `item_ids` and their least `distance`, or null."""
-    leaks = find_leaks(documents, benchmark, **options).groupBy(F.col("doc_id").alias("leaky"))
-    leaky = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("distance").alias("distance"))
-    joined = documents.select("doc_id").join(leaky, F.col("doc_id").eqNullSafe(F.col("leaky")), "left")
-    flag, items = "distance IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids"
-    return joined.selectExpr("doc_id", flag, items, "distance")
-
-
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """Drop the documents in which `find_leaks` finds an item. Rows with one id, or all without one, go together."""
-    leaks = find_leaks(documents, benchmark, **options).select("doc_id")
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["doc_id"]), "anti")
-
-
 def _indexed(benchmark: pa.Table, error_rate: float, min_words: int) -> tuple:
     """The fields of a `PieceIndex`. A plain tuple can be read by executors that lack this package."""
     words = Words.normalised(benchmark["text"].combine_chunks())
@@ -114,8 +133,8 @@ def _leaks(batches: Iterator[pa.RecordBatch], index: Broadcast) -> Iterator[pa.R
                 placed = (match.distance, match.start + shift, match.stop + shift)
                 closest[row, item] = min(placed, closest.get((row, item), placed))
         if closest:
-            doc_ids = chunk["doc_id"].to_pylist()
-            rows = [(doc_ids[row], pieces.item_ids[item], *match) for (row, item), match in closest.items()]
+            keys = list(zip(chunk["doc_id"].to_pylist(), chunk["digest"].to_pylist()))
+            rows = [(*keys[row], pieces.item_ids[item], *match) for (row, item), match in closest.items()]
             yield pa.record_batch([list(column) for column in zip(*rows)], _LEAK)
 
 
