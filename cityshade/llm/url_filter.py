@@ -6,7 +6,7 @@ difference of the two log-likelihoods, per character, is calibrated into a proba
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -28,6 +28,11 @@ ALPHABET = 256
 # One in this many labelled URLs calibrates the models instead of training them.
 CALIBRATION_FOLDS = 5
 
+# The most grams that are broadcast. Any others are looked up by a shuffle.
+BROADCAST_GRAMS = 200_000
+
+_CLASSES = ("in_accepted", "in_rejected")
+
 
 class Rule(NamedTuple):
     """`allow` or `block` the paths that start with `path`, on a lower-case host and its subdomains."""
@@ -39,13 +44,17 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """How often each kept `gram` occurs `in_accepted` and `in_rejected` URLs, and the line from score to log-odds."""
+    """How often each `gram` occurs `in_accepted` and `in_rejected` URLs, and the line from score to log-odds.
+
+    `max_grams` bounds what is broadcast while scoring, and changes no score.
+    """
 
     grams: DataFrame
     order: int
     smoothing: float
     slope: float = 1.0
     intercept: float = 0.0
+    max_grams: int = BROADCAST_GRAMS
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None) -> DataFrame:
@@ -90,13 +99,13 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def fit_url_model(
-    examples: DataFrame, order: int = 4, smoothing: float = 4.0, min_count: int = 2, max_grams: int = 200_000
+    examples: DataFrame, order: int = 4, smoothing: float = 4.0, min_count: int = 2, max_grams: int = BROADCAST_GRAMS
 ) -> UrlModel:
     """Learn from all distinct rows of `url` and a boolean `accepted`; null labels are ignored.
 
-    Contexts have up to `order` characters, and the next shorter one weighs as much as `smoothing` sightings. Of the
-    grams seen `min_count` times, the model keeps the `max_grams` commonest, which bounds what is broadcast. Unless
-    both classes have examples, it gives every URL a probability of 0.5.
+    Contexts have up to `order` characters, and the next shorter one weighs as much as `smoothing` sightings. The
+    model keeps every gram seen `min_count` times. At most `max_grams` are broadcast, and the rest count just the same.
+    Unless both classes have examples, it gives every URL a probability of 0.5.
     """
     labelled = keep(examples.where(F.col("accepted").isNotNull()).select(_url().alias("url"), "accepted").distinct())
     is_held_back = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
@@ -105,8 +114,7 @@ def fit_url_model(
     tallies = F.count_if("accepted").alias("in_accepted"), F.count_if(~F.col("accepted")).alias("in_rejected")
     counted = steps.select("accepted", grams).groupBy("gram").agg(*tallies)
     seen = F.col("in_accepted") + F.col("in_rejected")
-    kept = counted.where(seen >= min_count).orderBy(seen.desc(), F.length("gram"), "gram").limit(max_grams)
-    model = UrlModel(keep(kept), order, smoothing)
+    model = UrlModel(keep(counted.where(seen >= min_count)), order, smoothing, max_grams=max_grams)
     if not all(model.grams.agg(F.sum("in_accepted"), F.sum("in_rejected")).first()):
         return replace(model, slope=0.0)
     return _calibrated(model, labelled.where(is_held_back))
@@ -131,24 +139,70 @@ def _calibrated(model: UrlModel, examples: DataFrame) -> UrlModel:
 
 def _scores(urls: DataFrame, model: UrlModel) -> DataFrame:
     """Replace each distinct row's `url` by its `digest`, and add its mean log-likelihood difference as `score`."""
-    classes, carried = ("in_accepted", "in_rejected"), urls.drop("url").columns
-    context = F.left("gram", F.length("gram") - 1).alias("gram")
-    contexts = model.grams.groupBy(context).agg(*(F.sum(name).alias(name) for name in classes))
+    carried = urls.drop("url").columns
     keyed = urls.select(*carried, "url", _digest(F.col("url")).alias("digest"))
     # A URL costs far more to score than its size suggests, so Spark must not merge these partitions.
     keyed = keyed.repartition(shuffle_partitions(urls), "digest")
     steps = keyed.select(*carried, "digest", F.explode(_steps(F.col("url"), model.order)).alias("step"))
-    chances = dict.fromkeys(classes, F.lit(1 / ALPHABET))
+    rate = _rated_by_broadcast if model.grams.count() <= model.max_grams else _rated_by_shuffle
+    return rate(steps, model).groupBy(*carried, "digest").agg(F.avg("log_ratio").alias("score"))
+
+
+def _rated_by_broadcast(steps: DataFrame, model: UrlModel) -> DataFrame:
+    """Add each `step`'s `log_ratio` under a model that is small enough to broadcast."""
+    contexts, chances = _contexts(model), dict.fromkeys(_CLASSES, F.lit(1 / ALPHABET))
     for length in range(model.order + 1):
         hit, total = f"hit_{length}", f"total_{length}"
         before = F.substring("step", model.order + 1 - length, length)
         steps = steps.join(F.broadcast(model.grams.alias(hit)), F.col(f"{hit}.gram") == _gram(length), "left")
         steps = steps.join(F.broadcast(contexts.alias(total)), F.col(f"{total}.gram") == before, "left")
-        for name in classes:
-            hits, sightings = F.zeroifnull(f"{hit}.{name}"), F.zeroifnull(f"{total}.{name}")
-            chances[name] = (hits + model.smoothing * chances[name]) / (sightings + model.smoothing)
-    log_ratio = F.log(chances["in_accepted"] / chances["in_rejected"])
-    return steps.groupBy(*carried, "digest").agg(F.avg(log_ratio).alias("score"))
+        chances = _smoothed(chances, hit, total, model.smoothing)
+    return steps.withColumn("log_ratio", F.log(chances["in_accepted"] / chances["in_rejected"]))
+
+
+def _rated_by_shuffle(steps: DataFrame, model: UrlModel) -> DataFrame:
+    """Add each `step`'s `log_ratio` under a model of any size.
+
+    Each distinct step is rated once. The commonest are then broadcast, which leaves no hot key for the shuffled rest.
+    """
+    counted = keep(steps.groupBy("step").count())
+    ratios = keep(counted.join(_log_ratios(counted, model), "step"))
+    common = F.broadcast(keep(ratios.orderBy(F.desc("count"), "step").limit(model.max_grams).drop("count")))
+    rest = steps.join(common, "step", "left_anti").join(ratios.drop("count"), "step")
+    return steps.join(common, "step").unionByName(rest)
+
+
+def _log_ratios(steps: DataFrame, model: UrlModel) -> DataFrame:
+    """The `log_ratio` of each distinct `step`, built up from its ever longer endings.
+
+    Endings that share a join key differ in one character only, so no key has more rows than there are characters.
+    """
+    contexts, known = _contexts(model), None
+    for length in range(model.order + 1):
+        endings = steps.select(_gram(length).alias("step")).distinct()
+        chances = dict.fromkeys(_CLASSES, F.lit(1 / ALPHABET))
+        if known is not None:
+            endings = endings.join(known.alias("shorter"), F.col("ending") == _gram(length - 1))
+            chances = {name: F.col(f"shorter.{name}") for name in _CLASSES}
+        endings = endings.join(model.grams.alias("hit"), F.col("hit.gram") == F.col("step"), "left")
+        endings = endings.join(contexts.alias("total"), F.col("total.gram") == F.substring("step", 1, length), "left")
+        chances = _smoothed(chances, "hit", "total", model.smoothing)
+        known = endings.select(F.col("step").alias("ending"), *(chances[name].alias(name) for name in _CLASSES))
+    return known.selectExpr("ending AS step", "ln(in_accepted / in_rejected) AS log_ratio")
+
+
+def _contexts(model: UrlModel) -> DataFrame:
+    """How often each context, as `gram`, is followed by any character in either class."""
+    context = F.left("gram", F.length("gram") - 1).alias("gram")
+    return model.grams.groupBy(context).agg(*(F.sum(name).alias(name) for name in _CLASSES))
+
+
+def _smoothed(shorter: Mapping[str, Column], hit: str, total: str, smoothing: float) -> dict[str, Column]:
+    """Each class's chance of a character, from the tables `hit` and `total` and its chance in a `shorter` context."""
+    return {
+        name: (F.zeroifnull(f"{hit}.{name}") + smoothing * chance) / (F.zeroifnull(f"{total}.{name}") + smoothing)
+        for name, chance in shorter.items()
+    }
 
 
 def _steps(url: Column, order: int) -> Column:

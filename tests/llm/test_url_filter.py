@@ -57,7 +57,12 @@ def test_scores_are_the_smoothed_likelihood_ratio(spark):
     examples = [(made_up_url(rng, accepted, "site.test"), accepted) for accepted in [True, False] * 40]
     model = fit_url_model(spark.createDataFrame(examples, "url string, accepted boolean"), order=2, max_grams=150)
     grams = model.grams.collect()
-    assert len(grams) == 150
+    training = spark.createDataFrame(sorted(set(examples)), ["url", "accepted"]).where("pmod(xxhash64(url), 5) != 0")
+    texts = [f"\n\n{row.url}\n" for row in training.collect()]
+    seen = Counter(text[at - length : at + 1] for text in texts for at in range(2, len(text)) for length in range(3))
+    expected = sorted((gram, count) for gram, count in seen.items() if count >= 2)
+    assert len(grams) == len(expected) > 150
+    assert sorted((row.gram, row.in_accepted + row.in_rejected) for row in grams) == expected
 
     def log_likelihood(url, side):
         counts, totals, padded, total = {row.gram: row[side] for row in grams}, Counter(), f"\n\n{url}\n", 0
@@ -76,6 +81,20 @@ def test_scores_are_the_smoothed_likelihood_ratio(spark):
         assert row.p_allow == pytest.approx(1 / (1 + math.exp(-score)))
 
 
+def test_the_broadcast_bound_changes_no_probability(spark, as_if_large):
+    rng = random.Random(2)
+    urls = [made_up_url(rng, accepted, "good.test" if accepted else "bad.test") for accepted in [True, False] * 60]
+    urls += [made_up_url(rng, accepted, "unknown.test") for accepted in [True, False] * 10] + [None, "😀"]
+    pages = spark.createDataFrame(list(enumerate(urls)), SCHEMA)
+    examples = apply_rules(pages, RULES).selectExpr("url", "verdict = 'allow' AS accepted")
+
+    def probabilities(model):
+        return {row.page_id: row.p_allow for row in filter_urls(pages, RULES, model).collect()}
+
+    bounded, whole = fit_url_model(examples, max_grams=20), fit_url_model(examples)
+    assert probabilities(bounded) == pytest.approx(probabilities(whole), rel=1e-9, abs=0)
+
+
 @pytest.mark.parametrize("urls", [[], ["http://other.test/", *(f"http://bad.test/{number}" for number in range(20))]])
 def test_without_examples_of_both_classes_only_the_rules_block(spark, urls):
     result = filter_urls(spark.createDataFrame(list(enumerate(urls)), SCHEMA), RULES).orderBy("page_id")
