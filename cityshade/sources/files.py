@@ -25,6 +25,10 @@ _BY_HEADER = {"enforceSchema": False, "preferDate": False, "timestampFormat": "'
 # Each line must be a whole record. Spark counts a line's fields only if it parses them all.
 _SPLITTABLE = {"multiLine": False, "mode": "FAILFAST", "columnPruning": False}
 
+# No JSON holds this line end, in any encoding, so a file is read once and parsed from memory. With `multiLine`, Spark
+# goes back to the file for every number or list that it keeps as written.
+_WHOLE_JSON = {"lineSep": "\0" * 8, "mode": "FAILFAST"}
+
 
 def read_csv(spark: SparkSession, path: str, splittable: bool = False, **options: str | bool) -> DataFrame:
     """Read UTF-8 CSV by its header, as text or, with `inferSchema`, with numbers as numbers.
@@ -48,11 +52,14 @@ def read_own_csv(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_json_or_csv(spark: SparkSession, stem: str, splittable: bool = False) -> DataFrame:
-    """Read the array of records in `<stem>.json`, or `<stem>.csv` only if there is no such file."""
+    """Read the array of records in `<stem>.json`, or `<stem>.csv` only if there is no such file.
+
+    One task holds a whole array in memory, so a large delivery should be a folder of files with an array each.
+    """
     path = f"{stem}.json"
     if not matching_paths(spark, path):
         return read_csv(spark, f"{stem}.csv", splittable)
-    reader = spark.read.options(multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_WHOLE_JSON)
     return reader.schema(_with_text_leaves(reader.json(path).schema)).json(path)
 
 

@@ -72,6 +72,18 @@ def test_json_is_preferred_to_csv_and_broken_json_is_an_error(spark, tmp_path):
         districts().collect()
 
 
+def test_json_values_stay_as_written_without_rereading_the_file(spark, tmp_path):
+    def bytes_read():
+        return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    records = (f'{{"id": {number}.10,\r\n "fields": {{"nom": "é", "at": [1e3, [2]]}}}}' for number in range(2000))
+    size = (tmp_path / "sites.json").write_bytes((MARK + "[" + ",\n".join(records) + "]\n").encode())
+    before = bytes_read()
+    rows = read_json_or_csv(spark, str(tmp_path / "sites")).select("id", "fields.nom", "fields.at").collect()
+    assert rows == [(f"{number}.10", "é", "[1e3, [2]]") for number in range(2000)]
+    assert bytes_read() - before < 3 * size
+
+
 @pytest.mark.parametrize(
     "columns",
     [
