@@ -7,16 +7,17 @@ A giant outline is listed under larger tiles, and points are looked up once for
 """
 
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityshade.functions.planar import ring_edges
 from cityshade.functions.rings import map_rings
 from cityshade.operators.lookup import Lookup
 from cityshade.operators.relational import union_batches, with_parsed
-from cityshade.operators.tiles import TILE, in_own_tile, scales_in, tiles_spanned, with_scale, with_tile_id
+from cityshade.operators.tiles import TILE, in_own_tile, scales_in, tile_id, tiles_spanned, with_scale, with_tile_id
 from cityshade.workspace import materialize
 
 # A point this close to an edge is on it. Projected coordinates carry a rounding error of a few nanometres.
@@ -27,13 +28,20 @@ CROWDED_TILE_POINTS = 128
 SUBTILES = 4
 SMALLEST_TILE_M = 0.01
 
+# The points of sparse tiles share a link, in which each has one bit of a 64-bit number.
+BITS_PER_SPOT = 64
+
+# The two axes and the two diagonals.
+_AXES = ("x", "y", "rising", "falling")
+_ENDS = ("min", "max")
+
 
 class Reach(NamedTuple):
-    """Which points some outlines reach. A `spot` is one point, or a crowded tile that is reached as a whole."""
+    """Which points some outlines reach. A `spot` is a few points close together, or a crowded tile as a whole."""
 
-    # An outline's other columns, a `spot` and the `amount` there. Each point that it reaches is in one of its spots.
+    # An outline's other columns, a `spot`, the `bits` that it reaches there and their `amount`. No point comes twice.
     links: DataFrame
-    # The `x` and `y` of the points of each `spot`.
+    # The `x`, `y` and `bit` of the points of each `spot`. Those of a crowded tile all have bit 0.
     members: DataFrame
 
 
@@ -57,36 +65,102 @@ def reach_of(outlines: DataFrame, points: DataFrame, tile_m: float, distance: fl
 
     Only the points of sparse tiles are tested. A crowded tile is tested as a whole, and divided further for the
     outlines whose reach ends in it. Where points and outlines pile up, the work thus follows the outlines' borders.
+    A reach wider than a tile would copy an outline's edges to many tiles, so it is listed under blocks of tiles.
+    The outlines' other columns must tell them apart.
     """
-    labels, place = outlines.drop("outline").columns, [TILE, "scale"]
-    entries = Lookup(_tile_entries(outlines, tile_m, distance), *place)
-    own_spot = F.expr("struct(0D AS scale, 0D AS size, x, y) AS spot")
-    links, members = [], [points.select(own_spot, "x", "y")]
+    labels, place, block = outlines.drop("outline").columns, [TILE, "scale"], ["block", "scale"]
+    outlines = _with_extremes(outlines) if distance else outlines
+    across = SUBTILES if distance > tile_m else 1
+    entries = Lookup(_tile_entries(outlines, tile_m * across, distance).withColumnRenamed(TILE, "block"), *block)
+    links, members = [], []
+    packed = F.expr("bit_or(shiftleft(1L, bit)) AS bits"), F.sum("amount").alias("amount")
     points = points.withColumn("scale", F.explode(scales_in(entries.table)))
     middle = "(min(x) + max(x)) / 2 AS x", "(min(y) + max(y)) / 2 AS y"
     radius = f"hypot(max(x) - min(x), max(y) - min(y)) / 2 + 100 * {ON_EDGE_M} AS radius"
-    box_gap = F.expr("hypot(greatest(box.west - x, x - box.east, 0), greatest(box.south - y, y - box.north, 0))")
-    is_beside = _has_edge_within(f"{distance}D") if distance else F.lit(False)
-    is_reached = F.col("is_inside") | is_beside | ((box_gap == 0) & _covers("x", "y"))
     while True:
         tiled = materialize(in_own_tile(points, F.col("scale") * tile_m))
         tiles = tiled.groupBy(*place, "tile_x", "tile_y")
         summary = tiles.agg(*map(F.expr, ("count(*) AS points", "sum(amount) AS amount", *middle, radius)))
         crowded = Lookup(summary.where((F.col("points") > CROWDED_TILE_POINTS) & (tile_m > SMALLEST_TILE_M)), *place)
         sparse = tiled if crowded.is_empty else crowded.attach(tiled, ["x", "y"], "left_anti")
-        tested = entries.attach(sparse, ["x", "y"], where=box_gap <= distance)
-        links.append(tested.where(is_reached).select(*labels, own_spot, "amount"))
+        sparse, spot = _in_packs(_with_block(sparse, across)), _spot(tile_m, "block", F.col("pack"))
+        for pairs in _reached_pairs(entries, sparse, distance):
+            links.append(pairs.groupBy(*labels, *block, "pack").agg(*packed).select(*labels, spot, "bits", "amount"))
+        members.append(sparse.select(spot, "bit", "x", "y"))
         if crowded.is_empty:
             return Reach(union_batches(links), union_batches(members))
 
-        spot = F.expr(f"struct(scale, {tile_m}D AS size, double(tile_x) AS x, double(tile_y) AS y) AS spot")
-        met = with_parsed(crowded.attach(entries.table, labels), "is_whole", _reaches_all(distance))
-        links.append(met.where("is_whole").select(*labels, spot, "amount"))
+        spot = _spot(tile_m, TILE, F.lit(-1))
+        near = Lookup(_with_block(crowded.table, across), *block).attach(entries.table, labels)
+        met = with_parsed(near, "is_whole", _reaches_all(distance))
+        links.append(met.where("is_whole").select(*labels, spot, F.expr("1L AS bits"), "amount"))
         points = crowded.attach(tiled, ["x", "y"], "left_semi")
-        members.append(points.select(spot, "x", "y"))
-        tile_m /= SUBTILES
+        members.append(points.select(spot, F.expr("0 AS bit"), "x", "y"))
+        tile_m, across = tile_m / SUBTILES, 1
         divided = _in_subtiles(met.where("is_whole IS NULL"), tile_m, distance)
-        entries = Lookup(divided.select(*entries.table.columns), *place)
+        entries = Lookup(_with_block(divided, across).select(*entries.table.columns), *block)
+
+
+def sums_by_point(reach: Reach, *measures: str) -> DataFrame:
+    """For each point (`x`, `y`) that is reached, the sums of some columns over the links that reach it."""
+    sums = [F.sum(name).alias(name) for name in measures]
+    # The links of a spot come together before they are unpacked, so no shuffle has a row for each outline and point.
+    # Unlike a plain repartition, this lets adaptive execution split a spot that very many outlines reach.
+    together = reach.links.hint("rebalance", "spot")
+    unpacked = together.withColumn("bit", F.explode(F.lit(list(range(BITS_PER_SPOT))))).where("getbit(bits, bit) = 1")
+    per_bit = Lookup(unpacked.groupBy("spot", "bit").agg(*sums), "spot", "bit")
+    return per_bit.attach(reach.members, ["x", "y"]).groupBy("x", "y").agg(*sums)
+
+
+def _in_packs(points: DataFrame) -> DataFrame:
+    """Deal the points of each block, tile by tile, into numbered `pack`s in which each has its own `bit`."""
+    number = F.row_number().over(Window.partitionBy("block", "scale").orderBy(TILE, "x", "y")) - 1
+    numbered, bit = points.withColumn("bit", number), F.col("bit")
+    return numbered.withColumns({"pack": (bit / BITS_PER_SPOT).cast("int"), "bit": bit % BITS_PER_SPOT})
+
+
+def _spot(tile_m: float, place: str, pack: Column) -> Column:
+    size = F.lit(float(tile_m)).alias("size")
+    return F.struct("scale", size, F.col(place).alias("place"), pack.alias("pack")).alias("spot")
+
+
+def _with_block(tiles: DataFrame, across: int) -> DataFrame:
+    """Add the number of the `block` that holds each tile. Blocks are tiles that are `across` times as wide."""
+    return tiles.withColumn("block", tile_id(*(F.floor(F.col(axis) / across) for axis in ("tile_x", "tile_y"))))
+
+
+def _with_extremes(outlines: DataFrame) -> DataFrame:
+    """Add each outline's `extremes`: its `min_` and `max_` corner along each of the `_AXES`."""
+    along = F.expr("""
+        struct(corners.x AS x, corners.y AS y,
+            transform(corners, p -> p.x + p.y) AS rising, transform(corners, p -> p.x - p.y) AS falling)""")
+    extremes = (
+        F.expr(f"element_at(corners, int(array_position(along.{axis}, array_{end}(along.{axis})))) AS {end}_{axis}")
+        for axis, end in product(_AXES, _ENDS)
+    )
+    measured = outlines.withColumn("corners", F.flatten(F.flatten("outline"))).withColumn("along", along)
+    return measured.withColumn("extremes", F.struct(*extremes)).drop("corners", "along")
+
+
+def _reached_pairs(entries: Lookup, points: DataFrame, distance: float) -> list[DataFrame]:
+    """Tables that together hold each pair of a point and an entry that reaches it once."""
+    box_gap = _length("greatest(box.west - x, x - box.east, 0)", "greatest(box.south - y, y - box.north, 0)")
+    is_covered = (box_gap == 0) & (F.col("is_inside") | _covers("x", "y"))
+    if not distance:
+        return [entries.attach(points, ["x", "y"], where=is_covered)]
+
+    # The `extremes` settle nearly all pairs. Only the rest go through edges, in a function that Spark cannot compile.
+    # The join's condition must also stay short, or its code grows beyond what the JVM compiles.
+    is_sure = F.col("is_inside")
+    for axis, end in product(_AXES, _ENDS):
+        is_sure |= _length(f"x - extremes.{end}_{axis}.x", f"y - extremes.{end}_{axis}.y") <= distance
+    sure = entries.attach(points, ["x", "y"], where=(box_gap <= distance) & is_sure)
+    doubtful = entries.attach(points, ["x", "y"], where=(box_gap <= distance) & ~is_sure)
+    return [sure, with_parsed(doubtful, "is_met", _has_edge_within(f"{distance}D") | is_covered).where("is_met")]
+
+
+def _length(dx: str, dy: str) -> Column:
+    return F.expr(f"sqrt(pow({dx}, 2) + pow({dy}, 2))")
 
 
 def _reaches_all(distance: float) -> Column:

@@ -46,9 +46,14 @@ def tiles_spanned(low: Column, high: Column, size: Column | float) -> Column:
     return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
 
+def tile_id(tile_x: Column, tile_y: Column) -> Column:
+    """The single number of a tile."""
+    return F.shiftleft(tile_x, 32) + tile_y
+
+
 def with_tile_id(rows: DataFrame) -> DataFrame:
     """Add the number of each row's tile."""
-    return rows.withColumn(TILE, F.expr("shiftleft(tile_x, 32) + tile_y"))
+    return rows.withColumn(TILE, tile_id(F.col("tile_x"), F.col("tile_y")))
 
 
 def in_own_tile(points: DataFrame, size: Column | float) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cityshade.functions.districts import district_from_postcode
 from cityshade.functions.planar import net_area
 from cityshade.functions.text import category
-from cityshade.operators.containment import reach_of
+from cityshade.operators.containment import Reach, reach_of, sums_by_point
 from cityshade.operators.dissolve import tile_areas
 from cityshade.operators.districts import DISTRICT
 from cityshade.operators.lookup import Lookup
@@ -54,9 +54,8 @@ def area_per_resident(
     areas = outlines.select("shape", "spaces", (F.col("spaces") * net_area(F.col("outline"))).alias("area_m2"))
     per_shape = union_batches([areas, links.select("shape", "amount")]).groupBy("shape")
     shares = per_shape.agg(F.sum("spaces").alias("spaces"), (F.sum("area_m2") / F.sum("amount")).alias("share_m2"))
-    sums = F.sum("spaces").alias("spaces"), F.sum("share_m2").alias("share_m2")
-    per_spot = Lookup(shares, "shape").attach(links, ["spot"]).groupBy("spot").agg(*sums)
-    per_position = Lookup(per_spot, "spot").attach(reach.members, ["x", "y"]).groupBy("x", "y").agg(*sums)
+    shared = Reach(Lookup(shares, "shape").attach(links, ["spot"]), reach.members)
+    per_position = sums_by_point(shared, "spaces", "share_m2")
     return (
         Lookup(per_position, "x", "y")
         .attach(addresses, ["address_id"], "left")
