@@ -14,7 +14,7 @@ from cityshade.operators.lookup import Lookup
 from cityshade.operators.relational import union_batches
 from cityshade.operators.tiles import scales_present, with_neighbour_flag, with_scale
 from cityshade.operators.trapezoids import in_rows, in_tiles, merge_trapezoids, trapezoids, with_area_in_tile
-from cityshade.workspace import materialize
+from cityshade.workspace import materialize, stage
 
 TILE_WIDTH_M = 64.0
 TILE_HEIGHT_M = 16.0
@@ -22,6 +22,9 @@ TILE_HEIGHT_M = 16.0
 # One merge takes time cubic in its number of layers. This is how many it gets on average, at most.
 LAYERS_PER_MERGE = 8
 
+# But a tile with no more layers than this is merged in one go, which costs less than storing it between rounds.
+LOW_PILE_LAYERS = 24
+
 _TILE = ("tile_x", "tile_y")
 
 
@@ -63,11 +66,15 @@ def tile_areas(pieces: DataFrame, labels: Sequence[str], width: Column | float,
 
 def _merged(pieces: DataFrame, place: Sequence[str], height: Column | float) -> Iterator[DataFrame]:
     """The disjoint pieces of the tiles that are down to one layer, after each round of merges."""
-    pieces = materialize(pieces)
-    batches = F.ceil(F.count_distinct("layer") / LAYERS_PER_MERGE).alias("batches")
-    piles = Lookup(pieces.groupBy(*place).agg(batches).where("batches > 1"), *place)
-    pieces = piles.attach(pieces, ["layer"], "left").fillna({"batches": 1}).withColumn("band", F.lit(0))
-    most_batches = piles.table.agg(F.max("batches")).first()[0] or 1
+    pieces = stage(pieces).withColumn("band", F.lit(0))
+    high = pieces.groupBy(*place).agg(F.count_distinct("layer").alias("layers")).where(f"layers > {LOW_PILE_LAYERS}")
+    piles = Lookup(high.select(*place, F.ceil(F.col("layers") / LAYERS_PER_MERGE).alias("batches")), *place)
+    low = pieces if piles.is_empty else piles.attach(pieces, ["layer"], "left_anti")
+    yield _merged_once(low.withColumn("batches", F.lit(1)), place)
+    if piles.is_empty:
+        return
+
+    pieces, most_batches = piles.attach(pieces, ["layer"]), piles.table.agg(F.max("batches")).first()[0]
     while most_batches > 1:
         merged = materialize(_merged_once(pieces, place))
         yield merged.where("batches = 1")
@@ -79,10 +86,7 @@ def _merged(pieces: DataFrame, place: Sequence[str], height: Column | float) ->
 
 def _merged_once(pieces: DataFrame, place: Sequence[str]) -> DataFrame:
     batch = [*place, "batches", "band", F.pmod("layer", "batches").alias("layer")]
-    listed = F.collect_list(F.struct("rank", "piece")).alias("pieces")
-    lists = pieces.groupBy(*batch).agg(listed, (F.min("layer") == F.max("layer")).alias("is_single"))
-    single, several = (lists.where(test).drop("is_single") for test in ("is_single", "NOT is_single"))
-    return single.select("*", F.inline("pieces")).drop("pieces").unionByName(merge_trapezoids(several))
+    return merge_trapezoids(pieces.select(*batch, "rank", "piece"))
 
 
 def _trimmed(width: Column | float) -> Column:

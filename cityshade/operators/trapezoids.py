@@ -8,92 +8,30 @@ A trapezoid is the column `piece`, a `struct<y0, y1, left0, left1, right0, right
 the x of its left and right sides at each.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from cityshade.functions.planar import ring_edges
-from cityshade.functions.rings import map_rings
+from cityshade.operators.sweep import PIECE_FIELDS, cut_outlines, merge_pieces
 from cityshade.operators.tiles import tiles_spanned, with_tile_id
 
-_UPWARD_EDGES = """
-    flatten(transform(rings, (part, part_no) -> flatten(transform(part, (ring, ring_no) ->
-        transform(filter(ring, e -> e.y1 != e.y2), e -> if(
-            e.y1 < e.y2,
-            struct(e.y1 AS y0, e.y2 AS y1, e.x1 AS x0, e.x2 AS x1, part_no, ring_no),
-            struct(e.y2 AS y0, e.y1 AS y1, e.x2 AS x0, e.x1 AS x1, part_no, ring_no)))))))"""
-
-# A side's `step` changes a counter that has a byte for each rank: how many pieces of that rank are open.
-_EDGES_OF_PIECES = """
-    flatten(zip_with(pieces.piece, pieces.rank, (p, rank) -> array(
-        struct(p.y0 AS y0, p.y1 AS y1, p.left0 AS x0, p.left1 AS x1, shiftleft(1L, 8 * rank) AS step),
-        struct(p.y0 AS y0, p.y1 AS y1, p.right0 AS x0, p.right1 AS x1, shiftleft(-1L, 8 * rank) AS step))))"""
-
-# The lowest open rank before each side and after the last, read off the counter's trailing zeros.
-_NO_RANK = 8
-_RANKS = """
-    transform(
-        aggregate(sides.step, array(0L), (counts, step) -> array_append(counts, element_at(counts, -1) + step)),
-        count -> int(bit_count((count & -count) - 1) DIV 8))"""
-
-# The heights in a slab at which two of its sides swap places, together with the slab's own bottom and top.
-_CROSSING_LEVELS = """
-    sort_array(array_union(array(y0, y1), flatten(transform(sides, a -> transform(
-        filter(sides, b -> a.x0 < b.x0 AND a.x1 > b.x1),
-        b -> least(y1, y0 + (y1 - y0) * (b.x0 - a.x0) / ((b.x0 - a.x0) + (a.x1 - b.x1))))))))"""
-
-# The sides of a lone shell alternate. Otherwise walk the slab from left to right, tracking the rings that are open,
-# and keep the sides at which cover starts or ends.
-_BORDERS = """
-    CASE WHEN array_max(sides.ring_no) = 0 AND array_min(sides.part_no) = array_max(sides.part_no) THEN sides
-    ELSE aggregate(
-        transform(sides, side -> struct(side, struct(side.part_no AS part_no, side.ring_no AS ring_no) AS ring)),
-        struct(CAST(array() AS array<struct<part_no: int, ring_no: int>>) AS open, slice(sides, 1, 0) AS borders),
-        (walk, next) -> transform(
-            array(if(array_contains(walk.open, next.ring),
-                array_remove(walk.open, next.ring), array_append(walk.open, next.ring))),
-            open -> struct(open, if(
-                exists(open, shell -> NOT exists(open, hole -> hole.part_no = shell.part_no AND hole.ring_no > 0))
-                    = (array_size(walk.borders) % 2 = 1),
-                walk.borders, array_append(walk.borders, next.side)) AS borders))[0],
-        walk -> walk.borders)
-    END"""
-
-_PIECE = """
-    struct(y0, y1, borders[i].x0 AS left0, borders[i].x1 AS left1,
-        borders[i + 1].x0 AS right0, borders[i + 1].x1 AS right1) AS piece"""
+_PIECE = StructField("piece", StructType([StructField(name, DoubleType()) for name in PIECE_FIELDS]))
+_RANK = StructField("rank", IntegerType())
 
 
 def trapezoids(outlines: DataFrame) -> DataFrame:
     """Replace each row's `outline` by one row for each `piece` of the ground that it covers. Nothing is shuffled."""
-    labels = outlines.drop("outline").columns
-    rings = outlines.withColumn("rings", map_rings(F.col("outline"), ring_edges))
-    slabs = _slabs(rings.selectExpr(*labels, f"{_UPWARD_EDGES} AS edges"), ("part_no", "ring_no"))
-    return (
-        slabs.selectExpr(*labels, "y0", "y1", f"{_BORDERS} AS borders")
-        .selectExpr("*", "explode(if(array_size(borders) > 1, sequence(0, array_size(borders) - 2, 2), NULL)) AS i")
-        .selectExpr(*labels, _PIECE)
-    )
+    return outlines.mapInArrow(cut_outlines, StructType([*outlines.drop("outline").schema, _PIECE]))
 
 
-def merge_trapezoids(rows: DataFrame) -> DataFrame:
-    """Replace each row's list of overlapping `pieces`, each a `rank` and a `piece`, by rows of disjoint ones.
+def merge_trapezoids(pieces: DataFrame) -> DataFrame:
+    """Replace overlapping rows of `rank` and `piece` by disjoint ones, among those that agree in all other columns.
 
-    Ground goes to the lowest rank that covers it. Ranks are 0 to 6, and at most 255 pieces may lie over one point.
+    Ground goes to the lowest rank that covers it. Ranks count from 0. One task merges each group, so keep them small.
     """
-    labels = rows.drop("pieces").columns
-    changes = "filter(sequence(0, array_size(sides) - 1), i -> ranks[i] != ranks[i + 1])"
-    border = "struct(sides[i].x0 AS x0, sides[i].x1 AS x1, ranks[i + 1] AS rank)"
-    return (
-        _slabs(rows.selectExpr(*labels, f"{_EDGES_OF_PIECES} AS edges"), ("step",))
-        .where("array_size(sides) > 0")
-        .selectExpr("*", f"{_RANKS} AS ranks")
-        .selectExpr(*labels, "y0", "y1", f"transform({changes}, i -> {border}) AS borders")
-        .selectExpr("*", "posexplode_outer(borders.rank) AS (i, rank)")
-        .where(F.col("rank") != _NO_RANK)
-        .selectExpr(*labels, "rank", _PIECE)
-    )
+    labels = pieces.drop("rank", "piece").schema
+    grouped = pieces.repartition(*labels.names).sortWithinPartitions(F.xxhash64(*labels.names), *labels.names)
+    return grouped.mapInArrow(merge_pieces, StructType([*labels, _RANK, _PIECE]))
 
 
 def in_rows(pieces: DataFrame, height: Column | float, name: str, only: Column | None = None) -> DataFrame:
@@ -174,37 +112,3 @@ def _between(piece: str, low: str, high: str) -> str:
     ends = {0: low, 1: high}
     sides = (f"{side_at(piece, side, y)} AS {side}{end}" for side in ("left", "right") for end, y in ends.items())
     return f"struct({low} AS y0, {high} AS y1, {', '.join(sides)})"
-
-
-def _slabs(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """From a list of upward `edges` to a row for each slab `y0` to `y1`, with its `sides` and their `tags` in order."""
-    labels = [name for name in rows.columns if name != "edges"]
-    entering = "filter(edges, e -> e.y1 > y0 AND e.y0 < y1)"
-    # Going down to single slabs by way of bands reads each of n edges about sqrt(n) times, not n times.
-    band_size = "int(sqrt(array_size(levels)))"
-    band_starts = f"if(array_size(levels) > 1, sequence(1, array_size(levels) - 1, {band_size}), NULL)"
-    by_middle = "(a, b) -> int(sign(a.x0 + a.x1 - (b.x0 + b.x1)))"
-    uncrossed = f"""
-        transform(flatten(transform(array({_CROSSING_LEVELS}), levels -> {_slabs_between("levels")})), slab -> struct(
-            slab.y0 AS y0, slab.y1 AS y1, array_sort({_sides("slab.y0", "slab.y1", tags)}, {by_middle}) AS sides))"""
-    return (
-        rows.selectExpr("*", "sort_array(array_union(edges.y0, edges.y1)) AS levels")
-        .selectExpr(*labels, "edges", f"explode(transform({band_starts}, i -> slice(levels, i, {band_size} + 1))) cuts")
-        .selectExpr("*", "cuts[0] AS y0", "element_at(cuts, -1) AS y1")
-        .selectExpr(*labels, "cuts", f"{entering} AS edges")
-        .selectExpr(*labels, "edges", f"inline({_slabs_between('cuts')})")
-        .selectExpr(*labels, "y0", "y1", f"{entering} AS edges")
-        .selectExpr("*", f"sort_array({_sides('y0', 'y1', tags)}) AS sides")
-        .selectExpr(*labels, f"if(sides.x1 = sort_array(sides.x1), array(struct(y0, y1, sides)), {uncrossed}) AS slabs")
-        # Before a plain `inline`, Catalyst would work the slabs out a second time to see whether there are any.
-        .selectExpr(*labels, "inline_outer(slabs)")
-    )
-
-
-def _slabs_between(levels: str) -> str:
-    return f"transform(slice({levels}, 2, array_size({levels})), (top, i) -> struct({levels}[i] AS y0, top AS y1))"
-
-
-def _sides(low: str, high: str, tags: Sequence[str]) -> str:
-    x0, x1 = side_at("e", "x", low), side_at("e", "x", high)
-    return f"transform(edges, e -> struct({x0} AS x0, {x1} AS x1, {', '.join(f'e.{tag} AS {tag}' for tag in tags)}))"

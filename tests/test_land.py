@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cityshade.jobs import green_spaces as jobs
-from cityshade.operators import containment
+from cityshade.operators import containment, dissolve
 from tests.brute import geometry
 from tests.brute.keys import current, distinct, from_postcode
 from tests.support import assert_rows
@@ -58,3 +58,25 @@ def test_ground_goes_to_the_first_class_that_covers_it(spark, city, spaces):
             areas = (*np.diff(covered, prepend=0), 10_000 - covered[2])
             expected.append((*cell, *(float(area) if area >= 0.01 else 0.0 for area in areas)))
     assert_rows(jobs.land_cover_grid(spark, city.folder), expected, tolerance=1e-4)
+
+
+def ranked_boxes(spark, tiles, shapes, west, south, size):
+    """In each of some 100-metre tiles, squares whose corners are given as SQL on their `shape` number."""
+    boxes = spark.range(tiles * shapes).selectExpr(f"id DIV {shapes} AS tile_x", f"id % {shapes} AS shape")
+    placed = boxes.selectExpr("*", f"tile_x * 100D + {west} AS x", f"double({south}) AS y")
+    piece = f"struct(y AS y0, y + {size} AS y1, x AS left0, x AS left1, x + {size} AS right0, x + {size} AS right1)"
+    return placed.selectExpr("tile_x", "0L AS tile_y", "shape", "int(shape % 2) AS rank", f"{piece} AS piece")
+
+
+def test_a_row_of_houses_is_measured_at_once_and_none_is_cut_by_another(spark, monkeypatch):
+    monkeypatch.setattr(dissolve, "materialize", lambda rows: pytest.fail("merged pieces were stored"))
+    areas = dissolve.tile_areas(ranked_boxes(spark, 1, 12, "shape * 8", "shape", 6), [], 100.0, 25.0)
+    assert_rows(areas, [(0, 0, house % 2, 36.0) for house in range(12)])
+
+
+@pytest.mark.parametrize("shapes", [4, 60])
+def test_a_tile_is_merged_whole_across_batches_and_rounds(spark, settings, large_lookups, shapes):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    areas = dissolve.tile_areas(ranked_boxes(spark, 20, shapes, "shape", "1", 10), [], 100.0, 25.0)
+    expected = [(tile, rank, area) for tile in range(20) for rank, area in enumerate([(shapes + 8) * 10.0, 10.0])]
+    assert_rows(areas.groupBy("tile_x", "rank").sum("covered_m2"), expected)
