Shuffle each outline once in green_area_per_resident

Symptom: green_area_per_resident wrote 295 MB and read 301 MB of shuffle for 0.03 GB of input.
Evidence: Outlines were copied to every block within walking distance (238,041 rows) and shuffled for two joins, 149 MB in all; every link then carried a 20-byte shape hash.
Fix: An outline is listed only where it lies, under a short number, and the much smaller addresses visit the blocks nearby. One join settles both the plain and the borderline pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 748 -> 664 s, shuffle 3.86 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 244 -> 271 MB; at 6 GB of input CPU 3050 -> 2864 s, shuffle 23.52 -> 14.44 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 821 -> 633 s, shuffle 3.87 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 244 -> 271 MB.

@@ -65,12 +65,13 @@ def reach_of(outlines: DataFrame, points: DataFrame, tile_m: float, distance: fl
 
     Only the points of sparse tiles are tested. A crowded tile is tested as a whole, and divided further for the
     outlines whose reach ends in it. Where points and outlines pile up, the work thus follows the outlines' borders.
-    A reach wider than a tile would copy an outline's edges to many tiles, so it is listed under blocks of tiles.
+    An outline is far larger than a point, so it is listed only under the blocks of tiles that its box touches, and
+    the points visit the blocks within `distance`.
     The outlines' other columns must tell them apart.
     """
     labels, place, block = outlines.drop("outline").columns, [TILE, "scale"], ["block", "scale"]
     outlines = _with_extremes(outlines) if distance else outlines
-    across = SUBTILES if distance > tile_m else 1
+    across, visit_m = SUBTILES if distance > tile_m else 1, distance
     entries = Lookup(_tile_entries(outlines, tile_m * across, distance).withColumnRenamed(TILE, "block"), *block)
     links, members = [], []
     packed = F.expr("bit_or(shiftleft(1L, bit)) AS bits"), F.sum("amount").alias("amount")
@@ -83,20 +84,25 @@ def reach_of(outlines: DataFrame, points: DataFrame, tile_m: float, distance: fl
         summary = tiles.agg(*map(F.expr, ("count(*) AS points", "sum(amount) AS amount", *middle, radius)))
         crowded = Lookup(summary.where((F.col("points") > CROWDED_TILE_POINTS) & (tile_m > SMALLEST_TILE_M)), *place)
         sparse = tiled if crowded.is_empty else crowded.attach(tiled, ["x", "y"], "left_anti")
-        sparse, spot = _in_packs(_with_block(sparse, across)), _spot(tile_m, "block", F.col("pack"))
-        for pairs in _reached_pairs(entries, sparse, distance):
-            links.append(pairs.groupBy(*labels, *block, "pack").agg(*packed).select(*labels, spot, "bits", "amount"))
+        sparse = _in_packs(_with_block(sparse, across)).withColumn("home", F.col("block"))
+        spot, block_m = _spot(tile_m, "home", F.col("pack")), F.col("scale") * tile_m * across
+        pairs = _reached_pairs(entries, *_visits(sparse, block_m, visit_m), distance)
+        per_pack = pairs.groupBy(*labels, "home", "scale", "pack").agg(*packed)
+        links.append(per_pack.select(*labels, spot, "bits", "amount"))
         members.append(sparse.select(spot, "bit", "x", "y"))
         if crowded.is_empty:
             return Reach(union_batches(links), union_batches(members))
 
         spot = _spot(tile_m, TILE, F.lit(-1))
-        near = Lookup(_with_block(crowded.table, across), *block).attach(entries.table, labels)
+        visitors, meet_here = _visits(_with_block(crowded.table, across), block_m, visit_m, F.col("radius"))
+        is_near = (_box_gap() <= distance + F.col("radius")) & meet_here
+        near = Lookup(visitors, *block).attach(entries.table, labels, where=is_near)
         met = with_parsed(near, "is_whole", _reaches_all(distance))
         links.append(met.where("is_whole").select(*labels, spot, F.expr("1L AS bits"), "amount"))
         points = crowded.attach(tiled, ["x", "y"], "left_semi")
         members.append(points.select(spot, F.expr("0 AS bit"), "x", "y"))
-        tile_m, across = tile_m / SUBTILES, 1
+        # From here on an outline is listed under every tile in which its reach ends, so points stay where they are.
+        tile_m, across, visit_m = tile_m / SUBTILES, 1, 0.0
         divided = _in_subtiles(met.where("is_whole IS NULL"), tile_m, distance)
         entries = Lookup(_with_block(divided, across).select(*entries.table.columns), *block)
 
@@ -142,21 +148,38 @@ def _with_extremes(outlines: DataFrame) -> DataFrame:
     return measured.withColumn("extremes", F.struct(*extremes)).drop("corners", "along")
 
 
-def _reached_pairs(entries: Lookup, points: DataFrame, distance: float) -> list[DataFrame]:
-    """Tables that together hold each pair of a point and an entry that reaches it once."""
-    box_gap = _length("greatest(box.west - x, x - box.east, 0)", "greatest(box.south - y, y - box.north, 0)")
-    is_covered = (box_gap == 0) & (F.col("is_inside") | _covers("x", "y"))
+def _visits(rows: DataFrame, block_m: Column, distance: float, radius: Column | int = 0) -> tuple[DataFrame, Column]:
+    """Repeat each circle around (`x`, `y`) for every `block` within `distance`, and say which entries it meets there.
+
+    It meets an outline only once: in the block that holds the nearest point of the outline's box.
+    """
+    if not distance:
+        return rows, F.lit(True)
+    reach = radius + distance
+    for axis in "xy":
+        rows = rows.withColumn(f"block_{axis}", tiles_spanned(F.col(axis) - reach, F.col(axis) + reach, block_m))
+    visits = rows.withColumn("block", tile_id(F.col("block_x"), F.col("block_y"))).drop("block_x", "block_y")
+    nearest = F.expr("least(greatest(x, box.west), box.east)"), F.expr("least(greatest(y, box.south), box.north)")
+    return visits, F.col("block") == tile_id(*(F.floor(position / block_m) for position in nearest))
+
+
+def _reached_pairs(entries: Lookup, points: DataFrame, meet_here: Column, distance: float) -> DataFrame:
+    """Each pair of a point and an entry that reaches it, once."""
+    is_near = (_box_gap() <= distance) & meet_here
     if not distance:
-        return [entries.attach(points, ["x", "y"], where=is_covered)]
+        return entries.attach(points, ["x", "y"], where=is_near & (F.col("is_inside") | _covers("x", "y")))
 
-    # The `extremes` settle nearly all pairs. Only the rest go through edges, in a function that Spark cannot compile.
+    # The `extremes` settle nearly all pairs. Only the rest keep their edges, for a function that Spark cannot compile.
     # The join's condition must also stay short, or its code grows beyond what the JVM compiles.
     is_sure = F.col("is_inside")
     for axis, end in product(_AXES, _ENDS):
         is_sure |= _length(f"x - extremes.{end}_{axis}.x", f"y - extremes.{end}_{axis}.y") <= distance
-    sure = entries.attach(points, ["x", "y"], where=(box_gap <= distance) & is_sure)
-    doubtful = entries.attach(points, ["x", "y"], where=(box_gap <= distance) & ~is_sure)
-    return [sure, with_parsed(doubtful, "is_met", _has_edge_within(f"{distance}D") | is_covered).where("is_met")]
+    pairs = with_parsed(entries.attach(points, ["x", "y"], where=is_near), "rings", F.when(~is_sure, F.col("rings")))
+    return pairs.where(F.isnull("rings") | _has_edge_within(f"{distance}D") | ((_box_gap() == 0) & _covers("x", "y")))
+
+
+def _box_gap() -> Column:
+    return _length("greatest(box.west - x, x - box.east, 0)", "greatest(box.south - y, y - box.north, 0)")
 
 
 def _length(dx: str, dy: str) -> Column:
@@ -187,9 +210,10 @@ def _tile_entries(outlines: DataFrame, tile_m: float, distance: float = 0.0) ->
     tiles = (
         with_scale(outlines, tile_m)
         .withColumns({"size": F.col("scale") * tile_m, "rings": map_rings(F.col("outline"), ring_edges)})
-        .withColumn("tile_y", tiles_spanned(F.col("box.south") - distance, F.col("box.north") + distance, size))
+        .withColumn("tile_y", tiles_spanned(F.col("box.south"), F.col("box.north"), size))
         .withColumn("rings", _level_edges(distance))
         .withColumn("tile_x", tiles_spanned(F.array_min(widths) - distance, F.array_max(widths) + distance, size))
+        .where("tile_x BETWEEN floor(box.west / size) AND floor(box.east / size)")
     )
     return (
         with_parsed(with_tile_id(tiles), "has_border", F.expr(f"exists({edges}, edge -> {_spans('x', distance)})"))

@@ -45,8 +45,10 @@ def area_per_resident(
         "lat",
     )
     addresses = materialize(located(homes.distinct()))
-    shapes = _current_coordinates(green_spaces).groupBy("geom_coordinates").agg(F.count("*").alias("spaces"))
-    outlines = materialize(with_outline(shapes.withColumn("shape", shape_id())))
+    alike = _current_coordinates(green_spaces).groupBy(shape_id().alias("shape"))
+    shapes = alike.agg(F.first("geom_coordinates").alias("geom_coordinates"), F.count("*").alias("spaces"))
+    # Every link names its shape, so a number takes the place of the long hash. Storing the rows fixes the numbers.
+    outlines = materialize(with_outline(shapes).withColumn("shape", F.monotonically_increasing_id()))
     positions = addresses.groupBy("x", "y").agg(F.sum("residents").alias("amount"))
     reach = reach_of(outlines.select("shape", "outline"), positions, ADDRESS_TILE_M, distance_m)
     links = materialize(reach.links)

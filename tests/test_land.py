@@ -10,7 +10,8 @@ from cityshade.jobs import green_spaces as jobs
 from cityshade.operators import containment, dissolve
 from tests.brute import geometry
 from tests.brute.keys import current, distinct, from_postcode
-from tests.support import assert_rows
+from tests.sample_city import place, rectangle
+from tests.support import assert_rows, land
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,26 @@ def test_each_space_is_shared_among_the_residents_in_reach(spark, city, spaces,
     assert_rows(jobs.green_area_per_resident(spark, city.folder), expected)
 
 
+@pytest.mark.parametrize("has_spaces", [True, False])
+def test_shares_ignore_copies_and_rows_with_gaps(spark, tmp_path, large_lookups, has_spaces):
+    # These addresses and parks are made up for the test.
+    plot = str([rectangle(0, 0, 100, 100)])
+    homes = [(1, 3, *place(50, 350))] * 2 + [(2, 1, *place(50, 350)), (3, 2, *place(50, 450))]
+    homes += [(4, None, *place(50, 50)), (5, 2, None, None)]
+    parks = [("a", 1, plot)] * 2 + [("b", 2, plot), ("c", None, plot), ("d", 3, None), ("e", 4, "[]"), ("f", 5, "")]
+    folder = land(
+        tmp_path,
+        raw_residents=[dict(zip(("address_id", "habitants", "lon", "lat"), row)) for row in homes],
+        raw_green_spaces=[
+            dict(zip(("recordid", "nsq_espace_vert", "geom_coordinates"), row)) for row in parks if has_spaces
+        ],
+    )
+    count = 2 if has_spaces else 0
+    share = count * float(geometry.summed_area(plot)) / 4
+    expected = [(1, None, 3, count, share), (2, None, 1, count, share), (3, None, 2, 0, 0.0)]
+    assert_rows(jobs.green_area_per_resident(spark, folder), expected)
+
+
 def test_ground_goes_to_the_first_class_that_covers_it(spark, city, spaces):
     ranked = [(3, parts) for parts in spaces]
     for row in distinct(city["raw_land_cover"], "cover_id"):

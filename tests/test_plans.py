@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cityshade import workspace
 from cityshade.cli import find_jobs
 from cityshade.jobs.ingest import read_downloads
+from cityshade.operators import lookup
+from cityshade.operators.containment import reach_of
+from cityshade.operators.outlines import with_outline
 from cityshade.plans import geometry, indicators, ingest
+from tests.sample_city import rectangle
 
 JVM_ONLY_JOBS = [
     "dashboard_kpis",
@@ -41,6 +46,24 @@ def table(spark, sample):
     return lambda name: spark.read.parquet(f"{sample.folder}/{name}.parquet")
 
 
+@pytest.fixture
+def lookups(monkeypatch):
+    """The tables of the lookups that a test builds."""
+    tables = []
+
+    def recorded(rows):
+        tables.append(workspace.materialize(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(lookup, "materialize", recorded)
+    return tables
+
+
+def plot(spark, width, height):
+    coordinates = F.lit(str([rectangle(0, 0, width, height)]))
+    return with_outline(spark.range(1).toDF("shape").withColumn("geom_coordinates", coordinates))
+
+
 def shuffles(plan):
     return re.findall(r"\bExchange (\w+\(\w*)", plan)
 
@@ -73,6 +96,13 @@ def test_placing_trees_shuffles_them_once(spark, sample, plan_of):
     assert shuffles(plan_of(find_jobs()["locate_trees"](spark, sample.folder))) == ["hashpartitioning(idbase"]
 
 
+def test_a_wide_reach_lists_a_small_outline_once_and_shuffles_it_once(spark, plan_of, large_lookups, lookups):
+    homes = spark.range(50).selectExpr("id * 100D AS x", "0D AS y", "1 AS amount")
+    plan = plan_of(reach_of(plot(spark, 5, 5), homes, 256.0, 300.0).links)
+    assert [rows.count() for rows in lookups if "rings" in rows.columns] == [1]
+    assert shuffles(plan).count("hashpartitioning(_lookup_block") == 1
+
+
 @pytest.mark.parametrize("name", ["tree_audit_sample", "largest_green_spaces"])
 def test_top_rows_are_cut_before_they_are_shuffled_by_district(spark, sample, plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(find_jobs()[name](spark, sample.folder)))
