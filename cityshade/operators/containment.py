@@ -6,7 +6,7 @@ inside carries no edges and needs no test. The cost per point therefore hardly d
 A giant outline is listed under larger tiles, and points are looked up once for each tile size in use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 from typing import NamedTuple
 
@@ -43,6 +43,8 @@ class Reach(NamedTuple):
     links: DataFrame
     # The `x`, `y` and `bit` of the points of each `spot`. Those of a crowded tile all have bit 0.
     members: DataFrame
+    # An outline's other columns and `amount`s that add up to those of its links. No point is shuffled to get its bit.
+    amounts: DataFrame
 
 
 def match_outlines(
@@ -60,51 +62,58 @@ def match_outlines(
     return tested.drop(TILE, "tile_x", "tile_y", "scale", "box", "is_inside", "rings")
 
 
-def reach_of(outlines: DataFrame, points: DataFrame, tile_m: float, distance: float = 0.0) -> Reach:
+def reach_of(
+    outlines: DataFrame, points: DataFrame, tile_m: float, distance: float = 0.0, may_repeat: bool = False
+) -> Reach:
     """Find the distinct points (`x`, `y`, `amount`) that lie within `distance` of the ground that each outline covers.
 
     Only the points of sparse tiles are tested. A crowded tile is tested as a whole, and divided further for the
     outlines whose reach ends in it. Where points and outlines pile up, the work thus follows the outlines' borders.
     An outline is far larger than a point, so it is listed only under the blocks of tiles that its box touches, and
-    the points visit the blocks within `distance`.
-    The outlines' other columns must tell them apart.
+    the points visit the blocks within `distance`. Tiles side by side need the same edges, so blocks are wide.
+    The outlines' other columns must tell them apart. A caller that needs no `members` can give points that
+    `may_repeat`, which are then merged only where they crowd a tile.
     """
     labels, place, block = outlines.drop("outline").columns, [TILE, "scale"], ["block", "scale"]
     outlines = _with_extremes(outlines) if distance else outlines
-    across, visit_m = SUBTILES if distance > tile_m else 1, distance
-    entries = Lookup(_tile_entries(outlines, tile_m * across, distance).withColumnRenamed(TILE, "block"), *block)
-    links, members = [], []
-    packed = F.expr("bit_or(shiftleft(1L, bit)) AS bits"), F.sum("amount").alias("amount")
-    points = points.withColumn("scale", F.explode(scales_in(entries.table)))
+    across, up, visit_m = SUBTILES, SUBTILES if distance > tile_m else 1, distance
+    listed = _tile_entries(outlines, tile_m * up, distance, across // up)
+    entries = Lookup(listed.withColumnRenamed(TILE, "block"), *block)
+    links, members, amounts = [], [], []
+    bits, amount = F.expr("bit_or(shiftleft(1L, bit)) AS bits"), F.sum("amount").alias("amount")
+    points = materialize(points.select("x", "y", "amount", F.explode(scales_in(entries.table)).alias("scale")))
     middle = "(min(x) + max(x)) / 2 AS x", "(min(y) + max(y)) / 2 AS y"
     radius = f"hypot(max(x) - min(x), max(y) - min(y)) / 2 + 100 * {ON_EDGE_M} AS radius"
     while True:
-        tiled = materialize(in_own_tile(points, F.col("scale") * tile_m))
-        tiles = tiled.groupBy(*place, "tile_x", "tile_y")
-        summary = tiles.agg(*map(F.expr, ("count(*) AS points", "sum(amount) AS amount", *middle, radius)))
-        crowded = Lookup(summary.where((F.col("points") > CROWDED_TILE_POINTS) & (tile_m > SMALLEST_TILE_M)), *place)
+        size = F.col("scale") * tile_m
+        tiled, block_m = in_own_tile(points, size), {"x": size * across, "y": size * up}
+        is_crowded = (F.col("count") > CROWDED_TILE_POINTS) & (tile_m > SMALLEST_TILE_M)
+        crowded = Lookup(tiled.groupBy(*place).count().where(is_crowded), *place)
         sparse = tiled if crowded.is_empty else crowded.attach(tiled, ["x", "y"], "left_anti")
-        sparse = _in_packs(_with_block(sparse, across)).withColumn("home", F.col("block"))
-        spot, block_m = _spot(tile_m, "home", F.col("pack")), F.col("scale") * tile_m * across
+        sparse = _in_packs(_with_block(sparse, across, up)).withColumn("home", F.col("block"))
         pairs = _reached_pairs(entries, *_visits(sparse, block_m, visit_m), distance)
-        per_pack = pairs.groupBy(*labels, "home", "scale", "pack").agg(*packed)
-        links.append(per_pack.select(*labels, spot, "bits", "amount"))
+        packs, spot = pairs.groupBy(*labels, "home", "scale", "pack"), _spot(tile_m, "home", F.col("pack"))
+        links.append(packs.agg(bits, amount).select(*labels, spot, "bits", "amount"))
         members.append(sparse.select(spot, "bit", "x", "y"))
+        amounts.append(pairs.select(*labels, "amount"))
         if crowded.is_empty:
-            return Reach(union_batches(links), union_batches(members))
+            return Reach(union_batches(links), union_batches(members), union_batches(amounts))
 
-        spot = _spot(tile_m, TILE, F.lit(-1))
-        visitors, meet_here = _visits(_with_block(crowded.table, across), block_m, visit_m, F.col("radius"))
+        crowds = crowded.attach(tiled, ["x", "y"], "left_semi").select(*points.columns)
+        points = materialize(crowds.groupBy("x", "y", "scale").agg(amount) if may_repeat else crowds)
+        tiled, spot = in_own_tile(points, size), _spot(tile_m, TILE, F.lit(-1))
+        tiles = tiled.groupBy(*place, "tile_x", "tile_y").agg(amount, *map(F.expr, (*middle, radius)))
+        visitors, meet_here = _visits(_with_block(tiles, across, up), block_m, visit_m, F.col("radius"))
         is_near = (_box_gap() <= distance + F.col("radius")) & meet_here
         near = Lookup(visitors, *block).attach(entries.table, labels, where=is_near)
         met = with_parsed(near, "is_whole", _reaches_all(distance))
         links.append(met.where("is_whole").select(*labels, spot, F.expr("1L AS bits"), "amount"))
-        points = crowded.attach(tiled, ["x", "y"], "left_semi")
-        members.append(points.select(spot, F.expr("0 AS bit"), "x", "y"))
+        members.append(tiled.select(spot, F.expr("0 AS bit"), "x", "y"))
+        amounts.append(met.where("is_whole").select(*labels, "amount"))
         # From here on an outline is listed under every tile in which its reach ends, so points stay where they are.
-        tile_m, across, visit_m = tile_m / SUBTILES, 1, 0.0
+        tile_m, across, up, visit_m, may_repeat = tile_m / SUBTILES, 1, 1, 0.0, False
         divided = _in_subtiles(met.where("is_whole IS NULL"), tile_m, distance)
-        entries = Lookup(_with_block(divided, across).select(*entries.table.columns), *block)
+        entries = Lookup(_with_block(divided, across, up).select(*entries.table.columns), *block)
 
 
 def sums_by_point(reach: Reach, *measures: str) -> DataFrame:
@@ -130,9 +139,9 @@ def _spot(tile_m: float, place: str, pack: Column) -> Column:
     return F.struct("scale", size, F.col(place).alias("place"), pack.alias("pack")).alias("spot")
 
 
-def _with_block(tiles: DataFrame, across: int) -> DataFrame:
-    """Add the number of the `block` that holds each tile. Blocks are tiles that are `across` times as wide."""
-    return tiles.withColumn("block", tile_id(*(F.floor(F.col(axis) / across) for axis in ("tile_x", "tile_y"))))
+def _with_block(tiles: DataFrame, across: int, up: int) -> DataFrame:
+    """Add the number of the `block` that holds each tile. A block is `across` tiles wide and `up` tiles high."""
+    return tiles.withColumn("block", tile_id(F.floor(F.col("tile_x") / across), F.floor(F.col("tile_y") / up)))
 
 
 def _with_extremes(outlines: DataFrame) -> DataFrame:
@@ -148,7 +157,9 @@ def _with_extremes(outlines: DataFrame) -> DataFrame:
     return measured.withColumn("extremes", F.struct(*extremes)).drop("corners", "along")
 
 
-def _visits(rows: DataFrame, block_m: Column, distance: float, radius: Column | int = 0) -> tuple[DataFrame, Column]:
+def _visits(
+    rows: DataFrame, block_m: Mapping[str, Column], distance: float, radius: Column | int = 0
+) -> tuple[DataFrame, Column]:
     """Repeat each circle around (`x`, `y`) for every `block` within `distance`, and say which entries it meets there.
 
     It meets an outline only once: in the block that holds the nearest point of the outline's box.
@@ -156,11 +167,11 @@ def _visits(rows: DataFrame, block_m: Column, distance: float, radius: Column |
     if not distance:
         return rows, F.lit(True)
     reach = radius + distance
-    for axis in "xy":
-        rows = rows.withColumn(f"block_{axis}", tiles_spanned(F.col(axis) - reach, F.col(axis) + reach, block_m))
+    for axis, side in block_m.items():
+        rows = rows.withColumn(f"block_{axis}", tiles_spanned(F.col(axis) - reach, F.col(axis) + reach, side))
     visits = rows.withColumn("block", tile_id(F.col("block_x"), F.col("block_y"))).drop("block_x", "block_y")
-    nearest = F.expr("least(greatest(x, box.west), box.east)"), F.expr("least(greatest(y, box.south), box.north)")
-    return visits, F.col("block") == tile_id(*(F.floor(position / block_m) for position in nearest))
+    x, y = F.expr("least(greatest(x, box.west), box.east)"), F.expr("least(greatest(y, box.south), box.north)")
+    return visits, F.col("block") == tile_id(F.floor(x / block_m["x"]), F.floor(y / block_m["y"]))
 
 
 def _reached_pairs(entries: Lookup, points: DataFrame, meet_here: Column, distance: float) -> DataFrame:
@@ -203,21 +214,22 @@ def _in_subtiles(entries: DataFrame, tile_m: float, distance: float) -> DataFram
     return with_tile_id(rows.withColumn("rings", _level_edges(distance)).withColumn("tile_x", parts("tile_x")))
 
 
-def _tile_entries(outlines: DataFrame, tile_m: float, distance: float = 0.0) -> DataFrame:
+def _tile_entries(outlines: DataFrame, tile_m: float, distance: float = 0.0, stretch: int = 1) -> DataFrame:
+    """List each outline under tiles that are `tile_m` high and `stretch` times as wide."""
     labels = [name for name in outlines.columns if name != "outline"]
-    edges, size = "flatten(flatten(rings))", F.col("size")
-    widths = F.expr(f"concat({edges}.x1, {edges}.x2)")
+    edges, size, width = "flatten(flatten(rings))", F.col("size"), F.col("width")
+    ends = F.expr(f"concat({edges}.x1, {edges}.x2)")
     tiles = (
         with_scale(outlines, tile_m)
         .withColumns({"size": F.col("scale") * tile_m, "rings": map_rings(F.col("outline"), ring_edges)})
         .withColumn("tile_y", tiles_spanned(F.col("box.south"), F.col("box.north"), size))
-        .withColumn("rings", _level_edges(distance))
-        .withColumn("tile_x", tiles_spanned(F.array_min(widths) - distance, F.array_max(widths) + distance, size))
-        .where("tile_x BETWEEN floor(box.west / size) AND floor(box.east / size)")
+        .withColumns({"width": size * stretch, "rings": _level_edges(distance)})
+        .withColumn("tile_x", tiles_spanned(F.array_min(ends) - distance, F.array_max(ends) + distance, width))
+        .where("tile_x BETWEEN floor(box.west / width) AND floor(box.east / width)")
     )
     return (
         with_parsed(with_tile_id(tiles), "has_border", F.expr(f"exists({edges}, edge -> {_spans('x', distance)})"))
-        .where(F.col("has_border") | _covers("((tile_x + 0.5D) * size)", "((tile_y + 0.5D) * size)"))
+        .where(F.col("has_border") | _covers("((tile_x + 0.5D) * width)", "((tile_y + 0.5D) * size)"))
         .selectExpr(*labels, TILE, "scale", "box", "NOT has_border is_inside", "if(has_border, rings, NULL) rings")
     )
 
@@ -228,9 +240,9 @@ def _level_edges(distance: float) -> Column:
 
 def _spans(axis: str, distance: float) -> str:
     """SQL for whether, along one axis, an `edge` comes within `distance` of the tile."""
-    ends, tile = f"edge.{axis}1, edge.{axis}2", f"tile_{axis}"
+    ends, tile, side = f"edge.{axis}1, edge.{axis}2", f"tile_{axis}", "width" if axis == "x" else "size"
     low, high = f"least({ends}) - {distance}D", f"greatest({ends}) + {distance}D"
-    return f"floor(({low}) / size) <= {tile} AND floor(({high}) / size) >= {tile}"
+    return f"floor(({low}) / {side}) <= {tile} AND floor(({high}) / {side}) >= {tile}"
 
 
 def _has_edge_within(distance: str) -> Column:

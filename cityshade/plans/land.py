@@ -56,7 +56,7 @@ def area_per_resident(
     areas = outlines.select("shape", "spaces", (F.col("spaces") * net_area(F.col("outline"))).alias("area_m2"))
     per_shape = union_batches([areas, links.select("shape", "amount")]).groupBy("shape")
     shares = per_shape.agg(F.sum("spaces").alias("spaces"), (F.sum("area_m2") / F.sum("amount")).alias("share_m2"))
-    shared = Reach(Lookup(shares, "shape").attach(links, ["spot"]), reach.members)
+    shared = Reach(Lookup(shares, "shape").attach(links, ["spot"]), reach.members, reach.amounts)
     per_position = sums_by_point(shared, "spaces", "share_m2")
     return (
         Lookup(per_position, "x", "y")

@@ -58,13 +58,13 @@ def placements(trees: DataFrame, districts: DataFrame) -> DataFrame:
 def trees_in_spaces(trees: DataFrame, green_spaces: DataFrame) -> DataFrame:
     """The trees that stand in each green-space record, and their number per hectare.
 
-    Only distinct positions and distinct shapes meet. In a dense wood, single trees are tested only along an outline's
-    border, and those further in are counted tile by tile.
+    Each distinct shape is worked on once, and so is a pile of trees at one position. In a dense wood, single trees are
+    tested only along an outline's border, and those further in are counted tile by tile.
     """
     rows = green_spaces.withColumn("shape", shape_id())
     shapes = materialize(with_outline(rows.select("shape", "geom_coordinates").dropDuplicates(["shape"])))
-    positions = located(distinct_trees(trees, "lon", "lat").groupBy("lon", "lat").agg(F.count("*").alias("amount")))
-    inside = reach_of(shapes, positions, SPACE_TILE_M).links.select("shape", "amount")
+    positions = tree_positions(trees).withColumn("amount", F.lit(1))
+    inside = reach_of(shapes, positions, SPACE_TILE_M, may_repeat=True).amounts
     areas = shapes.select("shape", net_area(F.col("outline")).alias("area_m2"))
     per_shape = union_batches([areas, inside]).groupBy("shape")
     counts = per_shape.agg(F.max("area_m2").alias("area_m2"), F.zeroifnull(F.sum("amount")).alias("tree_count"))

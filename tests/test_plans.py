@@ -103,6 +103,13 @@ def test_a_wide_reach_lists_a_small_outline_once_and_shuffles_it_once(spark, pla
     assert shuffles(plan).count("hashpartitioning(_lookup_block") == 1
 
 
+def test_counting_points_shuffles_them_once_and_tiles_side_by_side_share_edges(spark, plan_of, large_lookups, lookups):
+    points = spark.range(50).selectExpr("id * 100D AS x", "0D AS y", "1 AS amount")
+    plan = plan_of(reach_of(plot(spark, 64 * 16, 1), points, 64.0, may_repeat=True).amounts)
+    assert "Window" not in plan and len(re.findall(r"Exchange hashpartitioning\(block.*_salt", plan)) == 1
+    assert sum(rows.count() for rows in lookups if "rings" in rows.columns) <= 10
+
+
 @pytest.mark.parametrize("name", ["tree_audit_sample", "largest_green_spaces"])
 def test_top_rows_are_cut_before_they_are_shuffled_by_district(spark, sample, plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(find_jobs()[name](spark, sample.folder)))

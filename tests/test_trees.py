@@ -11,6 +11,7 @@ import pytest
 from cityshade.jobs import trees as jobs
 from tests.brute import geometry
 from tests.brute.keys import CODES, current, distinct, from_label, grouped, refuges
+from tests.sample_city import place, rectangle
 from tests.support import assert_rows, land, rows_of
 
 
@@ -69,6 +70,21 @@ def test_trees_are_counted_in_every_space_that_covers_them(spark, city, space_co
     assert_rows(jobs.trees_per_green_space(spark, city.folder), expected, tolerance=1e-5)
 
 
+@pytest.mark.parametrize("pile", [0, 3, 400])
+def test_trees_at_one_position_each_count_and_copies_do_not(spark, tmp_path, large_lookups, pile):
+    # These trees and parks are made up for the test.
+    plot, other = str([rectangle(0, 0, 100, 100)]), str([rectangle(150, 0, 20, 100)])
+    trees = [(number, *place(99, 50)) for number in range(pile)] * 2 + [(-1, None, None), (-2, *place(101, 50))]
+    parks = [("a", plot), ("a", plot), ("b", plot), ("c", other), ("d", None), ("e", "[]"), ("f", "")]
+    folder = land(
+        tmp_path,
+        raw_trees=[dict(zip(("idbase", "lon", "lat"), row)) for row in trees],
+        raw_green_spaces=[dict(zip(("recordid", "geom_coordinates"), row)) for row in parks],
+    )
+    counts = jobs.trees_per_green_space(spark, folder).select("recordid", "tree_count")
+    assert_rows(counts, [("a", pile), ("b", pile), ("c", 0)])
+
+
 def test_planting_need_follows_the_least_squares_line(spark, city, space_counts):
     spaces = [space for space in space_counts if space[1] >= 1]
     logs = [math.log(area) for _, area, _ in spaces], [math.log1p(count) for *_, count in spaces]
