@@ -1,4 +1,4 @@
-"""The exact area that outlines share, as a join of their trapezoids on tiles."""
+"""The exact area that outlines share, by pairing their trapezoids on tiles."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from cityshade.workspace import materialize
 SHAPE_TILE_M = (64.0, 16.0)
 ZONE_TILE_M = (32768.0, 512.0)
 
-# The pieces of a crowded tile are dealt into blocks of about this many, each of which is a join key of its own.
+# The pieces of a crowded tile are dealt into blocks of about this many, which are paired in different tasks.
 PIECES_PER_BLOCK = 500
 
 
@@ -25,20 +25,22 @@ def shared_areas(shapes: DataFrame) -> DataFrame:
     def tiled(rows: DataFrame) -> DataFrame:
         return in_tiles(rows, scale * width, scale * height).drop("tile_x", "tile_y")
 
-    # Two shapes meet on the tiles of the larger one, which the smaller one visits.
-    hosts = materialize(tiled(pieces))
-    visits = pieces.withColumnRenamed("scale", "own_scale").withColumn("scale", F.explode(scales_in(pieces)))
-    visitors = hosts.withColumn("own_scale", scale).unionByName(tiled(visits.where("own_scale < scale")))
+    hosts, scales = materialize(tiled(pieces)), scales_in(pieces)
     counted = hosts.groupBy(TILE, "scale").agg(F.ceil(F.count("*") / PIECES_PER_BLOCK).alias("blocks"))
     crowded, blocks = Lookup(counted.where("blocks > 1"), TILE, "scale"), F.coalesce("blocks", F.lit(1))
+    own_block, every_block = F.pmod(F.xxhash64("shape", "piece"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
 
-    def in_blocks(rows: DataFrame, block: Column) -> DataFrame:
-        return crowded.attach(rows, ["shape"], "left").withColumn("block", block).drop("blocks")
+    def in_blocks(rows: DataFrame, **numbers: Column) -> DataFrame:
+        return crowded.attach(rows, ["shape"], "left").withColumns(numbers).drop("blocks")
 
-    dealt = in_blocks(hosts, F.pmod(F.xxhash64("piece"), blocks))
-    copied = in_blocks(visitors, F.explode(F.sequence(F.lit(0), blocks - 1))).withColumnRenamed("shape", "other_shape")
-    pairs = _as_other(copied).join(dealt.hint("merge"), [TILE, "scale", "block"])
-    once = pairs.where(F.expr("own_scale < scale OR shape < other_shape") & _meet_here())
+    peers = _pairs_in_blocks(in_blocks(hosts, own_block=own_block, block=every_block))
+
+    # Shapes of different scales meet on the tiles of the larger one, which the smaller one visits.
+    visits = pieces.withColumnRenamed("scale", "own_scale").withColumn("scale", F.explode(scales))
+    copied = in_blocks(tiled(visits.where("own_scale < scale")), block=every_block)
+    dealt = in_blocks(hosts.where(scale > F.array_min(scales)), block=own_block).hint("merge")
+    visited = _as_other(copied).withColumnRenamed("shape", "other_shape").join(dealt, [TILE, "scale", "block"])
+    once = peers.union(visited.select(*peers.columns)).where(_meet_here())
     return (
         with_shared_area(once, "piece", "other_piece")
         .selectExpr("least(shape, other_shape) AS shape", "greatest(shape, other_shape) AS other_shape", "shared_m2")
@@ -57,6 +59,25 @@ def areas_in_zones(outlines: DataFrame, outline_id: str, zones: DataFrame, zone_
     return shares.groupBy(outline_id, zone_id).agg(F.sum("shared_m2").alias("share_m2"))
 
 
+def _pairs_in_blocks(pieces: DataFrame) -> DataFrame:
+    """Pair each piece with those of later shapes in its tile. It has an `own_block`, and a row for every `block`.
+
+    Each two blocks are gathered in one list. Most tiles are a single block, so their pieces are shuffled once, where a
+    self-join would shuffle them for either side.
+    """
+    two_blocks = F.least("own_block", "block").alias("low"), F.greatest("own_block", "block").alias("high")
+    members = F.collect_list(F.struct("shape", "own_block", "is_first_tile", "piece")).alias("members")
+    lists = pieces.groupBy(TILE, "scale", *two_blocks).agg(members)
+    mixed = lists.where("array_min(members.shape) < array_max(members.shape)").select("*", F.inline("members"))
+    return (
+        _as_other(mixed)
+        .withColumnsRenamed({"shape": "other_shape", "own_block": "other_block"})
+        .select("*", F.inline("members"))
+        .where("(low = high OR own_block != other_block) AND shape < other_shape")
+        .select("shape", "piece", "is_first_tile", "other_shape", "other_piece", "other_is_first_tile")
+    )
+
+
 def _as_other(pieces: DataFrame) -> DataFrame:
     return pieces.withColumnsRenamed({"piece": "other_piece", "is_first_tile": "other_is_first_tile"})
 

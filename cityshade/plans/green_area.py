@@ -18,7 +18,7 @@ from cityshade.operators.tiles import with_neighbour_flag
 from cityshade.plans.geometry import green_outlines
 from cityshade.plans.indicators import district_green_spaces, measured_green_spaces
 from cityshade.plans.revisions import REVISION_ORDER, current_records, distinct_records, refuges
-from cityshade.workspace import materialize, spread
+from cityshade.workspace import materialize, setting, spread
 
 LARGEST_SPACES = 10
 PERCENTILES = (10, 50, 90, 99)
@@ -133,19 +133,23 @@ def overlaps(green_spaces: DataFrame) -> DataFrame:
     texts = rows.groupBy("shape").agg(
         F.first("geom_coordinates").alias("geom_coordinates"), F.expr("min(recordid) != max(recordid) AS is_shared")
     )
-    shapes = materialize(with_outline(texts))
+    # The checkpoint of an adaptive plan forgets that its rows lie by shape, and they would be shuffled for their flags.
+    with setting(green_spaces.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        shapes = materialize(with_outline(texts))
     involved = with_neighbour_flag(shapes).where("has_neighbour OR is_shared").select("shape", "outline")
     shared = shared_areas(involved).where(F.col("overlap_m2") >= SMALLEST_OVERLAP_M2)
-    records = distinct_records(rows, "nsq_espace_vert", "shape")
+    # Stored, and under the same column names, the records are shuffled once for both joins.
+    records = materialize(distinct_records(rows, "nsq_espace_vert", "shape"))
     return (
-        shared.join(records, "shape")
-        .join(records.toDF("other_recordid", "other_space", "other_shape"), "other_shape")
-        .where("shape != other_shape OR recordid < other_recordid")
+        shared.alias("pair")
+        .join(records.alias("one"), F.expr("pair.shape = one.shape"))
+        .join(records.alias("other"), F.expr("pair.other_shape = other.shape"))
+        .where("pair.shape != pair.other_shape OR one.recordid < other.recordid")
         .selectExpr(
-            "least(recordid, other_recordid) AS recordid_a",
-            "greatest(recordid, other_recordid) AS recordid_b",
+            "least(one.recordid, other.recordid) AS recordid_a",
+            "greatest(one.recordid, other.recordid) AS recordid_b",
             "overlap_m2",
-            "coalesce(nsq_espace_vert = other_space, false) AS same_space",
+            "coalesce(one.nsq_espace_vert = other.nsq_espace_vert, false) AS same_space",
         )
     )
 

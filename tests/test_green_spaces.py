@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from cityshade.jobs import green_spaces as jobs
+from cityshade.operators import overlay
 from tests.brute import geometry
 from tests.brute.keys import CODES, current, distinct, from_any, from_postcode, grouped, refuges
-from tests.support import assert_rows
+from tests.sample_city import rectangle
+from tests.support import assert_rows, land
 
 AREA_TOLERANCE = 1e-4
 
@@ -99,6 +101,24 @@ def test_overlaps_are_the_exact_shared_areas(spark, city, spaces, outlines):
     assert_rows(jobs.green_space_overlaps(spark, city.folder), expected, tolerance=AREA_TOLERANCE)
 
 
+@pytest.mark.parametrize("block", [3, overlay.PIECES_PER_BLOCK])
+def test_overlaps_count_once_among_crowds_giants_copies_and_gaps(spark, tmp_path, monkeypatch, large_lookups, block):
+    monkeypatch.setattr(overlay, "PIECES_PER_BLOCK", block)
+    # These parks are made up for the test.
+    plot, other, giant = (str([rectangle(at, at, side, side)]) for at, side in ((0, 100), (30, 100), (60, 20_000)))
+    parks = [("a", 1, plot), ("a", 1, plot), ("b", None, plot), ("c", 1, other), ("d", None, giant)]
+    parks += [("e", 2, None), ("f", 2, None), ("g", 3, "[]"), ("h", 3, "")]
+    rows = [dict(zip(("recordid", "nsq_espace_vert", "geom_coordinates"), park)) for park in parks]
+    outlines = geometry.outlines(rows)
+    expected = [
+        (a, b, geometry.area_where(np.all, [outlines[a], outlines[b]]), a + b == "ac")
+        for a, b in ("ab", "ac", "ad", "bc", "bd", "cd")
+    ]
+    found = jobs.green_space_overlaps(spark, land(tmp_path, raw_green_spaces=rows))
+    assert_rows(found, expected, tolerance=AREA_TOLERANCE)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 @pytest.mark.with_giants
 def test_dissolved_area_is_that_of_the_union(spark, city, spaces, outlines):
     members = by_district(row for row in distinct(spaces, "recordid") if row["recordid"] in outlines)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cityshade import workspace
 from cityshade.cli import find_jobs
 from cityshade.jobs.ingest import read_downloads
-from cityshade.operators import lookup
+from cityshade.operators import lookup, overlay
 from cityshade.operators.containment import reach_of
 from cityshade.operators.outlines import with_outline
-from cityshade.plans import geometry, indicators, ingest
+from cityshade.plans import geometry, green_area, indicators, ingest
 from tests.sample_city import rectangle
 
 JVM_ONLY_JOBS = [
@@ -110,6 +110,21 @@ def test_counting_points_shuffles_them_once_and_tiles_side_by_side_share_edges(s
     assert sum(rows.count() for rows in lookups if "rings" in rows.columns) <= 10
 
 
+def test_overlaps_shuffle_pieces_and_records_once_and_outlines_not_at_all(table, plan_of, many_tasks, monkeypatch):
+    def shuffles_run(rows):
+        rows.collect()
+        return shuffles(plan_of(rows).partition("== Initial Plan ==")[0].replace(", Exchange", ", reused"))
+
+    involved = []
+    monkeypatch.setattr(green_area, "shared_areas", lambda rows: involved.append(rows) or overlay.shared_areas(rows))
+    found = shuffles_run(green_area.overlaps(table("raw_green_spaces")))
+    assert found.count("hashpartitioning(tile") == 1
+    # Pairs are summed and then sent to their first shape. The third shuffle by shape is that of the records.
+    assert found.count("hashpartitioning(shape") == 3
+    # Flags are made distinct and then sent to the outlines, which stay where they are.
+    assert shuffles_run(involved[0]).count("hashpartitioning(shape") == 2
+
+
 @pytest.mark.parametrize("name", ["tree_audit_sample", "largest_green_spaces"])
 def test_top_rows_are_cut_before_they_are_shuffled_by_district(spark, sample, plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(find_jobs()[name](spark, sample.folder)))
